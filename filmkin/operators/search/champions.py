@@ -1,0 +1,42 @@
+"""Approximate top-k search at a fixed cost per row, through champion lists.
+
+A pair with a high cosine nearly always shares a term that weighs much in both. So each term
+keeps only the rows in which it weighs most, and each query asks only its heaviest terms
+(Manning, Raghavan and Schütze, Introduction to Information Retrieval, section 7.1.3).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filmkin.operators.features import postings_of
+from filmkin.operators.ranking import best_first, top_per_group
+from filmkin.operators.scoring import score_matches
+from filmkin.sources.scratch import materialize
+
+
+def search_champions(vectors: DataFrame, probes: int, champions: int, shortlist: int) -> DataFrame:
+    """Up to `shortlist` other rows per row, with their true cosines.
+
+    A row asks its `probes` heaviest shared terms, and each answers with its `champions` heaviest
+    rows. Raising any of the three finds more neighbours at a higher cost.
+    """
+    postings = postings_of(vectors.select("row_id", "vector"))
+    lists = materialize(
+        top_per_group(postings, ["term"], [F.desc("weight"), "row_id"], champions)
+        .groupBy("term")
+        .agg(F.expr("collect_list(struct(row_id AS item, weight AS item_weight)) AS champions"))
+        .where("size(champions) > 1")
+    )
+    shared = postings.join(lists, "term", "left_semi").withColumnRenamed("row_id", "query")
+    partial = (
+        top_per_group(shared, ["query"], [F.desc("weight"), "term"], probes)
+        .join(lists, "term")
+        .selectExpr("query", "weight", "inline(champions)")
+        .where("query != item")
+        .groupBy("query", "item")
+        .agg(F.expr("sum(weight * item_weight) AS seen"))
+    )
+    candidates = top_per_group(partial, ["query"], best_first("seen", "item"), shortlist)
+    return score_matches(candidates.select("query", "item"), vectors)

@@ -1,0 +1,21 @@
+"""Several results of the same shape as one table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from filmkin.functions.sql_text import string_literal
+
+
+def stack(name_column: str, results: Mapping[str, DataFrame]) -> DataFrame:
+    """The union of `results`, with each one's name in a new first column."""
+    return reduce(
+        DataFrame.unionByName,
+        (
+            rows.selectExpr(f"{string_literal(name)} AS {name_column}", "*")
+            for name, rows in results.items()
+        ),
+    )
