@@ -30,7 +30,7 @@ def assign_clusters(vectors: DataFrame, clusters: int) -> DataFrame:
     points = Normalizer(inputCol="coordinates", outputCol="features").transform(
         placed.withColumn("coordinates", array_to_vector("coordinates"))
     )
-    model = KMeans(k=clusters, maxIter=_KMEANS_ITERATIONS, seed=0).fit(points)
+    model = KMeans(k=clusters, maxIter=_KMEANS_ITERATIONS, solver="row", seed=0).fit(points)
     return model.transform(points).selectExpr(*vectors.columns, "bigint(prediction) AS cluster_id")
 
 

@@ -1,4 +1,4 @@
-"""Several results of the same shape as one table."""
+"""Lists as rows, and several results as one table."""
 
 from __future__ import annotations
 
@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame
 from filmkin.functions.sql_text import string_literal
 
 
+def one_row_each(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a list column by one row per element, with its place in `<column>_index`."""
+    others = [name for name in rows.columns if name != column]
+    return (
+        rows.selectExpr(*others, f"posexplode_outer({column})")
+        .where("pos IS NOT NULL")
+        .selectExpr(*others, f"bigint(pos) AS {column}_index", f"col AS {column}")
+    )
+
+
 def stack(name_column: str, results: Mapping[str, DataFrame]) -> DataFrame:
     """The union of `results`, with each one's name in a new first column."""
     return reduce(

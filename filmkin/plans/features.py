@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmkin.functions import names
@@ -12,6 +12,7 @@ from filmkin.functions.text import written_words
 from filmkin.operators.catalog import KEY, LABELS
 from filmkin.operators.features import CappedCounts, HashedTfIdf, postings_of
 from filmkin.operators.ranking import best_first, top_per_group
+from filmkin.operators.reshaping import one_row_each
 from filmkin.recipes import (
     COMBINED,
     METADATA_CAPPED,
@@ -40,12 +41,13 @@ def combined_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def plot_tokens(spark: SparkSession, data_dir: str, *, drop_empty: bool = False) -> DataFrame:
     """List each plot's tokens as the hashed plot recommender sees them."""
     rows = Workspace(spark, data_dir).tokens(replace(PLOT_HASHED, drop_empty_tokens=drop_empty))
-    return one_row_each(rows, F.col("tokens"), "token")
+    return one_row_each(rows.selectExpr(*KEY, "tokens AS token"), "token")
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each plot's words as written."""
-    return one_row_each(Workspace(spark, data_dir).catalog, written_words("overview"), "word")
+    plots = Workspace(spark, data_dir).catalog
+    return one_row_each(plots.select(*KEY, written_words("overview").alias("word")), "word")
 
 
 def plot_features_hashed(
@@ -107,12 +109,6 @@ def top_plot_terms(spark: SparkSession, data_dir: str, *, count: int = 5) -> Dat
     return leading.select(*KEY, "rank", "term", "weight")
 
 
-def one_row_each(rows: DataFrame, values: Column, name: str) -> DataFrame:
-    """(id, movie_id, <name>_index, <name>) for every element of each row's list of `values`."""
-    elements = rows.select(*KEY, F.posexplode_outer(values)).where("pos IS NOT NULL")
-    return elements.selectExpr(*KEY, f"bigint(pos) AS {name}_index", f"col AS {name}")
-
-
 def _fit_and_weigh(workspace: Workspace, recipe: Recipe) -> DataFrame:
     postings = postings_of(workspace.stored_counts(recipe), "counts", "tf")
     return recipe.weighting.weigh(postings, workspace.model(recipe)).dropna(subset="weight")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmkin.operators.catalog import LABELS, build_catalog, split_by_id_trust
 from filmkin.operators.neighbors import LIST_LENGTH
 from filmkin.operators.recommend import recommend
-from filmkin.operators.stacking import stack
+from filmkin.operators.reshaping import stack
 from filmkin.plans.examples import EXAMPLE_TITLE
 from filmkin.recipes import METADATA_CAPPED, PLOT_HASHED
 from filmkin.session import map_concurrently

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmkin.operators import estimates, profiling
 from filmkin.operators.catalog import NAME_LISTS, normalize_columns
 from filmkin.operators.features import HashedTfIdf, term_totals
-from filmkin.operators.stacking import stack
+from filmkin.operators.reshaping import stack
 from filmkin.recipes import COMBINED, PLOT_HASHED, RECIPES, Recipe
 from filmkin.workspace import Workspace
 
