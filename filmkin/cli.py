@@ -12,13 +12,13 @@ from filmkin.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser whose result holds `job`, `data_dir`, `show` and the job's keyword arguments."""
+    """A parser whose result holds the job as `run`, its arguments, `show` and `save`."""
     parser = argparse.ArgumentParser(prog="filmkin", description="Run a job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in sorted(all_jobs().items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(job=job)
+        command.set_defaults(run=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--save", help="new Parquet folder for the whole result")
@@ -34,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that `arguments` name."""
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, show, save = map(options.pop, ("job", "data_dir", "show", "save"))
+    job, data_dir, show, save = map(options.pop, ("run", "data_dir", "show", "save"))
     spark = build_session()
     result = job(spark, data_dir, **options)
     if save:

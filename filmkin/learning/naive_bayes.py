@@ -44,5 +44,5 @@ def predict_labels(rows: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy(*identity, "label")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy(identity)
-        .agg(F.expr("min(struct(-evidence, label)).label AS prediction"))
+        .agg(F.expr("max(struct(evidence, label)).label AS prediction"))
     )

@@ -11,32 +11,56 @@ from pyspark.sql import functions as F
 from filmkin.sources.scratch import materialize
 
 _LEADING_WORDS = 10
+# Words held by a handful of texts only add noise, but a small corpus has no others.
+_MIN_DF = 4
+_TEXTS_PER_MIN_DF_STEP = 100
+# Short texts lock into their random start under sparse priors, so these are milder than usual.
+_TOPIC_PRIOR, _WORD_PRIOR = 0.3, 0.5
 
 
-def topic_mixtures(rows: DataFrame, topics: int, vocabulary_size: int, iterations: int) -> DataFrame:
+def topic_mixtures(
+    rows: DataFrame, topics: int, vocabulary_size: int, iterations: int
+) -> DataFrame:
     """Replace `tokens` by one row per topic: (topic_id, share, top_words). Shares sum to 1.
 
-    The topics go to every task, so they are learned over the `vocabulary_size` commonest words.
-    A text without any of these has no mixture.
+    The topics go to every task, so they are learned over the `vocabulary_size` commonest words;
+    a text without any of these has equal shares. Every iteration reads all of `rows`.
     """
     identity = [name for name in rows.columns if name != "tokens"]
     counter = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=2, binary=True
+        inputCol="tokens",
+        outputCol="features",
+        vocabSize=vocabulary_size,
+        minDF=min(_MIN_DF, 1 + rows.count() // _TEXTS_PER_MIN_DF_STEP),
+        binary=True,
     ).fit(rows)
     vocabulary = counter.vocabulary
     if not vocabulary:
-        return rows.selectExpr(*identity, "0L AS topic_id", "0D AS share", "'' AS top_words").limit(0)
+        no_topic = ("0L AS topic_id", "0D AS share", "'' AS top_words")
+        return rows.selectExpr(*identity, *no_topic).limit(0)
 
     counted = materialize(counter.transform(rows).drop("tokens"))
     model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=0
+        k=topics,
+        maxIter=iterations,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        learningDecay=0.01,
+        docConcentration=[_TOPIC_PRIOR],
+        topicConcentration=_WORD_PRIOR,
+        optimizeDocConcentration=False,
+        seed=0,
     ).fit(counted)
-    leading = model.describeTopics(_LEADING_WORDS).collect()
-    top_words = [" ".join(vocabulary[i] for i in topic.termIndices) for topic in sorted(leading)]
+    leading = sorted(model.describeTopics(_LEADING_WORDS).collect())
+    top_words = F.lit([" ".join(vocabulary[i] for i in topic.termIndices) for topic in leading])
     return (
         model.transform(counted)
-        .select(*identity, F.posexplode_outer(vector_to_array("topicDistribution")))
-        .where("col > 0")
-        .select(*identity, F.col("pos").cast("long"), "col", F.lit(top_words)[F.col("pos")])
-        .toDF(*identity, "topic_id", "share", "top_words")
+        .withColumn("shares", vector_to_array("topicDistribution"))
+        .selectExpr(*identity, "array_max(shares) > 0 AS has_words", "posexplode_outer(shares)")
+        .select(
+            *identity,
+            F.expr("bigint(pos) AS topic_id"),
+            F.expr(f"if(has_words, col, 1 / {topics}) AS share"),
+            top_words[F.col("pos")].alias("top_words"),
+        )
     )

@@ -14,7 +14,7 @@ from filmkin.operators.ranking import best_first, top_per_group
 from filmkin.operators.search.blocks import search_blocks, with_vetoes
 from filmkin.sources.scratch import materialize
 
-_PLAIN_SEARCH_ROWS = 50_000
+_PLAIN_SEARCH_ROWS = 200_000
 
 
 def search_texts(queries: DataFrame, items: DataFrame, count: int, other_titles: bool) -> DataFrame:

@@ -56,22 +56,43 @@ def similar_pairs(
     None is missed, unless `certain_from` is higher: then those below that cosine may be, and
     the join is smaller.
     """
-    unseen = max(0.0, _UNSEEN_SHARE * (certain_from or threshold) - _TOLERANCE)
-    prefixes = materialize(_with_reach(vectors).where(f"reach >= {unseen}"))
-    # Two reaches multiply to the bound only if the greater is at least its square root.
-    longer = prefixes.where(f"reach * reach >= {unseen}").toDF("a", "term", "a_weight", "a_reach")
-    shorter = prefixes.toDF("b", "term", "b_weight", "b_reach")
-    candidates = (
-        fan_out_join(longer, shorter, "term", ("a", "b"))
-        .where(f"a_reach * b_reach >= {unseen}")
-        .where("a_reach > b_reach OR (a_reach = b_reach AND a < b)")
-        .groupBy(F.least("a", "b").alias("query"), F.greatest("a", "b").alias("item"))
-        .agg(F.expr("sum(a_weight * b_weight) AS seen"))
-        .where(f"seen + {unseen} >= {threshold - _TOLERANCE}")
+    unseen = _unseen(certain_from or threshold)
+    prefixes = _prefixes(vectors, unseen)
+    return _verified(_candidates(prefixes, prefixes, unseen, threshold), vectors, threshold)
+
+
+def connecting_pairs(vectors: DataFrame, threshold: float, crowd_size: int = 500) -> DataFrame:
+    """Enough of `similar_pairs` to connect the same rows.
+
+    Where more than `crowd_size` rows meet on a term, as near copies do, each is first compared
+    with the first of them. Those that match it are connected through it and are never paired
+    with each other on that term.
+    """
+    unseen = _unseen(threshold)
+    prefixes = _prefixes(vectors, unseen)
+    crowds = (
+        prefixes.groupBy("term")
+        .agg(F.min("row_id").alias("query"), F.count("*").alias("size"))
+        .where(f"size > {crowd_size}")
     )
-    return score_matches(candidates.drop("seen"), vectors).where(
-        rounded("similarity") / 10**SCORE_DECIMALS >= threshold
+    if crowds.isEmpty():
+        return _verified(_candidates(prefixes, prefixes, unseen, threshold), vectors, threshold)
+
+    led = prefixes.join(lookup_side(crowds), "term", "left").withColumn("item", F.col("row_id"))
+    spokes = materialize(_verified(led.select("query", "item").dropna().distinct(), vectors, threshold))
+    marked = materialize(led.join(spokes, ["query", "item"], "left"))
+    # Each term has two meeting places. Matched rows wait at one, which only the others visit.
+    visiting, waiting = (
+        marked.withColumn("place", F.expr(place)).selectExpr(
+            "row_id", "struct(term, place) AS term", "weight", "reach"
+        )
+        for place in (
+            "explode(if(similarity IS NULL, array(false, true), array(false)))",
+            "similarity IS NOT NULL",
+        )
     )
+    others = _candidates(visiting, waiting, unseen, threshold)
+    return spokes.where("query < item").union(_verified(others, vectors, threshold))
 
 
 def expand_copies(matches: DataFrame, originals: Originals) -> DataFrame:
@@ -88,8 +109,13 @@ def expand_copies(matches: DataFrame, originals: Originals) -> DataFrame:
     )
 
 
-def _with_reach(vectors: DataFrame) -> DataFrame:
-    """Postings (row_id, term, weight, reach) of the terms that at least two rows hold."""
+def _unseen(threshold: float) -> float:
+    """How much of a pair's cosine may come from terms that the join doesn't see."""
+    return max(0.0, _UNSEEN_SHARE * threshold - _TOLERANCE)
+
+
+def _prefixes(vectors: DataFrame, unseen: float) -> DataFrame:
+    """Stored postings (row_id, term, weight, reach) that can still take part in a match."""
     postings = postings_of(vectors.select("row_id", "vector"))
     shared = postings.groupBy("term").count().where("count > 1")
     commonest_first = (
@@ -98,6 +124,28 @@ def _with_reach(vectors: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     reach = F.sqrt(F.expr("sum(weight * weight)").over(commonest_first))
-    return postings.join(lookup_side(shared), "term").select(
-        "row_id", "term", "weight", reach.alias("reach")
+    return materialize(
+        postings.join(lookup_side(shared), "term")
+        .select("row_id", "term", "weight", reach.alias("reach"))
+        .where(f"reach >= {unseen}")
     )
+
+
+def _candidates(left: DataFrame, right: DataFrame, unseen: float, threshold: float) -> DataFrame:
+    # Two reaches multiply to the bound only if the greater is at least its square root.
+    longer = left.where(f"reach * reach >= {unseen}").toDF("a", "term", "a_weight", "a_reach")
+    shorter = right.toDF("b", "term", "b_weight", "b_reach")
+    return (
+        fan_out_join(longer, shorter, "term", ("a", "b"))
+        .where(f"a_reach * b_reach >= {unseen}")
+        .where("a_reach > b_reach OR (a_reach = b_reach AND a < b)")
+        .groupBy(F.least("a", "b").alias("query"), F.greatest("a", "b").alias("item"))
+        .agg(F.expr("sum(a_weight * b_weight) AS seen"))
+        .where(f"seen + {unseen} >= {threshold - _TOLERANCE}")
+        .drop("seen")
+    )
+
+
+def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    reaches_threshold = rounded("similarity") / 10**SCORE_DECIMALS >= threshold
+    return score_matches(pairs, vectors).where(reaches_threshold & F.expr("similarity > 0"))

@@ -7,7 +7,8 @@ remainders as join keys, and only texts that meet on one are compared. No match
 
 from __future__ import annotations
 
-from itertools import combinations, product
+import json
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,26 +64,29 @@ def closest_titles(typed: DataFrame, known: DataFrame, max_distance: int = MAX_D
 
 
 def _with_keys(rows: DataFrame, text: str, growths: list[tuple[int, ...]]) -> DataFrame:
-    """One row per distinct key. A growth says by how much edits lengthened each lost segment."""
+    """One row per key. A growth says by how much edits lengthened each lost segment."""
     edits = len(growths[0])
     segments = _SEGMENTS_PER_EDIT * edits
-    # Per variant and surviving stretch: its first and last segment border, and how far it moved.
-    variants = ", ".join(
-        f"array({sum(growth)}, "
-        + ", ".join(
-            f"{first + 1}, {last}, {sum(growth[:stretch])}"
-            for stretch, (first, last) in enumerate(zip((-1, *lost), (*lost, segments)))
-        )
-        + ")"
+    # A variant lists its surviving stretches: their segment borders, and how far each has moved.
+    variants = [
+        [
+            {"first": before + 1, "last": after, "shift": sum(growth[:stretch])}
+            for stretch, (before, after) in enumerate(pairwise((-1, *lost, segments)))
+        ]
         for lost in combinations(range(segments), edits)
         for growth in growths
+    ]
+    every_variant = F.from_json(
+        F.lit(json.dumps(variants)), "array<array<struct<first: int, last: int, shift: int>>>"
     )
-    known_length = "(_length - v[0])"
-    stretches = []
-    for at in range(1, 3 * (edits + 1), 3):
-        start, end = (f"(v[{i}] * {known_length} div {segments})" for i in (at, at + 1))
-        stretches.append(f"v[{at}], substr({text}, {start} + v[{at + 2}] + 1, {end} - {start})")
-    keys = f"transform(array({variants}), v -> xxhash64({known_length}, {', '.join(stretches)}))"
-    return rows.withColumn("_length", F.length(text)).selectExpr(
-        *rows.columns, f"explode(array_distinct({keys})) AS key"
+
+    def stretch(number: int) -> str:
+        start, end = (f"v[{number}].{b} * known_length div {segments}" for b in ("first", "last"))
+        return f"v[{number}].first, substr({text}, {start} + v[{number}].shift + 1, {end} - {start})"
+
+    key = f"xxhash64(known_length, {', '.join(map(stretch, range(edits + 1)))})"
+    return (
+        rows.select("*", F.length(text).alias("length"), F.explode(every_variant).alias("v"))
+        .withColumn("known_length", F.expr(f"length - v[{edits}].shift"))
+        .selectExpr(*rows.columns, f"{key} AS key")
     )

@@ -10,7 +10,7 @@ from filmkin.operators.catalog import KEY, LABELS, QUERY_KEY, with_titles
 from filmkin.operators.joins import lookup_side
 from filmkin.operators.neighbors import describe
 from filmkin.operators.ranking import best_first, top_rows
-from filmkin.operators.search.threshold import collapse_copies, similar_pairs
+from filmkin.operators.search.threshold import collapse_copies, connecting_pairs
 from filmkin.plans.examples import EXAMPLE_TITLE
 from filmkin.plans.neighbors import stored_lists
 from filmkin.recipes import COMBINED, PLOT_SMOOTH
@@ -26,7 +26,7 @@ def similarity_groups(spark: SparkSession, data_dir: str, *, threshold: float =
     """
     films = Workspace(spark, data_dir).index(PLOT_SMOOTH).rows
     originals = collapse_copies(films)
-    links = similar_pairs(originals.vectors, threshold).toDF("source", "target", "weight")
+    links = connecting_pairs(originals.vectors, threshold).toDF("source", "target", "weight")
     grouped = (
         films.join(originals.members, "row_id", "left")
         .join(graph.connected_components(links).toDF("original", "component"), "original", "left")

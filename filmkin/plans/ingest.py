@@ -11,7 +11,7 @@ from filmkin.operators.reshaping import stack
 from filmkin.plans.examples import EXAMPLE_TITLE
 from filmkin.recipes import METADATA_CAPPED, PLOT_HASHED
 from filmkin.session import map_concurrently
-from filmkin.sources.csv_files import Delivery, land_records, read_delivery
+from filmkin.sources.csv_files import Delivery, land_records, read_delivery, read_header
 from filmkin.sources.schemas import INPUTS
 from filmkin.sources.scratch import new_folder
 from filmkin.workspace import Workspace
@@ -72,7 +72,8 @@ def _ingest(workspace: Workspace, name: str, csv_dir: str | None) -> DataFrame:
     if csv_dir is None:
         delivery = _deliver_records(workspace, name)
     else:
-        delivery = read_delivery(workspace.spark, csv_dir, INPUTS[name])
+        header = read_header(workspace.spark, csv_dir)
+        delivery = read_delivery(workspace.spark, csv_dir, INPUTS[name], header)
     workspace.table(f"{name}_malformed").replace(delivery.malformed)
     return workspace.table(name).replace(delivery.rows)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from filmkin.functions.sql_text import identifier, string_list
+from filmkin.sources.schemas import SchemaError
 
 # Cell texts that stand for a missing value, besides the empty cell.
 NULL_MARKERS = (
@@ -16,6 +18,9 @@ NULL_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Header names that the tables spell differently.
+FIELD_ALIASES = {"cast": "cast_list"}
+
 # What a cell must look like to be cast; casts alone also accept padding and partial dates.
 _CELL_PATTERNS = {
     "bigint": r"[+-]?[0-9]+",
@@ -50,40 +55,42 @@ def land_records(records: DataFrame, folder: str, records_per_file: int = 100_00
     )
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The field names in the first record of the CSV files at `path`."""
+    return spark.read.csv(path, header=True, **_DIALECT).columns
+
+
 def read_delivery(
-    spark: SparkSession, folder: str, schema: StructType, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    header: Sequence[str] | None = None,
+    line_end: str | None = None,
 ) -> Delivery:
-    """Read CSV files whose fields are those of `schema`, in order; header records are skipped.
+    """Read the columns of `schema` from CSV files, setting aside the records that don't fit.
 
-    `line_end` is detected per file unless given.
+    `header` names the files' fields, by default as `schema` does; further fields are ignored.
+    Records equal to it are skipped wherever they stand. `line_end` is detected unless given.
     """
-    # Spark hands out a record's raw text only if it misses the schema, so one column too many is
-    # declared. The records that then fit have one field too many; their text is written anew.
-    cells = [*schema.names, "_surplus"]
-    as_text = StructType([StructField(name, StringType()) for name in [*cells, "_raw"]])
-    records = spark.read.csv(
-        folder, as_text, lineSep=line_end, columnNameOfCorruptRecord="_raw", **_DIALECT
-    )
-    rewritten = F.to_csv(
-        F.struct(*cells),
-        {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    )
+    header = list(header or schema.names)
+    fields = [FIELD_ALIASES.get(name, name) for name in header]
+    if missing := [name for name in schema.names if name not in fields]:
+        raise SchemaError(f"{path}: the header lacks {', '.join(missing)}")
 
-    whole_record = rf"\A{_CELL}(?:,{_CELL}){{{len(schema) - 1}}}\r?\n?\z"
+    whole_record = rf"\A{_CELL}(?:,{_CELL}){{{len(fields) - 1}}}\r?\n?\z"
     faults = [f"if(_raw RLIKE r'{whole_record}', NULL, 'field_count')"] + [
         f"if({_text(f.name)} IS NOT NULL AND {_typed(f)} IS NULL, 'bad_{f.name}', NULL)"
         for f in schema
         if f.dataType != StringType()
     ]
-    names = ", ".join(map(identifier, schema.names))
-    checked = records.where(f"NOT array({names}) <=> array({string_list(schema.names)})").withColumn(
-        "_fault", F.expr(f"coalesce({', '.join(faults)})")
+    checked = (
+        _read_records(spark, path, fields, line_end)
+        .where(f"NOT array({', '.join(map(identifier, fields))}) <=> array({string_list(header)})")
+        .withColumn("_fault", F.expr(f"coalesce({', '.join(faults)})"))
     )
+    malformed = checked.where("_fault IS NOT NULL").selectExpr("_raw", "_fault")
     return Delivery(
-        rows=_cast(checked.where("_fault IS NULL"), schema),
-        malformed=checked.where("_fault IS NOT NULL").select(
-            F.coalesce("_raw", rewritten).alias("raw_text"), F.col("_fault").alias("reason")
-        ),
+        _cast(checked.where("_fault IS NULL"), schema), malformed.toDF("raw_text", "reason")
     )
 
 
@@ -97,6 +104,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return _cast(cells, schema or _infer_schema(cells))
 
 
+def _read_records(
+    spark: SparkSession, path: str, fields: Sequence[str], line_end: str | None
+) -> DataFrame:
+    """The fields as text, and the whole record as `_raw`.
+
+    Spark hands out a record's text only if it misses the schema, so one column too many is
+    declared. The records that then fit have one field too many; their text is written anew.
+    """
+    cells = [*fields, "_surplus"]
+    as_text = StructType([StructField(name, StringType()) for name in [*cells, "_raw"]])
+    reader = spark.read.options(columnNameOfCorruptRecord="_raw", columnPruning=False, **_DIALECT)
+    rewritten = F.to_csv(
+        F.struct(*map(identifier, cells)),
+        {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    )
+    records = reader.csv(path, as_text, lineSep=line_end)
+    return records.withColumn("_raw", F.coalesce("_raw", rewritten))
+
+
 def _infer_schema(cells: DataFrame) -> StructType:
     kinds = ("bigint", "double")
     fits = cells.selectExpr(

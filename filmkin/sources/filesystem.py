@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def make_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new random name under `parent`; it alone is removed on exit."""
+    path = f"{parent}/filmkin-scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def folders_holding(spark: SparkSession, path: str, file_name: str) -> list[str]:
     """Sorted names of the folders directly under `path` that hold a file called `file_name`."""
     system, pattern = _locate(spark, f"{path}/*/{file_name}")

@@ -5,9 +5,13 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmkin.sources.filesystem import make_transient_folder
+
+_scratch_folder = cache(make_transient_folder)
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -24,14 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def application_folder(spark: SparkSession) -> str:
-    """This application's part of the shared folder."""
-    return f"{shared_folder(spark)}/filmkin-{spark.sparkContext.applicationId}"
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path for intermediate files."""
-    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for intermediate files, which last until the application ends."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

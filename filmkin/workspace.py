@@ -16,7 +16,7 @@ from filmkin.operators.ranking import Numbered, number_rows, sorted_by
 from filmkin.recipes import Recipe, StopLists
 from filmkin.session import apply_defaults, map_concurrently
 from filmkin.sources import filesystem, schemas
-from filmkin.sources.scratch import application_folder, materialize
+from filmkin.sources.scratch import materialize, shared_folder
 from filmkin.sources.table import Table
 
 MAX_STOP_WORDS = 100_000
@@ -36,7 +36,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self._out_dir = str(out_dir).rstrip("/") if out_dir else None
-        self._name = f"output-{uuid.uuid4().hex}"
+        self._name = f"filmkin-output-{uuid.uuid4().hex}"
         self._inputs: dict[str, DataFrame] = {}
         self._counts: dict[Recipe, DataFrame] = {}
         self._indexes: dict[Recipe, Numbered] = {}
@@ -44,7 +44,7 @@ class Workspace:
     @property
     def out_dir(self) -> str:
         """The folder of output tables and stream checkpoints."""
-        return self._out_dir or f"{application_folder(self.spark)}/{self._name}"
+        return self._out_dir or f"{shared_folder(self.spark)}/{self._name}"
 
     def input_path(self, name: str) -> str:
         """The Parquet file, or folder of files, of an input table."""

@@ -22,9 +22,9 @@ STOP_WORDS = [
     ("harbor", "other"),
 ]
 
-_WORDS = ["the", "The", "of", "a", "don't", "harbor", "harbor.", "café", "café", "x", "42"]
+_WORDS = ["the", "The", "of", "a", "don't", "harbor", "harbor.", "café", "cafe\u0301", "x", "42"]
 _WORDS += ["Маяк", "あかり", "🎬", "a_b", "jean-luc"] + [f"word{n}" for n in range(60)]
-_GAPS = [" "] * 12 + ["  ", "\t", "\n", "\r\n", "\x0b", " ", " ", ", "]
+_GAPS = [" "] * 12 + ["  ", "\t", "\n", "\r\n", "\x0b", "\x85", "\xa0", "\u2003", ", "]
 _PEOPLE = ["Ada Stone", "ADA STONE", "Adas Tone", "Jean-Luc O'Neil Jr.", "Di Ray", "", " "]
 _PEOPLE += ["Tab\tPark", "Zoë | Lund"] + [f"Person {n}" for n in range(40)]
 _GENRES = ["Drama"] * 4 + [" drama ", "Science Fiction", "Crime", "Comedy", ""]

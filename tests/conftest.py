@@ -58,3 +58,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -77,15 +78,27 @@ def assert_same_rows(actual, wanted) -> None:
     assert len(actual) == len(wanted)
 
 
-def unit_matrix(features: pa.Table, value: str) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """The keys of the rows that have features, and their unit vectors as a dense matrix."""
-    entries = rows_of(features.select(["id", "movie_id", "term", value]))
-    keys = {key: i for i, key in enumerate(sorted({entry[:2] for entry in entries}))}
-    terms = {term: i for i, term in enumerate({entry[2] for entry in entries})}
-    matrix = np.zeros((len(keys), len(terms)))
-    for *key, term, weight in entries:
-        matrix[keys[tuple(key)], terms[term]] = weight
-    return list(keys), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def true_cosines(folder: str, features: str, value: str) -> tuple[dict[tuple, int], np.ndarray]:
+    """Each catalog key's position, and the full cosine matrix of a statement's feature rows."""
+    place = {row[1:3]: row[0] for row in rows_of(expected(folder, "title_index"))}
+    holders = defaultdict(dict)
+    for entry in expected(folder, features).to_pylist():
+        holders[entry["term"]][place[entry["id"], entry["movie_id"]]] = entry[value]
+    products = np.zeros((len(place), len(place)))
+    for weights in holders.values():
+        rows, values = list(weights), list(weights.values())
+        products[np.ix_(rows, rows)] += np.outer(values, values)
+    norms = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
+    return place, products / np.outer(norms, norms)
+
+
+def lowest_connected(links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each linked node, the lowest node that it is connected with."""
+    groups: dict[int, set[int]] = {}
+    for a, b in links:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
 
 
 def plan_of(rows: DataFrame) -> str:
