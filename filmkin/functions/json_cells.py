@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmkin.functions.sql_text import identifier, string_literal
+from filmkin.functions.sql_text import identifier, let, string_literal
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -27,18 +27,17 @@ def list_problem(column: str, fields: Sequence[str] = ("name",)) -> Column:
     missing = " ".join(
         f"WHEN exists(entries, e -> e.{field} IS NULL) THEN 'missing_{field}'" for field in fields
     )
-    return F.expr(f"""
-        transform(array({_entries(column, fields)}), entries -> CASE
-            WHEN {identifier(column)} IS NULL THEN NULL
-            WHEN entries IS NULL THEN 'not_json_array'
-            {missing} END)[0]""")
+    problem = f"""CASE
+        WHEN {identifier(column)} IS NULL THEN NULL
+        WHEN entries IS NULL THEN 'not_json_array'
+        {missing} END"""
+    return F.expr(let("entries", _entries(column, fields), problem))
 
 
 def string_field(column: str, field: str) -> Column:
     """A top-level field of a JSON object; null unless the text is valid and it is a string."""
     value = f"{_whole_value(column, f'struct<{field}: variant>')}.{field}"
-    strings = f"filter(array({value}), v -> schema_of_variant(v) = 'STRING')"
-    return F.expr(f"CAST(get({strings}, 0) AS string)")
+    return F.expr(let("v", value, "if(schema_of_variant(v) = 'STRING', string(v), NULL)"))
 
 
 def _names_of(entries: str, condition: str) -> str:
@@ -62,4 +61,4 @@ def _whole_value(column: str, schema: str) -> str:
     """
     wrapped = f"concat('[', {identifier(column)}, ',null]')"
     parsed = f"from_json({wrapped}, 'array<{schema}>', {_STANDARD_JSON})"
-    return f"get(get(filter(array({parsed}), p -> size(p) = 2 AND get(p, 1) IS NULL), 0), 0)"
+    return let("pair", parsed, "if(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)")

@@ -55,7 +55,7 @@ def tags_flat() -> Column:
 
 def soup() -> Column:
     """The plot as written, then the whole cast, first director, all keywords and all genres."""
-    lists = ("cast_names", leading("directors", 1), "keywords", "genres")
+    lists = ("cast_names", as_list(first_name("directors")), "keywords", "genres")
     return F.concat_ws(" ", "overview", *map(join_names, lists))
 
 

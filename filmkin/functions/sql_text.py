@@ -1,4 +1,4 @@
-"""Safe embedding of names and values in SQL expressions."""
+"""Helpers for writing SQL expressions: quoted names, literals and local variables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`. The value is computed only once per row."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def string_literal(value: str) -> str:
     """A string literal in which everything but letters and digits is a Unicode escape."""
     return "'" + "".join(c if c.isalnum() else f"\\U{ord(c):08x}" for c in value) + "'"

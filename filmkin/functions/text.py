@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmkin.functions.sql_text import identifier, string_list
+from filmkin.functions.sql_text import identifier, let, string_list
 
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -45,12 +45,9 @@ def token_counts(tokens: str) -> Column:
     """A map from each token in column `tokens` to its count, in token order.
 
     Counting the runs of the sorted tokens needs neither a shuffle nor a hash table per task.
-    `transform(array(x), name -> ...)[0]` evaluates x once, wherever the optimizer moves it.
     """
-    return F.expr(f"""
-        transform(array(sort_array({identifier(tokens)})), sorted -> transform(
-            array(filter(sequence(1, size(sorted)), i -> NOT get(sorted, i - 1) <=> get(sorted, i))),
-            run_ends -> map_from_arrays(
-                transform(run_ends, i -> sorted[i - 1]),
-                transform(run_ends, (i, run) -> bigint(i - ifnull(get(run_ends, run - 1), 0))))
-        )[0])[0]""")
+    run_ends = "filter(sequence(1, size(sorted)), i -> NOT get(sorted, i - 1) <=> get(sorted, i))"
+    counts = """map_from_arrays(
+        transform(ends, i -> sorted[i - 1]),
+        transform(ends, (i, run) -> bigint(i - ifnull(get(ends, run - 1), 0))))"""
+    return F.expr(let("sorted", f"sort_array({identifier(tokens)})", let("ends", run_ends, counts)))

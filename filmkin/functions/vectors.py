@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmkin.functions.sql_text import identifier
+from filmkin.functions.sql_text import identifier, let
 
 SCORE_DECIMALS = 6
 # Slightly above one half, so that an exact half goes up even if summing left it a bit short.
 HALF_UP = 0.5000001
 
 
+def collect_vector(condition: str) -> Column:
+    """Aggregate the postings (term, weight) that meet `condition` into a vector, in term order."""
+    entries = f"collect_list(if({condition}, struct(term, weight), NULL))"
+    return F.expr(f"map_from_entries(sort_array({entries}))")
+
+
 def unit_length(vector: str) -> Column:
     """The vector scaled to length 1, without its zero weights."""
     column = identifier(vector)
-    return F.expr(f"""
-        transform(
-            array(sqrt(aggregate(map_values({column}), 0D, (total, w) -> total + w * w))),
-            norm -> transform_values(map_filter({column}, (t, w) -> w != 0), (t, w) -> w / norm)
-        )[0]""")
+    scaled = f"transform_values(map_filter({column}, (t, w) -> w != 0), (t, w) -> w / norm)"
+    return F.expr(let("norm", _norm(f"map_values({column})"), scaled))
 
 
 def shared_products(left: str, right: str) -> Column:
@@ -49,15 +52,14 @@ def signature(vector: str) -> Column:
 def from_dense(values: str) -> Column:
     """An array of numbers as a map from position to value, of unit length unless all are 0."""
     column = identifier(values)
-    return F.expr(f"""
-        transform(
-            array(sqrt(aggregate({column}, 0D, (total, x) -> total + double(x) * double(x)))),
-            norm -> map_from_arrays(
-                transform({column}, (x, i) -> i),
-                transform({column}, x -> if(norm = 0, 0D, double(x) / norm)))
-        )[0]""")
+    scaled = let("norm", _norm(column), f"transform({column}, x -> if(norm = 0, 0D, x / norm))")
+    return F.expr(f"map_from_arrays(transform({column}, (x, i) -> i), {scaled})")
 
 
 def rounded(score: str, decimals: int = SCORE_DECIMALS) -> Column:
     """The score as a whole number of its last decimal, so that float noise cannot break ties."""
     return F.expr(f"floor({identifier(score)} * 1e{decimals} + {HALF_UP}D)")
+
+
+def _norm(values: str) -> str:
+    return f"sqrt(aggregate({values}, 0D, (total, x) -> total + double(x) * double(x)))"

@@ -35,7 +35,7 @@ def assign_clusters(vectors: DataFrame, clusters: int) -> DataFrame:
 
 
 def describe_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
-    """Replace `vector` by `cluster_size` and by its cosine with the sum of the cluster's vectors."""
+    """Replace `vector` by `cluster_size` and by its cosine with its cluster's summed vectors."""
     identity = [name for name in assigned.columns if name != "vector"]
     postings = postings_of(assigned)
     centers = postings.groupBy("cluster_id", "term").agg(F.sum("weight").alias("center"))

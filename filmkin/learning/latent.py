@@ -99,7 +99,8 @@ def _there_and_back(sketches: pa.StructArray, basis: np.ndarray) -> np.ndarray:
     """basis × Xᵀ × X for the sparse matrix X of one batch."""
     rows, columns, weights = _entries(sketches)
     images = _multiply(sketches, basis)
-    return np.array([np.bincount(columns, weights * y[rows], SKETCH_COLUMNS) for y in images], float)
+    lines = [np.bincount(columns, weights * image[rows], SKETCH_COLUMNS) for image in images]
+    return np.array(lines, float)
 
 
 def _gram(rows: DataFrame, width: int) -> np.ndarray:

@@ -23,15 +23,8 @@ def embed_texts(rows: DataFrame, dimensions: int, vocabulary_size: int, epochs:
     The word vectors go to every task, so at most the `vocabulary_size` commonest words get one.
     The mean of all texts is subtracted; it would make any two averages look alike.
     """
-    totals = rows.selectExpr("explode(tokens) AS term").groupBy("term").count()
-    n_terms, rarest, commonest, n_tokens = (
-        totals.orderBy(F.desc("count"))
-        .limit(vocabulary_size + 1)
-        .selectExpr("count(*)", "min(count)", "max(count)", "sum(count)")
-        .first()
-    )
-    min_count = max(min(_MIN_OCCURRENCES, commonest or 1), rarest + 1 if n_terms > vocabulary_size else 1)
-    if (commonest or 0) < min_count:
+    min_count, n_tokens = _vocabulary_cut(rows, vocabulary_size)
+    if not n_tokens:
         return rows.selectExpr("row_id", "array(0D) AS values").limit(0)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -45,10 +38,28 @@ def embed_texts(rows: DataFrame, dimensions: int, vocabulary_size: int, epochs:
         stepSize=0.05,
         seed=0,
     ).fit(rows)
-    averages = materialize(
-        model.transform(rows).select("row_id", "average", vector_to_array("average").alias("values"))
-    ).where("exists(values, x -> x != 0)")
+    averages = (
+        materialize(model.transform(rows).drop("tokens"))
+        .withColumn("values", vector_to_array("average"))
+        .where("exists(values, x -> x != 0)")
+    )
     mean = averages.select(vector_to_array(Summarizer.mean(F.col("average")))).scalar()
     return averages.withColumn("mean", mean).selectExpr(
         "row_id", "zip_with(values, mean, (x, m) -> x - m) AS values"
     )
+
+
+def _vocabulary_cut(rows: DataFrame, size: int) -> tuple[int, int]:
+    """The occurrences a word needs so that at most `size` have them, and those words' total."""
+    commonest = (
+        rows.selectExpr("explode(tokens) AS term")
+        .groupBy("term")
+        .agg(F.count("*").alias("total"))
+        .orderBy(F.desc("total"))
+        .limit(size + 1)
+    )
+    words_by_total = dict(commonest.groupBy("total").count().collect())
+    min_count = min(_MIN_OCCURRENCES, max(words_by_total, default=1))
+    if sum(words_by_total.values()) > size:
+        min_count = max(min_count, min(words_by_total) + 1)
+    return min_count, sum(total * n for total, n in words_by_total.items() if total >= min_count)

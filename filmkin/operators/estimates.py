@@ -62,10 +62,11 @@ def cosine_percentiles(index: Numbered, percentiles: Sequence[int], rank_error:
     """
     size = max(index.size, 2)
     draws = ceil(log(2 / _FAILURE_CHANCE) / (2 * rank_error**2) / size)
+    random_offset = f"pmod(xxhash64(query, draw), {size - 1})"
     pairs = (
         index.rows.where(F.lit(index.size > 1))
         .selectExpr("row_id AS query", f"explode(sequence(1, {draws})) AS draw")
-        .selectExpr("query", f"(query + 1 + pmod(xxhash64(query, draw), {size - 1})) % {size} AS item")
+        .selectExpr("query", f"(query + 1 + {random_offset}) % {size} AS item")
     )
     # Rounding bounds the number of different values that the percentile has to hold.
     levels = (

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.functions.text import token_counts
-from filmkin.functions.vectors import unit_length
+from filmkin.functions.vectors import collect_vector, unit_length
 from filmkin.operators.joins import lookup_side
 from filmkin.operators.ranking import top_rows
 
@@ -48,8 +48,7 @@ class Weighting:
             counted.selectExpr(*identity, "explode_outer(counts) AS (term, tf)"),
             self.fit(counted) if model is None else model,
         )
-        entries = "sort_array(collect_list(if(weight > 0, struct(term, weight), NULL)))"
-        packed = weighted.groupBy(identity).agg(F.expr(f"map_from_entries({entries}) AS vector"))
+        packed = weighted.groupBy(identity).agg(collect_vector("weight > 0").alias("vector"))
         return packed.withColumn("vector", unit_length("vector"))
 
 

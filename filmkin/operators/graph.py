@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointers = [links.selectExpr("source AS node", "target AS parent").limit(0)]
     edges = _downward(links)
     while not edges.isEmpty():
-        roots = _follow_to_roots(edges.groupBy("source").agg(F.min("target")).toDF("node", "parent"))
+        lowest_neighbors = edges.groupBy("source").agg(F.min("target"))
+        roots = _follow_to_roots(lowest_neighbors.toDF("node", "parent"))
         pointers.append(roots)
         edges = _downward(_repoint(_repoint(edges, "source", roots), "target", roots))
     return _follow_to_roots(reduce(DataFrame.union, pointers)).toDF("node", "component")
@@ -79,7 +80,8 @@ def hop_counts(links: DataFrame, start: int) -> DataFrame:
                 .agg(F.expr("min(hops + least(pos, 1)) AS hops"))
             )
         depth += _STEPS_PER_WRITE
-        reached = materialize(reached.union(frontier).groupBy("node").agg(F.min("hops").alias("hops")))
+        shortest = reached.union(frontier).groupBy("node").agg(F.min("hops").alias("hops"))
+        reached = materialize(shortest)
         frontier = reached.where(f"hops = {depth}")
     return reached
 

@@ -25,6 +25,12 @@ def lookup_side(per_key: DataFrame, max_rows: int | None = None) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:
+    """Shuffle by `key` ahead of work that is large for its bytes; the tasks won't be coalesced."""
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual_tasks, min(min_tasks, MAX_TASKS)), *key)
+
+
 def attach(rows: DataFrame, few: DataFrame) -> DataFrame:
     """Repeat each row for every row of `few`, whose number the caller has bounded."""
     packed = few.agg(F.collect_list(F.struct(*few.columns))).scalar()
@@ -40,7 +46,7 @@ def fan_out_join(
 ) -> DataFrame:
     """An inner join that spreads each key with very many pairs over a grid of tasks.
 
-    Adaptive execution judges skew by input bytes and misses a key whose few thousand rows make
+    Adaptive execution measures skew in input bytes and misses a key whose few thousand rows make
     millions of pairs. `spread_by` names a column of each side that varies within a key. Only the
     `MAX_SPLIT_KEYS` heaviest keys are split; any other holds too small a share to matter. Both
     sides are read twice.
@@ -57,8 +63,6 @@ def fan_out_join(
     edge = isqrt(pairs_per_task)
     heavy_sizes = F.broadcast(left.sparkSession.createDataFrame(heavy, sizes.schema))
     cells = sum(ceil(n_left / edge) * ceil(n_right / edge) for _, n_left, n_right in heavy)
-    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(usual_tasks, min(cells, MAX_TASKS))
     cell = [key, "_left", "_right"]
 
     def on_grid(rows: DataFrame, column: str, own: str, other: str) -> DataFrame:
@@ -68,7 +72,7 @@ def fan_out_join(
             f"pmod(xxhash64({column}), {own_parts}) AS {own}",
             f"explode(sequence(0L, {other_parts} - 1)) AS {other}",
         )
-        return placed.repartition(tasks, *cell)
+        return spread(placed, *cell, min_tasks=cells)
 
     return (
         on_grid(left, spread_by[0], "_left", "_right")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from enum import StrEnum
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from filmkin.operators.features import postings_of
 from filmkin.operators.joins import attach
 from filmkin.operators.ranking import best_first, top_per_group
 from filmkin.operators.search.blocks import search_blocks
+from filmkin.operators.search.champions import search_champions
 from filmkin.operators.search.exact import search_texts
 
 LIST_LENGTH = 10
+_PROBES = 12
 
 Search = Callable[[DataFrame, DataFrame, int, bool], DataFrame]
 
@@ -54,6 +57,15 @@ def nearest(
     return rank_matches(matches, count, exclude)
 
 
+def nearest_approximate(
+    queries: DataFrame, items: DataFrame, count: int, effort: float = 1.0
+) -> DataFrame:
+    """Most of the close items other than itself for each query, which must be one of `items`."""
+    probes, depth = ceil(_PROBES * effort), ceil(2 * count * effort)
+    matches = search_champions(queries, items, probes, champions=depth, shortlist=depth)
+    return rank_matches(matches, count, Exclude.ITSELF)
+
+
 def nearest_dense(rows: DataFrame, count: int) -> DataFrame:
     """For rows (row_id, values), each one's `count` nearest others; cosines may be negative."""
     postings = postings_of(rows.select("row_id", from_dense("values").alias("vector")))

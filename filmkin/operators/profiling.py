@@ -96,7 +96,7 @@ def faulty_json_cells(movies: DataFrame, credits: DataFrame) -> DataFrame:
         )
 
     cells = check(movies, "id", _MOVIE_LISTS).union(check(credits, "movie_id", _CREDIT_LISTS))
-    return cells.where("problem IS NOT NULL").select("column_name", "source_id", "problem").distinct()
+    return cells.select("column_name", "source_id", "problem").dropna(subset="problem").distinct()
 
 
 def require_sound_json(movies: DataFrame, credits: DataFrame) -> None:

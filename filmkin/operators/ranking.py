@@ -36,7 +36,10 @@ def top_rows(rows: DataFrame, order: Order, count: int, skip: int = 0) -> DataFr
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, count: int, skip: int = 0
 ) -> DataFrame:
-    """`top_rows` for each group. Spark cuts every group before the shuffle, so hot ones are safe."""
+    """`top_rows` for each group.
+
+    Up to 1,000 places, Spark cuts every group before the shuffle, so hot groups are safe.
+    """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return (
         rows.withColumn("rank", place)

@@ -43,7 +43,8 @@ def mean_cosines(vectors: DataFrame) -> DataFrame:
         .join(lookup_side(totals), "term", "left")
         .groupBy(*KEY)
         .agg(F.expr("ifnull(sum(weight * total), 0) AS total"))
-        .select(*KEY, (F.col("total") / vectors.agg(F.count("*")).scalar()).alias("mean_similarity"))
+        .withColumn("n_rows", vectors.agg(F.count("*")).scalar())
+        .selectExpr(*KEY, "total / n_rows AS mean_similarity")
     )
 
 
@@ -61,6 +62,6 @@ def explain_lists(lists: DataFrame, counted: DataFrame) -> DataFrame:
             *lists.columns,
             "bigint(size(shared)) AS n_shared",
             "top.term AS top_term",
-            "try_divide(-top.loss, aggregate(shared, 0L, (sum, s) -> sum + s.product)) AS top_share",
+            "try_divide(-top.loss, aggregate(shared.product, 0L, (a, b) -> a + b)) AS top_share",
         )
     )

@@ -11,7 +11,8 @@ tiles in which both sides hold it.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,25 +29,35 @@ _VETO_WEIGHT = -1000.0
 class BlockLimits:
     """Sizes that bound the work and memory of one task."""
 
-    rows: int = 16_384
+    rows: int = 20_000
     postings: int = 2_000_000
     blocks_per_lane: int = 32
 
 
+class Extent(NamedTuple):
+    """The size of one side of a search."""
+
+    rows: int
+    postings: int
+
+
 def search_blocks(
     queries: DataFrame,
     items: DataFrame,
     count: int,
     above: float = 0.0,
     limits: BlockLimits = BlockLimits(),
+    extents: tuple[Extent | None, Extent | None] = (None, None),
 ) -> DataFrame:
     """Matches that include each query's `count` greatest dot products over `above`.
 
-    Both sides are postings (row_id, term, weight) and are read twice. Pairs without a shared
-    term count as 0. Ties in the rounded score go to the lower `row_id`.
+    Both sides are postings (row_id, term, weight); one whose extent isn't given is read twice.
+    Pairs without a shared term count as 0. Ties in the rounded score go to the lower `row_id`.
     """
-    query_blocks = _block_count(queries, limits)
-    item_blocks = query_blocks if items is queries else _block_count(items, limits)
+    query_extent = extents[0] or _measure(queries)
+    item_extent = extents[1] or (query_extent if items is queries else _measure(items))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    query_blocks, item_blocks = _block_counts([query_extent, item_extent], limits, 2 * cores)
     pairs = _pair_lists(queries, query_blocks, items, item_blocks, limits.blocks_per_lane)
 
     tasks = min(query_blocks * item_blocks, MAX_TASKS)
@@ -83,11 +94,19 @@ def with_vetoes(
     return extended(queries, barred, _VETO_WEIGHT), extended(items, titles, 1.0)
 
 
-def _block_count(postings: DataFrame, limits: BlockLimits) -> int:
-    """Enough blocks to keep within the limits and to give every core a tile."""
-    entries, rows = postings.selectExpr("count(*)", "approx_count_distinct(row_id)").first()
-    cores = postings.sparkSession.sparkContext.defaultParallelism
-    return ceil(max(rows / limits.rows, entries / limits.postings, sqrt(cores)))
+def _measure(postings: DataFrame) -> Extent:
+    return Extent(*postings.selectExpr("approx_count_distinct(row_id)", "count(*)").first())
+
+
+def _block_counts(sides: list[Extent], limits: BlockLimits, min_tiles: int) -> list[int]:
+    """Blocks per side: enough for the limits; then the larger are cut to get `min_tiles`."""
+    counts = [
+        ceil(max(1, side.rows / limits.rows, side.postings / limits.postings)) for side in sides
+    ]
+    while counts[0] * counts[1] < min_tiles:
+        sizes = [side.postings / count for side, count in zip(sides, counts)]
+        counts = [count + (size == max(sizes)) for count, size in zip(counts, sizes)]
+    return counts
 
 
 def _pair_lists(

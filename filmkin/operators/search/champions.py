@@ -16,20 +16,22 @@ from filmkin.operators.scoring import score_matches
 from filmkin.sources.scratch import materialize
 
 
-def search_champions(vectors: DataFrame, probes: int, champions: int, shortlist: int) -> DataFrame:
-    """Up to `shortlist` other rows per row, with their true cosines.
+def search_champions(
+    queries: DataFrame, items: DataFrame, probes: int, champions: int, shortlist: int
+) -> DataFrame:
+    """For each of `queries`, which are rows of `items`, up to `shortlist` others with true cosines.
 
-    A row asks its `probes` heaviest shared terms, and each answers with its `champions` heaviest
+    A query asks its `probes` heaviest shared terms, and each answers with its `champions` heaviest
     rows. Raising any of the three finds more neighbours at a higher cost.
     """
-    postings = postings_of(vectors.select("row_id", "vector"))
     lists = materialize(
-        top_per_group(postings, ["term"], [F.desc("weight"), "row_id"], champions)
+        top_per_group(postings_of(items), ["term"], [F.desc("weight"), "row_id"], champions)
         .groupBy("term")
         .agg(F.expr("collect_list(struct(row_id AS item, weight AS item_weight)) AS champions"))
         .where("size(champions) > 1")
     )
-    shared = postings.join(lists, "term", "left_semi").withColumnRenamed("row_id", "query")
+    asked = postings_of(queries.selectExpr("row_id AS query", "vector"))
+    shared = asked.join(lists, "term", "left_semi")
     partial = (
         top_per_group(shared, ["query"], [F.desc("weight"), "term"], probes)
         .join(lists, "term")
@@ -39,4 +41,4 @@ def search_champions(vectors: DataFrame, probes: int, champions: int, shortlist:
         .agg(F.expr("sum(weight * item_weight) AS seen"))
     )
     candidates = top_per_group(partial, ["query"], best_first("seen", "item"), shortlist)
-    return score_matches(candidates.select("query", "item"), vectors)
+    return score_matches(candidates.select("query", "item"), items)

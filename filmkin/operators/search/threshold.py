@@ -79,7 +79,8 @@ def connecting_pairs(vectors: DataFrame, threshold: float, crowd_size: int = 500
         return _verified(_candidates(prefixes, prefixes, unseen, threshold), vectors, threshold)
 
     led = prefixes.join(lookup_side(crowds), "term", "left").withColumn("item", F.col("row_id"))
-    spokes = materialize(_verified(led.select("query", "item").dropna().distinct(), vectors, threshold))
+    with_leaders = led.select("query", "item").dropna().distinct()
+    spokes = materialize(_verified(with_leaders, vectors, threshold))
     marked = materialize(led.join(spokes, ["query", "item"], "left"))
     # Each term has two meeting places. Matched rows wait at one, which only the others visit.
     visiting, waiting = (

@@ -13,7 +13,7 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.operators.joins import fan_out_join, lookup_side
+from filmkin.operators.joins import fan_out_join, lookup_side, spread
 from filmkin.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -21,7 +21,9 @@ MAX_DISTANCE = 2
 _SEGMENTS_PER_EDIT = 3
 
 
-def closest_titles(typed: DataFrame, known: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def closest_titles(
+    typed: DataFrame, known: DataFrame, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """(title, suggested_title, distance) for each typed `title` that isn't exactly a known one.
 
     Titles are compared in lower case and without padding. Beyond `max_distance` edits there is no
@@ -49,8 +51,8 @@ def closest_titles(typed: DataFrame, known: DataFrame, max_distance: int = MAX_D
         for growth in product(range(-max_distance, max_distance + 1), repeat=max_distance)
         if sum(map(abs, growth)) <= max_distance
     ]
-    probes = _with_keys(missed.select("typed").distinct(), "typed", growths)
-    index = _with_keys(targets, "known", [(0,) * max_distance])
+    probes = _with_keys(spread(missed.select("typed"), "typed").distinct(), "typed", growths)
+    index = _with_keys(spread(targets, "known"), "known", [(0,) * max_distance])
     closest = (
         fan_out_join(probes, index, "key", ("typed", "known"))
         .withColumn("distance", F.levenshtein("typed", "known", max_distance).cast("long"))
@@ -81,8 +83,9 @@ def _with_keys(rows: DataFrame, text: str, growths: list[tuple[int, ...]]) -> Da
     )
 
     def stretch(number: int) -> str:
-        start, end = (f"v[{number}].{b} * known_length div {segments}" for b in ("first", "last"))
-        return f"v[{number}].first, substr({text}, {start} + v[{number}].shift + 1, {end} - {start})"
+        kept = f"v[{number}]"
+        start, end = (f"{kept}.{side} * known_length div {segments}" for side in ("first", "last"))
+        return f"{kept}.first, substr({text}, {start} + {kept}.shift + 1, {end} - {start})"
 
     key = f"xxhash64(known_length, {', '.join(map(stretch, range(edits + 1)))})"
     return (

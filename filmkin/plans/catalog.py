@@ -54,7 +54,9 @@ def title_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(sorted_by(titles, KEY)).rows.withColumnRenamed("row_id", "row_index")
 
 
-def preview_rows(spark: SparkSession, data_dir: str, *, count: int = 2, start: int = 0) -> DataFrame:
+def preview_rows(
+    spark: SparkSession, data_dir: str, *, count: int = 2, start: int = 0
+) -> DataFrame:
     """Show `count` whole catalog rows from position `start` on."""
     rows = top_rows(Workspace(spark, data_dir).catalog, KEY, count, skip=start)
     return flatten_lists(rows).selectExpr(f"rank - 1 + {start} AS row_index", *COLUMNS)

@@ -36,7 +36,7 @@ def similarity_groups(spark: SparkSession, data_dir: str, *, threshold: float =
 
 
 def neighbor_communities(
-    spark: SparkSession, data_dir: str, *, sweeps: int = 12, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, sweeps: int = 10, out_dir: str | None = None
 ) -> DataFrame:
     """Divide the graph of stored neighbours into densely linked communities, for shelves.
 
@@ -65,7 +65,8 @@ def recommend_random_walk(
     links, films = _links(workspace), workspace.films
     start = _first_row(films, title)
     scores = graph.walk_with_restart(films.select("row_id"), links, start, steps, restart)
-    others = describe(scores.where("score > 0"), "node", films, LABELS).where(F.col("title") != title)
+    visited = describe(scores.where("score > 0"), "node", films, LABELS)
+    others = visited.where(F.col("title") != title)
     ranked = top_rows(others, best_first("score", *KEY, decimals=9), count)
     return ranked.select("rank", *LABELS, "score")
 

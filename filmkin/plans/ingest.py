@@ -60,7 +60,8 @@ def recommend_from_csv(
         return trusted
 
     sources = [("movies", "id", movies_dir), ("credits", "movie_id", credits_dir)]
-    delivered = workspace.with_catalog(build_catalog(*map_concurrently(spark, trusted_rows, sources)))
+    movies, credits = map_concurrently(spark, trusted_rows, sources)
+    delivered = workspace.with_catalog(build_catalog(movies, credits))
     lists = delivered.for_each(
         (PLOT_HASHED, METADATA_CAPPED),
         lambda recipe: recommend(delivered.vectors(recipe), [title], recipe, count),

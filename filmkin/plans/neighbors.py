@@ -86,7 +86,8 @@ def stored_recommendations(
     query = with_titles(workspace.films, [title]).orderBy(*KEY).first()
     # As constants, the key reaches the scan and skips all other row groups.
     is_wanted = f"query_id = {query.id} AND query_movie_id = {query.movie_id}" if query else "false"
-    return lists.where(is_wanted).join(workspace.films, list(KEY)).select("rank", *LABELS, "similarity")
+    entries = lists.where(is_wanted).join(workspace.films, list(KEY))
+    return entries.select("rank", *LABELS, "similarity")
 
 
 def recommendation_pages(

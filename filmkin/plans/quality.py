@@ -103,7 +103,9 @@ def vocabulary_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.distinct_terms(rows.selectExpr("tokens AS overview", *NAME_LISTS))
 
 
-def frequent_terms_estimate(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:
+def frequent_terms_estimate(
+    spark: SparkSession, data_dir: str, *, share: float = 0.001
+) -> DataFrame:
     """Find the very common terms, which cost most in all-pairs work and may be stop words."""
     return estimates.frequent_terms(Workspace(spark, data_dir).counts(COMBINED), share)
 

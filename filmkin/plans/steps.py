@@ -19,19 +19,20 @@ from filmkin.operators.reshaping import one_row_each, stack
 from filmkin.plans.examples import EXAMPLE_TITLE
 from filmkin.plans.neighbors import stored_lists
 from filmkin.recipes import COMBINED, PLOT_HASHED, PLOT_SMOOTH, RECIPES
+from filmkin.sources.csv_files import read_csv
 from filmkin.workspace import Workspace
 
 _JOINED_COLUMNS = ("movie_id", "title", "overview", "genres", "keywords", "cast_list", "crew")
 
 
 def table_shape(spark: SparkSession, data_dir: str, *, table: str = "title_requests") -> DataFrame:
-    """Give the column types and the size of any one input table."""
-    return profile(Workspace(spark, data_dir).read(table)).drop("n_null")
+    """Give the size and column types of an input table, or of any `*.csv` in `data_dir`."""
+    return _profile(spark, data_dir, table).drop("n_null")
 
 
 def null_counts(spark: SparkSession, data_dir: str, *, table: str = "movie_changes") -> DataFrame:
-    """Count the nulls in each column of any one input table."""
-    return profile(Workspace(spark, data_dir).read(table)).select("column_name", "n_null")
+    """Count the nulls in each column of an input table, or of any `*.csv` in `data_dir`."""
+    return _profile(spark, data_dir, table).select("column_name", "n_null")
 
 
 def join_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,9 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.flatten_lists(catalog.normalize_columns(lists, NAME_LISTS))
 
 
-def array_head(spark: SparkSession, data_dir: str, *, count: int = names.LEADING_NAMES) -> DataFrame:
+def array_head(
+    spark: SparkSession, data_dir: str, *, count: int = names.LEADING_NAMES
+) -> DataFrame:
     """Show the names that enter a film's tags: leading genres, keywords and cast, all directors."""
     lists = Workspace(spark, data_dir).catalog.select(*KEY, *NAME_LISTS)
     cut = {name: names.leading(name, count) for name in NAME_LISTS if name != "directors"}
@@ -162,6 +165,12 @@ def hydrate_neighbors(
     return entries.select(*QUERY_KEY, "rank", *LABELS, "genres", "directors", "similarity")
 
 
+def _profile(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if table.endswith(".csv"):
+        return profile(read_csv(spark, f"{data_dir}/{table}"))
+    return profile(Workspace(spark, data_dir).read(table))
+
+
 def _crew(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     credits = Workspace(spark, data_dir).read("credits").dropDuplicates(["movie_id"])
     return credits.select("movie_id", json_cells.names_with_job("crew", job).alias("name"))

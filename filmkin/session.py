@@ -19,6 +19,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM's own Unicode case mapping spares every executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Streams remember every id they have seen, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_DEFAULTS = {
@@ -42,9 +47,17 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> None:
-    """Set those of `SQL_DEFAULTS` that the session's owner has not chosen."""
-    for key, value in SQL_DEFAULTS.items():
+    """Fill in the SQL settings that the session's owner has left open."""
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

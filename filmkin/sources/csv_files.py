@@ -25,7 +25,7 @@ FIELD_ALIASES = {"cast": "cast_list"}
 _CELL_PATTERNS = {
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?",
-    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
 _QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -40,9 +41,7 @@ def folders_holding(spark: SparkSession, path: str, file_name: str) -> list[str]
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
-def stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder is rewritten, found without reading it."""
-    system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    changed_at = system.getFileStatus(location).getModificationTime()
-    return f"{path}:{summary.getFileCount()}:{summary.getLength()}:{changed_at}"
+def stamp(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A hash of the names, sizes and dates of all files under `paths`; none of them is opened."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

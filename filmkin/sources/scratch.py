@@ -9,6 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmkin.session import is_local
 from filmkin.sources.filesystem import make_transient_folder
 
 _scratch_folder = cache(make_transient_folder)
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="filmkin-"))
         return context.getCheckpointDir()

@@ -63,8 +63,10 @@ class Workspace:
 
     def label(self, inputs: Sequence[str], *settings: object) -> str:
         """A label for a write that depends on nothing but these input tables and settings."""
-        stamps = [filesystem.stamp(self.spark, self.input_path(name)) for name in inputs]
-        return hashlib.sha256(repr((stamps, settings)).encode()).hexdigest()[:16]
+        # Only a folder that the caller named can hold results of other input files.
+        paths = [self.input_path(name) for name in inputs]
+        files = filesystem.stamp(self.spark, paths) if self._out_dir else paths
+        return hashlib.sha256(repr((files, settings)).encode()).hexdigest()[:16]
 
     def recipe_label(self, recipe: Recipe, *settings: object) -> str:
         """A `label` for what a recipe makes of the catalog."""

@@ -99,7 +99,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 
 def _details(chance: random.Random, title: str | None) -> list:
-    plot = "".join(chance.choice(_WORDS) + chance.choice(_GAPS) for _ in range(chance.randint(1, 14)))
+    words = range(chance.randint(1, 14))
+    plot = "".join(chance.choice(_WORDS) + chance.choice(_GAPS) for _ in words)
     return [
         title,
         plot,
@@ -123,7 +124,8 @@ def _changes(chance: random.Random, ids: list[int], titles: list) -> list[list]:
         op = chance.choice(["upsert"] * 5 + ["delete", "delete", "ping", "UPSERT"])
         details = _details(chance, chance.choice(titles[-12:])) if op != "delete" else []
         film = chance.choice([*ids[-6:], *range(600, 606)])
-        changes.append([change_id, film, op, START + timedelta(hours=chance.randint(0, 3)), *details])
+        changed_at = START + timedelta(hours=chance.randint(0, 3))
+        changes.append([change_id, film, op, changed_at, *details])
     return changes
 
 
@@ -143,7 +145,9 @@ def _requests(chance: random.Random, titles: list) -> list[tuple]:
     typed = [*titles, *[EXAMPLE_TITLE] * 20, " film 1 ", "Flim 2", "Fil 33", "Nothing alike", "🎬"]
     requests = []
     for request_id in range(400):
-        at = START + timedelta(minutes=10 * chance.randint(0, 20), seconds=chance.choice([0, 0, 1, 59]))
+        at = START + timedelta(
+            minutes=10 * chance.randint(0, 20), seconds=chance.choice([0, 0, 1, 59])
+        )
         delay = timedelta(minutes=chance.choice([0, 10, 10.001, 4000]))
         viewer = chance.choice([None, *[1] * 10, *range(2, 22)])
         requests.append((request_id, viewer, chance.choice(typed), at, at + delay))

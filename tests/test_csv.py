@@ -8,7 +8,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from filmkin.plans import ingest
+from filmkin.plans import ingest, steps
 from filmkin.sources.csv_files import NULL_MARKERS, read_csv
 from filmkin.sources.schemas import SchemaError
 from filmkin.sources.table import Table
@@ -23,9 +23,10 @@ def write_csv(path, records):
 
 def test_every_record_is_returned_set_aside_or_a_header(spark, tmp_path):
     long_plot = 'a "quoted",\r\nline \\ ' * 100_000
+    leap = date(2020, 2, 29)
     good = {
         '1,"' + long_plot.replace('"', '""') + '",,,,,,': (1, long_plot, *[None] * 6),
-        '"-2", NA,"NA","",[],en,2020-02-29,1e1': (-2, " NA", None, None, "[]", "en", date(2020, 2, 29), 10.0),
+        '"-2", NA,"NA","",[],en,2020-02-29,1e1': (-2, " NA", None, None, "[]", "en", leap, 10.0),
         "#N/A,,,,,,,": (None,) * 8,
     }
     bad = {
@@ -56,7 +57,8 @@ def test_delivered_files_are_read_by_their_headers(spark, tmp_path):
     movies = write_csv(
         tmp_path / "movies.csv",
         [
-            "budget genres id keywords original_language overview release_date title vote_average".split(),
+            ["budget", "genres", "id", "keywords", "original_language", "overview"]
+            + ["release_date", "title", "vote_average"],
             [10, drama, 1, "[]", "en", "harbor\nnight", "2001-01-01", "First", 6.5],
             [20, drama, 2, "[]", "en", "harbor, harbor", "", "Second", ""],
             [30, "[]", 3, "[]", "en", "orbit", "", "Third", ""],
@@ -70,16 +72,16 @@ def test_delivered_files_are_read_by_their_headers(spark, tmp_path):
         tmp_path / "credits.csv",
         [["movie_id", "title", "cast", "crew"], *([*film, "[]", "[]"] for film in titles)],
     )
-    folder = write_tables(tmp_path)
+    folder, out_dir = write_tables(tmp_path), tmp_path / "out"
     lists = ingest.recommend_from_csv(
-        spark, folder, title="First", movies_dir=movies, credits_dir=credits, out_dir=f"{folder}/out"
+        spark, folder, title="First", movies_dir=movies, credits_dir=credits, out_dir=out_dir
     )
     assert rows_of(lists.selectExpr("recipe", "rank", "title", "similarity > 0")) == [
         (recipe, *entry)
         for recipe in ("metadata_capped", "plot_hashed")
         for entry in ((1, "Second", True), (2, "Third", False))
     ]
-    set_aside = Table(spark, f"{folder}/out/movies_bad_ids").read().select("id", "reason")
+    set_aside = Table(spark, f"{out_dir}/movies_bad_ids").read().select("id", "reason")
     assert rows_of(set_aside) == [(4, "conflicting_id"), (4, "conflicting_id"), (None, "null_id")]
     with pytest.raises(SchemaError, match="overview"):
         ingest.ingest_movies_csv(spark, folder, csv_dir=credits)
@@ -92,3 +94,6 @@ def test_types_and_nulls_are_inferred_as_pandas_does(spark, tmp_path):
     assert rows.dtypes == [("whole", "bigint"), ("decimal", "double"), ("odd name", "string")]
     frame = pd.read_csv(path).astype(object)
     assert_same_rows(rows, frame.where(frame.notna(), None).values.tolist())
+    assert_same_rows(
+        steps.null_counts(spark, tmp_path, table="any.csv"), frame.isna().sum().items()
+    )

@@ -63,7 +63,8 @@ def test_only_the_exact_job_counts(spark):
 
 def test_names_lose_case_and_plain_spaces_only(spark):
     rows = spark.createDataFrame(
-        [(["Jean-Luc Roy", None, "A\xa0B"], " Di RAY "), (None, None)], "many array<string>, one string"
+        [(["Jean-Luc Roy", None, "A\xa0B"], " Di RAY "), (None, None)],
+        "many array<string>, one string",
     )
     assert normalize_columns(rows, ["many", "one"]).collect() == [
         (["jean-lucroy", "a\xa0b"], "diray"),
@@ -79,7 +80,9 @@ def test_tokens_agree_with_spark_ml_and_python(spark, texts):
     rows = Tokenizer(inputCol="x", outputCol="ml").transform(
         spark.createDataFrame([(value,) for value in [*texts, "", "  ", " a  b "]], "x string")
     )
-    rows = StopWordsRemover(inputCol="ml", outputCol="ml_kept", stopWords=stop_words).transform(rows)
+    rows = StopWordsRemover(inputCol="ml", outputCol="ml_kept", stopWords=stop_words).transform(
+        rows
+    )
     for row in rows.withColumns(
         {
             "tokens": text.whitespace_tokens("x"),
@@ -116,7 +119,9 @@ def test_float_noise_around_a_half_does_not_change_the_rounded_score(spark):
 
 
 def test_calendar_units_are_utc_also_before_1970(spark):
-    moments = [datetime(2025, 3, 1, 23, 59, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]
+    moments = [
+        datetime(2025, 3, 1, 23, 59, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
+    ]
     days = evaluate(spark, instants.utc_day("x"), moments, "timestamp")
     hours = evaluate(spark, F.unix_seconds(instants.utc_hour_start("x")), moments, "timestamp")
     assert days == [date(2025, 3, 1), date(1969, 12, 31)]

@@ -52,7 +52,8 @@ def test_film_communities_are_densely_linked(spark, sample_dir):
     community = {row[:2]: row[2:4] for row in rows}
     sizes = Counter(community.values())
     assert len(rows) == len(community) == expected(sample_dir, "title_index").num_rows
-    assert all(row[4] == sizes[row[2:4]] and community[row[2:4]] == row[2:4] <= row[:2] for row in rows)
+    assert all(row[4] == sizes[row[2:4]] for row in rows)
+    assert all(community[first] == first <= film for film, first in community.items())
 
     inside, volumes = 0, Counter()
     for link in rows_of(expected(sample_dir, "list_links")):
@@ -60,5 +61,6 @@ def test_film_communities_are_densely_linked(spark, sample_dir):
         inside += 2 * weight * (source == target)
         volumes[source] += weight
         volumes[target] += weight
-    modularity = inside / volumes.total() - sum((v / volumes.total()) ** 2 for v in volumes.values())
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    modularity = inside / volumes.total() - by_chance
     assert modularity > 0.3 and max(sizes.values()) < len(rows) / 2

@@ -77,7 +77,8 @@ def test_relevance_ranks_like_the_combined_score_and_beats_the_base_rate(spark,
     train, test = pairs[pairs.subset == "train"], pairs[pairs.subset == "test"]
     assert (test.pair_id % 5 == 0).all() and (train.pair_id % 5 != 0).all()
     labels, probability = test.is_similar.to_numpy(), test.probability.to_numpy()
-    assert area_under_roc(probability, labels) >= area_under_roc(test.combined.to_numpy(), labels) - 0.05
+    of_combined = area_under_roc(test.combined.to_numpy(), labels)
+    assert area_under_roc(probability, labels) >= of_combined - 0.05
     assert np.mean((probability - labels) ** 2) < np.mean((train.is_similar.mean() - labels) ** 2)
 
 

@@ -62,13 +62,16 @@ CREDITS = [
     (7, "Blank Slate", "[]", "[]"),
     (8, "Harbor Copy", *NIGHT_HARBOR_PEOPLE),
 ]
-STOP_WORDS = [(word, name) for word in "a an and in of on the".split() for name in ("short", "long")]
+STOP_WORDS = [
+    (word, name) for word in "a an and in of on the".split() for name in ("short", "long")
+]
 
 
 @pytest.fixture(scope="module")
 def workspace(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tiny")
-    return Workspace(spark, write_tables(folder, movies=MOVIES, credits=CREDITS, stop_words=STOP_WORDS))
+    write_tables(folder, movies=MOVIES, credits=CREDITS, stop_words=STOP_WORDS)
+    return Workspace(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +112,9 @@ def vectors(workspace):
 def test_scores_against_every_row(vectors, name, night_harbor, star_orchard):
     recipe = replace(RECIPES[name], exclude=Exclude.NOTHING)
     lists = recommend(vectors[name], ["Night Harbor", "Star Orchard"], recipe)
-    scores = [row[-1] for row in rows_of(lists.select("query_title", "id", "movie_id", "similarity"))]
+    scores = [
+        row[-1] for row in rows_of(lists.select("query_title", "id", "movie_id", "similarity"))
+    ]
     assert scores == pytest.approx(night_harbor + star_orchard, abs=1e-6)
 
 
@@ -118,14 +123,14 @@ def test_scores_against_every_row(vectors, name, night_harbor, star_orchard):
     ("name", "exclude", "title", "count", "listed"),
     [
         pytest.param(
-            "plot_hashed", None, "Night Harbor", 10, [88, 22, 55, 56, 44, 65, 66, 77], id="zeros-fill"
+            "plot_hashed", None, "Night Harbor", 10, [88, 22, 55, 56, 44, 65, 66, 77], id="zeros"
         ),
         pytest.param("plot_hashed", None, "Blank Slate", 2, [11, 22], id="query-without-terms"),
         pytest.param("plot_smooth", None, "Star Orchard", 2, [55, 56], id="after-a-dropped-row"),
         pytest.param("metadata_words", None, "Harbor Copy", 2, [88, 22], id="tie-lists-the-query"),
         pytest.param("metadata_words", Exclude.ITSELF, "Harbor Copy", 2, [11, 22], id="not-itself"),
         pytest.param("metadata_capped", None, "Twin", 4, [44] * 4, id="queries-share-a-list"),
-        pytest.param("metadata_capped", None, "Star Orchard", 2, [65, 66], id="empty-token-matches"),
+        pytest.param("metadata_capped", None, "Star Orchard", 2, [65, 66], id="empty-token"),
         pytest.param("combined", None, "night harbor", 10, [], id="titles-are-case-sensitive"),
     ],
 )
@@ -152,13 +157,15 @@ def test_hashed_weights_equal_those_of_spark_ml(workspace):
 
 def test_below_its_cap_the_vocabulary_equals_that_of_spark_ml(workspace):
     fitted = CountVectorizer(inputCol="tokens").fit(workspace.tokens(METADATA_CAPPED))
-    assert {row.term for row in workspace.model(METADATA_CAPPED).collect()} == set(fitted.vocabulary)
+    vocabulary = {row.term for row in workspace.model(METADATA_CAPPED).collect()}
+    assert vocabulary == set(fitted.vocabulary)
 
 
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_ties_at_the_vocabulary_cap_go_by_code_points(spark, partitions):
     rows = spark.createDataFrame(
-        enumerate([["a", "z", "y"], ["a", "b", "b"], ["a", "c"], ["é"]]), "n int, tokens array<string>"
+        enumerate([["a", "z", "y"], ["a", "b", "b"], ["a", "c"], ["é"]]),
+        "n int, tokens array<string>",
     )
     weighting = CappedCounts(size=3)
     counted = weighting.count(rows.repartition(partitions))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from filmkin.operators.features import postings_of
 from filmkin.operators.neighbors import Exclude, nearest, nearest_dense, rank_matches
 from filmkin.operators.search.blocks import BlockLimits, search_blocks
-from filmkin.operators.search.exact import search_split, search_texts
+from filmkin.operators.search.exact import search_distinct, search_split, search_texts
 from filmkin.operators.search.threshold import (
     collapse_copies,
     connecting_pairs,
@@ -77,7 +77,9 @@ def vectors(spark, matrix):
     [(Exclude.FIRST_RANK, True), (Exclude.TITLE, True), (Exclude.ITSELF, False)],
 )
 @pytest.mark.parametrize(
-    "search", [search_texts, partial(search_split, max_rare_df=4)], ids=["texts", "split"]
+    "search",
+    [search_texts, search_distinct, partial(search_split, max_rare_df=4)],
+    ids=["texts", "distinct", "split"],
 )
 def test_nearest_is_exact(vectors, matrix, search, exclude, fill):
     lists = nearest(vectors, vectors, 4, exclude, fill, search)
@@ -115,7 +117,8 @@ def test_a_tile_yields_the_best_cells_of_its_matrix(seed, height, width, count):
     queries[0, 0] = items[0, 0] = 0.5
     terms = np.flatnonzero(queries.any(axis=0) & items.any(axis=0))
     columns = {"term_hash": chance.permutation(len(terms))}
-    for ids, weights, side in (("queries", "query_weights", queries), ("items", "item_weights", items)):
+    sides = [("queries", "query_weights", queries), ("items", "item_weights", items)]
+    for ids, weights, side in sides:
         columns[ids] = [chance.permutation(np.flatnonzero(side[:, term])) for term in terms]
         columns[weights] = [side[rows, term] for rows, term in zip(columns[ids], terms)]
 

@@ -38,7 +38,8 @@ def test_no_close_title_is_missed(spark, max_distance):
     def mistype(title):
         for _ in range(chance.randint(0, 3)):
             at = chance.randint(0, len(title))
-            title = title[:at] + chance.choice(["", "", *letters]) + title[at + chance.randint(0, 1) :]
+            inserted, removed = chance.choice(["", "", *letters]), chance.randint(0, 1)
+            title = title[:at] + inserted + title[at + removed :]
         return title
 
     typed = [*map(mistype, known * 10), "", None, "a" * 2000]

@@ -7,7 +7,6 @@ from unittest.mock import DEFAULT, patch
 
 import pytest
 
-from filmkin.duckdb_sql import statement
 from filmkin.operators.profiling import FaultyJsonError
 from filmkin.plans import catalog, neighbors, quality, refresh
 from filmkin.recipes import COMBINED, PLOT_SMOOTH
@@ -44,17 +43,22 @@ def test_strict_mode_names_a_faulty_cell(spark, awkward_dir, empty_dir, job):
 
 
 def test_rejected_rows_are_kept_whole(spark, tmp_path):
-    folder = write_tables(tmp_path, movies=[(1, "A", "plot", "[]", "[]", "en")], credits=[(2, "B", "[1]")])
+    folder = write_tables(
+        tmp_path, movies=[(1, "A", "plot", "[]", "[]", "en")], credits=[(2, "B", "[1]")]
+    )
     catalog.catalog_rejects(spark, folder, out_dir=f"{folder}/out")
     stored = Table(spark, f"{folder}/out/catalog_rejects").read()
-    assert rows_of(stored.select("source_id", "overview", "original_language", "cast_list", "reason")) == [
+    columns = ["source_id", "overview", "original_language", "cast_list", "reason"]
+    assert rows_of(stored.select(columns)) == [
         (1, "plot", "en", None, "no_title_match"),
         (2, None, None, "[1]", "null_field"),
     ]
 
 
 def test_a_saved_model_is_reused_until_its_inputs_change(spark, tmp_path):
-    folder = write_tables(tmp_path, movies=[(1, "A", "old", "[]", "[]")], credits=[(1, "A", "[]", "[]")])
+    folder = write_tables(
+        tmp_path, movies=[(1, "A", "old", "[]", "[]")], credits=[(1, "A", "[]", "[]")]
+    )
 
     def terms_and_versions():
         model = Workspace(spark, folder, f"{folder}/out").model(PLOT_SMOOTH)
@@ -96,7 +100,9 @@ def test_refreshing_follows_a_growing_feed_and_can_be_repeated(spark, tmp_path,
     for arrivals in ([], changes[:3], changes[3:], None):
         if arrivals is not None:
             add_file(folder, "movie_changes", arrivals)
-        assert_same_rows(job(spark, folder, out_dir=f"{folder}/out"), expected(folder, job.__name__))
+        assert_same_rows(
+            job(spark, folder, out_dir=f"{folder}/out"), expected(folder, job.__name__)
+        )
 
 
 def test_a_stopped_refresh_leaves_the_old_lists_readable(spark, awkward_dir, tmp_path):

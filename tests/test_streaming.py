@@ -28,7 +28,9 @@ STREAMED_INPUTS = {
 def test_shuffled_batches_across_a_restart_give_the_batch_result(spark, tmp_path, job):
     tables = awkward_tables()
     streamed = {name: tables.pop(name) for name in STREAMED_INPUTS[job]}
-    folder = write_tables(tmp_path, **tables, **{name: rows[::3] for name, rows in streamed.items()})
+    folder = write_tables(
+        tmp_path, **tables, **{name: rows[::3] for name, rows in streamed.items()}
+    )
 
     def check():
         result = job(spark, folder, batch_bytes=1, out_dir=f"{folder}/out")
@@ -51,7 +53,8 @@ def test_a_batch_replayed_after_its_write_counts_once(spark, awkward_dir, tmp_pa
         if "batch-" in path:
             raise InterruptedError
 
-    with patch.object(filesystem, "touch", touch_then_crash), pytest.raises(StreamingQueryException):
+    crashing = patch.object(filesystem, "touch", touch_then_crash)
+    with crashing, pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, out_dir=tmp_path)
     assert_same_rows(job(spark, awkward_dir, out_dir=tmp_path), expected(awkward_dir, job.__name__))
 
