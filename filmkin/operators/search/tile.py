@@ -6,6 +6,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from filmkin.functions.vectors import HALF_UP, SCORE_DECIMALS
@@ -24,23 +25,35 @@ class _Lists:
     """One side of a tile: its posting lists laid end to end, with row ids numbered as slots."""
 
     def __init__(self, row_ids: pa.ChunkedArray, weights: pa.ChunkedArray):
-        lists = row_ids.combine_chunks()
-        encoded = lists.flatten().dictionary_encode()
+        encoded = pc.list_flatten(row_ids).dictionary_encode().combine_chunks()
         self.row_ids, slot_of_code = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        self.slots = slot_of_code[encoded.indices.to_numpy()]
-        self.weights = weights.combine_chunks().flatten().to_numpy()
-        self.lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        self.slots = slot_of_code.astype(np.int32)[encoded.indices.to_numpy()]
+        self.weights = pc.list_flatten(weights).to_numpy()
+        self.lengths = pc.list_value_length(row_ids).to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.terms = np.repeat(np.arange(len(lists)), self.lengths)
-
-    def matrix(self, is_chosen: np.ndarray) -> np.ndarray:
-        """The weights of the chosen terms, one row per slot."""
-        taken = is_chosen[self.terms]
-        columns = np.cumsum(is_chosen)[self.terms[taken]] - 1
-        matrix = np.zeros((len(self.row_ids), is_chosen.sum()))
-        matrix[self.slots[taken], columns] = self.weights[taken]
+
+    def postings_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the postings of `terms`, term by term, and how many each term has."""
+        lengths = self.lengths[terms]
+        positions = np.repeat(self.starts[terms] - (np.cumsum(lengths) - lengths), lengths)
+        positions += np.arange(len(positions))
+        return positions, lengths
+
+    def matrix(self, terms: np.ndarray) -> np.ndarray:
+        """The weights of `terms`, with one line per term and one column per slot."""
+        positions, lengths = self.postings_of(terms)
+        matrix = np.zeros((len(terms), len(self.row_ids)))
+        lines = np.repeat(np.arange(len(terms)), lengths)
+        matrix[lines, self.slots[positions]] = self.weights[positions]
         return matrix
 
+    def by_slot(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Slot, term and weight of the postings of `terms`, sorted by slot."""
+        positions, lengths = self.postings_of(terms)
+        order = np.argsort(self.slots[positions], kind="stable")
+        positions = positions[order]
+        return self.slots[positions], np.repeat(terms, lengths)[order], self.weights[positions]
+
 
 def best_in_tile(tile: pa.Table, count: int, above: float) -> pa.Table:
     """Each query's `count` best items that score more than `above`.
@@ -48,43 +61,38 @@ def best_in_tile(tile: pa.Table, count: int, above: float) -> pa.Table:
     The tile has one row per term, with the queries and the items that hold it. Scores exist for
     one stripe of queries at a time, which bounds the memory.
     """
-    # A fixed order of terms makes the sums repeatable to the last bit.
-    tile = tile.sort_by("term_hash")
     queries = _Lists(tile["queries"], tile["query_weights"])
     items = _Lists(tile["items"], tile["item_weights"])
     height, width = len(queries.row_ids), len(items.row_ids)
 
     products = queries.lengths * items.lengths
-    is_dense = products > _DENSE_SHARE * height * width
-    is_dense[np.argsort(-products, kind="stable")[_MAX_DENSE_TERMS:]] = False
-    query_matrix, item_matrix = queries.matrix(is_dense), items.matrix(is_dense).T
-
-    sparse = np.flatnonzero(~is_dense[queries.terms])
-    sparse = sparse[np.argsort(queries.slots[sparse], kind="stable")]
-    stripe_height = max(1, _CELLS_PER_STRIPE // width)
-    tops = np.arange(0, height, stripe_height)
-    stripes = np.split(sparse, np.searchsorted(queries.slots[sparse], tops[1:]))
-
+    # An order of terms that doesn't depend on the shuffle makes sums repeatable to the last bit.
+    busiest_first = np.lexsort((tile["term_hash"].to_numpy(), -products)).astype(np.int32)
+    n_dense = min(np.count_nonzero(products > _DENSE_SHARE * height * width), _MAX_DENSE_TERMS)
+    dense, sparse = np.split(busiest_first, [n_dense])
+    query_matrix, item_matrix = queries.matrix(dense).T, items.matrix(dense)
+    slots, terms, weights = queries.by_slot(sparse)
+
+    stripe = np.empty((max(1, min(height, _CELLS_PER_STRIPE // width)), width))
     found = []
-    for top, postings in zip(tops, stripes):
-        scores = query_matrix[top : top + stripe_height] @ item_matrix
-        _add_products(scores, top, queries, postings, items)
+    for top in range(0, height, len(stripe)):
+        bottom = min(top + len(stripe), height)
+        scores = np.matmul(query_matrix[top:bottom], item_matrix, out=stripe[: bottom - top])
+        own = slice(*np.searchsorted(slots, np.array([top, bottom], slots.dtype)))
+        _add_products(scores, slots[own] - top, terms[own], weights[own], items)
         rows, columns = _best_cells(scores, count, above)
         found.append((queries.row_ids[rows + top], items.row_ids[columns], scores[rows, columns]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query", "item", "similarity"])
 
 
 def _add_products(
-    scores: np.ndarray, top: int, queries: _Lists, postings: np.ndarray, items: _Lists
+    scores: np.ndarray, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, items: _Lists
 ) -> None:
-    """Multiply the given query postings with their terms' item lists and add that to `scores`."""
-    terms = queries.terms[postings]
-    lengths = items.lengths[terms]
-    partners = np.repeat(items.starts[terms] - (np.cumsum(lengths) - lengths), lengths)
-    partners += np.arange(len(partners))
-    cells = np.repeat((queries.slots[postings] - top) * scores.shape[1], lengths)
+    """Multiply query postings with their terms' item lists, and add that to the `rows`' scores."""
+    partners, lengths = items.postings_of(terms)
+    cells = np.repeat(rows.astype(np.intp) * scores.shape[1], lengths)
     cells += items.slots[partners]
-    products = np.repeat(queries.weights[postings], lengths)
+    products = np.repeat(weights, lengths)
     products *= items.weights[partners]
     np.add.at(scores.reshape(-1), cells, products)
 
