@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -35,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that `arguments` name."""
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, show, save = map(options.pop, ("run", "data_dir", "show", "save"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("filmkin").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, data_dir, **options)
     if save:

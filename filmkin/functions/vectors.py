@@ -10,6 +10,7 @@ from filmkin.functions.sql_text import identifier, let
 SCORE_DECIMALS = 6
 # Slightly above one half, so that an exact half goes up even if summing left it a bit short.
 HALF_UP = 0.5000001
+_LONG_VECTOR = 400
 
 
 def collect_vector(condition: str) -> Column:
@@ -27,20 +28,12 @@ def unit_length(vector: str) -> Column:
 
 def shared_products(left: str, right: str) -> Column:
     """(term, product) for every term that both vectors hold."""
-    a, b = identifier(left), identifier(right)
-    return F.expr(f"""
-        transform(
-            array_intersect(map_keys({a}), map_keys({b})),
-            t -> struct(t AS term, {a}[t] * {b}[t] AS product))""")
+    return F.expr(_shared_products(left, right))
 
 
 def dot(left: str, right: str) -> Column:
     """The dot product; for vectors of unit length that is the cosine, and 0 if either is empty."""
-    a, b = identifier(left), identifier(right)
-    return F.expr(f"""
-        aggregate(
-            array_intersect(map_keys({a}), map_keys({b})),
-            0D, (total, t) -> total + {a}[t] * {b}[t])""")
+    return F.expr(f"aggregate({_shared_products(left, right)}, 0D, (sum, s) -> sum + s.product)")
 
 
 def signature(vector: str) -> Column:
@@ -61,5 +54,17 @@ def rounded(score: str, decimals: int = SCORE_DECIMALS) -> Column:
     return F.expr(f"floor({identifier(score)} * 1e{decimals} + {HALF_UP}D)")
 
 
+def _shared_products(left: str, right: str) -> str:
+    """A lookup scans its map, which is quickest unless both are long; those are merged instead."""
+    a, b = identifier(left), identifier(right)
+    looked_up = f"""transform(
+        array_intersect(map_keys({a}), map_keys({b})),
+        t -> struct(t AS term, {a}[t] * {b}[t] AS product))"""
+    merged = f"""filter(
+        map_values(map_zip_with({a}, {b}, (t, x, y) -> struct(t AS term, x * y AS product))),
+        s -> s.product IS NOT NULL)"""
+    return f"if(least(size({a}), size({b})) > {_LONG_VECTOR}, {merged}, {looked_up})"
+
+
 def _norm(values: str) -> str:
     return f"sqrt(aggregate({values}, 0D, (total, x) -> total + double(x) * double(x)))"

@@ -65,7 +65,10 @@ def walk_with_restart(
 
 
 def hop_counts(links: DataFrame, start: int) -> DataFrame:
-    """(node, hops) for every node that links lead to from `start`, by breadth-first search."""
+    """(node, hops) for every node that links lead to from `start`, by breadth-first search.
+
+    A node may be the target of any number of links, but the source of only a list's worth.
+    """
     successors = materialize(
         links.groupBy(F.col("source").alias("node")).agg(F.collect_list("target").alias("targets"))
     )

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -31,6 +31,12 @@ def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:
     return rows.repartition(max(usual_tasks, min(min_tasks, MAX_TASKS)), *key)
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan by `key`, but only if it has too few splits to occupy the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
 def attach(rows: DataFrame, few: DataFrame) -> DataFrame:
     """Repeat each row for every row of `few`, whose number the caller has bounded."""
     packed = few.agg(F.collect_list(F.struct(*few.columns))).scalar()

@@ -35,6 +35,20 @@ def score_matches(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return score_pairs(pairs, ("query", "item"), vectors, {"vector": "similarity"})
 
 
+def cosines_with(postings: DataFrame, key: str, query: DataFrame) -> DataFrame:
+    """(key, similarity) of weighted `postings` with the `vector` of the first row of `query`.
+
+    Only two sums per row are shuffled, which suits long texts better than forming their vectors.
+    """
+    one_vector = postings_of(query.select("vector").limit(1), value="query_weight")
+    cosine = "try_divide(sum(weight * query_weight), sqrt(sum(weight * weight)))"
+    return (
+        postings.join(F.broadcast(one_vector), "term", "left")
+        .groupBy(key)
+        .agg(F.expr(f"ifnull({cosine}, 0) AS similarity"))
+    )
+
+
 def mean_cosines(vectors: DataFrame) -> DataFrame:
     """Each catalog row's mean cosine with all rows: its dot product with the mean vector."""
     totals = postings_of(vectors).groupBy("term").agg(F.sum("weight").alias("total"))

@@ -10,6 +10,7 @@ tiles in which both sides hold it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from filmkin.operators.joins import MAX_TASKS
 from filmkin.operators.search.tile import best_in_tile
 
+logger = logging.getLogger(__name__)
+
 MATCHES = "query bigint, item bigint, similarity double"
 _VETO_WEIGHT = -1000.0
 
@@ -58,6 +61,7 @@ def search_blocks(
     item_extent = extents[1] or (query_extent if items is queries else _measure(items))
     cores = queries.sparkSession.sparkContext.defaultParallelism
     query_blocks, item_blocks = _block_counts([query_extent, item_extent], limits, 2 * cores)
+    logger.info("searching %d x %d tiles, items: %s", query_blocks, item_blocks, item_extent)
     pairs = _pair_lists(queries, query_blocks, items, item_blocks, limits.blocks_per_lane)
 
     tasks = min(query_blocks * item_blocks, MAX_TASKS)

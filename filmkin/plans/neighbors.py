@@ -22,7 +22,7 @@ GRID_WIDTH = 5
 
 def neighbor_table(workspace: Workspace, recipe: Recipe) -> Table:
     """The table of a recipe's lists."""
-    return workspace.table(f"{recipe.name}_neighbors", QUERY_KEY)
+    return workspace.table(f"{recipe.name}_neighbors")
 
 
 def stored_lists(
@@ -87,7 +87,7 @@ def stored_recommendations(
     # As constants, the key reaches the scan and skips all other row groups.
     is_wanted = f"query_id = {query.id} AND query_movie_id = {query.movie_id}" if query else "false"
     entries = lists.where(is_wanted).join(workspace.films, list(KEY))
-    return entries.select("rank", *LABELS, "similarity")
+    return entries.select("rank", *LABELS, "similarity").orderBy("rank")
 
 
 def recommendation_pages(
@@ -99,14 +99,10 @@ def recommendation_pages(
     films = workspace.films.select(*LABELS)
     requested = workspace.read("title_requests").select("title").distinct()
     queries = first_per_title(films).join(requested, "title", "left_semi").select(*LABELS)
+    posters = current_posters(workspace.read("poster_payloads"), image_base)
     pages = (
         lists.join(queries.toDF(*QUERY_KEY, "query_title"), list(QUERY_KEY))
-        .join(
-            films.join(
-                current_posters(workspace.read("poster_payloads"), image_base), "movie_id", "left"
-            ),
-            list(KEY),
-        )
+        .join(films.join(posters, "movie_id", "left"), list(KEY))
         .selectExpr(
             "query_title",
             "rank",

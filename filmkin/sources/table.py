@@ -6,6 +6,7 @@ follows it. Nothing is overwritten or removed. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from filmkin.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE"
 _BASE, _APPEND, _UPSERT = "base", "append", "upsert"
 
@@ -33,18 +36,15 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """A base version followed by appends or, if the table has a `key`, by upserts.
+    """A base version followed either by appends or by upserts.
 
     A `label` (letters, digits and hyphens) names the content of a write. Repeating the last append
     or upsert under the same label does nothing, so retries and replayed batches are harmless.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_upserts: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, max_upserts: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = list(key)
         self.max_upserts = max_upserts
         self._schemas: dict[_Write, StructType] = {}
 
@@ -55,20 +55,21 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows."""
         base, later = self._live()
-        if not self.key or not later:
+        if not later or later[0].kind == _APPEND:
             return self._scan(base + later)
         upserts = reduce(
             DataFrame.unionByName,
             (self._scan([w]).withColumn("_order", F.lit(i)) for i, w in enumerate(later)),
         )
+        key = upserts.schema["_removed"].metadata["key"]
         newest = upserts
         if len(later) > 1:
-            last_order = upserts.groupBy(self.key).agg(F.max("_order").alias("_order"))
-            newest = upserts.join(last_order, [*self.key, "_order"], "left_semi")
+            last_order = upserts.groupBy(key).agg(F.max("_order").alias("_order"))
+            newest = upserts.join(last_order, [*key, "_order"], "left_semi")
         columns = [name for name in upserts.columns if name not in ("_order", "_removed")]
         rows = newest.where("NOT _removed").select(columns)
         if base:
-            rows = rows.unionByName(self._scan(base).join(upserts, self.key, "left_anti"))
+            rows = rows.unionByName(self._scan(base).join(upserts, key, "left_anti"))
         return rows
 
     def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
@@ -78,7 +79,10 @@ class Table:
     def base(self, label: str) -> DataFrame | None:
         """The base version without later changes, if it is the one called `label`."""
         base, _ = self._live()
-        return self._scan(base) if base and base[0].label == label else None
+        if not base or base[0].label != label:
+            return None
+        logger.info("%s: reusing version %s", self.path, label)
+        return self._scan(base)
 
     def replace_in_parts(
         self, part: Callable[[int], DataFrame], parts: int, label: str
@@ -97,21 +101,23 @@ class Table:
         return self._scan(self._live()[0])
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows to a table without a key."""
+        """Add rows."""
         if not self.ends_with(label):
             self._write(rows, _APPEND, label)
 
-    def upsert(self, rows: DataFrame, label: str, removed: DataFrame | None = None) -> None:
-        """Put `rows` in the place of all stored rows with their keys or the keys in `removed`.
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], label: str, removed: DataFrame | None = None
+    ) -> None:
+        """Put `rows` in the place of all stored rows whose `key` they or `removed` hold.
 
         Only the difference is written. After `max_upserts` of these, the table is rewritten as a
         new base version, so that reading stays cheap.
         """
         if self.ends_with(label):
             return
-        difference = rows.withColumn("_removed", F.lit(False))
+        difference = rows.select("*", F.lit(False).alias("_removed", metadata={"key": list(key)}))
         if removed is not None:
-            tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
+            tombstones = removed.select(*key, F.lit(True).alias("_removed"))
             difference = difference.unionByName(tombstones, allowMissingColumns=True)
         self._write(difference, _UPSERT, label)
         if len(self._live()[1]) >= self.max_upserts:
@@ -145,6 +151,7 @@ class Table:
         write = _Write(f"{sequence:010d}", kind, str(part), str(parts), label, uuid.uuid4().hex)
         rows.write.parquet(self._folder(write))
         filesystem.touch(self.spark, f"{self._folder(write)}/{_MARKER}")
+        logger.info("%s: wrote %s %s, part %d of %d", self.path, kind, label, part, parts)
         self._schemas[write] = rows.schema
         return write
 

@@ -59,13 +59,13 @@ def stream_catalog_changes(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     credits = materialize(parse_credits(workspace.read("credits")))
-    table = workspace.table("live_catalog", ["id"])
+    table = workspace.table("live_catalog")
 
     def catalog_rows(movies: DataFrame) -> DataFrame:
         return parse_movies(movies).join(credits, "title").select(*COLUMNS)
 
     def merge(versions: DataFrame, label: str) -> None:
-        table.upsert(catalog_rows(living(versions)), label, removed=versions)
+        table.upsert(catalog_rows(living(versions)), ["id"], label, removed=versions)
 
     if not table.exists():
         table.replace(catalog_rows(workspace.read("movies")))
@@ -84,9 +84,13 @@ def stream_poster_cache(
 ) -> DataFrame:
     """Keep each fetched film's poster address in the table `posters`, null while it has none."""
     workspace = Workspace(spark, data_dir, out_dir)
-    table = workspace.table("posters", ["movie_id"])
+    table = workspace.table("posters")
     posters = current_posters(read_stream(workspace, "poster_payloads", batch_bytes), image_base)
-    for_each_batch(workspace, "posters", posters, table.upsert)
+
+    def store(updated: DataFrame, label: str) -> None:
+        table.upsert(updated, ["movie_id"], label)
+
+    for_each_batch(workspace, "posters", posters, store)
     return table.read()
 
 

@@ -59,7 +59,7 @@ def stream_title_demand(
     """Count requests per title and UTC hour, to see what is in demand and what is missing."""
     workspace = Workspace(spark, data_dir, out_dir)
     known = materialize(workspace.catalog.selectExpr("title", "true AS in_catalog").distinct())
-    table = workspace.table("title_demand", ["hour_start", "title"])
+    table = workspace.table("title_demand")
     is_late = micros_between("requested_at", "received_at") > late_minutes * MINUTE_MICROS
     counts = (
         _new_requests(workspace, batch_bytes, needs=["title"])
@@ -69,7 +69,7 @@ def stream_title_demand(
 
     def store(updated: DataFrame, label: str) -> None:
         marked = updated.join(known, "title", "left").fillna(False, "in_catalog")
-        table.upsert(marked.select(*updated.columns, "in_catalog"), label)
+        table.upsert(marked.select(*updated.columns, "in_catalog"), ["hour_start", "title"], label)
 
     for_each_batch(workspace, "title_demand", counts, store)
     return table.read()
@@ -87,7 +87,7 @@ def stream_viewer_profiles(
     films = workspace.catalog.select(*LABELS, name_set("genres").alias("genres"))
     genres = materialize(first_per_title(films).select("title", "genres"))
     key = ["viewer_id", "genre"]
-    table = workspace.table("viewer_profiles", key)
+    table = workspace.table("viewer_profiles")
 
     def add(requests: DataFrame, label: str) -> None:
         tallies = requests.join(genres, "title").selectExpr(
@@ -103,7 +103,7 @@ def stream_viewer_profiles(
             F.sum("n_requests").alias("n_requests"),
             F.max("last_requested_at").alias("last_requested_at"),
         )
-        table.upsert(totals, label)
+        table.upsert(totals, key, label)
 
     requests = _new_requests(workspace, batch_bytes, needs=["viewer_id", "title"])
     for_each_batch(workspace, "viewer_profiles", requests, add)

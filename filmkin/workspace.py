@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from typing import TypeVar
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from filmkin.operators.catalog import KEY, LABELS, build_catalog
@@ -39,6 +40,7 @@ class Workspace:
         self._name = f"filmkin-output-{uuid.uuid4().hex}"
         self._inputs: dict[str, DataFrame] = {}
         self._counts: dict[Recipe, DataFrame] = {}
+        self._models: dict[Recipe, DataFrame] = {}
         self._indexes: dict[Recipe, Numbered] = {}
 
     @property
@@ -57,9 +59,9 @@ class Workspace:
             self._inputs[name] = schemas.conform(rows, schemas.INPUTS[name], name)
         return self._inputs[name]
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str) -> Table:
         """An output table."""
-        return Table(self.spark, f"{self.out_dir}/{name}", key)
+        return Table(self.spark, f"{self.out_dir}/{name}")
 
     def label(self, inputs: Sequence[str], *settings: object) -> str:
         """A label for a write that depends on nothing but these input tables and settings."""
@@ -70,9 +72,8 @@ class Workspace:
 
     def recipe_label(self, recipe: Recipe, *settings: object) -> str:
         """A `label` for what a recipe makes of the catalog."""
-        inputs = ["movies", "credits"] + (["stop_words"] if recipe.stop_list else [])
         traits = [getattr(trait, "__qualname__", trait) for trait in vars(recipe).values()]
-        return self.label(inputs, traits, *settings)
+        return self.label(["movies", "credits"], traits, self._stop_lists_for(recipe), *settings)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -99,13 +100,19 @@ class Workspace:
     @cached_property
     def films(self) -> DataFrame:
         """Stored rows (row_id, id, movie_id, title), numbered like those of every `index`."""
-        for index in self._indexes.values():
-            return index.rows.drop("vector")
+        if self._indexes:
+            return next(iter(self._indexes.values())).rows.drop("vector")
         return number_rows(sorted_by(self.catalog.select(*LABELS), KEY)).rows
 
     @cached_property
     def stop_lists(self) -> StopLists:
-        """The stop words by list name. They become part of the plan, so their number is checked."""
+        """The stop words by list name; without that input, Spark's English ones for both lists.
+
+        They become part of the plan, so their number is checked.
+        """
+        if not filesystem.exists(self.spark, self.input_path("stop_words")):
+            english = StopWordsRemover.loadDefaultStopWords("english")
+            return {"short": english, "long": english}
         entries = self.read("stop_words").dropna().take(MAX_STOP_WORDS + 1)
         if len(entries) > MAX_STOP_WORDS:
             raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} rows")
@@ -134,14 +141,15 @@ class Workspace:
     def model(self, recipe: Recipe) -> DataFrame:
         """The recipe's model, loaded from its table; it is fitted and saved first if need be."""
         table, label = self.table(f"{recipe.name}_model"), self.recipe_label(recipe)
-        if (saved := table.base(label)) is not None:
-            return saved
-        return table.replace(recipe.weighting.fit(self.stored_counts(recipe)), label)
+        if (saved := table.base(label)) is None:
+            saved = table.replace(recipe.weighting.fit(self.stored_counts(recipe)), label)
+        self._models[recipe] = saved
+        return saved
 
     def vectors(self, recipe: Recipe) -> DataFrame:
-        """(id, movie_id, title, vector) with the recipe's unit vectors."""
+        """(id, movie_id, title, vector) with unit vectors, under `model` once that is loaded."""
         if recipe.weighting.needs_model:
-            return recipe.weighting.vectors(self.stored_counts(recipe))
+            return recipe.weighting.vectors(self.stored_counts(recipe), self._models.get(recipe))
         return recipe.weighting.vectors(self.counts(recipe, LABELS))
 
     def index(self, recipe: Recipe) -> Numbered:

@@ -113,6 +113,15 @@ def test_vectors_of_length_zero_score_zero(spark):
     assert [row[0] for row in unit.select(vectors.dot("p", "q")).collect()] == [0.6, 0, 0]
 
 
+@pytest.mark.parametrize("length", [6, 3000])
+def test_short_and_long_vectors_are_multiplied_alike(spark, length):
+    halves, thirds = ({f"t{n}": n for n in range(0, length, step)} for step in (2, 3))
+    rows = spark.createDataFrame([(halves, thirds)], "p map<string, long>, q map<string, long>")
+    product, shared = rows.select(vectors.dot("p", "q"), vectors.shared_products("p", "q")).first()
+    assert dict(shared) == {f"t{n}": n * n for n in range(0, length, 6)}
+    assert product == sum(dict(shared).values())
+
+
 def test_float_noise_around_a_half_does_not_change_the_rounded_score(spark):
     scores = [13 / 128 - 1e-16, 13 / 128 + 1e-16, 0.1015624, -0.0000004]
     assert evaluate(spark, vectors.rounded("x"), scores, "double") == [101563, 101563, 101562, 0]

@@ -10,10 +10,11 @@ from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
 from filmkin.operators.features import CappedCounts, HashedTfIdf, postings_of
 from filmkin.operators.neighbors import Exclude
 from filmkin.operators.recommend import recommend
+from filmkin.plans.recommend import similar_documents
 from filmkin.recipes import METADATA_CAPPED, PLOT_HASHED, RECIPES
 from filmkin.sources.scratch import materialize
 from filmkin.workspace import Workspace
-from tests.support import assert_same_rows, crew_json, names_json, rows_of, write_tables
+from tests.support import add_file, assert_same_rows, crew_json, names_json, rows_of, write_tables
 
 NIGHT_HARBOR = (
     "A detective hunts a smuggler in the harbor.",
@@ -172,3 +173,16 @@ def test_ties_at_the_vocabulary_cap_go_by_code_points(spark, partitions):
     assert rows_of(weighting.fit(counted)) == [(0, "a", 3, 3), (1, "b", 2, 1), (2, "c", 1, 1)]
     held = {row.n: sorted(row.vector) for row in weighting.vectors(counted).collect()}
     assert held == {0: ["a"], 1: ["a", "b"], 2: ["a", "c"], 3: []}
+
+
+def test_without_a_stop_word_table_sparks_english_list_applies(spark, tmp_path):
+    add_file(tmp_path, "movies", MOVIES[:1])
+    add_file(tmp_path, "credits", CREDITS[:1])
+    tokens = Workspace(spark, tmp_path).tokens(PLOT_HASHED).first().tokens
+    assert tokens == ["detective", "hunts", "smuggler", "harbor."]
+
+
+def test_a_missing_document_has_no_list_and_an_empty_one_scores_zero(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(1, None), (2, "?"), (3, "harbor"), (4, "")])
+    assert similar_documents(spark, folder, doc_id=1).isEmpty()
+    assert rows_of(similar_documents(spark, folder, doc_id=2)) == [(1, 3, 0), (2, 4, 0)]

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from filmkin.operators.features import postings_of
 from filmkin.operators.neighbors import Exclude, nearest, nearest_dense, rank_matches
+from filmkin.operators.search import exact
 from filmkin.operators.search.blocks import BlockLimits, search_blocks
 from filmkin.operators.search.exact import search_distinct, search_split, search_texts
 from filmkin.operators.search.threshold import (
@@ -86,6 +87,16 @@ def test_nearest_is_exact(vectors, matrix, search, exclude, fill):
     assert_same_rows(lists, brute_force_lists(matrix, 4, exclude, fill))
 
 
+@pytest.mark.parametrize(
+    ("limit", "chosen"),
+    [("_MIN_COPIES_TO_COLLAPSE", "search_distinct"), ("_MIN_ROWS_TO_SPLIT", "search_split")],
+)
+def test_large_inputs_get_the_cheaper_search(vectors, monkeypatch, limit, chosen):
+    monkeypatch.setattr(exact, limit, 10)
+    monkeypatch.setattr(exact, chosen, lambda *arguments: chosen)
+    assert exact.search_tags(vectors, vectors, 4, other_titles=False) == chosen
+
+
 def test_split_search_for_some_of_the_rows(vectors, matrix):
     search = partial(search_split, max_rare_df=10)
     lists = nearest(vectors.where("row_id >= 100"), vectors, 3, Exclude.NOTHING, True, search)
