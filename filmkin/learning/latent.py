@@ -1,6 +1,6 @@
 """Truncated singular value decomposition of sparse vectors (Halko, Martinsson and Tropp, 2011).
 
-Subspace iteration runs on a sketch in which terms are hashed into a fixed number of columns, so
+Subspace iteration runs on a sketch in which terms are hashed into a bounded number of columns, so
 each iteration is one scan with a small broadcast basis. A last iteration on the true terms, made
 of joins, yields exactly orthonormal directions over a vocabulary of any size.
 """
@@ -22,15 +22,17 @@ from filmkin.sources.scratch import materialize
 # Executors receive this module with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SKETCH_COLUMNS = 1 << 14
+# Collisions blur the sketch by about rows / columns, so it widens with the rows, within bounds.
+_MIN_SKETCH_COLUMNS, _MAX_SKETCH_COLUMNS = 1 << 14, 1 << 16
 _RANK_TOLERANCE = 1e-10
 
 
 def with_sketch_coordinates(vectors: DataFrame, factors: int, iterations: int) -> DataFrame:
     """Add `coordinates`, rough ones along the leading directions, to rows with a `vector`."""
     context = vectors.sparkSession.sparkContext
-    sketches = materialize(vectors.select(_sketch().alias("sketch")))
-    shape = (2 * factors, SKETCH_COLUMNS)
+    width = min(max(vectors.count(), _MIN_SKETCH_COLUMNS), _MAX_SKETCH_COLUMNS)
+    sketches = materialize(vectors.select(_sketch(width).alias("sketch")))
+    shape = (2 * factors, width)
     basis = np.random.default_rng(0).standard_normal(shape)
     for _ in range(iterations):
         shared = context.broadcast(basis.astype(np.float32))
@@ -44,7 +46,7 @@ def with_sketch_coordinates(vectors: DataFrame, factors: int, iterations: int) -
     def project(rows: pa.Array) -> pa.Array:
         return _as_lists(_multiply(rows, leading.value).T)
 
-    return vectors.withColumn("coordinates", project(_sketch()))
+    return vectors.withColumn("coordinates", project(_sketch(width)))
 
 
 def with_latent_coordinates(vectors: DataFrame, factors: int, iterations: int) -> DataFrame:
@@ -74,9 +76,10 @@ def with_latent_coordinates(vectors: DataFrame, factors: int, iterations: int) -
     return projected.withColumn("coordinates", rotate("coordinates"))
 
 
-def _sketch() -> Column:
+def _sketch(width: int) -> Column:
+    """The vector with each term hashed to one of `width` columns and to a sign."""
     return F.expr(f"""struct(
-        transform(map_keys(vector), t -> int(pmod(xxhash64(t), {SKETCH_COLUMNS}))) AS columns,
+        transform(map_keys(vector), t -> int(pmod(xxhash64(t), {width}))) AS columns,
         map_values(transform_values(vector, (t, w) -> if(xxhash64(t) < 0, -w, w))) AS weights)""")
 
 
@@ -99,7 +102,7 @@ def _there_and_back(sketches: pa.StructArray, basis: np.ndarray) -> np.ndarray:
     """basis × Xᵀ × X for the sparse matrix X of one batch."""
     rows, columns, weights = _entries(sketches)
     images = _multiply(sketches, basis)
-    lines = [np.bincount(columns, weights * image[rows], SKETCH_COLUMNS) for image in images]
+    lines = [np.bincount(columns, weights * image[rows], basis.shape[1]) for image in images]
     return np.array(lines, float)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil, isqrt
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ MAX_BROADCAST_ROWS = 250_000
 PAIRS_PER_TASK = 4_000_000
 MAX_SPLIT_KEYS = 10_000
 MAX_TASKS = 100_000
+SALTS = ("_left_salt", "_right_salt")
 
 
 def lookup_side(per_key: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -53,35 +54,61 @@ def fan_out_join(
     """An inner join that spreads each key with very many pairs over a grid of tasks.
 
     Adaptive execution measures skew in input bytes and misses a key whose few thousand rows make
-    millions of pairs. `spread_by` names a column of each side that varies within a key. Only the
-    `MAX_SPLIT_KEYS` heaviest keys are split; any other holds too small a share to matter. Both
+    millions of pairs. `spread_by` names a column of each side that varies within a key. Both
     sides are read twice.
     """
-    sides = left.selectExpr(key, "1 AS in_left").union(right.selectExpr(key, "0"))
-    sizes = sides.groupBy(key).agg(
-        F.expr("sum(in_left) AS _n_left"), F.expr("sum(1 - in_left) AS _n_right")
-    )
-    pairs = F.expr("double(_n_left) * _n_right")
-    heavy = sizes.where(pairs > pairs_per_task).orderBy(pairs.desc()).take(MAX_SPLIT_KEYS)
-    if not heavy:
+    found = heavy_keys(left, right, key, pairs_per_task)
+    grids = found.collect()
+    if not grids:
         return left.join(right.hint("merge"), key)
+    heavy = left.sparkSession.createDataFrame(grids, found.schema)
+    cells = sum(height * width for _, height, width in grids)
+    left, right = (
+        spread(side, key, *SALTS, min_tasks=cells)
+        for side in with_salts(left, right, key, spread_by, heavy)
+    )
+    return left.join(right.hint("merge"), [key, *SALTS]).drop(*SALTS)
 
-    edge = isqrt(pairs_per_task)
-    heavy_sizes = F.broadcast(left.sparkSession.createDataFrame(heavy, sizes.schema))
-    cells = sum(ceil(n_left / edge) * ceil(n_right / edge) for _, n_left, n_right in heavy)
-    cell = [key, "_left", "_right"]
-
-    def on_grid(rows: DataFrame, column: str, own: str, other: str) -> DataFrame:
-        own_parts, other_parts = (f"ifnull(ceil(_n{side} / {edge}), 1)" for side in (own, other))
-        placed = rows.join(heavy_sizes, key, "left").selectExpr(
-            "* EXCEPT (_n_left, _n_right)",
-            f"pmod(xxhash64({column}), {own_parts}) AS {own}",
-            f"explode(sequence(0L, {other_parts} - 1)) AS {other}",
-        )
-        return spread(placed, *cell, min_tasks=cells)
 
+def heavy_keys(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
+    """The keys that are too much for one task, and into how many parts to cut each side.
+
+    Only the `MAX_SPLIT_KEYS` heaviest are returned; any other holds too small a share to matter.
+    """
+    edge = isqrt(pairs_per_task)
+    pairs = F.expr("double(n_left) * n_right")
     return (
-        on_grid(left, spread_by[0], "_left", "_right")
-        .join(on_grid(right, spread_by[1], "_right", "_left").hint("merge"), cell)
-        .drop("_left", "_right")
+        left.selectExpr(key, "true AS is_left")
+        .union(right.selectExpr(key, "false"))
+        .groupBy(key)
+        .agg(
+            F.expr("greatest(count_if(is_left), 1) AS n_left"),
+            F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
+        )
+        .where(pairs > pairs_per_task)
+        .orderBy(pairs.desc())
+        .limit(MAX_SPLIT_KEYS)
+        .selectExpr(key, f"ceil(n_left / {edge})", f"ceil(n_right / {edge})")
+        .toDF(key, *(f"{salt}_count" for salt in SALTS))
     )
+
+
+def with_salts(
+    left: DataFrame, right: DataFrame, key: str, spread_by: tuple[str, str], heavy: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the columns `SALTS`, on which and `key` every pair meets exactly once.
+
+    A row of one of the `heavy_keys` goes to one part of its own side and is copied for each part
+    of the other. The sides may be streams.
+    """
+
+    def salted(rows: DataFrame, column: str, own: str, other: str) -> DataFrame:
+        return rows.join(F.broadcast(heavy), key, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({column}), ifnull({own}_count, 1)) AS {own}",
+            f"explode(sequence(0L, ifnull({other}_count, 1) - 1)) AS {other}",
+        )
+
+    return salted(left, spread_by[0], *SALTS), salted(right, spread_by[1], *reversed(SALTS))

@@ -51,12 +51,12 @@ def collapse_copies(vectors: DataFrame) -> Originals:
 def similar_pairs(
     vectors: DataFrame, threshold: float, certain_from: float | None = None
 ) -> DataFrame:
-    """Matches with query < item whose rounded cosine is positive and at least `threshold`.
+    """Matches with query < item whose cosine is positive and, rounded, at least `threshold`.
 
     None is missed, unless `certain_from` is higher: then those below that cosine may be, and
     the join is smaller.
     """
-    unseen = _unseen(certain_from or threshold)
+    unseen = _unseen(threshold) if certain_from is None else certain_from - _TOLERANCE
     prefixes = _prefixes(vectors, unseen)
     return _verified(_candidates(prefixes, prefixes, unseen, threshold), vectors, threshold)
 
@@ -65,14 +65,14 @@ def connecting_pairs(vectors: DataFrame, threshold: float, crowd_size: int = 500
     """Enough of `similar_pairs` to connect the same rows.
 
     Where more than `crowd_size` rows meet on a term, as near copies do, each is first compared
-    with the first of them. Those that match it are connected through it and are never paired
-    with each other on that term.
+    with a leader drawn from among them. Those that match it are connected through it and are
+    never paired with each other on that term.
     """
     unseen = _unseen(threshold)
     prefixes = _prefixes(vectors, unseen)
     crowds = (
         prefixes.groupBy("term")
-        .agg(F.min("row_id").alias("query"), F.count("*").alias("size"))
+        .agg(F.min_by("row_id", F.xxhash64("row_id")).alias("query"), F.count("*").alias("size"))
         .where(f"size > {crowd_size}")
     )
     if crowds.isEmpty():
@@ -83,17 +83,14 @@ def connecting_pairs(vectors: DataFrame, threshold: float, crowd_size: int = 500
     spokes = materialize(_verified(with_leaders, vectors, threshold))
     marked = materialize(led.join(spokes, ["query", "item"], "left"))
     # Each term has two meeting places. Matched rows wait at one, which only the others visit.
-    visiting, waiting = (
-        marked.withColumn("place", F.expr(place)).selectExpr(
-            "row_id", "struct(term, place) AS term", "weight", "reach"
-        )
-        for place in (
-            "explode(if(similarity IS NULL, array(false, true), array(false)))",
-            "similarity IS NOT NULL",
+    waiting = _at_places(marked, "array(similarity IS NOT NULL)")
+    visiting = _at_places(marked, "if(similarity IS NULL, array(false, true), array(false))")
+    others = _candidates(visiting, waiting, unseen, threshold)
+    return _verified(others, vectors, threshold).union(
+        spokes.where("query != item").selectExpr(
+            "least(query, item)", "greatest(query, item)", "similarity"
         )
     )
-    others = _candidates(visiting, waiting, unseen, threshold)
-    return spokes.where("query < item").union(_verified(others, vectors, threshold))
 
 
 def expand_copies(matches: DataFrame, originals: Originals) -> DataFrame:
@@ -132,6 +129,12 @@ def _prefixes(vectors: DataFrame, unseen: float) -> DataFrame:
     )
 
 
+def _at_places(prefixes: DataFrame, places: str) -> DataFrame:
+    return prefixes.withColumn("place", F.explode(F.expr(places))).selectExpr(
+        "row_id", "struct(term, place) AS term", "weight", "reach"
+    )
+
+
 def _candidates(left: DataFrame, right: DataFrame, unseen: float, threshold: float) -> DataFrame:
     # Two reaches multiply to the bound only if the greater is at least its square root.
     longer = left.where(f"reach * reach >= {unseen}").toDF("a", "term", "a_weight", "a_reach")

@@ -1,2 +1 @@
-SELECT movie_id, title, overview, genres, keywords, cast_list, crew
-FROM movies JOIN credits USING (title)
+SELECT *, count(*) AS n_copies FROM ${title_join} GROUP BY ALL

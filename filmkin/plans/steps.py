@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmkin.functions import json_cells, names
 from filmkin.functions.text import whitespace_tokens, word_tokens
 from filmkin.operators import catalog
-from filmkin.operators.catalog import DIRECTOR_JOB, KEY, LABELS, NAME_LISTS, QUERY_KEY
+from filmkin.operators.catalog import DIRECTOR_JOB, KEY, LABELS, MOVIE_FIELDS, NAME_LISTS, QUERY_KEY
 from filmkin.operators.features import postings_of
 from filmkin.operators.neighbors import LIST_LENGTH, Exclude
 from filmkin.operators.profiling import profile
@@ -20,6 +20,7 @@ from filmkin.plans.examples import EXAMPLE_TITLE
 from filmkin.plans.neighbors import stored_lists
 from filmkin.recipes import COMBINED, PLOT_HASHED, PLOT_SMOOTH, RECIPES
 from filmkin.sources.csv_files import read_csv
+from filmkin.sources.schemas import CREDITS
 from filmkin.workspace import Workspace
 
 _JOINED_COLUMNS = ("movie_id", "title", "overview", "genres", "keywords", "cast_list", "crew")
@@ -36,10 +37,14 @@ def null_counts(spark: SparkSession, data_dir: str, *, table: str = "movie_chang
 
 
 def join_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the title join before any cleaning, with its repeats, nulls and raw JSON."""
+    """Show the title join before any cleaning, with its nulls and raw JSON.
+
+    Repeated input rows would multiply, so each different row comes once, with its `n_copies`.
+    """
     workspace = Workspace(spark, data_dir)
-    joined = workspace.read("movies").join(workspace.read("credits"), "title")
-    return joined.select(*_JOINED_COLUMNS)
+    movies = workspace.read("movies").groupBy(*MOVIE_FIELDS).agg(F.count("*").alias("m"))
+    credits = workspace.read("credits").groupBy(CREDITS.names).agg(F.count("*").alias("n"))
+    return movies.join(credits, "title").selectExpr(*_JOINED_COLUMNS, "m * n AS n_copies")
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

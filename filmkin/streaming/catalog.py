@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from filmkin.operators.catalog import COLUMNS, flatten_lists, parse_credits, parse_movies
+from filmkin.operators.catalog import COLUMNS, KEY, flatten_lists, parse_credits, parse_movies
 from filmkin.operators.changes import latest_versions, living
 from filmkin.operators.features import postings_of
+from filmkin.operators.joins import PAIRS_PER_TASK, SALTS, heavy_keys, with_salts
 from filmkin.operators.posters import IMAGE_BASE, current_posters
 from filmkin.recipes import PLOT_HASHED
 from filmkin.sources.scratch import materialize
@@ -19,29 +19,29 @@ def stream_join_credits(
     spark: SparkSession,
     data_dir: str,
     *,
-    salts: int = 2,
+    pairs_per_task: int = PAIRS_PER_TASK,
     batch_bytes: int = BYTES_PER_BATCH,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Build the catalog from streams of movies and credits, whichever side comes first.
 
     A partner may come at any time, so both sides stay in the state store, parsed and each row
-    once. A stream has no adaptive skew handling: every title is spread over `salts`² partitions,
-    at the price of `salts` copies of the state. `salts` must not change between runs.
+    once. A stream has no adaptive skew handling, so hot titles are salted. The state depends on
+    the salts; they are chosen from the files present at the first run, and kept.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-
-    def salted(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        return rows.withColumn(own, F.expr(f"pmod(hash({key}), {salts})")).withColumn(
-            other, F.expr(f"explode(sequence(0, {salts - 1}))")
-        )
-
-    movies = parse_movies(read_stream(workspace, "movies", batch_bytes))
-    credits = parse_credits(read_stream(workspace, "credits", batch_bytes))
-    pairs = salted(movies, "id", "movie_salt", "credit_salt").join(
-        salted(credits, "movie_id", "credit_salt", "movie_salt"),
-        ["title", "movie_salt", "credit_salt"],
+    hot_titles = workspace.table("streamed_catalog_salts")
+    if not hot_titles.exists():
+        present = workspace.read("movies"), workspace.read("credits")
+        hot_titles.replace(heavy_keys(*present, "title", pairs_per_task))
+    movies, credits = with_salts(
+        parse_movies(read_stream(workspace, "movies", batch_bytes)),
+        parse_credits(read_stream(workspace, "credits", batch_bytes)),
+        "title",
+        spread_by=KEY,
+        heavy=hot_titles.read(),
     )
+    pairs = movies.join(credits, ["title", *SALTS])
     return flatten_lists(append_to_files(workspace, "streamed_catalog", pairs.select(*COLUMNS)))
 
 

@@ -59,6 +59,13 @@ def test_a_batch_replayed_after_its_write_counts_once(spark, awkward_dir, tmp_pa
     assert_same_rows(job(spark, awkward_dir, out_dir=tmp_path), expected(awkward_dir, job.__name__))
 
 
+def test_salted_titles_pair_up_like_any_other(spark, awkward_dir, tmp_path):
+    joined = catalog.stream_join_credits(spark, awkward_dir, pairs_per_task=4, out_dir=tmp_path)
+    assert_same_rows(joined, expected(awkward_dir, "stream_join_credits"))
+    salted = Table(spark, f"{tmp_path}/streamed_catalog_salts").read()
+    assert "Untitled" in {row.title for row in salted.collect()}
+
+
 def test_requests_without_a_known_title_go_to_a_side_table(spark, awkward_dir, tmp_path):
     answered = requests.stream_recommendations(spark, awkward_dir, out_dir=tmp_path)
     unknown = Table(spark, f"{tmp_path}/unknown_requests").read()
