@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmkin.functions.vectors import dot, shared_products
 from filmkin.operators.catalog import KEY, QUERY_KEY
-from filmkin.operators.features import postings_of
+from filmkin.operators.features import Weighting, postings_of
 from filmkin.operators.joins import lookup_side
 
 
@@ -35,15 +35,21 @@ def score_matches(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return score_pairs(pairs, ("query", "item"), vectors, {"vector": "similarity"})
 
 
-def cosines_with(postings: DataFrame, key: str, query: DataFrame) -> DataFrame:
-    """(key, similarity) of weighted `postings` with the `vector` of the first row of `query`.
+def cosines_with_row(counted: DataFrame, weighting: Weighting, key: str, value: int) -> DataFrame:
+    """(key, similarity) of all other rows with the one whose unique `key` is `value`, if any.
 
     Only two sums per row are shuffled, which suits long texts better than forming their vectors.
     """
-    one_vector = postings_of(query.select("vector").limit(1), value="query_weight")
+    is_query = F.col(key) == value
+    query, others = counted.where(is_query).limit(1), counted.where(~is_query)
+    if query.isEmpty():
+        others = query
+    model = weighting.fit(counted)
+    query_terms = postings_of(weighting.vectors(query, model).drop(key), value="query_weight")
     cosine = "try_divide(sum(weight * query_weight), sqrt(sum(weight * weight)))"
     return (
-        postings.join(F.broadcast(one_vector), "term", "left")
+        weighting.weigh(others.selectExpr(key, "explode_outer(counts) AS (term, tf)"), model)
+        .join(F.broadcast(query_terms), "term", "left")
         .groupBy(key)
         .agg(F.expr(f"ifnull({cosine}, 0) AS similarity"))
     )
