@@ -16,8 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "3",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with a half-hour offset shows up any calendar work that isn't done in UTC.
             "spark.sql.session.timeZone": "Asia/Kolkata",
