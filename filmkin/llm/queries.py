@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmkin.llm.embedding_duplicates import embedding_groups
 from filmkin.llm.html_text import main_text
+from filmkin.llm.language_model import cross_entropy_difference
+from filmkin.llm.mixing import cyclic_weights, mix_sources
+from filmkin.llm.near_duplicates import Similarity, near_duplicate_groups
 from filmkin.llm.packing import pack
 from filmkin.llm.personal_data import KINDS, personal_spans
+from filmkin.llm.quality_classifier import classify_quality
+from filmkin.llm.quality_rules import judge_quality
 from filmkin.llm.token_ids import SharedTokenizer
 from filmkin.llm.token_store import write_token_store
 from filmkin.sources.scratch import new_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
+QUALITY_STRATUM = "lang"
+SOURCE_WEIGHTS = cyclic_weights([1, 2, 3])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +29,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cross-entropy difference, with those labelled good as the target."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among texts whose three-word shingles are 85% alike or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.85))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict, with false rejections limited in every language."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = judge_quality(docs, labels, QUALITY_STRATUM).verdicts
+    return verdicts.select("doc_id", *counts, "base_failed", "kept")
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length in code points."""
     pages = read_table(spark, data_dir, "pages")
@@ -68,3 +96,23 @@ def stored_token_ids(spark: SparkSession, data_dir: str, *, folder: str | None =
     )
     stored = store.fetch(store.keys(spark))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label with a cosine of 0.98 or more."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), 0.98, within="label")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learnt quality. A fifth of the labels is held out for evaluation."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return classify_quality(docs, labels.where(~held_out)).scores.select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.3D) AS predicted")
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each document in a mix as large as the corpus, by `SOURCE_WEIGHTS`."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
