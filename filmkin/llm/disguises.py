@@ -26,10 +26,10 @@ _DIGIT_NAMES = [
 _DOMAIN_ENDS = "biz ca ch co com de edu es eu example fr gov info io it net nl org ru uk us".split()
 
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names)}
-_DIGIT = rf"(?:{'|'.join(_DIGITS)})\b"
+_DIGIT = rf"(?:{'|'.join(_DIGITS)}|[0-9](?<!\S.))\b"
 _DOT = r"(?: {0,2}[\[({<] ?(?:dot|point|punkt|punto|\.) ?[\])}>] {0,2}| dot |_dot_|-dot-)"
 _AT = r" {0,2}[\[({<] ?(?:at|arobase|arroba|@) ?[\])}>] {0,2}| @ |_at_"
-_LABEL = r"[a-z0-9-]{1,63}"
+_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}(?:{_DOT}|\.)){{1,8}}(?:{'|'.join(_DOMAIN_ENDS)})\b"
 
 
 class Transducer(NamedTuple):
@@ -97,8 +97,9 @@ class _AsciiForms(dict):
 
 def _spelled_digits(match: re.Match) -> str:
     names = re.findall(r"\w+", match["names"].lower())
+    spelled = [name for name in names if name in _DIGITS]
     # Alone, "un", "dos" or "null" is far more often a word than a digit.
-    if len(names) == 1 and names[0] not in _DIGIT_NAMES[0]:
+    if len(spelled) < 2 and not set(spelled) & set(_DIGIT_NAMES[0]):
         return match[0]
     return "".join(_DIGITS.get(name, name) for name in names)
 
@@ -119,16 +120,15 @@ def _rule(pattern: str, output: str | Callable[[re.Match], str]) -> Transducer:
 
 
 _ASCII_FORMS = _AsciiForms()
+_DIGIT_SHAPES = str.maketrans("OlI", "011")
 
 TRANSDUCERS = (
     _rule("[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]", ""),
     _rule("[\u00a0\u0250-\U0010ffff]+", lambda match: match[0].translate(_ASCII_FORMS)),
+    _rule(r"\b[OlI]*+[0-9][0-9OlI]*+\b", lambda match: match[0].translate(_DIGIT_SHAPES)),
     _rule(rf"(?i)\b(?P<names>{_DIGIT}(?:(?:, |[ -]){_DIGIT})*+)", _spelled_digits),
     _rule(r"(?:plus|Plus|PLUS|\+)(?<!\w....) ?(?=[0-9])|\+ (?=[0-9])", "+"),
     _rule(rf"(?i)(?=[ \[({{<_])(?:{_AT})", "@"),
-    _rule(
-        rf" (?i:at (?=(?P<domain>(?:{_LABEL}(?:{_DOT}|\.)){{1,8}})(?:{'|'.join(_DOMAIN_ENDS)})\b))",
-        _plain_at,
-    ),
+    _rule(rf" (?i:at (?=(?P<domain>{_DOMAIN})))", _plain_at),
     _rule(rf"(?i)(?=[ \[({{<_-]){_DOT}", "."),
 )

@@ -65,6 +65,7 @@ class _Scope(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
     name: str = ""
+    container: int = -1
     path: tuple[str, ...] = ()
     zone: int = _PAGE
     muted_by: str = ""
@@ -108,22 +109,18 @@ def extract_article(page: str, window: int = 3, surge: int = 80) -> str:
     stretches = _stretches(lines, window, surge)
     main = max((stretch for stretch, surges in stretches if surges), key=_weight)
     # Something foreign may interrupt the article, which then goes on in the same container.
-    home = max(main, key=lambda line: line.length).scope.path
+    home = max(main, key=lambda line: line.length).scope
     return "\n".join(
         line.text
         for stretch, surges in stretches
-        if (surges or len(home) > 1) and any(line.scope.path == home for line in stretch)
+        if (surges or len(home.path) > 1) and not all(_steps(home, each.scope) for each in stretch)
         for line in stretch
     )
 
 
 def _stretches(lines: list[_Line], window: int, surge: int) -> list[tuple[list[_Line], bool]]:
     """The lines between each rise of the window sum and its dive, and whether it surges there."""
-    paths = [line.scope.path for line in lines]
-    steps = [
-        0 if here == last else len(here) + len(last) - 2 * len(commonprefix([here, last]))
-        for here, last in zip(paths, paths[:1] + paths)
-    ]
+    steps = [_steps(last.scope, line.scope) for last, line in zip(lines[:1] + lines, lines)]
     rows = np.cumsum(1 + _BLANK_LINES_PER_STEP * np.array(steps))
     lengths = np.zeros(rows[-1] + 2, np.int64)
     lengths[rows] = [line.length for line in lines]
@@ -136,6 +133,15 @@ def _stretches(lines: list[_Line], window: int, surge: int) -> list[tuple[list[_
     return found
 
 
+def _steps(a: _Scope, b: _Scope) -> int:
+    """The containers left and entered between two places; a series of like ones counts as one."""
+    if a.container == b.container:
+        return 0
+    if a.path == b.path:
+        return 0 if a.path[-1] != "div" or a.block == b.block == "div" else 2
+    return len(a.path) + len(b.path) - 2 * len(commonprefix([a.path, b.path]))
+
+
 def _weight(stretch: list[_Line]) -> int:
     has_headline = any(line.scope.block == "h1" for line in stretch)
     return sum(line.length for line in stretch) * (_HEADLINE_BONUS if has_headline else 1)
@@ -181,12 +187,12 @@ def _blocks(page: str) -> Iterator[list[tuple[str, _Scope]]]:
         if is_end or name in _ENDED_BY_THEIR_LIKE and name in (stack[-1].name, stack[-1].block):
             close(name)
         if not (is_end or name in _VOID or attributes.endswith(('"/', "'/", " /"))):
-            stack.append(_enter(stack[-1], name, attributes))
+            stack.append(_enter(stack[-1], name, attributes, token.start()))
             n_open[name] += 1
     yield parts
 
 
-def _enter(outer: _Scope, name: str, attribute_text: str) -> _Scope:
+def _enter(outer: _Scope, name: str, attribute_text: str, position: int) -> _Scope:
     attributes = {
         key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text.lower())
     }
@@ -198,13 +204,13 @@ def _enter(outer: _Scope, name: str, attribute_text: str) -> _Scope:
         muted_by = ""
     if muted_by in ("", "form") and _is_furniture(outer, name, attributes):
         muted_by = name
-    path = outer.path
+    container, path = outer.container, outer.path
     if name in _CONTAINERS and outer.zone != _ARTICLE and len(path) < _MAX_PATH:
         label = attributes.get("class") or attributes.get("id", "")
-        path = (*path, f"{name} {label}")
+        container, path = position, (*path, f"{name} {label}".strip())
     is_link = outer.is_link or name == "a" and "href" in attributes
     block = name if name in _BLOCKS else outer.block
-    return _Scope(name, path, max(zone, outer.zone), muted_by, is_link, block)
+    return _Scope(name, container, path, max(zone, outer.zone), muted_by, is_link, block)
 
 
 def _is_furniture(outer: _Scope, name: str, attributes: dict[str, str]) -> bool:

@@ -1,7 +1,7 @@
 """Cross-entropy difference between a target and a background n-gram model (Moore and Lewis, 2010).
 
 The two models are matched. They share one vocabulary, every word of the corpus, and back off to
-one distribution over it. They have the same order and Dirichlet smoothing, and the background's
+one distribution over it. They have the same order and interpolated smoothing, and the background's
 counts are scaled to the target's size. So they differ only in what their texts say.
 
 No machine holds a model. A batch of documents sends its distinct n-grams, with its own counts, to
@@ -31,14 +31,15 @@ _BOUNDARY = np.array([1], np.uint64)
 
 @dataclass(frozen=True)
 class Smoothing:
-    """An order's counts are topped up by `prior` tokens spread as the next lower order predicts.
+    """How counts are topped up by tokens that are spread as the next lower order predicts.
 
-    Single words are topped up by `vocabulary_share` of the target's size, spread as in the corpus.
+    A context gets `prior` tokens and as many again as it has, so it never decides alone. Single
+    words get `vocabulary_share` of the target's size, spread as in the whole corpus.
     """
 
     order: int = 2
-    prior: float = 100.0
-    vocabulary_share: float = 0.1
+    prior: float = 1000.0
+    vocabulary_share: float = 0.02
 
     def __post_init__(self):
         if self.order < 1 or self.prior <= 0 or self.vocabulary_share <= 0:
@@ -56,8 +57,9 @@ def cross_entropy_difference(
     The background model counts all documents, and the target model those whose doc_id is in
     `target_ids`. `score` is the mean of target loss minus background loss over the document's
     tokens, so lower is more like the target. A document's own counts are left out of both models
-    when it is scored: merely being in the target earns it nothing. Tokens are words, with A to Z
-    lower-cased, and a boundary that both follows the last word and precedes the first.
+    when it is scored: merely being in the target earns it nothing. Its copies do count, and pull
+    it towards the model that holds them, so remove duplicates first where that matters. Tokens are
+    words, with A to Z lower-cased, and a boundary that follows the last and precedes the first.
 
     A null or empty text is the boundary alone, and texts of any length are scored whole. Rows with
     one doc_id count once, by their greatest text, and rows without one are left out. Other columns
@@ -174,7 +176,8 @@ class _Grams:
         for grams in counts[1:]:
             grams = grams * scale
             chances = (grams + prior * chances) / (contexts + prior)
-            contexts, prior = grams[self._previous], smoothing.prior
+            contexts = grams[self._previous]
+            prior = smoothing.prior + contexts
         return np.add.reduceat(-np.log2(chances), self._starts) / self.lengths
 
 

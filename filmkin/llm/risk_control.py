@@ -47,7 +47,8 @@ def propose_cutoffs(examples: DataFrame) -> dict[int, int]:
     """The highest acceptable level for each useful rule, by the rule's place in `levels`.
 
     Rules are added greedily while one catches enough further bad examples for the good ones that
-    it costs. A cutoff lies midway between the levels that it separates.
+    it costs. A cutoff lies midway between the levels that it separates, and a wide gap there
+    counts for it, since it will hold on new documents.
     """
     cutoffs: dict[int, int] = {}
     worst_first = Window.partitionBy("rule").orderBy(F.desc("level"))
@@ -61,7 +62,7 @@ def propose_cutoffs(examples: DataFrame) -> dict[int, int]:
             .withColumn("gain", F.sum("gain").over(worst_first))
             .withColumn("below", F.lead("level").over(worst_first))
             .where(f"below IS NOT NULL AND gain >= {_MIN_GAIN}")
-            .orderBy(F.desc("gain"), F.expr("below / level"), "rule", F.desc("level"))
+            .orderBy(F.expr("gain * (2 - below / level)").desc(), "rule", F.desc("level"))
             .first()
         )
         if not best:
