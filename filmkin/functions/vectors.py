@@ -42,13 +42,6 @@ def signature(vector: str) -> Column:
     return F.concat_ws(":", F.xxhash64(terms, weights), F.xxhash64(weights, terms))
 
 
-def from_dense(values: str) -> Column:
-    """An array of numbers as a map from position to value, of unit length unless all are 0."""
-    column = identifier(values)
-    scaled = let("norm", _norm(column), f"transform({column}, x -> if(norm = 0, 0D, x / norm))")
-    return F.expr(f"map_from_arrays(transform({column}, (x, i) -> i), {scaled})")
-
-
 def rounded(score: str, decimals: int = SCORE_DECIMALS) -> Column:
     """The score as a whole number of its last decimal, so that float noise cannot break ties."""
     return F.expr(f"floor({identifier(score)} * 1e{decimals} + {HALF_UP}D)")

@@ -4,24 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from enum import StrEnum
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.functions.vectors import from_dense
 from filmkin.operators.catalog import KEY
-from filmkin.operators.features import postings_of
 from filmkin.operators.joins import attach
 from filmkin.operators.ranking import best_first, top_per_group
-from filmkin.operators.search.blocks import search_blocks
-from filmkin.operators.search.champions import search_champions
-from filmkin.operators.search.exact import search_texts
+from filmkin.operators.search.dense import search_dense
+from filmkin.operators.search.exact import ExactSearch
 
 LIST_LENGTH = 10
-_PROBES = 12
-
-Search = Callable[[DataFrame, DataFrame, int, bool], DataFrame]
+CLOSE_COSINE = 0.2
+_ROUNDING_ERROR = 1e-9
 
 
 class Exclude(StrEnum):
@@ -40,37 +35,43 @@ def nearest(
     count: int,
     exclude: Exclude,
     fill: bool = False,
-    search: Search = search_texts,
+    floor: float = 0.0,
 ) -> DataFrame:
     """Each query's `count` most similar items, exactly. Both are rows (row_id, title, vector).
 
-    Only items that share a term are listed, unless `fill` completes short lists with the first
-    items that score 0.
+    Only items that share a term and score `floor` or more are listed, unless `fill` completes
+    short lists with the first items, at a score of 0.
     """
+    return nearest_among(items, count, exclude, fill, floor)(queries)
+
+
+def nearest_among(
+    items: DataFrame,
+    count: int,
+    exclude: Exclude,
+    fill: bool = False,
+    floor: float = 0.0,
+    reused: bool = False,
+) -> Callable[[DataFrame], DataFrame]:
+    """`nearest` as a function of the queries. If it is `reused`, items are packed only once."""
     if count < 1:
         raise ValueError("a list must have room for at least one item")
     depth = count + (exclude in (Exclude.ITSELF, Exclude.FIRST_RANK))
     other_titles = exclude == Exclude.TITLE
-    matches = search(queries, items, depth, other_titles)
-    if fill:
-        matches = matches.unionByName(fillers(queries, items, depth, other_titles))
-    return rank_matches(matches, count, exclude)
+    search = ExactSearch(items, depth, other_titles, max(0.0, floor - _ROUNDING_ERROR), reused)
 
+    def lists(queries: DataFrame) -> DataFrame:
+        matches = search.matches(queries)
+        if fill:
+            matches = matches.unionByName(fillers(queries, items, depth, other_titles))
+        return rank_matches(matches, count, exclude)
 
-def nearest_approximate(
-    queries: DataFrame, items: DataFrame, count: int, effort: float = 1.0
-) -> DataFrame:
-    """Most of the close items other than itself for each query, which must be one of `items`."""
-    probes, depth = ceil(_PROBES * effort), ceil(2 * count * effort)
-    matches = search_champions(queries, items, probes, champions=depth, shortlist=depth)
-    return rank_matches(matches, count, Exclude.ITSELF)
+    return lists
 
 
 def nearest_dense(rows: DataFrame, count: int) -> DataFrame:
     """For rows (row_id, values), each one's `count` nearest others; cosines may be negative."""
-    postings = postings_of(rows.select("row_id", from_dense("values").alias("vector")))
-    matches = search_blocks(postings, postings, count + 1, above=-2.0)
-    return rank_matches(matches, count, Exclude.ITSELF)
+    return rank_matches(search_dense(rows, count + 1), count, Exclude.ITSELF)
 
 
 def rank_matches(matches: DataFrame, count: int, exclude: Exclude) -> DataFrame:

@@ -49,7 +49,7 @@ def cosines_with_row(counted: DataFrame, weighting: Weighting, key: str, value:
     cosine = "try_divide(sum(weight * query_weight), sqrt(sum(weight * weight)))"
     return (
         weighting.weigh(others.selectExpr(key, "explode_outer(counts) AS (term, tf)"), model)
-        .join(F.broadcast(query_terms), "term", "left")
+        .join(lookup_side(query_terms), "term", "left")
         .groupBy(key)
         .agg(F.expr(f"ifnull({cosine}, 0) AS similarity"))
     )

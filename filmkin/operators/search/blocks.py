@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.joins import MAX_TASKS
-from filmkin.operators.search.tile import best_in_tile
+from filmkin.operators.search.tile import Tile
+from filmkin.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -44,86 +45,68 @@ class Extent(NamedTuple):
     postings: int
 
 
-def search_blocks(
-    queries: DataFrame,
-    items: DataFrame,
-    count: int,
-    above: float = 0.0,
-    limits: BlockLimits = BlockLimits(),
-    extents: tuple[Extent | None, Extent | None] = (None, None),
-) -> DataFrame:
-    """Matches that include each query's `count` greatest dot products over `above`.
+class BlockIndex:
+    """Postings (row_id, term, weight) of items, packed by term and block; weights are positive.
 
-    Both sides are postings (row_id, term, weight); one whose extent isn't given is read twice.
-    Pairs without a shared term count as 0. Ties in the rounded score go to the lower `row_id`.
+    A side whose extent isn't given is read twice. If `stored`, packing is done once for all.
     """
-    query_extent = extents[0] or _measure(queries)
-    item_extent = extents[1] or (query_extent if items is queries else _measure(items))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    query_blocks, item_blocks = _block_counts([query_extent, item_extent], limits, 2 * cores)
-    logger.info("searching %d x %d tiles, items: %s", query_blocks, item_blocks, item_extent)
-    pairs = _pair_lists(queries, query_blocks, items, item_blocks, limits.blocks_per_lane)
-
-    tasks = min(query_blocks * item_blocks, MAX_TASKS)
-    tiles = pairs.selectExpr(
-        f"query_block * {item_blocks} + item_block AS tile",
-        f"int(tile % {tasks}) AS task",
-        "xxhash64(term) AS term_hash",
-        "queries",
-        "query_weights",
-        "items",
-        "item_weights",
-    )
-
-    def score(tile: pa.Table) -> pa.Table:
-        return best_in_tile(tile, count, above)
-
-    return tiles.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(score, MATCHES)
 
-
-def with_vetoes(
-    queries: DataFrame, items: DataFrame, barred: DataFrame, titles: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Extend both sides' postings so that no query matches an item whose title it bars.
-
-    `barred` holds (row_id, title) for queries, any number each, and `titles` the same for items.
-    A title becomes one more term, weighted to sink the pair below any cosine. Its text starts
-    with a space, which no token does.
+    def __init__(
+        self,
+        postings: DataFrame,
+        limits: BlockLimits = BlockLimits(),
+        extent: Extent | None = None,
+        stored: bool = False,
+    ):
+        self._postings, self._limits = postings, limits
+        self._blocks, lists = _pack(postings, limits, extent)
+        self._lists = materialize(lists) if stored else lists
+
+    def search(
+        self, queries: DataFrame, count: int, above: float = 0.0, extent: Extent | None = None
+    ) -> DataFrame:
+        """Matches that include each query's `count` greatest dot products over `above`.
+
+        The queries are postings too. Ties in the rounded score go to the lower `row_id`.
+        """
+        query_blocks, query_lists = self._blocks, self._lists
+        if queries is not self._postings:
+            query_blocks, query_lists = _pack(queries, self._limits, extent)
+        logger.info("searching %d x %d tiles", query_blocks, self._blocks)
+        lanes = ceil(query_blocks / self._limits.blocks_per_lane)
+        tasks = min(query_blocks * self._blocks, MAX_TASKS)
+        tiles = _pair_lists(query_lists, self._lists, lanes).selectExpr(
+            f"query_block * {self._blocks} + item_block AS tile",
+            f"int(tile % {tasks}) AS task",
+            "xxhash64(term) AS term_hash",
+            "queries",
+            "query_weights",
+            "items",
+            "item_weights",
+        )
+
+        def score(terms: pa.Table) -> pa.Table:
+            return Tile(terms, above).best(count)
+
+        by_tile = tiles.repartitionById(tasks, "task").groupBy("task", "tile")
+        return by_tile.applyInArrow(score, MATCHES)
+
+
+def with_vetoes(postings: DataFrame, titles: DataFrame, is_query: bool) -> DataFrame:
+    """Extend one side's postings, so that no query matches an item whose title it bars.
+
+    `titles` holds (row_id, title): any number for a query, its own for an item. A title becomes
+    one more term, weighted to sink the pair below any cosine. Its text starts with a space, which
+    no token does.
     """
+    vetoes = titles.selectExpr("row_id", "concat(' ', title)", f"{_VETO_WEIGHT if is_query else 1}D")
+    return postings.selectExpr("row_id", "string(term) AS term", "weight").union(vetoes)
 
-    def extended(postings: DataFrame, titled: DataFrame, weight: float) -> DataFrame:
-        vetoes = titled.selectExpr("row_id", "concat(' ', title)", f"{weight}D")
-        return postings.selectExpr("row_id", "string(term) AS term", "weight").union(vetoes)
-
-    return extended(queries, barred, _VETO_WEIGHT), extended(items, titles, 1.0)
 
-
-def _measure(postings: DataFrame) -> Extent:
-    return Extent(*postings.selectExpr("approx_count_distinct(row_id)", "count(*)").first())
-
-
-def _block_counts(sides: list[Extent], limits: BlockLimits, min_tiles: int) -> list[int]:
-    """Blocks per side: enough for the limits; then the larger are cut to get `min_tiles`."""
-    counts = [
-        ceil(max(1, side.rows / limits.rows, side.postings / limits.postings)) for side in sides
-    ]
-    while counts[0] * counts[1] < min_tiles:
-        sizes = [side.postings / count for side, count in zip(sides, counts)]
-        counts = [count + (size == max(sizes)) for count, size in zip(counts, sizes)]
-    return counts
-
-
-def _pair_lists(
-    queries: DataFrame, query_blocks: int, items: DataFrame, item_blocks: int, per_lane: int
-) -> DataFrame:
+def _pair_lists(queries: DataFrame, items: DataFrame, lanes: int) -> DataFrame:
     """One row per term, block of queries that holds it and block of items that holds it."""
-    lanes = ceil(query_blocks / per_lane)
-    # With few blocks a whole term fits in one task, and packing and joining share a shuffle.
-    by_term = max(query_blocks, item_blocks) <= per_lane
-    left = _pack(queries, query_blocks, by_term).toDF(
-        "term", "query_block", "queries", "query_weights"
-    )
-    right = _pack(items, item_blocks, by_term).toDF("term", "item_block", "items", "item_weights")
+    left = queries.toDF("term", "query_block", "queries", "query_weights")
+    right = items.toDF("term", "item_block", "items", "item_weights")
     if lanes == 1:
         return left.join(right.hint("merge"), "term")
     left = left.withColumn("lane", F.expr(f"int(query_block % {lanes})"))
@@ -131,10 +114,15 @@ def _pair_lists(
     return left.join(right.hint("merge"), ["term", "lane"])
 
 
-def _pack(postings: DataFrame, blocks: int, by_term: bool) -> DataFrame:
+def _pack(postings: DataFrame, limits: BlockLimits, extent: Extent | None) -> tuple[int, DataFrame]:
+    """The number of blocks, enough for the limits and to occupy the cores, and their lists."""
     placed = postings.select("row_id", "term", "weight")
-    if by_term:
+    extent = extent or Extent(*placed.selectExpr("approx_count_distinct(row_id)", "count(*)").first())
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    blocks = ceil(max(sqrt(2 * cores), extent.rows / limits.rows, extent.postings / limits.postings))
+    if blocks <= limits.blocks_per_lane:
+        # With few blocks a whole term fits in one task, and packing and joining share a shuffle.
         placed = placed.repartition("term")
-    return placed.groupBy("term", F.expr(f"pmod(xxhash64(row_id), {blocks})")).agg(
-        F.collect_list("row_id"), F.collect_list("weight")
+    return blocks, placed.groupBy("term", F.expr(f"pmod(xxhash64(row_id), {blocks}) AS block")).agg(
+        F.collect_list("row_id").alias("row_ids"), F.collect_list("weight").alias("weights")
     )

@@ -1,148 +1,73 @@
-"""Exact top-k searches over rows (row_id, title, vector) whose weights are positive.
+"""Exact top-k search over rows (row_id, title, vector) whose weights are positive.
 
-Each returns matches that include every query's `count` best items or, with `other_titles`, its
-best of other titles. They differ only in cost; `search_texts` and `search_tags` choose by the data.
+Each different vector is searched once, so copies add no pairs however many they are: equal queries
+get the list of the first of them, and equal items tie, so only the first few can be listed.
 """
 
 from __future__ import annotations
 
-from math import isqrt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.functions.vectors import collect_vector, dot, signature
+from filmkin.functions.vectors import signature
 from filmkin.operators.features import postings_of
 from filmkin.operators.joins import lookup_side
 from filmkin.operators.ranking import best_first, top_per_group
-from filmkin.operators.search.blocks import Extent, search_blocks, with_vetoes
+from filmkin.operators.search.blocks import BlockIndex, Extent, with_vetoes
 from filmkin.sources.scratch import materialize
 
-# Below these sizes, the extra steps of a search cost more than they save.
-_MIN_COPIES_TO_COLLAPSE = 10_000
-_MIN_ROWS_TO_SPLIT = 150_000
-
-
-def search_texts(queries: DataFrame, items: DataFrame, count: int, other_titles: bool) -> DataFrame:
-    """The search for vectors of many terms."""
-    return _search_unsplit(queries, items, count, other_titles, *_measure(items))
-
-
-def search_tags(queries: DataFrame, items: DataFrame, count: int, other_titles: bool) -> DataFrame:
-    """The search for vectors of a few tags, some of which, such as genres, link most pairs."""
-    extent, copies = _measure(items)
-    if extent.rows >= _MIN_ROWS_TO_SPLIT:
-        return search_split(queries, items, count, other_titles, isqrt(extent.rows) // 4)
-    return _search_unsplit(queries, items, count, other_titles, extent, copies)
 
+class ExactSearch:
+    """Items made ready for finding any query's `count` best that score over `above`.
 
-def search_distinct(
-    queries: DataFrame, items: DataFrame, count: int, other_titles: bool
-) -> DataFrame:
-    """Search each different vector once, so that copies add no pairs however many they are.
-
-    Equal queries get the list of the first of them. Equal items tie, so only the first few can
-    be listed.
+    With `other_titles`, no query matches its own title. Set `reused` ahead of several searches.
     """
-    alike = ["signature", "title"] if other_titles else ["signature"]
-    signed = queries.withColumn("signature", signature("vector"))
-    delegates = materialize(top_per_group(signed, alike, ["row_id"], 1))
-    listable = top_per_group(
-        items.withColumn("signature", signature("vector")), alike, ["row_id"], count
-    )
-    if other_titles:
-        # A query bars one title, which holds at most `count` of these places.
-        listable = top_per_group(listable, ["signature"], ["row_id"], 2 * count)
-
-    found = _search_rows(delegates, materialize(listable), count, other_titles)
-    lists = (
-        top_per_group(found, ["query"], best_first("similarity", "item"), count)
-        .groupBy(F.col("query").alias("row_id"))
-        .agg(F.expr("collect_list(struct(item, similarity)) AS matches"))
-        .join(delegates, "row_id")
-        .select(*alike, "matches")
-    )
-    return signed.join(lists, alike).selectExpr("row_id AS query", "inline(matches)")
-
 
-def search_split(
-    queries: DataFrame, items: DataFrame, count: int, other_titles: bool, max_rare_df: int
-) -> DataFrame:
-    """Search rare and common terms apart.
-
-    Pairs that share a term held by at most `max_rare_df` items are few and are scored in full.
-    Any other pair scores by its common terms alone. Those come in few combinations, which
-    `search_distinct` compares once each. A pair can come from both sides; its greater score is
-    the true one.
-    """
-    common_terms = lookup_side(
-        postings_of(items).groupBy("term").count().where(f"count > {max_rare_df}")
-    )
-    item_parts = _split(items, common_terms)
-    query_parts = item_parts if queries is items else _split(queries, common_terms)
-    return _through_rare_terms(query_parts, item_parts, other_titles).unionByName(
-        search_distinct(query_parts.drop("rare"), item_parts.drop("rare"), count, other_titles)
-    )
-
-
-def _measure(rows: DataFrame) -> tuple[Extent, int]:
-    """The size of `rows`, and about how many of them repeat another's vector."""
-    n_rows, n_postings, n_distinct = rows.select(
-        F.count("*"), F.sum(F.size("vector")), F.approx_count_distinct(signature("vector"))
-    ).first()
-    return Extent(n_rows, n_postings or 0), n_rows - n_distinct
-
-
-def _search_unsplit(
-    queries: DataFrame,
-    items: DataFrame,
-    count: int,
-    other_titles: bool,
-    extent: Extent,
-    copies: int,
-) -> DataFrame:
-    if copies >= max(_MIN_COPIES_TO_COLLAPSE, extent.rows // 5):
-        return search_distinct(queries, items, count, other_titles)
-    return _search_rows(queries, items, count, other_titles, extent)
-
-
-def _search_rows(
-    queries: DataFrame,
-    items: DataFrame,
-    count: int,
-    other_titles: bool,
-    item_extent: Extent | None = None,
-) -> DataFrame:
-    query_postings = postings_of(queries)
-    item_postings = query_postings if items is queries else postings_of(items)
-    if other_titles:
-        query_postings, item_postings = with_vetoes(query_postings, item_postings, queries, items)
-    extents = (item_extent if queries is items else None, item_extent)
-    return search_blocks(query_postings, item_postings, count, extents=extents)
-
-
-def _split(rows: DataFrame, common_terms: DataFrame) -> DataFrame:
-    """Stored rows whose `vector` keeps the common terms, with the others in `rare`."""
-    return materialize(
-        postings_of(rows.select("row_id", "title", "vector"))
-        .join(common_terms, "term", "left")
-        .groupBy("row_id", "title")
-        .agg(
-            collect_vector("count IS NOT NULL").alias("vector"),
-            collect_vector("count IS NULL").alias("rare"),
+    def __init__(
+        self,
+        items: DataFrame,
+        count: int,
+        other_titles: bool = False,
+        above: float = 0.0,
+        reused: bool = False,
+    ):
+        self._items, self._count, self._above = items, count, above
+        self._other_titles = other_titles
+        self._alike = ["signature", "title"] if other_titles else ["signature"]
+        self._firsts, self._extent = self._first_of_each(items, count)
+        self._postings = postings_of(self._firsts)
+        if other_titles:
+            # A query bars one title, which holds at most `count` of these places.
+            listable = top_per_group(self._firsts, ["signature"], ["row_id"], 2 * count)
+            self._postings = with_vetoes(postings_of(listable), listable, is_query=False)
+        self._index = BlockIndex(self._postings, extent=self._extent, stored=reused)
+
+    def matches(self, queries: DataFrame) -> DataFrame:
+        """(query, item, similarity) for the best items of each of `queries`."""
+        searched, extent, postings = self._firsts, self._extent, self._postings
+        if queries is not self._items:
+            searched, extent = self._first_of_each(queries, 1)
+            postings = postings_of(searched)
+        if self._other_titles:
+            postings = with_vetoes(postings_of(searched), searched, is_query=True)
+
+        found = self._index.search(postings, self._count, self._above, extent)
+        lists = (
+            top_per_group(found, ["query"], best_first("similarity", "item"), self._count)
+            .groupBy(F.col("query").alias("row_id"))
+            .agg(F.expr("collect_list(struct(item, similarity)) AS matches"))
+            .join(searched.where("rank = 1"), "row_id")
+            .select(*self._alike, "matches")
         )
-    )
+        answered = _signed(queries).join(lookup_side(lists), self._alike)
+        return answered.selectExpr("row_id AS query", "inline(matches)")
 
+    def _first_of_each(self, rows: DataFrame, count: int) -> tuple[DataFrame, Extent]:
+        signed = _signed(rows).select("row_id", *self._alike, "vector")
+        firsts = materialize(top_per_group(signed, self._alike, ["row_id"], count))
+        sizes = firsts.selectExpr("count(*)", "ifnull(sum(size(vector)), 0)").first()
+        return firsts, Extent(*sizes)
 
-def _through_rare_terms(queries: DataFrame, items: DataFrame, other_titles: bool) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return postings_of(rows, "rare").toDF(
-            name, f"{name}_title", f"{name}_common", "term", f"{name}_weight"
-        )
 
-    pairs = side(queries, "query").join(side(items, "item").hint("merge"), "term")
-    if other_titles:
-        pairs = pairs.where("query_title != item_title")
-    from_rare = F.expr("sum(query_weight * item_weight)")
-    from_common = F.max(dot("query_common", "item_common"))
-    return pairs.groupBy("query", "item").agg((from_rare + from_common).alias("similarity"))
+def _signed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("signature", signature("vector"))

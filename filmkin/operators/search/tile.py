@@ -1,8 +1,15 @@
-"""The step of block search that runs inside a task: sum one tile's products and keep the best."""
+"""The step of block search that runs inside a task: find the best items for one tile's queries.
+
+The work follows the terms that rows share. A query first scores the items with which it shares a
+rare term, and the last place of that list sets a bar. Any other item can gain from common terms
+alone, at most the product of the two common parts' lengths. Items are ordered by that length, so
+the query goes on through just those whose bound reaches its bar.
+"""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +21,16 @@ from filmkin.functions.vectors import HALF_UP, SCORE_DECIMALS
 # Executors receive this module with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+CELLS_PER_STRIPE = 1 << 20
 # A term that touches this share of a tile's cells is cheaper as a column of a matrix product.
-_DENSE_SHARE = 1 / 400
-_MAX_DENSE_TERMS = 1024
-_CELLS_PER_STRIPE = 1 << 20
+_COMMON_SHARE = 1 / 400
+_MAX_COMMON_TERMS = 1024
+# A cell that is scored on its own costs about as much as this many in a full row.
+_SINGLE_CELL_COST = 16
 _SCALE = 10.0**SCORE_DECIMALS
+_TIE_MARGIN = 2 / _SCALE
 
 
 class _Lists:
@@ -34,80 +46,161 @@ class _Lists:
 
     def postings_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the postings of `terms`, term by term, and how many each term has."""
-        lengths = self.lengths[terms]
-        positions = np.repeat(self.starts[terms] - (np.cumsum(lengths) - lengths), lengths)
-        positions += np.arange(len(positions))
-        return positions, lengths
+        return _ranges(self.starts[terms], self.lengths[terms]), self.lengths[terms]
 
     def matrix(self, terms: np.ndarray) -> np.ndarray:
-        """The weights of `terms`, with one line per term and one column per slot."""
+        """The weights of `terms`, with one line per slot and one column per term."""
         positions, lengths = self.postings_of(terms)
-        matrix = np.zeros((len(terms), len(self.row_ids)))
-        lines = np.repeat(np.arange(len(terms)), lengths)
-        matrix[lines, self.slots[positions]] = self.weights[positions]
+        matrix = np.zeros((len(self.row_ids), len(terms)))
+        columns = np.repeat(np.arange(len(terms)), lengths)
+        matrix[self.slots[positions], columns] = self.weights[positions]
         return matrix
 
-    def by_slot(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Slot, term and weight of the postings of `terms`, sorted by slot."""
-        positions, lengths = self.postings_of(terms)
-        order = np.argsort(self.slots[positions], kind="stable")
-        positions = positions[order]
-        return self.slots[positions], np.repeat(terms, lengths)[order], self.weights[positions]
+    def norms(self, terms: np.ndarray) -> np.ndarray:
+        """For each slot, the length of its positive weights of `terms`."""
+        positions, _ = self.postings_of(terms)
+        squares = np.maximum(self.weights[positions], 0) ** 2
+        return np.sqrt(np.bincount(self.slots[positions], squares, len(self.row_ids)))
 
+    def renumber(self, order: np.ndarray) -> None:
+        """Let the slots follow `order`."""
+        self.row_ids = self.row_ids[order]
+        self.slots = np.argsort(order).astype(np.int32)[self.slots]
 
-def best_in_tile(tile: pa.Table, count: int, above: float) -> pa.Table:
-    """Each query's `count` best items that score more than `above`.
 
-    The tile has one row per term, with the queries and the items that hold it. Scores exist for
-    one stripe of queries at a time, which bounds the memory.
+class Tile:
+    """Rows of terms, each with the queries and the items that hold it. Item weights are positive.
+
+    Only scores over `above` are wanted. `cells_scored` counts the pairs that were looked at.
     """
-    queries = _Lists(tile["queries"], tile["query_weights"])
-    items = _Lists(tile["items"], tile["item_weights"])
-    height, width = len(queries.row_ids), len(items.row_ids)
-
-    products = queries.lengths * items.lengths
-    # An order of terms that doesn't depend on the shuffle makes sums repeatable to the last bit.
-    busiest_first = np.lexsort((tile["term_hash"].to_numpy(), -products)).astype(np.int32)
-    n_dense = min(np.count_nonzero(products > _DENSE_SHARE * height * width), _MAX_DENSE_TERMS)
-    dense, sparse = np.split(busiest_first, [n_dense])
-    query_matrix, item_matrix = queries.matrix(dense).T, items.matrix(dense)
-    slots, terms, weights = queries.by_slot(sparse)
-
-    stripe = np.empty((max(1, min(height, _CELLS_PER_STRIPE // width)), width))
-    found = []
-    for top in range(0, height, len(stripe)):
-        bottom = min(top + len(stripe), height)
-        scores = np.matmul(query_matrix[top:bottom], item_matrix, out=stripe[: bottom - top])
-        own = slice(*np.searchsorted(slots, np.array([top, bottom], slots.dtype)))
-        _add_products(scores, slots[own] - top, terms[own], weights[own], items)
-        rows, columns = _best_cells(scores, count, above)
-        found.append((queries.row_ids[rows + top], items.row_ids[columns], scores[rows, columns]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query", "item", "similarity"])
-
-
-def _add_products(
-    scores: np.ndarray, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, items: _Lists
-) -> None:
-    """Multiply query postings with their terms' item lists, and add that to the `rows`' scores."""
-    partners, lengths = items.postings_of(terms)
-    cells = np.repeat(rows.astype(np.intp) * scores.shape[1], lengths)
-    cells += items.slots[partners]
-    products = np.repeat(weights, lengths)
-    products *= items.weights[partners]
-    np.add.at(scores.reshape(-1), cells, products)
-
-
-def _best_cells(scores: np.ndarray, count: int, above: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's `count` best cells, by rounded score and then by column."""
+
+    def __init__(self, terms: pa.Table, above: float):
+        self.cells_scored = 0
+        self._above = above
+        self._queries = queries = _Lists(terms["queries"], terms["query_weights"])
+        self._items = items = _Lists(terms["items"], terms["item_weights"])
+        self._height, self._width = len(queries.row_ids), len(items.row_ids)
+        common, rare = self._split_terms(terms["term_hash"].to_numpy())
+
+        items.renumber(np.argsort(-items.norms(common), kind="stable"))
+        self._query_norms, self._item_norms = queries.norms(common), items.norms(common)
+        self._query_matrix, self._item_matrix = queries.matrix(common), items.matrix(common)
+
+        positions, lengths = queries.postings_of(rare)
+        slots, rare_terms = queries.slots[positions], np.repeat(rare, lengths)
+        by_query = np.argsort(slots, kind="stable")
+        self._rare_terms = rare_terms[by_query]
+        self._rare_weights = queries.weights[positions[by_query]]
+        self._n_rare = np.bincount(slots, minlength=self._height)
+        self._first_rare = np.cumsum(self._n_rare) - self._n_rare
+        self._n_products = np.bincount(slots, items.lengths[rare_terms], self._height)
+
+    def best(self, count: int) -> pa.Table:
+        """(query, item, similarity) for each query's `count` best items."""
+        # Where rare terms already touch much of a row, scoring all of it is cheaper.
+        is_sparse = self._n_products * _SINGLE_CELL_COST < self._width
+        touched = self._leading(self._through_rare_terms(np.flatnonzero(is_sparse), count), count)
+
+        bars = np.full(self._height, self._above)
+        rows, _, scores = touched
+        is_last = _places(rows) == count - 1
+        bars[rows[is_last]] = np.maximum(self._above, scores[is_last] - _TIE_MARGIN)
+        least_norms = bars / np.maximum(self._query_norms * (1 + 1e-9), 1e-100)
+        reaches = np.searchsorted(-self._item_norms, -least_norms) * (self._query_norms > 0)
+
+        scanned = self._through_all_terms(np.where(is_sparse, reaches, self._width), bars, count)
+        rows, columns, scores = self._leading([touched, *scanned], count)
+        found = [self._queries.row_ids[rows], self._items.row_ids[columns], scores]
+        return pa.table(found, ["query", "item", "similarity"])
+
+    def _split_terms(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """Common and rare terms. Busy terms too light to reach `above` by themselves are common."""
+        products = self._queries.lengths * self._items.lengths
+        # An order of terms that doesn't depend on the shuffle makes sums repeatable.
+        busiest_first = np.lexsort((hashes, -products)).astype(np.int32)
+        masses = np.add.reduceat(self._items.weights**2, self._items.starts)[busiest_first]
+        n_common = max(
+            np.count_nonzero(products > _COMMON_SHARE * self._height * self._width),
+            np.searchsorted(np.cumsum(masses), self._above / 2 * self._width),
+        )
+        return np.split(busiest_first, [min(n_common, _MAX_COMMON_TERMS)])
+
+    def _rare_products(self, queries: np.ndarray) -> Cells:
+        """Place in `queries`, item and product, for every rare term that the two share."""
+        own = _ranges(self._first_rare[queries], self._n_rare[queries])
+        partners, lengths = self._items.postings_of(self._rare_terms[own])
+        places = np.repeat(np.repeat(np.arange(len(queries)), self._n_rare[queries]), lengths)
+        products = np.repeat(self._rare_weights[own], lengths)
+        products *= self._items.weights[partners]
+        return places, self._items.slots[partners], products
+
+    def _through_rare_terms(self, queries: np.ndarray, count: int) -> Iterator[Cells]:
+        cost = _SINGLE_CELL_COST + self._item_matrix.shape[1]
+        stripes = np.cumsum(self._n_products[queries]) * cost // CELLS_PER_STRIPE
+        for some in np.split(queries, np.flatnonzero(np.diff(stripes)) + 1):
+            places, columns, products = self._rare_products(some)
+            cells, numbers = np.unique(some[places] * self._width + columns, return_inverse=True)
+            self.cells_scored += len(cells)
+            rows, columns = np.divmod(cells, self._width)
+            scores = np.bincount(numbers, products, len(cells))
+            bounds = scores + self._query_norms[rows] * self._item_norms[columns]
+            is_open = bounds + _TIE_MARGIN > self._above
+            rows, columns = rows[is_open], columns[is_open]
+            common = np.einsum("ij,ij->i", self._query_matrix[rows], self._item_matrix[columns])
+            yield self._leading([(rows, columns, scores[is_open] + common)], count)
+
+    def _through_all_terms(
+        self, reaches: np.ndarray, bars: np.ndarray, count: int
+    ) -> Iterator[Cells]:
+        """Score each query against as many leading items as its reach says, a stripe at a time."""
+        waiting = np.argsort(-reaches, kind="stable")[: np.count_nonzero(reaches)]
+        buffer = np.empty(max(CELLS_PER_STRIPE, self._width))
+        while len(waiting):
+            width = reaches[waiting[0]]
+            n_alike = np.count_nonzero(2 * reaches[waiting] > width)
+            some, waiting = np.split(waiting, [min(n_alike, len(buffer) // width)])
+            scores = buffer[: len(some) * width].reshape(len(some), width)
+            np.matmul(self._query_matrix[some], self._item_matrix[:width].T, out=scores)
+            places, columns, products = self._rare_products(some)
+            inside = columns < width if width < self._width else slice(None)
+            np.add.at(buffer, (places * width + columns)[inside], products[inside])
+            self.cells_scored += scores.size
+            places, columns = promising_cells(scores, count, bars[some])
+            yield self._leading([(some[places], columns, scores[places, columns])], count)
+
+    def _leading(self, parts: Iterator[Cells] | list[Cells], count: int) -> Cells:
+        rows, columns, scores = map(np.concatenate, zip(*parts))
+        _, distinct = np.unique(rows * self._width + columns, return_index=True)
+        kept = distinct[scores[distinct] > self._above]
+        kept = kept[best_of_rows(rows[kept], self._items.row_ids[columns[kept]], scores[kept], count)]
+        return rows[kept], columns[kept], scores[kept]
+
+
+def promising_cells(
+    scores: np.ndarray, count: int, bars: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns that include each row's `count` best cells over its bar, and their ties."""
     height, width = scores.shape
-    bar = np.full(height, above)
     groups = max(256, 4 * count)
     if width >= groups:
         # `count` groups of columns each hold a score this high, so lower ones need no sorting.
         maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
-        bar = np.maximum(bar, np.partition(maxima, -count, axis=1)[:, -count] - 2 / _SCALE)
-    rows, columns = np.divmod(np.flatnonzero(scores > bar[:, None]), width)
-    order = np.lexsort((-np.floor(scores[rows, columns] * _SCALE + HALF_UP), rows))
-    place = np.arange(len(rows)) - np.searchsorted(rows, np.arange(height))[rows]
-    kept = order[place < count]
-    return rows[kept], columns[kept]
+        bars = np.maximum(bars, np.partition(maxima, -count, axis=1)[:, -count] - _TIE_MARGIN)
+    return np.divmod(np.flatnonzero(scores > bars[:, None]), width)
+
+
+def best_of_rows(rows: np.ndarray, items: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """The positions of each row's `count` best entries, by rounded score and then by item."""
+    order = np.lexsort((items, -np.floor(scores * _SCALE + HALF_UP), rows))
+    return order[_places(rows[order]) < count]
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """Each entry's place within its row; the rows are sorted."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    positions = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    positions += np.arange(len(positions))
+    return positions

@@ -45,6 +45,16 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def films_with_plots(folder: Path, plots: Sequence[str], **tables: Iterable[Sequence]) -> str:
+    """`write_tables` for films 0, 1 and so on, called "Film 0" and so on, without metadata."""
+    return write_tables(
+        folder,
+        movies=[(n, f"Film {n}", plot, "[]", "[]") for n, plot in enumerate(plots)],
+        credits=[(n, f"Film {n}", "[]", "[]") for n in range(len(plots))],
+        **tables,
+    )
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUTS:

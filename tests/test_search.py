@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmkin.operators.features import postings_of
-from filmkin.operators.neighbors import Exclude, nearest, nearest_dense, rank_matches
-from filmkin.operators.search import exact
-from filmkin.operators.search.blocks import BlockLimits, search_blocks
-from filmkin.operators.search.exact import search_distinct, search_split, search_texts
+from filmkin.operators.neighbors import Exclude, nearest, nearest_among, nearest_dense, rank_matches
+from filmkin.operators.search import blocks
+from filmkin.operators.search.blocks import BlockIndex, BlockLimits
+from filmkin.operators.search.dense import search_dense
 from filmkin.operators.search.threshold import (
     collapse_copies,
     connecting_pairs,
     expand_copies,
     similar_pairs,
 )
-from filmkin.operators.search.tile import best_in_tile
+from filmkin.operators.search.tile import Tile
 from filmkin.sources.scratch import materialize
 from tests.support import assert_same_rows, lowest_connected, rows_of
 
@@ -77,30 +77,19 @@ def vectors(spark, matrix):
     ("exclude", "fill"),
     [(Exclude.FIRST_RANK, True), (Exclude.TITLE, True), (Exclude.ITSELF, False)],
 )
-@pytest.mark.parametrize(
-    "search",
-    [search_texts, search_distinct, partial(search_split, max_rare_df=4)],
-    ids=["texts", "distinct", "split"],
-)
-def test_nearest_is_exact(vectors, matrix, search, exclude, fill):
-    lists = nearest(vectors, vectors, 4, exclude, fill, search)
+def test_nearest_is_exact(vectors, matrix, exclude, fill):
+    lists = nearest(vectors, vectors, 4, exclude, fill)
     assert_same_rows(lists, brute_force_lists(matrix, 4, exclude, fill))
 
 
-@pytest.mark.parametrize(
-    ("limit", "chosen"),
-    [("_MIN_COPIES_TO_COLLAPSE", "search_distinct"), ("_MIN_ROWS_TO_SPLIT", "search_split")],
-)
-def test_large_inputs_get_the_cheaper_search(vectors, monkeypatch, limit, chosen):
-    monkeypatch.setattr(exact, limit, 10)
-    monkeypatch.setattr(exact, chosen, lambda *arguments: chosen)
-    assert exact.search_tags(vectors, vectors, 4, other_titles=False) == chosen
-
-
-def test_split_search_for_some_of_the_rows(vectors, matrix):
-    search = partial(search_split, max_rare_df=10)
-    lists = nearest(vectors.where("row_id >= 100"), vectors, 3, Exclude.NOTHING, True, search)
-    assert_same_rows(lists, brute_force_lists(matrix, 3, Exclude.NOTHING, True, range(100, SIZE)))
+@pytest.mark.parametrize("exclude", [Exclude.NOTHING, Exclude.TITLE])
+def test_items_packed_once_serve_several_sets_of_queries(vectors, matrix, exclude):
+    with patch.object(blocks, "_pack", wraps=blocks._pack) as pack:
+        lists_of = nearest_among(vectors, 3, exclude, fill=True, reused=True)
+        for some in (range(40), range(100, SIZE)):
+            lists = lists_of(vectors.where(f"row_id BETWEEN {some[0]} AND {some[-1]}"))
+            assert_same_rows(lists, brute_force_lists(matrix, 3, exclude, True, some))
+    assert pack.call_count == 3
 
 
 @pytest.mark.parametrize(
@@ -108,7 +97,7 @@ def test_split_search_for_some_of_the_rows(vectors, matrix):
 )
 def test_block_sizes_do_not_change_the_lists(vectors, matrix, limits):
     postings = postings_of(vectors)
-    lists = rank_matches(search_blocks(postings, postings, 5, limits=limits), 5, Exclude.NOTHING)
+    lists = rank_matches(BlockIndex(postings, limits).search(postings, 5), 5, Exclude.NOTHING)
     assert_same_rows(lists, brute_force_lists(matrix, 5, Exclude.NOTHING, False))
 
 
@@ -119,13 +108,28 @@ def test_dense_lists_hold_negative_and_zero_cosines(spark):
     assert_same_rows(nearest_dense(rows, 10), wanted)
 
 
-@settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.integers(0, 1000), st.integers(1, 1500), st.integers(1, 1500), st.integers(1, 80))
-def test_a_tile_yields_the_best_cells_of_its_matrix(seed, height, width, count):
+def test_dense_blocks_of_any_size_give_the_same_lists(spark):
+    values = np.random.default_rng(0).integers(-2, 3, (SIZE, 4)).astype(float)
+    rows = spark.createDataFrame(enumerate(values.tolist()), "row_id long, values array<double>")
+    lists = rank_matches(search_dense(rows, 6, block_values=70), 5, Exclude.ITSELF)
+    assert_same_rows(lists, brute_force_lists(unit_rows(values), 5, Exclude.ITSELF, True))
+
+
+@settings(max_examples=40, deadline=None, database=None, derandomize=True)
+@given(
+    st.integers(0, 1000),
+    st.integers(1, 1500),
+    st.integers(1, 1500),
+    st.sampled_from([1, 3, 11, 80]),
+    st.sampled_from([1, 1.6]),
+    st.sampled_from([0.0, 0.0, 0.21]),
+)
+def test_a_tile_yields_the_best_cells_of_its_matrix(seed, height, width, count, skew, above):
     chance = np.random.default_rng(seed)
-    shares = 0.4 / np.arange(1, 201)
+    shares = 0.4 / np.arange(1, 201) ** skew + 0.002
     queries, items = (unit_rows(chance.binomial(2, shares, (n, 200))) for n in (height, width))
     queries[0, 0] = items[0, 0] = 0.5
+    queries[::7, [1, 150]] = -1000
     terms = np.flatnonzero(queries.any(axis=0) & items.any(axis=0))
     columns = {"term_hash": chance.permutation(len(terms))}
     sides = [("queries", "query_weights", queries), ("items", "item_weights", items)]
@@ -135,8 +139,22 @@ def test_a_tile_yields_the_best_cells_of_its_matrix(seed, height, width, count):
 
     scores = queries @ items.T
     best = np.argsort(-scores.round(6), axis=1, kind="stable")[:, :count]
-    wanted = [(q, i, scores[q, i]) for q in range(height) for i in best[q] if scores[q, i] > 0]
-    assert_same_rows(best_in_tile(pa.table(columns), count, 0.0), wanted)
+    wanted = [(q, i, scores[q, i]) for q in range(height) for i in best[q] if scores[q, i] > above]
+    assert_same_rows(Tile(pa.table(columns), above).best(count), wanted)
+
+
+@pytest.mark.parametrize("common_weight", [0, 0.3])
+@pytest.mark.parametrize("n_rows", [2000, 40_000])
+def test_work_per_row_stays_the_same_if_close_rows_share_rare_terms(n_rows, common_weight):
+    holders = np.arange(n_rows).reshape(-1, 20).tolist()
+    weights = [[0.9] * 20] * len(holders)
+    if common_weight:
+        holders, weights = [*holders, range(n_rows)], [*weights, [common_weight] * n_rows]
+    columns = ["term_hash", "queries", "query_weights", "items", "item_weights"]
+    sides = [list(map(list, holders)), weights] * 2
+    tile = Tile(pa.table([np.arange(len(holders)), *sides], columns), above=0.0)
+    assert tile.best(10).num_rows == 10 * n_rows
+    assert tile.cells_scored == 20 * n_rows
 
 
 @pytest.mark.parametrize("threshold", [0, 0.3, 0.5, 1])
