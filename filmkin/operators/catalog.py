@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from filmkin.functions import json_cells
 from filmkin.functions.names import normalize_name, normalize_names
-from filmkin.operators.joins import lookup_side
+from filmkin.operators.joins import fan_out_join, lookup_side
 from filmkin.operators.ranking import top_per_group
 
 # Joining by title pairs every movie with every credit of that title, so both ids make the key.
@@ -23,6 +23,7 @@ COLUMNS = (*LABELS, "overview", *NAME_LISTS)
 MOVIE_FIELDS = ("title", "overview", "genres", "keywords")
 CREDIT_FIELDS = ("title", "cast_list", "crew")
 DIRECTOR_JOB = "Director"
+ROWS_PER_TASK = 250_000
 
 
 def parse_movies(movies: DataFrame) -> DataFrame:
@@ -45,13 +46,22 @@ def parse_credits(credits: DataFrame) -> DataFrame:
 def build_catalog(movies: DataFrame, credits: DataFrame, by_id: bool = False) -> DataFrame:
     """Pair complete movies and credits of exactly the same title or, if `by_id`, the same id.
 
-    Each side is cleaned and parsed before the join multiplies it. Both enter the join straight
-    from a shuffle, which lets adaptive execution split a title that very many rows share.
+    Each side is cleaned and parsed before the join multiplies it.
     """
     films, people = parse_movies(movies), parse_credits(credits)
     if by_id:
         return films.join(people.drop("title"), F.expr("id = movie_id")).select(*COLUMNS)
-    return films.join(people, "title").select(*COLUMNS)
+    return pair_by_title(films, people, sized_by=(movies, credits))
+
+
+def pair_by_title(
+    films: DataFrame,
+    people: DataFrame,
+    pairs_per_task: int = ROWS_PER_TASK,
+    sized_by: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Catalog rows from parsed movies and credits; a title with very many is spread over tasks."""
+    return fan_out_join(films, people, "title", KEY, pairs_per_task, sized_by).select(*COLUMNS)
 
 
 def flatten_lists(rows: DataFrame, separator: str = "|") -> DataFrame:

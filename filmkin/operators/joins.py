@@ -7,11 +7,12 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmkin.sources.scratch import materialize
+
 MAX_BROADCAST_ROWS = 250_000
 PAIRS_PER_TASK = 4_000_000
-MAX_SPLIT_KEYS = 10_000
 MAX_TASKS = 100_000
-SALTS = ("_left_salt", "_right_salt")
+_SALTS = ("_left_salt", "_right_salt")
 
 
 def lookup_side(per_key: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -50,65 +51,43 @@ def fan_out_join(
     key: str,
     spread_by: tuple[str, str],
     pairs_per_task: int = PAIRS_PER_TASK,
+    sized_by: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """An inner join that spreads each key with very many pairs over a grid of tasks.
 
     Adaptive execution measures skew in input bytes and misses a key whose few thousand rows make
-    millions of pairs. `spread_by` names a column of each side that varies within a key. Both
-    sides are read twice.
+    millions of pairs. `spread_by` names columns of each side that vary within a key. Keys are
+    counted first, in both sides or in `sized_by`, cheaper tables that hold at least their rows.
     """
-    found = heavy_keys(left, right, key, pairs_per_task)
-    grids = found.collect()
-    if not grids:
+    heavy = _heavy_keys(*(sized_by or (left, right)), key, pairs_per_task)
+    cells = heavy.selectExpr("sum(_left_salt_count * _right_salt_count)").first()[0]
+    if not cells:
         return left.join(right.hint("merge"), key)
-    heavy = left.sparkSession.createDataFrame(grids, found.schema)
-    cells = sum(height * width for _, height, width in grids)
-    left, right = (
-        spread(side, key, *SALTS, min_tasks=cells)
-        for side in with_salts(left, right, key, spread_by, heavy)
-    )
-    return left.join(right.hint("merge"), [key, *SALTS]).drop(*SALTS)
+    heavy = materialize(heavy)
 
+    def salted(rows: DataFrame, columns: str, own: str, other: str) -> DataFrame:
+        """A row goes to one part of its own side and is copied for each part of the other."""
+        copies = rows.join(heavy, key, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({columns}), ifnull({own}_count, 1)) AS {own}",
+            f"explode(sequence(0L, ifnull({other}_count, 1) - 1)) AS {other}",
+        )
+        return spread(copies, key, *_SALTS, min_tasks=cells)
 
-def heavy_keys(
-    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK
-) -> DataFrame:
-    """The keys that are too much for one task, and into how many parts to cut each side.
+    left, right = salted(left, spread_by[0], *_SALTS), salted(right, spread_by[1], *_SALTS[::-1])
+    return left.join(right.hint("merge"), [key, *_SALTS]).drop(*_SALTS)
 
-    Only the `MAX_SPLIT_KEYS` heaviest are returned; any other holds too small a share to matter.
-    """
+
+def _heavy_keys(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
+    """All keys that are too much for one task, and into how many parts to cut each side."""
     edge = isqrt(pairs_per_task)
-    pairs = F.expr("double(n_left) * n_right")
     return (
         left.selectExpr(key, "true AS is_left")
         .union(right.selectExpr(key, "false"))
+        .where(f"{key} IS NOT NULL")
         .groupBy(key)
-        .agg(
-            F.expr("greatest(count_if(is_left), 1) AS n_left"),
-            F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
-        )
-        .where(pairs > pairs_per_task)
-        .orderBy(pairs.desc())
-        .limit(MAX_SPLIT_KEYS)
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+        .where(f"double(n_left) * n_right > {pairs_per_task}")
         .selectExpr(key, f"ceil(n_left / {edge})", f"ceil(n_right / {edge})")
-        .toDF(key, *(f"{salt}_count" for salt in SALTS))
+        .toDF(key, *(f"{salt}_count" for salt in _SALTS))
     )
-
-
-def with_salts(
-    left: DataFrame, right: DataFrame, key: str, spread_by: tuple[str, str], heavy: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with the columns `SALTS`, on which and `key` every pair meets exactly once.
-
-    A row of one of the `heavy_keys` goes to one part of its own side and is copied for each part
-    of the other. The sides may be streams.
-    """
-
-    def salted(rows: DataFrame, column: str, own: str, other: str) -> DataFrame:
-        return rows.join(F.broadcast(heavy), key, "left").selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64({column}), ifnull({own}_count, 1)) AS {own}",
-            f"explode(sequence(0L, ifnull({other}_count, 1) - 1)) AS {other}",
-        )
-
-    return salted(left, spread_by[0], *SALTS), salted(right, spread_by[1], *reversed(SALTS))

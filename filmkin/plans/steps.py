@@ -12,6 +12,7 @@ from filmkin.functions.text import whitespace_tokens, word_tokens
 from filmkin.operators import catalog
 from filmkin.operators.catalog import DIRECTOR_JOB, KEY, LABELS, MOVIE_FIELDS, NAME_LISTS, QUERY_KEY
 from filmkin.operators.features import postings_of
+from filmkin.operators.joins import fan_out_join
 from filmkin.operators.neighbors import LIST_LENGTH, Exclude
 from filmkin.operators.profiling import profile
 from filmkin.operators.recommend import recommend
@@ -44,7 +45,10 @@ def join_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     movies = workspace.read("movies").groupBy(*MOVIE_FIELDS).agg(F.count("*").alias("m"))
     credits = workspace.read("credits").groupBy(CREDITS.names).agg(F.count("*").alias("n"))
-    return movies.join(credits, "title").selectExpr(*_JOINED_COLUMNS, "m * n AS n_copies")
+    varying = ("overview, genres, keywords", "movie_id, cast_list, crew")
+    inputs = (workspace.read("movies"), workspace.read("credits"))
+    pairs = fan_out_join(movies, credits, "title", varying, catalog.ROWS_PER_TASK, inputs)
+    return pairs.selectExpr(*_JOINED_COLUMNS, "m * n AS n_copies")
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

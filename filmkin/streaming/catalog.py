@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmkin.operators.catalog import COLUMNS, KEY, flatten_lists, parse_credits, parse_movies
+from filmkin.operators.catalog import (
+    ROWS_PER_TASK,
+    flatten_lists,
+    pair_by_title,
+    parse_credits,
+    parse_movies,
+)
 from filmkin.operators.changes import latest_versions, living
 from filmkin.operators.features import postings_of
-from filmkin.operators.joins import PAIRS_PER_TASK, SALTS, heavy_keys, with_salts
 from filmkin.operators.posters import IMAGE_BASE, current_posters
 from filmkin.recipes import PLOT_HASHED
 from filmkin.sources.scratch import materialize
@@ -19,30 +24,36 @@ def stream_join_credits(
     spark: SparkSession,
     data_dir: str,
     *,
-    pairs_per_task: int = PAIRS_PER_TASK,
+    pairs_per_task: int = ROWS_PER_TASK,
     batch_bytes: int = BYTES_PER_BATCH,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Build the catalog from streams of movies and credits, whichever side comes first.
 
-    A partner may come at any time, so both sides stay in the state store, parsed and each row
-    once. A stream has no adaptive skew handling, so hot titles are salted. The state depends on
-    the salts; they are chosen from the files present at the first run, and kept.
+    A partner may come at any time, so every row is kept once, parsed, in `streamed_arrivals`. Each
+    batch is joined to them with salts of its own, so a title is spread whenever it turns hot.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    hot_titles = workspace.table("streamed_catalog_salts")
-    if not hot_titles.exists():
-        present = workspace.read("movies"), workspace.read("credits")
-        hot_titles.replace(heavy_keys(*present, "title", pairs_per_task))
-    movies, credits = with_salts(
-        parse_movies(read_stream(workspace, "movies", batch_bytes)),
-        parse_credits(read_stream(workspace, "credits", batch_bytes)),
-        "title",
-        spread_by=KEY,
-        heavy=hot_titles.read(),
-    )
-    pairs = movies.join(credits, ["title", *SALTS])
-    return flatten_lists(append_to_files(workspace, "streamed_catalog", pairs.select(*COLUMNS)))
+    arrivals, catalog = workspace.table("streamed_arrivals"), workspace.table("streamed_catalog")
+    movies = parse_movies(read_stream(workspace, "movies", batch_bytes))
+    credits = parse_credits(read_stream(workspace, "credits", batch_bytes))
+
+    def pairs(films: DataFrame, people: DataFrame) -> DataFrame:
+        return pair_by_title(
+            films.where("id IS NOT NULL").select(movies.columns),
+            people.where("movie_id IS NOT NULL").select(credits.columns),
+            pairs_per_task,
+        )
+
+    def join_batch(new: DataFrame, label: str) -> None:
+        old = arrivals.read() if arrivals.exists() else new.limit(0)
+        # The pairs go first: a replay that finds the batch among the old rows must add none.
+        catalog.append(pairs(new, old.union(new)).union(pairs(old, new)), label)
+        arrivals.append(new, label)
+
+    both = movies.unionByName(credits, allowMissingColumns=True)
+    for_each_batch(workspace, "streamed_arrivals", both, join_batch)
+    return flatten_lists(catalog.read())
 
 
 def stream_catalog_changes(
@@ -62,7 +73,7 @@ def stream_catalog_changes(
     table = workspace.table("live_catalog")
 
     def catalog_rows(movies: DataFrame) -> DataFrame:
-        return parse_movies(movies).join(credits, "title").select(*COLUMNS)
+        return pair_by_title(parse_movies(movies), credits)
 
     def merge(versions: DataFrame, label: str) -> None:
         table.upsert(catalog_rows(living(versions)), ["id"], label, removed=versions)

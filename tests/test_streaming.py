@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from filmkin.sources import filesystem
 from filmkin.sources.table import Table
@@ -44,7 +46,10 @@ def test_shuffled_batches_across_a_restart_give_the_batch_result(spark, tmp_path
     check()
 
 
-@pytest.mark.parametrize("job", [requests.stream_recommendations, requests.stream_viewer_profiles])
+@pytest.mark.parametrize(
+    "job",
+    [catalog.stream_join_credits, requests.stream_recommendations, requests.stream_viewer_profiles],
+)
 def test_a_batch_replayed_after_its_write_counts_once(spark, awkward_dir, tmp_path, job):
     touch = filesystem.touch
 
@@ -62,8 +67,21 @@ def test_a_batch_replayed_after_its_write_counts_once(spark, awkward_dir, tmp_pa
 def test_salted_titles_pair_up_like_any_other(spark, awkward_dir, tmp_path):
     joined = catalog.stream_join_credits(spark, awkward_dir, pairs_per_task=4, out_dir=tmp_path)
     assert_same_rows(joined, expected(awkward_dir, "stream_join_credits"))
-    salted = Table(spark, f"{tmp_path}/streamed_catalog_salts").read()
-    assert "Untitled" in {row.title for row in salted.collect()}
+
+
+def test_a_title_that_turns_hot_after_a_restart_is_spread(spark, tmp_path):
+    folder = write_tables(tmp_path)
+    for ids in (range(2), range(2, 300)):
+        add_file(folder, "movies", [(n, "Untitled", "plot", "[]", "[]") for n in ids])
+        add_file(folder, "credits", [(n, "Untitled", "[]", "[]") for n in ids])
+        joined = catalog.stream_join_credits(spark, folder, pairs_per_task=2500, out_dir=tmp_path)
+    by_task = [row[1] for row in joined.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == joined.distinct().count() == 300**2 and max(by_task) < 300**2 / 3
+
+
+def test_the_copy_of_a_batch_is_gone_once_it_is_written(spark, awkward_dir):
+    assert catalog.stream_poster_cache(spark, awkward_dir).count() > 0
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("filmkin-batch-*"))
 
 
 def test_requests_without_a_known_title_go_to_a_side_table(spark, awkward_dir, tmp_path):
