@@ -1,14 +1,15 @@
-"""Truncated singular value decomposition of sparse vectors (Halko, Martinsson and Tropp, 2011).
+"""Truncated singular value decomposition of a sparse matrix (Halko, Martinsson and Tropp, 2011).
 
-Subspace iteration runs on a sketch in which terms are hashed into a bounded number of columns, so
-each iteration is one scan with a small broadcast basis. A last iteration on the true terms, made
-of joins, yields exactly orthonormal directions over a vocabulary of any size.
+The matrix is a table of entries, and both bases are tables with an array per row or per term.
+Multiplying is a join and a sum, so neither the rows nor the vocabulary need to fit on a machine;
+only small square matrices of inner products reach the application.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,125 +17,97 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.operators.features import postings_of
 from filmkin.sources.scratch import materialize
 
 # Executors receive this module with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Collisions blur the sketch by about rows / columns, so it widens with the rows, within bounds.
-_MIN_SKETCH_COLUMNS, _MAX_SKETCH_COLUMNS = 1 << 14, 1 << 16
-_RANK_TOLERANCE = 1e-10
-
-
-def with_sketch_coordinates(vectors: DataFrame, factors: int, iterations: int) -> DataFrame:
-    """Add `coordinates`, rough ones along the leading directions, to rows with a `vector`."""
-    context = vectors.sparkSession.sparkContext
-    width = min(max(vectors.count(), _MIN_SKETCH_COLUMNS), _MAX_SKETCH_COLUMNS)
-    sketches = materialize(vectors.select(_sketch(width).alias("sketch")))
-    shape = (2 * factors, width)
-    basis = np.random.default_rng(0).standard_normal(shape)
-    for _ in range(iterations):
-        shared = context.broadcast(basis.astype(np.float32))
-        image = _sum_batches(sketches, lambda rows, b=shared: _there_and_back(rows, b.value), shape)
-        shared.destroy()
-        basis = _whitening(image @ image.T).T @ image
-        basis = np.pad(basis, [(0, shape[0] - len(basis)), (0, 0)])
-    leading = context.broadcast(basis[:factors].astype(np.float32))
-
-    @F.arrow_udf("array<double>")
-    def project(rows: pa.Array) -> pa.Array:
-        return _as_lists(_multiply(rows, leading.value).T)
-
-    return vectors.withColumn("coordinates", project(_sketch(width)))
+ENERGY_TOLERANCE = 0.03
+_RANK_TOLERANCE = 1e-11
 
 
-def with_latent_coordinates(vectors: DataFrame, factors: int, iterations: int) -> DataFrame:
-    """Replace `vector` by its `coordinates` along orthonormal directions of falling energy.
+class Factors(NamedTuple):
+    """Each row's coordinates and each term's part of the directions, both as `values`."""
 
-    There are `factors` of them, or as many as the matrix's rank. The other columns must identify
-    a row. Rows with an empty vector are left out.
-    """
-    identity = [name for name in vectors.columns if name != "vector"]
-    weighted_sum = F.expr(
-        f"array({', '.join(f'sum(weight * coordinates[{i}])' for i in range(factors))})"
-    ).alias("coordinates")
-    rough = with_sketch_coordinates(vectors, factors, iterations)
-    directions = materialize(postings_of(rough).groupBy("term").agg(weighted_sum))
-    projected = materialize(
-        postings_of(vectors).join(directions, "term").groupBy(identity).agg(weighted_sum)
-    )
-
-    orthonormal = _whitening(_gram(directions, factors))
-    _, axes = np.linalg.eigh(orthonormal.T @ _gram(projected, factors) @ orthonormal)
-    rotation = orthonormal @ axes[:, ::-1]
+    rows: DataFrame
+    terms: DataFrame
+    count: int
 
-    @F.arrow_udf("array<double>")
-    def rotate(coordinates: pa.Array) -> pa.Array:
-        return _as_lists(_as_matrix(coordinates, factors) @ rotation)
 
-    return projected.withColumn("coordinates", rotate("coordinates"))
+def factorize(
+    entries: DataFrame, row_key: Sequence[str], factors: int, tolerance: float = ENERGY_TOLERANCE
+) -> Factors:
+    """Orthonormal directions of falling energy for entries (*row_key, term, weight).
 
+    There are `factors` of them, or as many as the matrix's rank. Subspace iteration starts from
+    random directions seeded by each term, and ends when their energy grows by under `tolerance`.
+    """
+    width, energy = 2 * factors, 0.0
+    seeded = ", ".join(f"xxhash64(term, {i}) / 9.3e18D" for i in range(width))
+    start = entries.withColumn("values", F.expr(f"array({seeded})"))
+    rows = materialize(start.groupBy(*row_key).agg(weighted_sum(width)))
+    gram = _gram(rows, width)
+    if not gram.any():
+        return Factors(rows.limit(0), start.select("term", "values").limit(0), 0)
+
+    while True:
+        whitening = _whitening(gram)
+        terms = _multiply(entries, rows, row_key, ["term"], whitening)
+        whitening = _whitening(_gram(terms, whitening.shape[1]))
+        rows = _multiply(entries, terms, ["term"], row_key, whitening)
+        gram = _gram(rows, whitening.shape[1])
+        energies, axes = np.linalg.eigh(gram)
+        before, energy = energy, energies[-factors:].sum()
+        if energy <= before * (1 + tolerance):
+            leading = axes[:, ::-1][:, :factors]
+            directions = _rotated(terms, whitening @ leading)
+            return Factors(_rotated(rows, leading), directions, leading.shape[1])
+
+
+def weighted_sum(width: int, weight: str = "weight") -> Column:
+    """Aggregate arrays `values` of `width` numbers, each times its `weight`, into one."""
+    sums = ", ".join(f"sum({weight} * values[{i}])" for i in range(width))
+    return F.expr(f"CAST(array({sums}) AS array<double>) AS values")
+
+
+def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Arrays of `width` numbers as the lines of a matrix."""
+    return lists.flatten().to_numpy().reshape(-1, width)
 
-def _sketch(width: int) -> Column:
-    """The vector with each term hashed to one of `width` columns and to a sign."""
-    return F.expr(f"""struct(
-        transform(map_keys(vector), t -> int(pmod(xxhash64(t), {width}))) AS columns,
-        map_values(transform_values(vector, (t, w) -> if(xxhash64(t) < 0, -w, w))) AS weights)""")
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The lines of a matrix as arrays."""
+    height, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
 
-def _entries(sketches: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    columns, weights = sketches.flatten()
-    return (
-        columns.value_parent_indices().to_numpy(),
-        columns.flatten().to_numpy().astype(np.intp),
-        weights.flatten().to_numpy(),
-    )
 
+def _multiply(
+    entries: DataFrame, basis: DataFrame, on: Sequence[str], by: Sequence[str], turn: np.ndarray
+) -> DataFrame:
+    """The stored product of the matrix with `basis` times `turn`, summed over the columns `on`."""
+    products = entries.join(_rotated(basis, turn), list(on))
+    return materialize(products.groupBy(*by).agg(weighted_sum(turn.shape[1])))
 
-def _multiply(sketches: pa.StructArray, basis: np.ndarray) -> np.ndarray:
-    """basis × Xᵀ for the sparse matrix X of one batch."""
-    rows, columns, weights = _entries(sketches)
-    return np.array([np.bincount(rows, weights * b[columns], len(sketches)) for b in basis], float)
 
+def _rotated(rows: DataFrame, turn: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def rotate(values: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(values, len(turn)) @ turn)
 
-def _there_and_back(sketches: pa.StructArray, basis: np.ndarray) -> np.ndarray:
-    """basis × Xᵀ × X for the sparse matrix X of one batch."""
-    rows, columns, weights = _entries(sketches)
-    images = _multiply(sketches, basis)
-    lines = [np.bincount(columns, weights * image[rows], basis.shape[1]) for image in images]
-    return np.array(lines, float)
+    return rows.withColumn("values", rotate("values"))
 
 
 def _gram(rows: DataFrame, width: int) -> np.ndarray:
-    def of_batch(coordinates: pa.Array) -> np.ndarray:
-        matrix = _as_matrix(coordinates, width)
-        return matrix.T @ matrix
-
-    return _sum_batches(rows.select("coordinates"), of_batch, (width, width))
-
-
-def _sum_batches(
-    rows: DataFrame, of_batch: Callable[[pa.Array], np.ndarray], shape: tuple[int, int]
-) -> np.ndarray:
-    """Sum a matrix of fixed shape over all batches of a column: per task, then per matrix line."""
+    """The inner products of the columns of `values`, summed per task and then per cell."""
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((of_batch(batch[0]) for batch in batches), np.zeros(shape))
-        yield pa.record_batch({"line": range(shape[0]), "sums": [line.tobytes() for line in total]})
-
-    def across_tasks(
-        key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
-        yield pa.record_batch({"line": [key[0].as_py()], "sums": [total.tobytes()]})
+        matrices = (as_matrix(batch[0], width) for batch in batches)
+        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((width, width)))
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
-    schema = "line bigint, sums binary"
-    lines = rows.mapInArrow(in_task, schema).groupBy("line").applyInArrow(across_tasks, schema)
-    matrix = np.zeros(shape)
-    for line, sums in lines.collect():
-        matrix[line] = np.frombuffer(sums)
-    return matrix
+    parts = rows.select("values").mapInArrow(in_task, "cell bigint, part double")
+    cells = sorted(parts.groupBy("cell").sum("part").collect())
+    return np.reshape([total for _, total in cells] or np.zeros(width**2), (width, width))
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
@@ -142,12 +115,3 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
     energies, axes = np.linalg.eigh(gram)
     kept = np.flatnonzero(energies > _RANK_TOLERANCE * energies[-1])[::-1]
     return axes[:, kept] / np.sqrt(energies[kept])
-
-
-def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(-1, width)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    height, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())

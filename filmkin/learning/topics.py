@@ -1,66 +1,107 @@
-"""Topics by latent Dirichlet allocation."""
+"""Topics by probabilistic latent semantic analysis with Dirichlet priors (Hofmann, 1999).
+
+The model is a table with each term's expected count in every topic, so it covers a vocabulary of
+any size. A pass joins it to the texts, fits each text's mixture and sums the new counts per term.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmkin.learning.latent import as_lists, as_matrix, weighted_sum
+from filmkin.operators.ranking import best_first, top_per_group
 from filmkin.sources.scratch import materialize
 
+# Executors receive this module with the task and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LEADING_WORDS = 10
-# Words held by a handful of texts only add noise, but a small corpus has no others.
-_MIN_DF = 4
-_TEXTS_PER_MIN_DF_STEP = 100
-# Short texts lock into their random start under sparse priors, so these are milder than usual.
-_TOPIC_PRIOR, _WORD_PRIOR = 0.3, 0.5
+_TOPIC_PRIOR, _WORD_PRIOR = 0.1, 0.1
+_SHARE_TOLERANCE = 1e-3
 
 
 def topic_mixtures(
-    rows: DataFrame, topics: int, vocabulary_size: int, iterations: int
+    postings: DataFrame, row_key: Sequence[str], topics: int, tolerance: float
 ) -> DataFrame:
-    """Replace `tokens` by one row per topic: (topic_id, share, top_words). Shares sum to 1.
+    """(*row_key, topic_id, share, top_words) for each text and topic; a text's shares sum to 1.
 
-    The topics go to every task, so they are learned over the `vocabulary_size` commonest words;
-    a text without any of these has equal shares. Every iteration reads all of `rows`.
+    `postings` holds (*row_key, term, tf, cluster_id). Short texts never leave a random start, so
+    the clusters are the first topics. Passes end when the log-likelihood gains under `tolerance`.
     """
-    identity = [name for name in rows.columns if name != "tokens"]
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=vocabulary_size,
-        minDF=min(_MIN_DF, 1 + rows.count() // _TEXTS_PER_MIN_DF_STEP),
-        binary=True,
-    ).fit(rows)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        no_topic = ("0L AS topic_id", "0D AS share", "'' AS top_words")
-        return rows.selectExpr(*identity, *no_topic).limit(0)
-
-    counted = materialize(counter.transform(rows).drop("tokens"))
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.01,
-        docConcentration=[_TOPIC_PRIOR],
-        topicConcentration=_WORD_PRIOR,
-        optimizeDocConcentration=False,
-        seed=0,
-    ).fit(counted)
-    leading = sorted(model.describeTopics(_LEADING_WORDS).collect())
-    top_words = F.lit([" ".join(vocabulary[i] for i in topic.termIndices) for topic in leading])
-    return (
-        model.transform(counted)
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .selectExpr(*identity, "array_max(shares) > 0 AS has_words", "posexplode_outer(shares)")
-        .select(
-            *identity,
-            F.expr("bigint(pos) AS topic_id"),
-            F.expr(f"if(has_words, col, 1 / {topics}) AS share"),
-            top_words[F.col("pos")].alias("top_words"),
+    in_cluster = ", ".join(f"double(cluster_id = {topic})" for topic in range(topics))
+    credited = postings.withColumn("values", F.expr(f"array({in_cluster})"))
+    likelihood = -np.inf
+    while True:
+        model = materialize(credited.groupBy("term").agg(weighted_sum(topics, "tf")))
+        mixed = materialize(_with_shares(postings, row_key, model, topics))
+        explained = (
+            mixed.selectExpr("shares", "inline(words)")
+            .withColumn("values", F.expr("zip_with(shares, chances, (s, c) -> s * c)"))
+            .withColumn("chance", F.expr("aggregate(values, 0D, (sum, v) -> sum + v)"))
         )
+        before, likelihood = likelihood, explained.selectExpr("sum(tf * ln(chance))").first()[0]
+        if not likelihood or likelihood - before <= tolerance * abs(likelihood):
+            break
+        credited = explained.withColumn("tf", F.expr("tf / chance"))
+
+    return mixed.selectExpr(*row_key, "posexplode(shares) AS (topic_id, share)").select(
+        *row_key,
+        F.col("topic_id").cast("long"),
+        "share",
+        F.lit(_top_words(model, topics))[F.col("topic_id")].alias("top_words"),
+    )
+
+
+def _with_shares(
+    postings: DataFrame, row_key: Sequence[str], model: DataFrame, topics: int
+) -> DataFrame:
+    """Each text's `words` with their chance in every topic, and its most likely `shares`."""
+    n_terms, sizes = model.agg(F.count("*"), weighted_sum(topics, "1")).first()
+    chances = ", ".join(
+        f"(values[{topic}] + {_WORD_PRIOR}D) / {(size or 0) + _WORD_PRIOR * n_terms}D"
+        for topic, size in enumerate(sizes)
     )
+
+    @F.arrow_udf("array<double>")
+    def fit_shares(words: pa.Array) -> pa.Array:
+        return as_lists(_likeliest_shares(words, topics))
+
+    return (
+        postings.join(model.selectExpr("term", f"array({chances}) AS chances"), "term")
+        .groupBy(*row_key)
+        .agg(F.expr("collect_list(struct(term, tf, chances)) AS words"))
+        .withColumn("shares", fit_shares("words"))
+    )
+
+
+def _likeliest_shares(texts: pa.Array, topics: int) -> np.ndarray:
+    """Each text is refined until its own shares settle, so its batch has no say in them."""
+    _, counts, chances = texts.flatten().flatten()
+    counts, chances = counts.to_numpy(), as_matrix(chances, topics)
+    lengths = texts.value_lengths().to_numpy()
+    shares, moving = np.full((len(texts), topics), 1 / topics), np.arange(len(texts))
+    while len(moving):
+        credit = np.repeat(shares[moving], lengths, axis=0) * chances
+        credit *= (counts / credit.sum(axis=1))[:, None]
+        refined = np.add.reduceat(credit, np.cumsum(lengths) - lengths) + _TOPIC_PRIOR
+        refined /= refined.sum(axis=1, keepdims=True)
+        goes_on = np.abs(refined - shares[moving]).max(axis=1) > _SHARE_TOLERANCE
+        shares[moving] = refined
+        kept = np.repeat(goes_on, lengths)
+        moving, lengths = moving[goes_on], lengths[goes_on]
+        counts, chances = counts[kept], chances[kept]
+    return shares
+
+
+def _top_words(model: DataFrame, topics: int) -> list[str]:
+    by_topic = model.selectExpr("term", "posexplode(values) AS (topic_id, count)")
+    leading = top_per_group(by_topic, ["topic_id"], best_first("count", "term"), _LEADING_WORDS)
+    words = sorted(leading.select("topic_id", "rank", "term").collect())
+    return [" ".join(term for own, _, term in words if own == topic) for topic in range(topics)]

@@ -1,65 +1,51 @@
-"""Texts as the average of their words' skip-gram vectors."""
+"""Word vectors from a spectral factorisation of co-occurrence (Dhillon, Foster and Ungar, 2015).
 
-from __future__ import annotations
+Words are alike if they occur in the company of the same words. The matrix of that co-occurrence
+within texts is never formed: its leading directions are those of the scaled text-word counts.
+"""
 
-from math import ceil
+from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmkin.learning.latent import factorize, weighted_sum
+from filmkin.operators.features import postings_of, term_totals
+from filmkin.operators.joins import lookup_side
 from filmkin.sources.scratch import materialize
 
-_MIN_OCCURRENCES = 5
-# Tasks train apart and are averaged after each epoch, so more of them learn less per epoch.
-_TOKENS_PER_TASK = 100_000
-
-
-def embed_texts(rows: DataFrame, dimensions: int, vocabulary_size: int, epochs: int) -> DataFrame:
-    """Turn stored rows (row_id, tokens) into (row_id, values), for texts with a learned word.
+# Added to every word's total, so that a few rare words can't claim a direction for themselves.
+_EXTRA_OCCURRENCES = 20
+_ENERGY_TOLERANCE = 0.1
 
-    The word vectors go to every task, so at most the `vocabulary_size` commonest words get one.
-    The mean of all texts is subtracted; it would make any two averages look alike.
-    """
-    min_count, n_tokens = _vocabulary_cut(rows, vocabulary_size)
-    if not n_tokens:
-        return rows.selectExpr("row_id", "array(0D) AS values").limit(0)
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    model = Word2Vec(
-        inputCol="tokens",
-        outputCol="average",
-        vectorSize=dimensions,
-        minCount=min_count,
-        maxIter=epochs,
-        numPartitions=min(ceil(n_tokens / _TOKENS_PER_TASK), cores),
-        stepSize=0.05,
-        seed=0,
-    ).fit(rows)
-    averages = (
-        materialize(model.transform(rows).drop("tokens"))
-        .withColumn("values", vector_to_array("average"))
-        .where("exists(values, x -> x != 0)")
-    )
-    mean = averages.select(vector_to_array(Summarizer.mean(F.col("average")))).scalar()
-    return averages.withColumn("mean", mean).selectExpr(
-        "row_id", "zip_with(values, mean, (x, m) -> x - m) AS values"
+def learn_word_vectors(counted: DataFrame, dimensions: int) -> tuple[DataFrame, int]:
+    """(term, values) for every term of rows (row_id, counts), and the length of the vectors."""
+    scales = term_totals(counted).selectExpr("term", f"pow(total + {_EXTRA_OCCURRENCES}, -0.5) scale")
+    n_tokens = F.expr("aggregate(map_values(counts), 0L, (sum, tf) -> sum + tf)")
+    entries = materialize(
+        postings_of(counted.withColumn("n_tokens", n_tokens), "counts", "tf")
+        .join(lookup_side(scales), "term")
+        .selectExpr("row_id", "term", "tf * scale / sqrt(n_tokens) AS weight")
     )
+    factors = factorize(entries, ["row_id"], dimensions, _ENERGY_TOLERANCE)
+    scaled = "transform(values, x -> x * scale) AS values"
+    return materialize(factors.terms.join(scales, "term").selectExpr("term", scaled)), factors.count
 
 
-def _vocabulary_cut(rows: DataFrame, size: int) -> tuple[int, int]:
-    """The occurrences a word needs so that at most `size` have them, and those words' total."""
-    commonest = (
-        rows.selectExpr("explode(tokens) AS term")
-        .groupBy("term")
-        .agg(F.count("*").alias("total"))
-        .orderBy(F.desc("total"))
-        .limit(size + 1)
+def embed_texts(counted: DataFrame, dimensions: int) -> DataFrame:
+    """(row_id, values) for every row (row_id, counts) with a word: the mean of its word vectors.
+
+    The mean of all texts is subtracted; it would make any two of them look alike.
+    """
+    words, width = learn_word_vectors(counted, dimensions)
+    averages = materialize(
+        postings_of(counted, "counts", "tf")
+        .join(words, "term")
+        .groupBy("row_id")
+        .agg(weighted_sum(width, "tf"), F.sum("tf").alias("n"))
+        .selectExpr("row_id", "transform(values, x -> x / n) AS values")
     )
-    words_by_total = dict(commonest.groupBy("total").count().collect())
-    min_count = min(_MIN_OCCURRENCES, max(words_by_total, default=1))
-    if sum(words_by_total.values()) > size:
-        min_count = max(min_count, min(words_by_total) + 1)
-    return min_count, sum(total * n for total, n in words_by_total.items() if total >= min_count)
+    n_texts, sums = averages.agg(F.count("*"), weighted_sum(width, "1")).first()
+    mean = F.lit([total / n_texts for total in sums]).cast("array<double>")
+    return averages.withColumn("values", F.zip_with("values", mean, lambda x, m: x - m))

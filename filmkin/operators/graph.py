@@ -89,13 +89,16 @@ def hop_counts(links: DataFrame, start: int) -> DataFrame:
     return reached
 
 
-def communities(links: DataFrame, sweeps: int) -> DataFrame:
+def communities(links: DataFrame, tolerance: float) -> DataFrame:
     """(node, community) by label propagation that favours modularity (Barber and Clark, 2009).
 
     A node joins the community to which it has the most weight beyond what that community's size
     would give it by chance, which keeps one label from flooding the graph. Some nodes sit out
-    each sweep, so that neighbours don't swap labels for ever.
+    each sweep, so that neighbours don't swap labels for ever. It ends when two sweeps in a row
+    have raised the modularity by less than `tolerance`.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     ties = (
         links.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
         .groupBy("node", "other")
@@ -107,19 +110,26 @@ def communities(links: DataFrame, sweeps: int) -> DataFrame:
     total = edges.selectExpr("ifnull(sum(double(weight)), 1)").first()[0]
 
     labels = edges.where("node = other").selectExpr("node", "strength", "node AS community")
-    for sweep in range(sweeps):
+    gain = f"(pull - (volume - if(is_own, strength, 0)) * strength / {total}D) / {total}D"
+    modularities = []
+    while True:
         volumes = labels.groupBy("community").agg(F.expr("sum(double(strength)) AS volume"))
-        gain = f"pull - (volume - if(is_own, strength, 0)) * strength / {total}D"
+        must_stay = f"is_own AND pmod(xxhash64(node, {len(modularities)}), 4) = 0"
         labels = materialize(
             edges.join(labels.selectExpr("node AS other", "community"), "other")
-            .where(f"node = other OR pmod(xxhash64(node, {sweep}), 4) > 0")
             .groupBy("node", "strength", "community")
             .agg(F.sum("weight").alias("pull"), F.expr("any(node = other) AS is_own"))
             .join(lookup_side(volumes), "community")
             .groupBy("node", "strength")
-            .agg(F.expr(f"max_by(community, struct({gain}, -community)) AS community"))
+            .agg(
+                F.expr(f"max_by(community, struct({must_stay}, {gain}, -community)) AS community"),
+                F.expr(f"sum(if(is_own, {gain}, 0)) AS gain_before"),
+            )
         )
-    return labels.drop("strength")
+        # The gains of staying add up to the modularity before the sweep, plus a constant.
+        modularities.append(labels.selectExpr("ifnull(sum(gain_before), 0)").first()[0])
+        if max(modularities) < max(modularities[:-2], default=-1) + tolerance:
+            return labels.select("node", "community")
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -36,14 +36,14 @@ def similarity_groups(spark: SparkSession, data_dir: str, *, threshold: float =
 
 
 def neighbor_communities(
-    spark: SparkSession, data_dir: str, *, sweeps: int = 10, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.005, out_dir: str | None = None
 ) -> DataFrame:
     """Divide the graph of stored neighbours into densely linked communities, for shelves.
 
     A community is named after its first row. A film without links is a community of one.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    found = graph.communities(_links(workspace), sweeps).toDF("row_id", "community")
+    found = graph.communities(_links(workspace), tolerance).toDF("row_id", "community")
     grouped = workspace.films.join(found, "row_id", "left").withColumn(
         "label", F.coalesce("community", "row_id")
     )

@@ -9,12 +9,13 @@ from filmkin.functions import json_cells
 from filmkin.functions.names import first_name, name_set
 from filmkin.functions.text import word_tokens
 from filmkin.learning.clusters import assign_clusters, describe_clusters
-from filmkin.learning.latent import with_latent_coordinates
+from filmkin.learning.latent import ENERGY_TOLERANCE, factorize
 from filmkin.learning.naive_bayes import fit_naive_bayes, predict_labels
 from filmkin.learning.relevance import with_probability
 from filmkin.learning.topics import topic_mixtures
 from filmkin.learning.word_vectors import embed_texts
 from filmkin.operators.catalog import KEY
+from filmkin.operators.features import postings_of
 from filmkin.operators.neighbors import LIST_LENGTH, nearest_dense, with_keys
 from filmkin.operators.ranking import number_rows, sorted_by
 from filmkin.plans.similarity import scored_pairs
@@ -53,46 +54,42 @@ def pair_relevance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plot_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 20) -> DataFrame:
     """Cluster the films whose plots have words, for browsing and for narrowing searches."""
-    return describe_clusters(assign_clusters(_plot_vectors(spark, data_dir), clusters), clusters)
+    vectors = _plot_vectors(Workspace(spark, data_dir))
+    return describe_clusters(assign_clusters(vectors, clusters), clusters)
 
 
 def latent_plot_vectors(
-    spark: SparkSession, data_dir: str, *, factors: int = 32, iterations: int = 5
+    spark: SparkSession, data_dir: str, *, factors: int = 32, tolerance: float = ENERGY_TOLERANCE
 ) -> DataFrame:
     """Compress plot vectors into dense factors, so related plots match without sharing words."""
-    placed = with_latent_coordinates(_plot_vectors(spark, data_dir), factors, iterations)
+    entries = postings_of(_plot_vectors(Workspace(spark, data_dir)))
     return (
-        placed.selectExpr(*KEY, "posexplode_outer(coordinates)")
+        factorize(entries, KEY, factors, tolerance)
+        .rows.selectExpr(*KEY, "posexplode_outer(values)")
         .selectExpr(*KEY, "pos + 1L AS factor", "col AS coordinate")
     )
 
 
 def plot_topics(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    topics: int = 20,
-    vocabulary_size: int = 10_000,
-    iterations: int = 15,
+    spark: SparkSession, data_dir: str, *, topics: int = 20, tolerance: float = 0.002
 ) -> DataFrame:
-    """Learn topics from all plots; give each film's share of each, with the topic's top words."""
-    plots = materialize(Workspace(spark, data_dir).tokens(PLOT_SMOOTH).select(*KEY, "tokens"))
-    return topic_mixtures(plots, topics, vocabulary_size, iterations)
+    """Learn topics from all plots; give each film's share of each, with the topic's top words.
+
+    A film whose plot has no words has no mixture.
+    """
+    workspace = Workspace(spark, data_dir)
+    clusters = assign_clusters(_plot_vectors(workspace), topics).select(*KEY, "cluster_id")
+    counted = workspace.stored_counts(PLOT_SMOOTH).drop("title").join(clusters, list(KEY))
+    return topic_mixtures(postings_of(materialize(counted), "counts", "tf"), KEY, topics, tolerance)
 
 
 def recommend_word_embeddings(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    count: int = LIST_LENGTH,
-    dimensions: int = 32,
-    vocabulary_size: int = 200_000,
-    epochs: int = 3,
+    spark: SparkSession, data_dir: str, *, count: int = LIST_LENGTH, dimensions: int = 32
 ) -> DataFrame:
-    """Learn word vectors from the plots and list each film's nearest by their averages."""
-    plots = Workspace(spark, data_dir).tokens(PLOT_SMOOTH).select(*KEY, "tokens")
-    films = number_rows(sorted_by(plots, KEY)).rows
-    embedded = embed_texts(films.select("row_id", "tokens"), dimensions, vocabulary_size, epochs)
+    """Learn a vector for every plot word and list each film's nearest by their averages."""
+    counted = Workspace(spark, data_dir).counts(PLOT_SMOOTH)
+    films = number_rows(sorted_by(counted, KEY)).rows
+    embedded = embed_texts(films.select("row_id", "counts"), dimensions)
     return with_keys(nearest_dense(embedded, count), films)
 
 
@@ -101,6 +98,6 @@ def _subset(key: str, is_labelled: str) -> Column:
     return F.expr(f"if({is_labelled}, {held_out}, 'unlabeled')")
 
 
-def _plot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = Workspace(spark, data_dir).vectors(PLOT_SMOOTH).select(*KEY, "vector")
+def _plot_vectors(workspace: Workspace) -> DataFrame:
+    vectors = workspace.vectors(PLOT_SMOOTH).select(*KEY, "vector")
     return materialize(vectors).where("size(vector) > 0")

@@ -42,7 +42,7 @@ def test_the_walk_equals_powers_of_its_transition_matrix(spark):
 def test_cliques_joined_by_single_links_are_separate_communities(spark):
     cliques = [range(start, start + 8) for start in (0, 10, 20)]
     pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 10), (11, 20)]
-    label = dict(rows_of(graph.communities(as_links(spark, pairs), sweeps=6)))
+    label = dict(rows_of(graph.communities(as_links(spark, pairs), tolerance=0.001)))
     assert [len({label[node] for node in clique}) for clique in cliques] == [1, 1, 1]
     assert len(set(label.values())) == 3
 

@@ -7,9 +7,23 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from filmkin.learning.word_vectors import learn_word_vectors
 from filmkin.plans import learning
+from filmkin.recipes import PLOT_SMOOTH
+from filmkin.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.support import expected, names_json, rows_of, true_cosines, write_tables
+from tests.support import (
+    expected,
+    films_with_plots,
+    names_json,
+    rows_of,
+    true_cosines,
+    write_tables,
+)
+
+
+def films_with_terms(folder):
+    return {row[:2] for row in rows_of(expected(folder, "tfidf_smooth"))}
 
 
 def leading_genres(folder):
@@ -26,14 +40,6 @@ def area_under_roc(scores, labels):
     return np.mean(np.sign(difference) + 1) / 2
 
 
-def films_with_plots(folder, plots):
-    return write_tables(
-        folder,
-        movies=[(n, f"Film {n}", plot, "[]", "[]") for n, plot in enumerate(plots)],
-        credits=[(n, f"Film {n}", "[]", "[]") for n in range(len(plots))],
-    )
-
-
 def test_genres_of_held_out_films_are_mostly_right(spark, sample_dir):
     films = learning.genre_classifier(spark, sample_dir).collect()
     held_out = [film.genre == film.predicted_genre for film in films if film.subset == "test"]
@@ -133,6 +139,20 @@ def test_there_are_no_more_factors_than_the_rank(spark, tmp_path):
     assert (matrix**2).sum(axis=1) == pytest.approx(1)
 
 
+def test_different_words_never_share_a_factor(spark, tmp_path):
+    folder = films_with_plots(tmp_path, ["w1503", "w1545", "other"])
+    rows = rows_of(learning.latent_plot_vectors(spark, folder))
+    assert len(rows) == 9 and sum(row[3] ** 2 for row in rows) == pytest.approx(3)
+
+
+def test_every_word_gets_a_vector(spark, awkward_dir):
+    counted = Workspace(spark, awkward_dir).stored_counts(PLOT_SMOOTH)
+    numbered = counted.selectExpr("xxhash64(id, movie_id) AS row_id", "counts")
+    words, width = learn_word_vectors(numbered, 4)
+    terms = set(expected(awkward_dir, "tfidf_smooth")["term"].to_pylist())
+    assert {term: len(values) for term, values in words.collect()} == dict.fromkeys(terms, width)
+
+
 def test_topics_are_mixtures_that_follow_genres(spark, sample_dir):
     mixtures, words = defaultdict(list), defaultdict(set)
     for *key, topic_id, share, top_words in rows_of(learning.plot_topics(spark, sample_dir)):
@@ -143,7 +163,7 @@ def test_topics_are_mixtures_that_follow_genres(spark, sample_dir):
     assert len(set.union(*words.values())) == 20
 
     genres = leading_genres(sample_dir)
-    assert len(mixtures) > 0.95 * len(genres)
+    assert set(mixtures) == films_with_terms(sample_dir)
     main = {key: np.argmax(shares) for key, shares in mixtures.items()}
     both = chance_of_same([(topic, genres[key]) for key, topic in main.items()])
     assert both / chance_of_same(list(main.values())) > 1.5 * chance_of_same(list(genres.values()))
@@ -152,7 +172,8 @@ def test_topics_are_mixtures_that_follow_genres(spark, sample_dir):
 def test_word_vector_neighbors_share_genres_far_above_chance(spark, sample_dir):
     genres = leading_genres(sample_dir)
     entries = rows_of(learning.recommend_word_embeddings(spark, sample_dir))
-    assert len(entries) > 0.95 * 10 * len(genres) and all(e[:2] != e[3:5] for e in entries)
+    assert Counter(e[:2] for e in entries) == dict.fromkeys(films_with_terms(sample_dir), 10)
+    assert all(e[:2] != e[3:5] for e in entries)
     same = np.mean([genres[entry[:2]] == genres[entry[3:5]] for entry in entries])
     assert same > 2 * chance_of_same(list(genres.values()))
 
