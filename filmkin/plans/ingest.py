@@ -2,39 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
 
-from filmkin.operators.catalog import LABELS, build_catalog, split_by_id_trust
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from filmkin.operators.catalog import (
+    CREDIT_FIELDS,
+    LABELS,
+    MOVIE_FIELDS,
+    build_catalog,
+    split_by_id_trust,
+)
 from filmkin.operators.neighbors import LIST_LENGTH
-from filmkin.operators.recommend import recommend
+from filmkin.operators.recommend import recommend, recommend_many
 from filmkin.operators.reshaping import stack
 from filmkin.plans.examples import EXAMPLE_TITLE
-from filmkin.recipes import METADATA_CAPPED, PLOT_HASHED
+from filmkin.recipes import (
+    COMBINED,
+    METADATA_CAPPED,
+    METADATA_WORDS,
+    PLOT_HASHED,
+    PLOT_SMOOTH,
+    RECIPES,
+    Recipe,
+)
 from filmkin.session import map_concurrently
-from filmkin.sources.csv_files import Delivery, land_records, read_delivery, read_header
+from filmkin.sources.csv_files import Delivery, land_files, land_records, read_delivery
 from filmkin.sources.schemas import INPUTS
 from filmkin.sources.scratch import new_folder
 from filmkin.workspace import Workspace
 
+_IN_USE = {"movies": ("id", *MOVIE_FIELDS), "credits": ("movie_id", *CREDIT_FIELDS)}
+
 
 def ingest_movies_csv(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    check_ids: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Load movie CSV files into the table `movies` and bad records into `movies_malformed`.
 
-    The files are those in `csv_dir`; without it they are written from the input `movies_csv`.
+    The files are those in `csv_dir`; without it they are written from the input `movies_csv`. With
+    `check_ids` the result is fit to be the input of other jobs: rows without an id, and differing
+    rows that claim the same id, go to `movies_bad_ids` instead.
     """
-    return _ingest(Workspace(spark, data_dir, out_dir), "movies", csv_dir)
+    workspace = Workspace(spark, data_dir, out_dir)
+    rows = _ingest(workspace, "movies", _deliver(workspace, "movies", csv_dir, INPUTS["movies"]))
+    return _with_sound_ids(workspace, "movies", rows) if check_ids else rows
 
 
 def ingest_credits_csv(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    check_ids: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Load credit CSV files into the table `credits` and bad records into `credits_malformed`.
 
     The files are those in `csv_dir`; without it they are written from the input `credits_csv`.
+    `check_ids` works as it does for movies.
     """
-    return _ingest(Workspace(spark, data_dir, out_dir), "credits", csv_dir)
+    workspace = Workspace(spark, data_dir, out_dir)
+    rows = _ingest(workspace, "credits", _deliver(workspace, "credits", csv_dir, INPUTS["credits"]))
+    return _with_sound_ids(workspace, "credits", rows) if check_ids else rows
 
 
 def recommend_from_csv(
@@ -43,44 +79,93 @@ def recommend_from_csv(
     *,
     title: str = EXAMPLE_TITLE,
     count: int = LIST_LENGTH,
+    recipes: Sequence[str] = (PLOT_HASHED.name, METADATA_CAPPED.name),
     movies_dir: str | None = None,
     credits_dir: str | None = None,
+    stop_words: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Go from the two CSV deliveries to a plot list and a metadata list for one title.
+    """Go from the two CSV deliveries to one title's list under each of any recipes.
 
-    Rows without an id, and differing rows that claim the same id, go to `<table>_bad_ids`.
+    Files in the two folders need only the columns that the recipes use. Rows without an id, and
+    differing rows that claim the same id, go to `<table>_bad_ids`.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-
-    def trusted_rows(source: tuple[str, str, str | None]) -> DataFrame:
-        name, key, csv_dir = source
-        trusted, doubtful = split_by_id_trust(_ingest(workspace, name, csv_dir), key)
-        workspace.table(f"{name}_bad_ids").replace(doubtful)
-        return trusted
-
-    sources = [("movies", "id", movies_dir), ("credits", "movie_id", credits_dir)]
-    movies, credits = map_concurrently(spark, trusted_rows, sources)
-    delivered = workspace.with_catalog(build_catalog(movies, credits))
+    workspace = Workspace(spark, data_dir, out_dir, stop_words)
+    folders = {"movies": movies_dir, "credits": credits_dir}
+    delivered = _delivered_catalog(
+        workspace, lambda name: _deliver(workspace, name, folders[name], _columns_in_use(name))
+    )
     lists = delivered.for_each(
-        (PLOT_HASHED, METADATA_CAPPED),
+        (RECIPES[name] for name in recipes),
         lambda recipe: recommend(delivered.vectors(recipe), [title], recipe, count),
     )
     return stack("recipe", lists).select("recipe", "rank", *LABELS, "similarity")
 
 
-def _ingest(workspace: Workspace, name: str, csv_dir: str | None) -> DataFrame:
-    if csv_dir is None:
-        delivery = _deliver_records(workspace, name)
-    else:
-        header = read_header(workspace.spark, csv_dir)
-        delivery = read_delivery(workspace.spark, csv_dir, INPUTS[name], header)
-    workspace.table(f"{name}_malformed").replace(delivery.malformed)
-    return workspace.table(name).replace(delivery.rows)
+def neighbors_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = LIST_LENGTH,
+    recipes: Sequence[str] = (PLOT_SMOOTH.name, METADATA_WORDS.name, COMBINED.name),
+    movies_dir: str | None = None,
+    credits_dir: str | None = None,
+    stop_words: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Go from the two CSV deliveries, each file read by its header, to every title's lists.
+
+    Only the columns that the recipes use are checked. A file whose header lacks one is set aside
+    with the malformed records, and rows with a missing or disputed id go to `<table>_bad_ids`.
+    `stop_words` is a Parquet table, by default the input of that name, or 'english'.
+    """
+    workspace = Workspace(spark, data_dir, out_dir, stop_words)
+    folders = {"movies": movies_dir, "credits": credits_dir}
+
+    def deliver(name: str) -> Delivery:
+        if folders[name]:
+            return read_delivery(spark, folders[name], _columns_in_use(name), strict=False)
+        folder = new_folder(spark, "landing")
+        unwritable = land_files(workspace.read(f"{name}_csv"), folder)
+        read = read_delivery(spark, folder, _columns_in_use(name), line_end="\n", strict=False)
+        return Delivery(read.rows, read.malformed.unionByName(unwritable))
+
+    def all_lists(recipe: Recipe) -> DataFrame:
+        films = delivered.index(recipe).rows
+        return recommend_many(films, films, recipe, count)
+
+    delivered = _delivered_catalog(workspace, deliver)
+    lists = delivered.for_each((RECIPES[name] for name in recipes), all_lists)
+    return stack("recipe", lists).select("recipe", "query_title", "rank", *LABELS, "similarity")
+
 
+def _columns_in_use(name: str) -> StructType:
+    return StructType([INPUTS[name][column] for column in _IN_USE[name]])
 
-def _deliver_records(workspace: Workspace, name: str) -> Delivery:
+
+def _deliver(workspace: Workspace, name: str, csv_dir: str | None, schema: StructType) -> Delivery:
+    """The columns of `schema` from `csv_dir`, or else all columns from the input of records."""
+    if csv_dir:
+        return read_delivery(workspace.spark, csv_dir, schema)
     folder = new_folder(workspace.spark, "landing")
     unwritable = land_records(workspace.read(f"{name}_csv"), folder)
-    rows, malformed = read_delivery(workspace.spark, folder, INPUTS[name], line_end="\n")
-    return Delivery(rows, malformed.unionByName(unwritable))
+    read = read_delivery(workspace.spark, folder, INPUTS[name], INPUTS[name].names, line_end="\n")
+    return Delivery(read.rows, read.malformed.unionByName(unwritable))
+
+
+def _ingest(workspace: Workspace, name: str, delivery: Delivery) -> DataFrame:
+    workspace.table(f"{name}_malformed").replace(delivery.malformed)
+    return workspace.table(name).replace(delivery.rows)
+
+
+def _with_sound_ids(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
+    trusted, doubtful = split_by_id_trust(rows, _IN_USE[name][0])
+    workspace.table(f"{name}_bad_ids").replace(doubtful)
+    return trusted
+
+
+def _delivered_catalog(workspace: Workspace, deliver: Callable[[str], Delivery]) -> Workspace:
+    def load(name: str) -> DataFrame:
+        return _with_sound_ids(workspace, name, _ingest(workspace, name, deliver(name)))
+
+    return workspace.with_catalog(build_catalog(*map_concurrently(workspace.spark, load, _IN_USE)))

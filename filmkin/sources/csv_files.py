@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from filmkin.functions.sql_text import identifier, string_list
+from filmkin.functions.sql_text import identifier, string_list, string_literal
+from filmkin.operators.joins import lookup_side
 from filmkin.sources.schemas import SchemaError
+from filmkin.sources.scratch import materialize
 
 # Cell texts that stand for a missing value, besides the empty cell.
 NULL_MARKERS = (
@@ -20,6 +22,7 @@ NULL_MARKERS = (
 
 # Header names that the tables spell differently.
 FIELD_ALIASES = {"cast": "cast_list"}
+MAX_FIELDS = 1 << 20
 
 # What a cell must look like to be cast; casts alone also accept padding and partial dates.
 _CELL_PATTERNS = {
@@ -30,7 +33,8 @@ _CELL_PATTERNS = {
 
 _QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
 _CELL = rf'(?:{_QUOTED_CELL}|(?!")[^,\n]*+)'
-_DIALECT = {"multiLine": True, "escape": '"'}
+_RECORD = rf"{_CELL}(?:,{_CELL})*+"
+_DIALECT = {"multiLine": True, "escape": '"', "maxColumns": MAX_FIELDS}
 
 
 class Delivery(NamedTuple):
@@ -44,20 +48,46 @@ def land_records(records: DataFrame, folder: str, records_per_file: int = 100_00
     """Write the `csv_text` of `records` as CSV files and return those that cannot be written.
 
     A file with multi-line cells is read by one task, so files are cut by size, whatever file a
-    record was delivered in. A record with broken quoting would swallow its successors and an
-    empty one would vanish; both are returned as (raw_text, reason) instead.
+    record was delivered in. A record with broken quoting would swallow its successors, an empty
+    one would vanish and one of over `MAX_FIELDS` fields would stop the reader; they are returned
+    as (raw_text, reason) instead.
     """
-    text = records.selectExpr("csv_text AS raw_text")
-    sound = F.col("raw_text").rlike(rf"\A(?!\z){_CELL}(?:,{_CELL})*+\z")
-    text.where(sound).write.option("maxRecordsPerFile", records_per_file).text(folder)
-    return text.where(~sound).selectExpr(
-        "raw_text", "if(raw_text = '', 'field_count', 'broken_quoting') AS reason"
-    )
+    checked = _with_landing_faults(records).select("raw_text", "reason")
+    sound = checked.where("reason IS NULL").select("raw_text")
+    sound.write.option("maxRecordsPerFile", records_per_file).text(folder)
+    return checked.where("reason IS NOT NULL")
+
 
+def land_files(records: DataFrame, folder: str, records_per_file: int = 100_000) -> DataFrame:
+    """`land_records` where each file's lowest `record_id` is its header.
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The field names in the first record of the CSV files at `path`."""
-    return spark.read.csv(path, header=True, **_DIALECT).columns
+    Records under equal headers are pooled, and every written file starts with theirs.
+    """
+    headers = _with_landing_faults(
+        records.groupBy("file_name").agg(
+            F.min("record_id").alias("header_id"), F.expr("min_by(csv_text, record_id) AS csv_text")
+        )
+    ).selectExpr("file_name", "header_id", "if(reason IS NULL, raw_text, NULL) AS header")
+    body = materialize(
+        _with_landing_faults(records)
+        .join(lookup_side(headers), "file_name")
+        .where("record_id != header_id")
+        .selectExpr(
+            "record_id", "raw_text", "header", "if(header IS NULL, 'bad_header', reason) AS reason"
+        )
+    )
+    sound = body.where("reason IS NULL")
+    layouts = sound.groupBy("header").agg(F.expr(f"ceil(count(*) / {records_per_file}) AS n_files"))
+    first_lines = layouts.selectExpr(
+        "header", "explode(sequence(0L, n_files - 1)) AS number", "0 AS place", "header AS raw_text"
+    )
+    other_lines = sound.join(lookup_side(layouts), "header").selectExpr(
+        "header", "pmod(xxhash64(record_id), n_files)", "1", "raw_text"
+    )
+    lines = first_lines.union(other_lines).withColumn("file", F.xxhash64("header", "number"))
+    ordered = lines.repartition("file").sortWithinPartitions("file", "place")
+    ordered.select("file", "raw_text").write.partitionBy("file").text(folder)
+    return body.where("reason IS NOT NULL").select("raw_text", "reason")
 
 
 def read_delivery(
@@ -66,29 +96,36 @@ def read_delivery(
     schema: StructType,
     header: Sequence[str] | None = None,
     line_end: str | None = None,
+    strict: bool = True,
 ) -> Delivery:
     """Read the columns of `schema` from CSV files, setting aside the records that don't fit.
 
-    `header` names the files' fields, by default as `schema` does; further fields are ignored.
-    Records equal to it are skipped wherever they stand. `line_end` is detected unless given.
+    Each file is read by its own first record, unless one `header` is given for all. Other fields
+    are ignored, and a record that repeats the header is skipped. A header that doesn't name each
+    column once is an error if `strict`, and else sets its file's records aside. `line_end` is
+    detected unless given.
     """
-    header = list(header or schema.names)
-    fields = [FIELD_ALIASES.get(name, name) for name in header]
-    if missing := [name for name in schema.names if name not in fields]:
-        raise SchemaError(f"{path}: the header lacks {', '.join(missing)}")
-
-    whole_record = rf"\A{_CELL}(?:,{_CELL}){{{len(fields) - 1}}}\r?\n?\z"
-    faults = [f"if(_raw RLIKE r'{whole_record}', NULL, 'field_count')"] + [
-        f"if({_text(f.name)} IS NOT NULL AND {_typed(f)} IS NULL, 'bad_{f.name}', NULL)"
-        for f in schema
-        if f.dataType != StringType()
+    if header:
+        records = _read_records(spark, path, len(header), line_end)
+        records = records.withColumn("_header", F.lit(list(header)))
+    else:
+        records = _with_own_headers(spark, path, schema, line_end, strict)
+
+    cells = {name: F.expr(f"get(_cells, int({_position(name)}) - 1)") for name in schema.names}
+    fits_header = f"{_is_sound('_raw')} AND {_field_count('_raw')} = size(_header)"
+    needed = _aliased(f"array({', '.join(map(identifier, schema.names))})")
+    faults = [
+        f"if(size({_unnamed(schema)}) > 0, 'bad_header', NULL)",
+        f"if({fits_header}, NULL, 'field_count')",
+        f"if({needed} <=> array({string_list(schema.names)}), 'header', NULL)",
+        *(
+            f"if({_text(f.name)} IS NOT NULL AND {_typed(f)} IS NULL, 'bad_{f.name}', NULL)"
+            for f in schema
+            if f.dataType != StringType()
+        ),
     ]
-    checked = (
-        _read_records(spark, path, fields, line_end)
-        .where(f"NOT array({', '.join(map(identifier, fields))}) <=> array({string_list(header)})")
-        .withColumn("_fault", F.expr(f"coalesce({', '.join(faults)})"))
-    )
-    malformed = checked.where("_fault IS NOT NULL").selectExpr("_raw", "_fault")
+    checked = records.withColumns(cells).withColumn("_fault", F.coalesce(*map(F.expr, faults)))
+    malformed = checked.where("_fault != 'header'").selectExpr("_raw", "_fault")
     return Delivery(
         _cast(checked.where("_fault IS NULL"), schema), malformed.toDF("raw_text", "reason")
     )
@@ -104,23 +141,80 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return _cast(cells, schema or _infer_schema(cells))
 
 
-def _read_records(
-    spark: SparkSession, path: str, fields: Sequence[str], line_end: str | None
+def _with_landing_faults(records: DataFrame) -> DataFrame:
+    reason = rf"""CASE
+        WHEN raw_text = '' THEN 'field_count'
+        WHEN raw_text NOT RLIKE r'\A{_RECORD}\z' THEN 'broken_quoting'
+        WHEN length(raw_text) >= {MAX_FIELDS - 1} AND {_field_count("raw_text")} >= {MAX_FIELDS}
+            THEN 'field_count' END"""
+    return records.withColumnRenamed("csv_text", "raw_text").withColumn("reason", F.expr(reason))
+
+
+def _with_own_headers(
+    spark: SparkSession, path: str, schema: StructType, line_end: str | None, strict: bool
 ) -> DataFrame:
-    """The fields as text, and the whole record as `_raw`.
+    """The records, with the names in the first record of their file as `_header`."""
+    line = r"concat(',', regexp_replace(min_by(_raw, _place), r'\A\uFEFF|\r?\n?\z', ''))"
+    unquoted = """if(c LIKE '"%', replace(substr(c, 2, length(c) - 2), '""', '"'), c)"""
+    names = f"transform(regexp_extract_all({line}, r',({_CELL})'), c -> {unquoted})"
+    headers = materialize(
+        _read_records(spark, path, 0, line_end)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .groupBy("_file")
+        .agg(F.expr(f"{names} AS _header"))
+        .withColumn("_header", F.expr(_aliased("_header")))
+    )
+    lacking = headers.selectExpr("_file", f"{_unnamed(schema)} AS names").where("size(names) > 0")
+    if strict and (found := lacking.first()):
+        raise SchemaError(f"{found._file}: the header must name {', '.join(found.names)} once")
+    last_needed = f"max(array_max(array({', '.join(map(_position, schema.names))})))"
+    width = headers.selectExpr(last_needed).first()[0] or 0
+    return _read_records(spark, path, width, line_end).join(headers, "_file")
+
+
+def _read_records(spark: SparkSession, path: str, width: int, line_end: str | None) -> DataFrame:
+    """Each record's `_file`, its first `width` fields or more as `_cells`, and its text as `_raw`.
 
     Spark hands out a record's text only if it misses the schema, so one column too many is
-    declared. The records that then fit have one field too many; their text is written anew.
+    declared. The text of the records that then fit is written anew.
     """
-    cells = [*fields, "_surplus"]
+    cells = [f"_cell_{place}" for place in range(width + 1)]
     as_text = StructType([StructField(name, StringType()) for name in [*cells, "_raw"]])
     reader = spark.read.options(columnNameOfCorruptRecord="_raw", columnPruning=False, **_DIALECT)
     rewritten = F.to_csv(
-        F.struct(*map(identifier, cells)),
+        F.struct(*cells),
         {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     )
-    records = reader.csv(path, as_text, lineSep=line_end)
-    return records.withColumn("_raw", F.coalesce("_raw", rewritten))
+    return reader.csv(path, as_text, lineSep=line_end, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.array(*cells).alias("_cells"),
+        F.coalesce("_raw", rewritten).alias("_raw"),
+    )
+
+
+def _is_sound(record: str) -> str:
+    return rf"{record} RLIKE r'\A{_RECORD}\r?\n?\z'"
+
+
+def _field_count(record: str) -> str:
+    return f"regexp_count(concat(',', {record}), r',{_CELL}')"
+
+
+def _aliased(names: str) -> str:
+    cases = " ".join(
+        f"WHEN n = '{alias}' AND NOT array_contains({names}, '{name}') THEN '{name}'"
+        for alias, name in FIELD_ALIASES.items()
+    )
+    return f"transform({names}, n -> CASE {cases} ELSE n END)"
+
+
+def _position(name: str) -> str:
+    return f"array_position(_header, {string_literal(name)})"
+
+
+def _unnamed(schema: StructType) -> str:
+    """The columns that `_header` doesn't name exactly once."""
+    return f"filter(array({string_list(schema.names)}), n -> size(filter(_header, h -> h = n)) != 1)"
 
 
 def _infer_schema(cells: DataFrame) -> StructType:

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 
 from filmkin.plans import ingest, steps
-from filmkin.sources.csv_files import NULL_MARKERS, read_csv
+from filmkin.recipes import RECIPES
+from filmkin.sources.csv_files import MAX_FIELDS, NULL_MARKERS, read_csv
 from filmkin.sources.schemas import SchemaError
 from filmkin.sources.table import Table
 from tests.support import assert_same_rows, names_json, rows_of, write_tables
@@ -35,6 +36,9 @@ def test_every_record_is_returned_set_aside_or_a_header(spark, tmp_path):
         '3,"a,b",,,,,': "field_count",
         '3,"a,""b",,,,,,,surplus': "field_count",
         "3,,,,,,,,,": "field_count",
+        "3" + ",x" * 21_000: "field_count",
+        "3" + "," * (MAX_FIELDS - 2): "field_count",
+        "3" + "," * MAX_FIELDS: "field_count",
         '4,"never closed,,,,,,': "broken_quoting",
         '"5 ",,,,,,,': "bad_id",
         "5.0,,,,,,,": "bad_id",
@@ -97,3 +101,61 @@ def test_types_and_nulls_are_inferred_as_pandas_does(spark, tmp_path):
     assert_same_rows(
         steps.null_counts(spark, tmp_path, table="any.csv"), frame.isna().sum().items()
     )
+
+
+def test_files_with_different_headers_load_side_by_side(spark, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    wide = [9, *"x" * 21_000]
+    write_csv(files / "a.csv", [["movie_id", "title", "cast", "crew"], wide, [1, "A", "ca", "cr"]])
+    write_csv(files / "b.csv", [["crew", "a,b", "cast", "title", "movie_id"], ["CR", 0, "CA", "B", 2]])
+    loaded = ingest.ingest_credits_csv(spark, tmp_path, csv_dir=str(files), out_dir=tmp_path)
+    assert rows_of(loaded) == [(1, "A", "ca", "cr"), (2, "B", "CA", "CR")]
+    assert Table(spark, f"{tmp_path}/credits_malformed").read().count() == 1
+
+
+def test_all_recipes_run_on_files_with_just_the_columns_in_use(spark, tmp_path):
+    plots = {1: ("the harbor", "Crime"), 2: ("the orbit", "Drama"), 3: ("a harbor", "Crime")}
+    movies = [[n, f"Film {n}", plot, names_json(genre), "[]"] for n, (plot, genre) in plots.items()]
+    credits = [[n, f"Film {n}", "[]", "[]"] for n in plots]
+    folders = {
+        "movies_dir": write_csv(
+            tmp_path / "m.csv", [["id", "title", "overview", "genres", "keywords"], *movies]
+        ),
+        "credits_dir": write_csv(
+            tmp_path / "c.csv", [["movie_id", "title", "cast", "crew"], *credits]
+        ),
+    }
+    options = {"title": "Film 1", "count": 1, "recipes": list(RECIPES), **folders}
+    with pytest.raises(FileNotFoundError, match="no stop words"):
+        ingest.recommend_from_csv(spark, tmp_path, **options)
+    lists = ingest.recommend_from_csv(spark, tmp_path, stop_words="english", **options)
+    assert rows_of(lists.select("recipe", "id")) == [(name, 3) for name in sorted(RECIPES)]
+
+
+def test_landed_records_keep_the_header_of_their_own_file(spark, tmp_path):
+    movie_files = {
+        "a": ["title,id,genres,keywords,overview", "A,1,[],[],red sky", "C,3,[],[],one", "D,x,,,"],
+        "b": ['id,"title",overview,genres,keywords,release_date', "2,B,red,[],[],soon", "4,short"],
+        "c": ["id,title,overview,genres,keywords,note", "2,B,red,[],[],again", "3,C,two,[],[],"],
+        "d": ["id,title,title,overview,genres,keywords", "5,A,A,red,[],[]"],
+        "e": ['id,"title', "6,A"],
+    }
+    movies = [(name, text) for name, texts in movie_files.items() for text in texts]
+    credits = ["crew,cast_list,title,movie_id", "[],[],A,1", "[],[],B,2", "[],[],C,3"]
+    folder = write_tables(
+        tmp_path,
+        movies_csv=[(n, *record) for n, record in enumerate(movies)][::-1],
+        credits_csv=[(n, "a", text) for n, text in enumerate(credits)],
+    )
+    lists = ingest.neighbors_from_csv(spark, folder, recipes=["combined"], out_dir=tmp_path)
+    assert_same_rows(
+        lists, [("combined", "A", 1, 2, 2, "B", 0.5**0.5), ("combined", "B", 1, 1, 1, "A", 0.5**0.5)]
+    )
+    assert rows_of(Table(spark, f"{tmp_path}/movies_malformed").read()) == [
+        ("4,short", "field_count"),
+        ("5,A,A,red,[],[]", "bad_header"),
+        ("6,A", "bad_header"),
+        ("D,x,,,", "bad_id"),
+        (movie_files["d"][0], "bad_header"),
+    ]
