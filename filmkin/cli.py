@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from typing import Any, get_args, get_origin, get_type_hints
 
 from filmkin.jobs import all_jobs
+from filmkin.plans.serving import look_up
 from filmkin.session import build_session
 
 
@@ -16,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the job as `run`, its arguments, `show` and `save`."""
     parser = argparse.ArgumentParser(prog="filmkin", description="Run a job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted({**all_jobs(), "look_up": look_up}.items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(run=job)

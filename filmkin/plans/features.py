@@ -111,7 +111,7 @@ def top_plot_terms(spark: SparkSession, data_dir: str, *, count: int = 5) -> Dat
 
 def _fit_and_weigh(workspace: Workspace, recipe: Recipe) -> DataFrame:
     postings = postings_of(workspace.stored_counts(recipe), "counts", "tf")
-    return recipe.weighting.weigh(postings, workspace.model(recipe)).dropna(subset="weight")
+    return recipe.weighting.weigh(postings, workspace.fitted_model(recipe)).dropna(subset="weight")
 
 
 def _unit_weights(postings: DataFrame) -> DataFrame:

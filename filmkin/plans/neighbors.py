@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from filmkin.operators.catalog import KEY, LABELS, QUERY_KEY, first_per_title, with_titles
-from filmkin.operators.neighbors import LIST_LENGTH, nearest, with_keys
+from filmkin.operators.neighbors import LIST_LENGTH, nearest_among, with_keys
 from filmkin.operators.posters import IMAGE_BASE, current_posters
 from filmkin.operators.ranking import sorted_by
 from filmkin.operators.scoring import explain_lists
@@ -42,15 +42,32 @@ def stored_lists(
         return finished
     films, size = workspace.index(recipe)
     parts = max(1, ceil(size / lists_per_part))
+    lists_of = nearest_among(films, count, recipe.exclude, fill=True, reused=parts > 1)
 
     def part(number: int) -> DataFrame:
         queries = films if parts == 1 else films.where(f"row_id * {parts} div {size} = {number}")
-        lists = nearest(queries, films, count, recipe.exclude, fill=True, search=recipe.search)
-        return sorted_by(with_keys(lists, films), [*QUERY_KEY, "rank"])
+        return sorted_by(with_keys(lists_of(queries), films), [*QUERY_KEY, "rank"])
 
     return table.replace_in_parts(part, parts, label)
 
 
+def listed_films(workspace: Workspace, label: str, source: Workspace) -> DataFrame:
+    """(id, movie_id, title), sorted by title, as they were when the lists called `label` were made.
+
+    If they aren't stored yet, they are taken from the catalog of `source`.
+    """
+    return workspace.table(f"listed_films/{label}").ensure(
+        label, lambda: sorted_by(source.films.select(*LABELS), ["title", *KEY])
+    )
+
+
+def served_lists(workspace: Workspace, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    """The `stored_lists` as the latest refresh has left them, and their `listed_films`."""
+    stored_lists(workspace, recipe)
+    table = neighbor_table(workspace, recipe)
+    return table.read(), listed_films(workspace, table.current_label(), workspace)
+
+
 def materialize_neighbors(
     spark: SparkSession, data_dir: str, *, count: int = LIST_LENGTH, out_dir: str | None = None
 ) -> DataFrame:
@@ -80,13 +97,12 @@ def stored_recommendations(
     recipe: str = COMBINED.name,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Look one title up in a recipe's stored lists, which are built only if they are missing."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    lists = stored_lists(workspace, RECIPES[recipe])
-    query = with_titles(workspace.films, [title]).orderBy(*KEY).first()
+    """Look one title up in a recipe's current lists, which are built only if they are missing."""
+    lists, films = served_lists(Workspace(spark, data_dir, out_dir), RECIPES[recipe])
+    query = with_titles(films, [title]).orderBy(*KEY).first()
     # As constants, the key reaches the scan and skips all other row groups.
     is_wanted = f"query_id = {query.id} AND query_movie_id = {query.movie_id}" if query else "false"
-    entries = lists.where(is_wanted).join(workspace.films, list(KEY))
+    entries = lists.where(is_wanted).join(films, list(KEY))
     return entries.select("rank", *LABELS, "similarity").orderBy("rank")
 
 
@@ -95,8 +111,7 @@ def recommendation_pages(
 ) -> DataFrame:
     """Store a result page for every requested title: its list with posters, in rows of five."""
     workspace = Workspace(spark, data_dir, out_dir)
-    lists = stored_lists(workspace, COMBINED)
-    films = workspace.films.select(*LABELS)
+    lists, films = served_lists(workspace, COMBINED)
     requested = workspace.read("title_requests").select("title").distinct()
     queries = first_per_title(films).join(requested, "title", "left_semi").select(*LABELS)
     posters = current_posters(workspace.read("poster_payloads"), image_base)

@@ -77,13 +77,21 @@ class Table:
         return self._scan([self._write(rows, _BASE, label)])
 
     def base(self, label: str) -> DataFrame | None:
-        """The base version without later changes, if it is the one called `label`."""
-        base, _ = self._live()
+        """The base version called `label` without later changes, unless another has replaced it.
+
+        Writes called `<label>-<anything>` count as changes to it, also if they are whole versions.
+        """
+        base, _ = self._live(f"{label}-")
         if not base or base[0].label != label:
             return None
         logger.info("%s: reusing version %s", self.path, label)
         return self._scan(base)
 
+    def ensure(self, label: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """The `base` called `label`, which `rows` gives if it has to be written first."""
+        stored = self.base(label)
+        return self.replace(rows(), label) if stored is None else stored
+
     def replace_in_parts(
         self, part: Callable[[int], DataFrame], parts: int, label: str
     ) -> DataFrame:
@@ -127,13 +135,18 @@ class Table:
         """Whether the last finished write carries `label`."""
         return any(last.label == label for last in self._writes()[-1:])
 
+    def current_label(self) -> str:
+        """The label of the last write that `read` reflects."""
+        base, later = self._live()
+        return (base + later)[-1].label
+
     def _writes(self) -> list[_Write]:
         names = filesystem.folders_holding(self.spark, self.path, _MARKER)
         return [_Write(*name.split(".")) for name in names]
 
-    def _live(self) -> tuple[list[_Write], list[_Write]]:
+    def _live(self, *ignored_prefixes: str) -> tuple[list[_Write], list[_Write]]:
         """The parts of the newest whole base version, and the changes made since."""
-        writes = self._writes()
+        writes = [write for write in self._writes() if not write.label.startswith(ignored_prefixes)]
         base, later = [], []
         for count, write in enumerate(writes, start=1):
             if write.kind != _BASE:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from filmkin.functions.instants import MINUTE_MICROS, micros_between, utc_hour_start
 from filmkin.functions.names import name_set
 from filmkin.operators.catalog import KEY, LABELS, QUERY_KEY, first_per_title
-from filmkin.plans.neighbors import stored_lists
+from filmkin.plans.neighbors import served_lists
 from filmkin.recipes import COMBINED
 from filmkin.sources.scratch import materialize
 from filmkin.streaming.runner import BYTES_PER_BATCH, for_each_batch, read_stream
@@ -34,8 +34,9 @@ def stream_recommendations(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     entries = F.collect_list(F.struct("rank", *KEY, "similarity")).alias("entries")
-    lists = stored_lists(workspace, COMBINED).groupBy(*QUERY_KEY).agg(entries)
-    titles = first_per_title(workspace.films.select(*LABELS)).toDF(*QUERY_KEY, "title")
+    served, films = served_lists(workspace, COMBINED)
+    lists = served.groupBy(*QUERY_KEY).agg(entries)
+    titles = first_per_title(films.select(*LABELS)).toDF(*QUERY_KEY, "title")
     by_title = materialize(titles.join(lists, list(QUERY_KEY), "left").select("title", "entries"))
     answers, unknown = workspace.table("answers"), workspace.table("unknown_requests")
 

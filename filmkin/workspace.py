@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -15,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from filmkin.operators.catalog import KEY, LABELS, build_catalog
 from filmkin.operators.ranking import Numbered, number_rows, sorted_by
 from filmkin.recipes import Recipe, StopLists
-from filmkin.session import apply_defaults, map_concurrently
+from filmkin.session import map_concurrently
 from filmkin.sources import filesystem, schemas
 from filmkin.sources.scratch import materialize, shared_folder
 from filmkin.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 MAX_STOP_WORDS = 100_000
+STOP_WORDS_SETTING = "spark.filmkin.stopWords"
+ENGLISH = "english"
 
 T = TypeVar("T")
 
@@ -29,14 +34,23 @@ class Workspace:
     """Input tables `<data_dir>/<name>.parquet` and output tables `<out_dir>/<name>`.
 
     Jobs that share an `out_dir` reuse and resume each other's tables. Without one, outputs go to
-    a new place in the session's shared folder.
+    a new place in the session's shared folder. `stop_words`, or else the `STOP_WORDS_SETTING`, may
+    name another Parquet table of stop words than the input, or `ENGLISH` for Spark's own list.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
-        apply_defaults(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        stop_words: str | None = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self._out_dir = str(out_dir).rstrip("/") if out_dir else None
+        self._stop_words = str(
+            stop_words or spark.conf.get(STOP_WORDS_SETTING, self.input_path("stop_words"))
+        )
         self._name = f"filmkin-output-{uuid.uuid4().hex}"
         self._inputs: dict[str, DataFrame] = {}
         self._counts: dict[Recipe, DataFrame] = {}
@@ -75,6 +89,10 @@ class Workspace:
         traits = [getattr(trait, "__qualname__", trait) for trait in vars(recipe).values()]
         return self.label(["movies", "credits"], traits, self._stop_lists_for(recipe), *settings)
 
+    def refresh_label(self, recipe: Recipe, *settings: object) -> str:
+        """A label for what the feed of movie changes makes of a write with the `recipe_label`."""
+        return f"{self.recipe_label(recipe, *settings)}-{self.label(['movie_changes'])}"
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The catalog of the `movies` and `credits` inputs."""
@@ -106,19 +124,25 @@ class Workspace:
 
     @cached_property
     def stop_lists(self) -> StopLists:
-        """The stop words by list name; without that input, Spark's English ones for both lists.
-
-        They become part of the plan, so their number is checked.
-        """
-        if not filesystem.exists(self.spark, self.input_path("stop_words")):
-            english = StopWordsRemover.loadDefaultStopWords("english")
+        """The stop words by list name. They become part of the plan, so their number is checked."""
+        if self._stop_words == ENGLISH:
+            english = StopWordsRemover.loadDefaultStopWords(ENGLISH)
             return {"short": english, "long": english}
-        entries = self.read("stop_words").dropna().take(MAX_STOP_WORDS + 1)
+        if not filesystem.exists(self.spark, self._stop_words):
+            raise FileNotFoundError(
+                f"no stop words at {self._stop_words}; to use Spark's list, which changes scores,"
+                f" set {STOP_WORDS_SETTING} to '{ENGLISH}'"
+            )
+        rows = self.spark.read.parquet(self._stop_words)
+        words = schemas.conform(rows, schemas.INPUTS["stop_words"], "stop_words")
+        entries = words.dropna().take(MAX_STOP_WORDS + 1)
         if len(entries) > MAX_STOP_WORDS:
             raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} rows")
         lists = defaultdict(list)
         for word, list_name in sorted(entries):
             lists[list_name].append(word)
+        for missing in sorted({"short", "long"} - set(lists)):
+            logger.warning("%s has no list '%s'; it removes no words", self._stop_words, missing)
         return dict(lists)
 
     def tokens(self, recipe: Recipe) -> DataFrame:
@@ -138,13 +162,17 @@ class Workspace:
             self._counts[recipe] = materialize(self.counts(recipe, LABELS))
         return self._counts[recipe]
 
+    def fitted_model(self, recipe: Recipe) -> DataFrame:
+        """The recipe's model of the inputs, from its table; it is fitted and saved if need be."""
+        return self.table(f"{recipe.name}_model").ensure(
+            self.recipe_label(recipe), lambda: recipe.weighting.fit(self.stored_counts(recipe))
+        )
+
     def model(self, recipe: Recipe) -> DataFrame:
-        """The recipe's model, loaded from its table; it is fitted and saved first if need be."""
-        table, label = self.table(f"{recipe.name}_model"), self.recipe_label(recipe)
-        if (saved := table.base(label)) is None:
-            saved = table.replace(recipe.weighting.fit(self.stored_counts(recipe)), label)
-        self._models[recipe] = saved
-        return saved
+        """The `fitted_model`, or what the latest refresh has made of it."""
+        self.fitted_model(recipe)
+        self._models[recipe] = self.table(f"{recipe.name}_model").read()
+        return self._models[recipe]
 
     def vectors(self, recipe: Recipe) -> DataFrame:
         """(id, movie_id, title, vector) with unit vectors, under `model` once that is loaded."""

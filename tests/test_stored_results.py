@@ -8,13 +8,22 @@ from unittest.mock import DEFAULT, patch
 import pytest
 
 from filmkin.operators.profiling import FaultyJsonError
-from filmkin.plans import catalog, neighbors, quality, refresh
+from filmkin.plans import catalog, neighbors, quality, recommend, refresh, serving
 from filmkin.recipes import COMBINED, PLOT_SMOOTH
 from filmkin.sources.schemas import SchemaError
 from filmkin.sources.table import Table
 from filmkin.workspace import Workspace
-from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, expected, rows_of, run_sql, write_tables
+from tests.awkward import START, awkward_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    expected,
+    films_with_plots,
+    plan_of,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 def test_the_stored_catalog_holds_lists_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
@@ -71,7 +80,7 @@ def test_a_saved_model_is_reused_until_its_inputs_change(spark, tmp_path):
 
 def test_stored_lists_resume_after_the_last_finished_part(spark, awkward_dir, tmp_path):
     def run(**behaviour):
-        with patch.object(neighbors, "nearest", wraps=neighbors.nearest, **behaviour) as search:
+        with patch.object(neighbors, "with_keys", wraps=neighbors.with_keys, **behaviour) as search:
             workspace = Workspace(spark, awkward_dir, tmp_path)
             return neighbors.stored_lists(workspace, COMBINED, lists_per_part=30), search.call_count
 
@@ -111,3 +120,60 @@ def test_a_stopped_refresh_leaves_the_old_lists_readable(spark, awkward_dir, tmp
             refresh.neighbors_refresh(spark, awkward_dir, out_dir=tmp_path)
     table = neighbors.neighbor_table(Workspace(spark, awkward_dir, tmp_path), COMBINED)
     assert_same_rows(table.read(), expected(awkward_dir, "materialize_neighbors"))
+
+
+def test_readers_see_the_lists_and_titles_of_a_refresh(spark, tmp_path):
+    folder = films_with_plots(
+        tmp_path,
+        ["red sky", "red sky sea", "red hill moon"],
+        movie_changes=[(1, 1, "delete", START), (2, 7, "upsert", START, "Film 2", "sky", "[]", "[]")],
+        title_requests=[(1, 1, "Film 0", START, START)],
+    )
+
+    def listed():
+        pages = neighbors.recommendation_pages(spark, folder, out_dir=tmp_path)
+        one = neighbors.stored_recommendations(spark, folder, title="Film 0", out_dir=tmp_path)
+        assert rows_of(pages.select("rank", "id")) == rows_of(one.select("rank", "id"))
+        return [row.id for row in one.collect()]
+
+    assert listed() == [1, 2]
+    refresh.neighbors_refresh(spark, folder, out_dir=tmp_path)
+    assert listed() == [7, 2]
+
+
+def test_the_model_loaded_after_a_refresh_equals_a_fresh_fit(spark, awkward_dir, tmp_path):
+    refresh.idf_refresh(spark, awkward_dir, out_dir=tmp_path / "out")
+    changed = [row[:8] for row in rows_of(expected(awkward_dir, "movies_upsert"))]
+    fresh = write_tables(tmp_path / "fresh", **awkward_tables() | {"movies": changed})
+    assert_same_rows(
+        Workspace(spark, awkward_dir, tmp_path / "out").model(PLOT_SMOOTH),
+        Workspace(spark, fresh).model(PLOT_SMOOTH).toArrow(),
+    )
+
+
+def test_a_lookup_reads_the_stored_tables_alone_and_writes_nothing(spark, tmp_path, settings):
+    posters = [(1, 1, START, '{"poster_path": "one.jpg"}')]
+    folder = films_with_plots(tmp_path / "in", ["red sky", "red sea", "moon"], poster_payloads=posters)
+    store = str(tmp_path / "out")
+    serving.serve_recommendations(spark, folder, image_base="/", out_dir=store)
+
+    def files():
+        return {*tmp_path.rglob("*"), *Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*")}
+
+    def look_up():
+        lists = serving.look_up(spark, store, recipe="plot_smooth", titles=["Film 0"])
+        return lists.select("rank", "id", "poster_url")
+
+    before = files()
+    assert rows_of(look_up()) == [(1, 1, "/one.jpg"), (2, 2, None)]
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        for job in (recommend.recommend_plot_hashed, recommend.recommend_combined):
+            again = job(spark, folder, title="Film 0", out_dir=store)
+            assert rows_of(again.select("rank", "id")) == [(1, 1), (2, 2)]
+            assert folder not in plan_of(again)
+        assert folder not in plan_of(look_up()) and "EqualTo(title," in plan_of(look_up())
+    assert files() == before
+
+    add_file(folder, "movies", [(9, "Film 2", "red sky sky", "[]", "[]")])
+    serving.serve_recommendations(spark, folder, out_dir=store)
+    assert [row[1] for row in rows_of(look_up())] == [9, 1, 2]
