@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,14 +53,26 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the SQL settings that the session's owner has left open."""
+def apply_defaults(spark: SparkSession) -> list[str]:
+    """Fill in the SQL settings that the session's owner has left open, and name them."""
     defaults = dict(SQL_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
+@contextmanager
+def borrowed_defaults(spark: SparkSession) -> Iterator[None]:
+    """`apply_defaults` for a while, after which the session is as it was."""
+    filled = apply_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

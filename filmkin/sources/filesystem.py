@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,18 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new random name under `parent`; it alone is removed afterwards."""
+    path = f"{parent}/filmkin-batch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def folders_holding(spark: SparkSession, path: str, file_name: str) -> list[str]:
     """Sorted names of the folders directly under `path` that hold a file called `file_name`."""
     system, pattern = _locate(spark, f"{path}/*/{file_name}")

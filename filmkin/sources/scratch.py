@@ -34,13 +34,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and continue from the written copy, by default in their own session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and continue from the written copy.
 
     Parquet in the shared folder outlives lost executors, lets each reader prune columns, and
     tells the planner the true size, so a join broadcasts the result only if it really is small.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from filmkin.session import borrowed_defaults
 from filmkin.sources import filesystem
 from filmkin.sources.schemas import INPUTS
-from filmkin.sources.scratch import materialize
+from filmkin.sources.scratch import shared_folder
 from filmkin.workspace import Workspace
 
 BYTES_PER_BATCH = 64 << 30
@@ -41,19 +42,24 @@ def for_each_batch(
 ) -> None:
     """Call `write` with each batch's new or updated rows and a label that a replay repeats.
 
-    The batch is stored and handed over in the workspace's session. So it can be read several
-    times, and its joins get the skew handling that is switched off inside a stateful stream.
+    The batch is stored until `write` returns and is handed over in the workspace's session. So it
+    can be read several times, and its joins get the skew handling that a stateful stream lacks.
     """
+    spark = workspace.spark
 
     def handle(batch: DataFrame, number: int) -> None:
-        write(materialize(batch, workspace.spark), f"batch-{number}")
+        with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+            batch.write.parquet(f"{folder}/rows")
+            write(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), f"batch-{number}")
 
     _drain(workspace, name, stream.writeStream.outputMode("update").foreachBatch(handle))
 
 
 def _drain(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
     checkpoint = f"{workspace.out_dir}/checkpoints/{name}"
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    # A stream copies the session's settings as it starts.
+    with borrowed_defaults(workspace.spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
