@@ -21,7 +21,8 @@ _ENERGY_TOLERANCE = 0.1
 
 def learn_word_vectors(counted: DataFrame, dimensions: int) -> tuple[DataFrame, int]:
     """(term, values) for every term of rows (row_id, counts), and the length of the vectors."""
-    scales = term_totals(counted).selectExpr("term", f"pow(total + {_EXTRA_OCCURRENCES}, -0.5) scale")
+    scale = f"1 / sqrt(total + {_EXTRA_OCCURRENCES}) AS scale"
+    scales = term_totals(counted).selectExpr("term", scale)
     n_tokens = F.expr("aggregate(map_values(counts), 0L, (sum, tf) -> sum + tf)")
     entries = materialize(
         postings_of(counted.withColumn("n_tokens", n_tokens), "counts", "tf")

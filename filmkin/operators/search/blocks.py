@@ -99,7 +99,8 @@ def with_vetoes(postings: DataFrame, titles: DataFrame, is_query: bool) -> DataF
     one more term, weighted to sink the pair below any cosine. Its text starts with a space, which
     no token does.
     """
-    vetoes = titles.selectExpr("row_id", "concat(' ', title)", f"{_VETO_WEIGHT if is_query else 1}D")
+    weight = _VETO_WEIGHT if is_query else 1.0
+    vetoes = titles.selectExpr("row_id", "concat(' ', title)", f"{weight}D")
     return postings.selectExpr("row_id", "string(term) AS term", "weight").union(vetoes)
 
 
@@ -117,9 +118,9 @@ def _pair_lists(queries: DataFrame, items: DataFrame, lanes: int) -> DataFrame:
 def _pack(postings: DataFrame, limits: BlockLimits, extent: Extent | None) -> tuple[int, DataFrame]:
     """The number of blocks, enough for the limits and to occupy the cores, and their lists."""
     placed = postings.select("row_id", "term", "weight")
-    extent = extent or Extent(*placed.selectExpr("approx_count_distinct(row_id)", "count(*)").first())
+    n_rows, size = extent or placed.selectExpr("approx_count_distinct(row_id)", "count(*)").first()
     cores = postings.sparkSession.sparkContext.defaultParallelism
-    blocks = ceil(max(sqrt(2 * cores), extent.rows / limits.rows, extent.postings / limits.postings))
+    blocks = ceil(max(sqrt(2 * cores), n_rows / limits.rows, size / limits.postings))
     if blocks <= limits.blocks_per_lane:
         # With few blocks a whole term fits in one task, and packing and joining share a shuffle.
         placed = placed.repartition("term")

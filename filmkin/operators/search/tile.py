@@ -9,7 +9,7 @@ the query goes on through just those whose bound reaches its bar.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -168,11 +168,12 @@ class Tile:
             places, columns = promising_cells(scores, count, bars[some])
             yield self._leading([(some[places], columns, scores[places, columns])], count)
 
-    def _leading(self, parts: Iterator[Cells] | list[Cells], count: int) -> Cells:
+    def _leading(self, parts: Iterable[Cells], count: int) -> Cells:
         rows, columns, scores = map(np.concatenate, zip(*parts))
         _, distinct = np.unique(rows * self._width + columns, return_index=True)
         kept = distinct[scores[distinct] > self._above]
-        kept = kept[best_of_rows(rows[kept], self._items.row_ids[columns[kept]], scores[kept], count)]
+        items = self._items.row_ids[columns[kept]]
+        kept = kept[best_of_rows(rows[kept], items, scores[kept], count)]
         return rows[kept], columns[kept], scores[kept]
 
 

@@ -214,7 +214,8 @@ def _position(name: str) -> str:
 
 def _unnamed(schema: StructType) -> str:
     """The columns that `_header` doesn't name exactly once."""
-    return f"filter(array({string_list(schema.names)}), n -> size(filter(_header, h -> h = n)) != 1)"
+    names = f"array({string_list(schema.names)})"
+    return f"filter({names}, n -> size(filter(_header, h -> h = n)) != 1)"
 
 
 def _infer_schema(cells: DataFrame) -> StructType:

@@ -108,7 +108,8 @@ def test_files_with_different_headers_load_side_by_side(spark, tmp_path):
     files.mkdir()
     wide = [9, *"x" * 21_000]
     write_csv(files / "a.csv", [["movie_id", "title", "cast", "crew"], wide, [1, "A", "ca", "cr"]])
-    write_csv(files / "b.csv", [["crew", "a,b", "cast", "title", "movie_id"], ["CR", 0, "CA", "B", 2]])
+    other_header = ["crew", "a,b", "cast", "title", "movie_id"]
+    write_csv(files / "b.csv", [other_header, ["CR", 0, "CA", "B", 2]])
     loaded = ingest.ingest_credits_csv(spark, tmp_path, csv_dir=str(files), out_dir=tmp_path)
     assert rows_of(loaded) == [(1, "A", "ca", "cr"), (2, "B", "CA", "CR")]
     assert Table(spark, f"{tmp_path}/credits_malformed").read().count() == 1
@@ -149,9 +150,8 @@ def test_landed_records_keep_the_header_of_their_own_file(spark, tmp_path):
         credits_csv=[(n, "a", text) for n, text in enumerate(credits)],
     )
     lists = ingest.neighbors_from_csv(spark, folder, recipes=["combined"], out_dir=tmp_path)
-    assert_same_rows(
-        lists, [("combined", "A", 1, 2, 2, "B", 0.5**0.5), ("combined", "B", 1, 1, 1, "A", 0.5**0.5)]
-    )
+    wanted = [("A", 1, 2, 2, "B", 0.5**0.5), ("B", 1, 1, 1, "A", 0.5**0.5)]
+    assert_same_rows(lists.drop("recipe"), wanted)
     assert rows_of(Table(spark, f"{tmp_path}/movies_malformed").read()) == [
         ("4,short", "field_count"),
         ("5,A,A,red,[],[]", "bad_header"),

@@ -126,7 +126,10 @@ def test_readers_see_the_lists_and_titles_of_a_refresh(spark, tmp_path):
     folder = films_with_plots(
         tmp_path,
         ["red sky", "red sky sea", "red hill moon"],
-        movie_changes=[(1, 1, "delete", START), (2, 7, "upsert", START, "Film 2", "sky", "[]", "[]")],
+        movie_changes=[
+            (1, 1, "delete", START),
+            (2, 7, "upsert", START, "Film 2", "sky", "[]", "[]"),
+        ],
         title_requests=[(1, 1, "Film 0", START, START)],
     )
 
@@ -153,7 +156,8 @@ def test_the_model_loaded_after_a_refresh_equals_a_fresh_fit(spark, awkward_dir,
 
 def test_a_lookup_reads_the_stored_tables_alone_and_writes_nothing(spark, tmp_path, settings):
     posters = [(1, 1, START, '{"poster_path": "one.jpg"}')]
-    folder = films_with_plots(tmp_path / "in", ["red sky", "red sea", "moon"], poster_payloads=posters)
+    plots = ["red sky", "red sea", "moon"]
+    folder = films_with_plots(tmp_path / "in", plots, poster_payloads=posters)
     store = str(tmp_path / "out")
     serving.serve_recommendations(spark, folder, image_base="/", out_dir=store)
 
