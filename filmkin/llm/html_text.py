@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -62,13 +63,17 @@ _HEADLINE_BONUS = 8
 
 
 class _Scope(NamedTuple):
-    """An open element, and what holds for the text inside it."""
+    """An open element, and what holds for the text inside it.
+
+    Elements are known by their position. `containers` are the open ones and `path` their labels;
+    `marks` are the two outermost open elements that seem to be no part of the article.
+    """
 
     name: str = ""
-    container: int = -1
+    containers: tuple[int, ...] = ()
     path: tuple[str, ...] = ()
     zone: int = _PAGE
-    muted_by: str = ""
+    marks: tuple[int, ...] = ()
     is_link: bool = False
     block: str = ""
 
@@ -101,27 +106,44 @@ def main_text(page: Column | str, window: int = 3, surge: int = 80) -> Column:
 
 def extract_article(page: str, window: int = 3, surge: int = 80) -> str:
     """`main_text` of one page."""
-    lines = list(_strip_markup(page))
-    zone = max((line.scope.zone for line in lines if line.length), default=None)
-    lines = [line for line in lines if line.scope.zone == zone]
+    lines = _eligible(list(_strip_markup(page)))
     if not lines:
         return ""
     stretches = _stretches(lines, window, surge)
     main = max((stretch for stretch, surges in stretches if surges), key=_weight)
-    # Something foreign may interrupt the article, which then goes on in the same container.
     home = max(main, key=lambda line: line.length).scope
-    return "\n".join(
-        line.text
-        for stretch, surges in stretches
-        if (surges or len(home.path) > 1) and not all(_steps(home, each.scope) for each in stretch)
-        for line in stretch
-    )
+    kept = []
+    for (stretch, surges), (following, _) in pairwise([*stretches, (None, False)]):
+        # Something foreign may interrupt the article, which then goes on in the same container.
+        is_home = not all(_steps(home, line.scope) for line in stretch)
+        is_title = following is main and _has_headline(stretch) and not _has_headline(main)
+        if is_home and (surges or len(home.path) > 1) or is_title:
+            kept += stretch
+    return "\n".join(line.text for line in kept)
+
+
+def _eligible(lines: list[_Line]) -> list[_Line]:
+    """The lines of the innermost zone with text: the article, the main part or the whole page.
+
+    An element that holds a headline and every line of the page is no sidebar, whatever its name.
+    """
+    marks = {line.scope.marks[:1] for line in lines if line.length}
+    allowed = len(*marks) if len(marks) == 1 and _has_headline(lines) else 0
+    lines = [line for line in lines if len(line.scope.marks) <= allowed]
+    zone = max((line.scope.zone for line in lines if line.length), default=None)
+    return [line for line in lines if line.scope.zone == zone]
 
 
 def _stretches(lines: list[_Line], window: int, surge: int) -> list[tuple[list[_Line], bool]]:
     """The lines between each rise of the window sum and its dive, and whether it surges there."""
-    steps = [_steps(last.scope, line.scope) for last, line in zip(lines[:1] + lines, lines)]
-    rows = np.cumsum(1 + _BLANK_LINES_PER_STEP * np.array(steps))
+    n_lines = Counter(line.scope.containers for line in lines)
+
+    def steps(a: _Scope, b: _Scope) -> int:
+        are_paragraphs = all(one.block == "div" and n_lines[one.containers] == 1 for one in (a, b))
+        return 0 if are_paragraphs and a.containers[:-1] == b.containers[:-1] else _steps(a, b)
+
+    gaps = [0, *(steps(last.scope, line.scope) for last, line in pairwise(lines))]
+    rows = np.cumsum(1 + _BLANK_LINES_PER_STEP * np.array(gaps))
     lengths = np.zeros(rows[-1] + 2, np.int64)
     lengths[rows] = [line.length for line in lines]
     sums = np.convolve(lengths, np.ones(window, np.int64))
@@ -135,34 +157,38 @@ def _stretches(lines: list[_Line], window: int, surge: int) -> list[tuple[list[_
 
 def _steps(a: _Scope, b: _Scope) -> int:
     """The containers left and entered between two places; a series of like ones counts as one."""
-    if a.container == b.container:
+    if a.path == b.path and a.path[-1:] != ("div",):
         return 0
-    if a.path == b.path:
-        return 0 if a.path[-1] != "div" or a.block == b.block == "div" else 2
-    return len(a.path) + len(b.path) - 2 * len(commonprefix([a.path, b.path]))
+    return len(a.path) + len(b.path) - 2 * len(commonprefix([a.containers, b.containers]))
+
+
+def _has_headline(lines: list[_Line]) -> bool:
+    return any(line.scope.block == "h1" for line in lines)
 
 
 def _weight(stretch: list[_Line]) -> int:
-    has_headline = any(line.scope.block == "h1" for line in stretch)
-    return sum(line.length for line in stretch) * (_HEADLINE_BONUS if has_headline else 1)
+    return sum(line.length for line in stretch) * (_HEADLINE_BONUS if _has_headline(stretch) else 1)
 
 
 def _strip_markup(page: str) -> Iterator[_Line]:
     """A line for each block with text. Links add no length, and a listed link is a menu entry."""
     for parts in _blocks(page):
+        scopes = [scope for part, scope in parts if part.strip()]
+        if not scopes:
+            continue
+        scope = min(scopes, key=lambda each: len(each.marks))
+        parts = [(part, each) for part, each in parts if len(each.marks) <= len(scope.marks)]
         text = " ".join("".join(part for part, _ in parts).split())
-        if text:
-            scope = next(scope for part, scope in parts if part.strip())
-            unlinked = "".join(part for part, scope in parts if not scope.is_link)
-            is_prose = any(map(str.isalnum, unlinked)) or not any(s.is_link for _, s in parts)
-            if is_prose or scope.block == "h1" and scope.zone == _ARTICLE:
-                yield _Line(text, min(len(text), len(unlinked)) or len(text), scope)
-            elif scope.block != "li":
-                yield _Line(text, 0, scope)
+        unlinked = "".join(part for part, each in parts if not each.is_link)
+        is_prose = any(map(str.isalnum, unlinked)) or not any(each.is_link for _, each in parts)
+        if is_prose or scope.block == "h1" and scope.zone == _ARTICLE:
+            yield _Line(text, min(len(text), len(unlinked)) or len(text), scope)
+        elif scope.block != "li":
+            yield _Line(text, 0, scope)
 
 
 def _blocks(page: str) -> Iterator[list[tuple[str, _Scope]]]:
-    """The visible, decoded parts of each block. Open elements end with their parent."""
+    """The decoded parts of each block. Open elements end with their parent."""
     stack, n_open, parts = [_Scope()], Counter(), []
 
     def close(name: str) -> None:
@@ -174,7 +200,7 @@ def _blocks(page: str) -> Iterator[list[tuple[str, _Scope]]]:
 
     for token in _MARKUP.finditer(_OVERLONG_REFERENCE.sub("\ufffd", page)):
         _, is_end, name, attributes, text = token.groups()
-        if text and not stack[-1].muted_by:
+        if text:
             parts.append((html.unescape(text), stack[-1]))
         if not name:
             continue
@@ -198,19 +224,16 @@ def _enter(outer: _Scope, name: str, attribute_text: str, position: int) -> _Sco
     }
     zones = {"main": _MAIN, "article": _ARTICLE}
     zone = zones.get(name) or zones.get(attributes.get("role"), _PAGE)
-    muted_by = outer.muted_by
-    # Some sites wrap the whole page in a form, or in a container named after its sidebar.
-    if zone == _MAIN or zone == _ARTICLE and muted_by == "form":
-        muted_by = ""
-    if muted_by in ("", "form") and _is_furniture(outer, name, attributes):
-        muted_by = name
-    container, path = outer.container, outer.path
+    marks = () if zone == _MAIN else outer.marks
+    if len(marks) < 2 and _is_furniture(outer, name, attributes):
+        marks = (*marks, position)
+    containers, path = outer.containers, outer.path
     if name in _CONTAINERS and outer.zone != _ARTICLE and len(path) < _MAX_PATH:
         label = attributes.get("class") or attributes.get("id", "")
-        container, path = position, (*path, f"{name} {label}".strip())
+        containers, path = (*containers, position), (*path, f"{name} {label}".strip())
     is_link = outer.is_link or name == "a" and "href" in attributes
     block = name if name in _BLOCKS else outer.block
-    return _Scope(name, container, path, max(zone, outer.zone), muted_by, is_link, block)
+    return _Scope(name, containers, path, max(zone, outer.zone), marks, is_link, block)
 
 
 def _is_furniture(outer: _Scope, name: str, attributes: dict[str, str]) -> bool:

@@ -22,19 +22,24 @@ REPLIES = f"<div class=q><b>reader</b><p>{OTHER}</p></div>" * 5
 LAYOUTS = {
     "semantic": f"<header>{OTHER}</header><nav>{MENU}</nav><main><article>{STORY}</article>"
     f"<section><article>{OTHER}</article></section></main><aside>{OTHER}</aside><footer>x</footer>",
-    "named": f'<div id="cookie-notice">{OTHER}</div><div class="page has-sidebar"><div>{STORY}</div>'
-    f'<div class="comments">{REPLIES}</div><div class="sidebar">{OTHER}</div></div>',
+    "named": f'<div id="cookie-notice">{OTHER}</div><div class="page has-sidebar">'
+    f'<div>{STORY}</div><div class="comments">{REPLIES}</div><div class="sidebar">{OTHER}</div>',
     "nameless": f"<div class=a>{MENU}</div><div class=b>{OTHER}</div><div class=c>{STORY}</div>"
     f"<div class=d>{REPLIES}</div><div class=e>All rights reserved</div>",
     "bare": f"<div>{MENU}</div><div>We use cookies.</div><div>{STORY}</div><div>Imprint</div>",
     "table": f"<table><tr><td class=l>{MENU}<td class=m>{STORY}<td class=r>Buy now</table>",
     "in a form": f"<form><article>{STORY}</article><p>Search <input></form>",
-    "interrupted": f"<div class=c><h1>Title</h1><p>{A}</p><div class=x><div><div>Buy now</div></div>"
+    "misnamed": f"<div class=sidebar-left><div>{STORY}</div><div class=sidebar>{OTHER}</div></div>",
+    "title apart": f"<div class=a><h1>Title</h1></div><div class=b>{A}<br>Short.<br>{B}</div>"
+    f"<div class=c>{OTHER}</div>",
+    "numbered divs": f"<div><h1>Title</h1><div id=p1>{A}</div><div id=p2>Short.</div>"
+    f"<div id=p3>{B}</div></div><div>{OTHER}</div>",
+    "interrupted": f"<div class=c><h1>Title</h1><p>{A}</p><div class=x><div><div>Buy</div></div>"
     f"</div><p>Short.</p><div class=ad>{OTHER}</div><p>{B}</p></div>",
     "unclosed": f"<ARTICLE><H1>Title</H1><P><B>{A}<BR><P>Short.<P>{B}<FOOTER>{OTHER}",
     "scripted": f'<script>let a = "<p>{OTHER}</p>"</script><!-- <p>{OTHER}</p> -->{STORY}'
     f'<p hidden>{OTHER}<p style="display: none">{OTHER}</p><style>p > a {{}}</style>',
-    "listed links": f'<article>{STORY}<ul><li><a href="/1">{C}</a><li><a href="/2">b</a></ul></article>',
+    "listed links": f'<article>{STORY}<ul><li><a href="/1">{C}</a><li><a href="/2">b</a></ul>',
 }
 
 
@@ -51,7 +56,7 @@ def test_only_the_article_remains(layout):
         ("<p>  one\n\t<b>tw</b>o <a href=x>three</a> </p><p> </p>", "one two three"),
         ('<p title="a > b">1 < 2 <3</p>', "1 < 2 <3"),
         ("<ul><li>one<li>two</ul>", "one\ntwo"),
-        (f"<div class=p>{A}</div><div class=p>Short.</div><div class=p>{B}</div>", f"{A}\nShort.\n{B}"),
+        (f"<div>{A}</div><div>Short.</div><div>{B}</div>", f"{A}\nShort.\n{B}"),
         (f"<p>{A}</p><p><a href=x>A link</a></p><p>{B}</p>", f"{A}\nA link\n{B}"),
         (f"<article>{'<p>Hi.' * 9}<p>{A}</article>", "Hi.\n" * 9 + A),
         (f"<nav>{MENU}</nav><div>{MENU}</div><footer>{OTHER}</footer>", ""),
@@ -63,13 +68,18 @@ def test_blocks_references_and_white_space(page, text):
     assert extract_article(page) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/ a=\"'&;#1\n", "<p>", "</p>", "<div>", "<a href>", "<article>"])))
+PARTS = [*"<>/ a=\"'&;#1\n", *"<p> </p> <div> </div> <h1> <nav> <article>".split(), "<a href>"]
+
+
+@given(st.lists(st.sampled_from(PARTS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = extract_article("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<a ", '<a b="', "<!--", "<script>", "<b>", "</p>", "1"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<a ", '<a b="', "<!--", "<script>", "<b>", "</p>", "1"]
+)
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     extract_article("&#" + unit * 50_000)
