@@ -40,9 +40,12 @@ def classify_quality(
     """
     described = materialize(docs.select("doc_id", text_statistics("text").alias("statistics")))
     known = labels.groupBy("doc_id").agg(F.expr("max(quality) = 1 AS is_good")).dropna()
+    labelled = described.join(known, "doc_id")
+    draw = F.xxhash64(F.lit(boosting.seed), "doc_id") / 2.0**64 + 0.5
+    # Only about twice the sample gets past the filter to the task that picks it.
     examples = (
-        described.join(known, "doc_id")
-        .orderBy(F.xxhash64(F.lit(boosting.seed), "doc_id"), "statistics")
+        labelled.where(draw * labelled.count() <= 2 * max_examples)
+        .orderBy(draw, "statistics")
         .limit(max_examples)
         .toArrow()
     )
