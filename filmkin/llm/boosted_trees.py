@@ -69,10 +69,8 @@ def fit_trees(matrix: np.ndarray, labels: np.ndarray, boosting: Boosting = Boost
         nodes = np.zeros(len(labels), np.int64)
         for width in 2 ** np.arange(boosting.depth):
             level = slice(width - 1, 2 * width - 1)
-            histograms = [
-                _histograms(nodes * boosting.bins + binned[feature], slopes, curvatures, width, boosting)
-                for feature in offered
-            ]
+            cells = (nodes * boosting.bins + binned[feature] for feature in offered)
+            histograms = [_histograms(own, slopes, curvatures, width, boosting) for own in cells]
             choices, last_bins = _best_splits(np.stack(histograms, axis=2), boosting)
             features[level] = offered[choices]
             thresholds[level] = edges[offered[choices], last_bins]

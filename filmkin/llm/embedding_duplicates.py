@@ -128,7 +128,8 @@ def _in_blocks(originals: DataFrame, block_rows: int, block_values: int) -> Data
         codes, scales, errors = quantize(_matrix(block["embedding"]))
         ids = block["original"].to_numpy()
         packed = {"ids": [ids], "codes": [codes.tobytes()], "scales": [scales], "errors": [errors]}
-        return pa.table({name: block[name][:1] for name in ("family", "block", "n_blocks")} | packed)
+        place = {name: block[name][:1] for name in ("family", "block", "n_blocks")}
+        return pa.table(place | packed)
 
     sized = originals.withColumn("dimensions", F.size("embedding"))
     families = sized.groupBy("label", "dimensions").agg(

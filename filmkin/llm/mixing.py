@@ -138,7 +138,8 @@ def _apportion(sources: DataFrame, block_words: int, blocks_per_shard: int) -> D
     The house closes at the quotient of half a block, which rounds every target to the nearest
     number of blocks. A source that gives all it has also gets its last, short block.
     """
-    rounding = f"if(target < supply, floor(target / {block_words} + 0.5), ceil(target / {block_words}))"
+    due = f"target / {block_words}"
+    rounding = f"if(target < supply, floor({due} + 0.5), ceil({due}))"
     stripes = (
         sources.withColumn("n_blocks", F.expr(rounding).cast("long"))
         .where("n_blocks > 0")

@@ -143,7 +143,8 @@ def _confirm(members: DataFrame, similarity: Similarity) -> DataFrame:
         sided.groupBy("neighborhood", "is_outside")
         .agg(n_blocks)
         .groupBy("neighborhood")
-        .agg(F.expr("sum(if(is_outside, n_blocks, 0)) AS n_outer"), F.sum("n_blocks").alias("n_all"))
+        .agg(F.expr("sum(if(is_outside, n_blocks, 0))"), F.sum("n_blocks"))
+        .toDF("neighborhood", "n_outer", "n_all")
     )
     reblocked = sided.join(lookup_side(sides), "neighborhood").withColumn(
         "block",

@@ -77,7 +77,7 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(reaches, F.lit(0), lambda total, reach: total + reach)
 
-    entries = F.transform(windows, lambda words, i: F.struct(words.alias("words"), i.alias("start")))
+    entries = F.transform(windows, lambda five, i: F.struct(five.alias("words"), i.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     n_covered = _once(_once(F.sort_array(entries), repeated_starts), covered)
     return F.when(has_repeats, n_covered).otherwise(0)

@@ -53,8 +53,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "two words",
     "\n\n  lead and trail \n \n",
-    "no break     wide　 space\x85 next\x1c separator",
-    "ÉCOLE école İstanbul ΟΔΟΣ. é ́ naïve 😀😀 日本語のテキスト",
+    "no\u00a0break \u00a0 \u2003 wide\u3000 space\x85 next\x1c separator",
+    "ÉCOLE école İstanbul ΟΔΟΣ. e\u0301 \u0301 naïve 😀😀 日本語のテキスト",
     "it's we'll 'd ' s 1,000.50 a.b,c ...dots, <|endoftext|> after\x00nul",
     "x" * 30_000,
     "la " * 5_000,

@@ -46,7 +46,7 @@ def assert_near_targets(mixed, sizes: Counter, block_words: int):
 
 @pytest.fixture(scope="module")
 def rows():
-    sources = ["hot"] * 12 + ["Zed", "Zed", "é", "😀", "￿", "", None, None]
+    sources = ["hot"] * 12 + ["Zed", "Zed", "é", "😀", "\uffff", "", None, None]
     return [
         *((i, text, None, "odd") for i, text in enumerate(ODD_TEXTS)),
         *((100 + i, prose(i, 20 + i % 200), None, sources[i % 20]) for i in range(600)),
@@ -75,8 +75,8 @@ def test_sources_come_near_their_targets(mix, rows, sizes):
 def test_quotas_are_those_of_awarding_one_block_at_a_time(mix, sizes):
     quotas = {(shard, source): count for shard, source, count in mix.quotas.collect()}
     last_shard = max(shard for shard, _ in quotas)
-    targets, won, wanted = dict(mix.documents.select("source", "target").collect()), Counter(), Counter()
-    in_order = list(true_targets(sizes))
+    targets = dict(mix.documents.select("source", "target").collect())
+    in_order, won, wanted = list(true_targets(sizes)), Counter(), Counter()
     for seat in range(500 * last_shard):
         winner = max(in_order, key=lambda source: targets[source] / (2 * won[source] + 1))
         won[winner] += 1

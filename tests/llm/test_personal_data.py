@@ -61,7 +61,7 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jo@example[.]com"),
         ("email", "jо.doe@exаmple.cοm"),
         ("email", "jo＠example．com"),
-        ("email", "j​o@exam­ple.​com"),
+        ("email", "j\u200bo@exam\u00adple.\u200bcom"),
         ("ip", "10[.]0[.]0[.]25"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "192 dot 0 dot 2 dot 1 seven"),
@@ -72,11 +72,11 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("card", "vier" + " eins" * 15),
         ("phone", "plus one two zero two five five five zero one four three"),
         ("phone", "+ one (202) FIVE five five-0143"),
-        ("phone", "＋\U0001d7cf 202‑555‑0143"),
+        ("phone", "＋\U0001d7cf 202\u2011555\u20110143"),
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguised):
-    before, after = "😀 two [dot] x​, écris: ", " and then nine more."
+    before, after = "😀 two [dot] x\u200b, écris: ", " and then nine more."
     text = before + disguised + after
     added = [span for span in find_spans(text) if span.disguised]
     assert [(span.kind, text[span.start : span.end]) for span in added] == [(kind, disguised)]

@@ -52,13 +52,15 @@ def test_without_labels_the_counts_and_the_base_rule_decide(spark):
 
 
 def test_counting_needs_neither_python_nor_a_shuffle(spark, sample_dir):
-    counted = spark.read.parquet(f"{sample_dir}/documents.parquet").select(text_counts(F.col("text")))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    counted = docs.select(text_counts(F.col("text")))
     assert not re.search("Python|Arrow|Exchange", plan_of(counted))
 
 
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 1), (1, 1), (0, 59), (3, 200), (40, 1000), (950, 20_000)]
-    tails = table(spark, cases, "k long, n long").select(binomial_tail(F.col("k"), F.col("n"), 0.05))
+    tail = binomial_tail(F.col("k"), F.col("n"), 0.05)
+    tails = table(spark, cases, "k long, n long").select(tail)
     assert [row[0] for row in tails.collect()] == pytest.approx([exact_tail(*c) for c in cases])
 
 

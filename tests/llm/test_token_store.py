@@ -63,7 +63,8 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path, end_id, width):
 
 
 def test_an_empty_store_holds_nothing_and_is_never_overwritten(spark, tmp_path):
-    arguments = documents(spark, []), str(tmp_path / "s"), SharedTokenizer(spark, STORE_TOKENIZER), 2
+    tokenizer = SharedTokenizer(spark, STORE_TOKENIZER)
+    arguments = documents(spark, []), str(tmp_path / "store"), tokenizer, 2
     store = write_token_store(*arguments)
     assert store.get(1) is None
     assert store.fetch(documents(spark, [(1,)])).count() == store.keys(spark).count() == 0
@@ -72,7 +73,8 @@ def test_an_empty_store_holds_nothing_and_is_never_overwritten(spark, tmp_path):
 
 
 def test_the_sample_is_read_back_in_id_order(spark, sample_dir):
-    texts = dict(sorted((row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")))
+    docs = stored_rows(sample_dir, "documents")
+    texts = dict(sorted((row["doc_id"], row["text"]) for row in docs))
     encoded = [np.array([*ids, 2], "<u4") for ids in plain_ids(STORE_TOKENIZER, texts.values())]
     starts = accumulate(map(len, encoded), initial=0)
     wanted = list(zip(texts, starts, map(len, encoded), map(zlib.crc32, encoded)))
