@@ -4,9 +4,8 @@ The two models are matched. They share one vocabulary, every word of the corpus,
 one distribution over it. They have the same order and interpolated smoothing, and the background's
 counts are scaled to the target's size. So they differ only in what their texts say.
 
-No machine holds a model. A batch of documents sends its distinct n-grams, with its own counts, to
-the buckets that own them. A bucket adds up what all batches sent and answers each with the totals,
-by which the batch scores its tokens. However common an n-gram is, it costs one entry per batch.
+No machine holds a model. A batch of documents counts its own n-grams, learns their totals through a
+`CountingTree`, and scores its tokens by them.
 """
 
 from __future__ import annotations
@@ -17,14 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from filmkin.llm.texts import count_parts, run_starts, runs, scramble, texts_of, word_hashes
-from filmkin.operators.joins import spread
+from filmkin.llm.counting_tree import MAX_FAN_OUT, CountingTree
+from filmkin.llm.texts import count_parts, run_starts, scramble, texts_of, word_hashes
 
-_ADDRESS = {"batch": pa.int64(), "bucket": pa.int64(), "size": pa.int64()}
-_QUESTIONS = pa.schema({**_ADDRESS, "keys": pa.binary(), "counts": pa.binary()})
-_ANSWERS = pa.schema({**_ADDRESS, "counts": pa.binary()})
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 _BOUNDARY = np.array([1], np.uint64)
 
@@ -51,6 +46,7 @@ def cross_entropy_difference(
     target_ids: DataFrame,
     smoothing: Smoothing = Smoothing(),
     batch_bytes: int = 4 << 20,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, score) in bits per token.
 
@@ -69,9 +65,10 @@ def cross_entropy_difference(
     parts = count_parts(texts, batch_bytes)
     marks = target_ids.selectExpr("bigint(doc_id)", "string(NULL)", "true")
     rows = texts.withColumn("is_target", F.lit(False)).union(marks).where("doc_id IS NOT NULL")
-    batched = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    batched = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+    tree = CountingTree(parts, width=2, max_fan_out=max_fan_out)
     batches = (
-        spread(batched, "batch", min_tasks=parts)
+        tree.deal(batched, "batch")
         .groupBy("batch", "doc_id")
         .agg(F.max("text").alias("text"), F.max("is_target").alias("is_target"))
         .where("text IS NOT NULL")
@@ -79,25 +76,16 @@ def cross_entropy_difference(
     )
 
     def ask(batch: pa.Table) -> pa.Table:
-        return _Grams(batch, smoothing.order).questions(batch["batch"][0].as_py(), parts)
+        return tree.ask(batch["batch"][0].as_py(), *_Grams(batch, smoothing.order).counted())
 
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _Grams(batch, smoothing.order)
-        totals = _unpack_all(answers.sort_by("bucket"), "counts", 2)
+        totals = tree.counts_in(answers)
         columns = [batch["doc_id"], grams.lengths, *grams.losses(totals, smoothing)]
         return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss"])
 
-    questions = batches.applyInArrow(ask, from_arrow_schema(_QUESTIONS))
-    answers = (
-        spread(questions, "bucket", min_tasks=parts)
-        .groupBy("bucket")
-        .applyInArrow(_answer, from_arrow_schema(_ANSWERS))
-    )
-    return (
-        batches.cogroup(spread(answers, "batch", min_tasks=parts).groupBy("batch"))
-        .applyInArrow(score, _LOSSES)
-        .withColumn("score", F.col("target_loss") - F.col("background_loss"))
-    )
+    losses = batches.cogroup(tree.answers(batches, ask)).applyInArrow(score, _LOSSES)
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 class _Grams:
@@ -127,23 +115,11 @@ class _Grams:
         self._is_new_key = run_starts(keys)
         self._keys = keys[self._is_new_key]
 
-    def questions(self, batch: int, n_buckets: int) -> pa.Table:
-        """The distinct keys with their target and background counts, one row per bucket."""
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted, distinct keys, and their counts in the target and in the background."""
         firsts = np.flatnonzero(self._is_new_key)
         in_target = self._weights * self._is_target[self._owners]
-        counts = np.stack([np.add.reduceat(each, firsts) for each in (in_target, self._weights)])
-        buckets = (self._keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-        rows = [
-            (
-                batch,
-                int(buckets[first]),
-                stop - first,
-                _pack(np.diff(self._keys[first:stop], prepend=np.uint64(0))),
-                _pack(counts[:, first:stop]),
-            )
-            for first, stop in runs(buckets)
-        ]
-        return pa.table(list(zip(*rows)), schema=_QUESTIONS)
+        return self._keys, np.add.reduceat(np.stack([in_target, self._weights]), firsts, axis=1)
 
     def losses(self, totals: np.ndarray, smoothing: Smoothing) -> list[np.ndarray]:
         """Each document's mean loss under the target and the background, given all counts."""
@@ -179,30 +155,3 @@ class _Grams:
             contexts = grams[self._previous]
             prior = smoothing.prior + contexts
         return np.add.reduceat(-np.log2(chances), self._starts) / self.lengths
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """For each question of one bucket, the counts of its keys over all batches."""
-    sizes = questions["size"].to_pylist()
-    gaps = map(_unpack, questions["keys"].to_pylist(), sizes)
-    _, numbers = np.unique(np.concatenate(list(map(np.cumsum, gaps))), return_inverse=True)
-    counts = _unpack_all(questions, "counts", 2)
-    totals = np.stack([np.bincount(numbers, model.view(np.int64))[numbers] for model in counts])
-    answers = [_pack(own) for own in np.split(totals, np.cumsum(sizes)[:-1], axis=1)]
-    return pa.table([*questions.select(list(_ADDRESS)).columns, answers], schema=_ANSWERS)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Bytes of equal significance are put together, so that those that are mostly 0 vanish."""
-    planes = numbers.astype("<u8").ravel().view(np.uint8).reshape(-1, 8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8).reshape(8, count)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
-def _unpack_all(rows: pa.Table, column: str, lines: int) -> np.ndarray:
-    cells = zip(rows[column].to_pylist(), rows["size"].to_pylist())
-    return np.hstack([_unpack(packed, lines * size).reshape(lines, size) for packed, size in cells])

@@ -2,31 +2,24 @@
 
 Documents with equal sets count as one. The forest's links connect the others into neighbourhoods,
 and every similar pair within a neighbourhood ends up in one group, whether or not the two were
-ever adjacent. A neighbourhood of any size is cut into blocks, so that a task sees two at most:
-
-1. Each block is compared with the next, at linear cost. That joins up a crowd of near copies.
-2. Only documents left outside their neighbourhood's largest group meet all the other blocks.
-
-A task returns one link per document, never the pairs that it compared.
+ever adjacent in a tree. Only documents that have a neighbour are shingled a second time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from filmkin.llm.components import LINKS, components, with_component
+from filmkin.llm.components import components, with_component
 from filmkin.llm.lsh_forest import Forest, neighbor_links
-from filmkin.llm.shingles import lowest_similar, shingle_set
+from filmkin.llm.neighborhoods import confirmed_links
+from filmkin.llm.shingles import Similarity, shingle_set
 from filmkin.llm.texts import small_batches, texts_of
-from filmkin.operators.joins import lookup_side, spread
 from filmkin.sources.scratch import materialize
 
 _SKETCHES = pa.schema(
@@ -40,22 +33,6 @@ _SKETCHES = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how much of a neighbourhood makes one block."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_chance: float = 1e-4
-    seed: int = 0
-    block_documents: int = 1024
-    block_shingles: int = 500_000
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
-            raise ValueError(f"out of range: {self}")
-
-
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each document.
 
@@ -74,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
     labelled = sketches.join(originals, ["doc_id", "digest"], "left_semi")
     neighborhoods = components(neighbor_links(labelled))
-    found = _confirm(_members(neighborhoods, sketches, texts), similarity)
+    found = components(confirmed_links(_members(neighborhoods, sketches, texts), similarity))
 
     # Documents without shingles have no original, so each stands for itself.
     copies = sketches.join(originals.toDF("digest", "original"), "digest", "left").selectExpr(
@@ -106,73 +83,3 @@ def _members(neighborhoods: DataFrame, sketches: DataFrame, texts: DataFrame) ->
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     members = neighborhoods.union(lowest).toDF("doc_id", "neighborhood").join(sizes, "doc_id")
     return materialize(members.join(texts, "doc_id"))
-
-
-def _confirm(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `components` of the true links within neighbourhoods."""
-    n_blocks = F.expr(
-        f"ceil(greatest(count(*) / {similarity.block_documents},"
-        f" sum(n_shingles) / {similarity.block_shingles})) AS n_blocks"
-    )
-    sizes = materialize(members.groupBy("neighborhood").agg(n_blocks))
-    blocked = members.join(sizes, "neighborhood").withColumn(
-        "block", F.expr("pmod(xxhash64(doc_id), n_blocks)")
-    )
-    adjacent = "filter(array(block - 1, block + 1), other -> other BETWEEN 0 AND n_blocks - 1)"
-    found = components(_compare(blocked, f"if(n_blocks = 1, array(0L), {adjacent})", similarity))
-
-    # With one or two blocks, every pair has met.
-    unfinished = sizes.where("n_blocks > 2")
-    if unfinished.isEmpty():
-        return found
-    rest = with_component(
-        members.join(unfinished, "neighborhood", "left_semi"), "doc_id", found, "component"
-    )
-    largest = (
-        rest.groupBy("neighborhood", "component")
-        .count()
-        .groupBy("neighborhood")
-        .agg(F.expr("max_by(component, struct(count, component)) AS largest"))
-    )
-    sided = materialize(
-        rest.join(lookup_side(largest), "neighborhood").withColumn(
-            "is_outside", F.expr("component != largest")
-        )
-    )
-    sides = (
-        sided.groupBy("neighborhood", "is_outside")
-        .agg(n_blocks)
-        .groupBy("neighborhood")
-        .agg(F.expr("sum(if(is_outside, n_blocks, 0))"), F.sum("n_blocks"))
-        .toDF("neighborhood", "n_outer", "n_all")
-    )
-    reblocked = sided.join(lookup_side(sides), "neighborhood").withColumn(
-        "block",
-        F.when(F.col("is_outside"), F.expr("pmod(xxhash64(doc_id), n_outer)")).otherwise(
-            F.expr("n_outer + pmod(xxhash64(doc_id), n_all - n_outer)")
-        ),
-    )
-    partners = "sequence(0L, if(is_outside, n_all, n_outer) - 1)"
-    more = _compare(reblocked.where("n_outer > 0"), partners, similarity)
-    return components(more.union(found))
-
-
-def _compare(blocked: DataFrame, partners: str, similarity: Similarity) -> DataFrame:
-    """Links that span the groups within each pair of a `block` and one of its `partners`."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
-        texts = tile["text"].cast(pa.large_binary()).to_pylist()
-        sets = [shingle_set(text, similarity.shingle_words) for text in texts]
-        roots = lowest_similar(sets, similarity.threshold)
-        return pa.table({"source": ids, "target": ids[roots]}).filter(ids != ids[roots])
-
-    tile = ["neighborhood", "low", "high"]
-    tiles = blocked.withColumn("other", F.explode(F.expr(partners))).selectExpr(
-        "neighborhood",
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        "doc_id",
-        "text",
-    )
-    return spread(tiles, *tile).groupBy(*tile).applyInArrow(link, LINKS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -14,6 +15,22 @@ _RARE_HOLDERS = 24
 _CELLS_AT_ONCE = 1 << 20
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are linked, and how many of them make one block of work."""
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    miss_chance: float = 1e-4
+    seed: int = 0
+    block_documents: int = 1024
+    block_shingles: int = 500_000
+
+    def __post_init__(self):
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
+            raise ValueError(f"out of range: {self}")
+
+
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The distinct 64-bit hashes of `width` consecutive words; fewer words make one shingle."""
     words = word_hashes(text)

@@ -17,9 +17,12 @@ from filmkin.llm.texts import small_batches
 ID_TYPE = np.dtype("<u4")
 _BATCH_BYTES = 4 << 20
 _MAX_KNOWN_WORDS = 2_000_000
+_TEXTS_PER_CALL = 500
+_MARK = " 0"
+_PLAIN_WORD = r"^[ \n][\pL\pP\pS]+$"
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-_PROBE = "It's one, of the\n\n two  tests... of 12 3 cafés in New York.\r\nSo,\u00a0 e.g. end "
+_PROBE = "It's one, of the\n\n two  tests... 12 3 cafés (re-run!!) in R&D.\r\nSo,\u00a0 e.g. end "
 
 
 class SharedTokenizer:
@@ -53,8 +56,8 @@ class WordEncoder:
     """Encodes texts word by word from a bounded table of the words met so far.
 
     Texts are cut only where word-splitting tokenizers cut them too: before white space that
-    follows a visible character, and between a letter and a full stop or comma. A tokenizer whose
-    ids for a probe text change under such cuts is given whole texts instead.
+    follows a visible character, and between a letter and punctuation. A tokenizer whose ids for a
+    probe text change under such cuts is given whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -63,26 +66,23 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        self._cuts_are_safe = np.array_equal(
-            *self._by_words(pa.array([_PROBE])), *self._whole([_PROBE])
-        )
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = [_PROBE + " ".join(token.content for token in added)]
+        self._cuts_are_safe = np.array_equal(*self._by_words(pa.array(probe)), *self._whole(probe))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none may be null."""
         if self._cuts_are_safe:
             return self._by_words(texts)
-        return list(self._whole(texts.to_pylist()))
+        return [np.array(ids, ID_TYPE) for ids in self._whole(texts.to_pylist())]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def _whole(self, texts: list[str]) -> Iterator[np.ndarray]:
-        return (np.array(ids, ID_TYPE) for ids in self._id_lists(texts))
-
-    def _id_lists(self, texts: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(texts), 1000):
-            some = texts[first : first + 1000]
+    def _whole(self, texts: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield encoding.ids
 
@@ -101,14 +101,32 @@ class WordEncoder:
         known = np.flatnonzero(wanted_as >= 0)
         places = np.full(len(distinct), -1)
         places[wanted_as[known]] = known
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        new_ids = pa.array(self._id_lists(new.to_pylist()), self._ids.type, size=len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
+        new = np.flatnonzero(places < 0)
+        is_plain = np.array(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        for group, encode in ((new[is_plain], self._together), (new[~is_plain], self._singly)):
+            words = distinct.take(group)
+            places[group] = len(self._words) + np.arange(len(group))
+            firsts = range(0, len(words), _TEXTS_PER_CALL)
+            ids = (encode(words[first : first + _TEXTS_PER_CALL].to_pylist()) for first in firsts)
+            self._words, self._ids = (
+                pa.concat_arrays([self._words, words]),
+                pa.concat_arrays([self._ids, *ids]),
+            )
         return places
 
+    def _singly(self, words: list[str]) -> pa.Array:
+        return pa.array(self._whole(words), self._ids.type)
+
+    def _together(self, words: list[str]) -> pa.Array:
+        """Most of a short text's cost is per text, so words go as one, each followed by a mark."""
+        mark, ids = self._whole([_MARK, _MARK.join([*words, ""])])
+        ids = np.array(ids, ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return self._singly(words)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts as one array of words with their leading space, and each text's first word."""
@@ -119,7 +137,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     bounds = bounds - bounds[0]
     data = np.frombuffer(content, np.uint8)
 
-    marks = (data == 0x20) | (data == ord("\n")) | (data == ord(".")) | (data == ord(","))
+    # These bytes are white space and punctuation; an apostrophe may belong to its word.
+    marks = (data >= ord(" ")) & (data <= ord(".")) & (data != ord("'")) | (data == ord("\n"))
     places = np.flatnonzero(marks[2:]) + 2
     before = data[places - 1]
     maybe_space = (before >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)

@@ -93,17 +93,24 @@ def connecting_pairs(vectors: DataFrame, threshold: float, crowd_size: int = 500
     )
 
 
-def expand_copies(matches: DataFrame, originals: Originals) -> DataFrame:
-    """Turn matches between originals into all ordered pairs of rows, each row with itself too."""
+def expand_copies(matches: DataFrame, originals: Originals, ordered: bool = True) -> DataFrame:
+    """Turn matches between originals into pairs of rows.
+
+    If `ordered`, both orders come and each row is paired with itself; else only query < item.
+    """
+    sides = "2, query, item, item, query" if ordered else "1, query, item"
     between = materialize(
-        matches.selectExpr("stack(2, query, item, item, query) AS (a, b)", "similarity").union(
+        matches.selectExpr(f"stack({sides}) AS (a, b)", "similarity").union(
             originals.vectors.selectExpr("row_id", "row_id", "1D")
         )
     )
     members = originals.members
     from_rows = materialize(fan_out_join(between, members.toDF("query", "a"), "a", ("b", "query")))
-    return fan_out_join(from_rows, members.toDF("item", "b"), "b", ("query", "item")).select(
-        "query", "item", "similarity"
+    pairs = fan_out_join(from_rows, members.toDF("item", "b"), "b", ("query", "item"))
+    if ordered:
+        return pairs.select("query", "item", "similarity")
+    return pairs.where("a != b OR query < item").selectExpr(
+        "least(query, item) AS query", "greatest(query, item) AS item", "similarity"
     )
 
 

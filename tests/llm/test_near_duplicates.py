@@ -2,16 +2,18 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from filmkin.llm import neighborhoods
 from filmkin.llm.components import components
 from filmkin.llm.duckdb_sql import NEAR_DUPLICATE_DOCUMENTS
 from filmkin.llm.lsh_forest import Forest, neighbor_links
-from filmkin.llm.near_duplicates import Similarity, near_duplicate_groups
+from filmkin.llm.near_duplicates import near_duplicate_groups
 from filmkin.llm.queries import near_duplicate_documents
-from filmkin.llm.shingles import shingle_set
+from filmkin.llm.shingles import Similarity, shingle_set
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, words_of
 from tests.support import assert_same_rows, lowest_connected, rows_of, run_sql
 
@@ -56,6 +58,19 @@ def test_groups_equal_brute_force(spark, width, percent, block):
     assert rows_of(found) == brute_force(texts, width, percent)
 
 
+def test_a_crowd_around_one_template_is_read_once_and_never_paired(spark):
+    # Short additions are near copies of the template but not of each other; long ones of nothing.
+    template = prose(0, 100)
+    texts = [f"{template} {prose(seed, 12 + 12 * (seed % 2))}" for seed in range(1, 600)]
+    texts.insert(300, template)
+    with patch.object(neighborhoods, "spread", wraps=neighborhoods.spread) as to_tiles:
+        found = near_duplicate_groups(
+            documents(spark, enumerate(texts)), Similarity(3, 0.85, block_documents=40)
+        )
+    assert rows_of(found) == brute_force(texts, 3, 85)
+    assert sum(call.args[0].count() for call in to_tiles.call_args_list) < 1.2 * len(texts)
+
+
 def test_pairs_just_at_the_threshold_share_a_whole_label():
     forest, draw = Forest(0.85, 1e-4, seed=0), np.random.default_rng(1)
     shares = []

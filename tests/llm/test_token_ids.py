@@ -14,7 +14,8 @@ from filmkin.llm import token_ids
 from filmkin.llm.token_ids import WordEncoder
 from tests.llm.corpus import ODD_TEXTS, prose
 
-PARTS = [*"ab Zé.,'\n\n  \t\r1!\x85\xa0    　́\x1cΣ😀", "'s", "<|endoftext|>"]
+WIDE_SPACES = "\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+PARTS = [*"ab Zé.,'\n\n  \t\r01!-%\u0301\x1cΣ😀", *WIDE_SPACES, "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
