@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from filmkin.llm.components import components, with_component
 from filmkin.llm.lsh_forest import Forest, neighbor_links
 from filmkin.llm.neighborhoods import confirmed_links
-from filmkin.llm.shingles import Similarity, shingle_set
-from filmkin.llm.texts import small_batches, texts_of
+from filmkin.llm.shingles import Similarity, shingle_sets
+from filmkin.llm.texts import WORD, small_batches, texts_of
 from filmkin.sources.scratch import materialize
 
 _SKETCHES = pa.schema(
@@ -65,13 +65,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     forest = Forest(similarity.threshold, similarity.miss_chance, similarity.seed)
 
-    def sketch_text(text: bytes) -> tuple:
-        shingles = shingle_set(text, similarity.shingle_words)
-        return len(shingles), xxhash.xxh3_128_digest(shingles), *forest.labels(shingles)
-
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4 << 20):
-            rows = map(sketch_text, batch["text"].cast(pa.large_binary()).to_pylist())
+            rows = (
+                (len(shingles), xxhash.xxh3_128_digest(shingles), *forest.labels(shingles))
+                for shingles in shingle_sets(batch["text"], similarity.shingle_words)
+            )
             yield pa.record_batch([batch["doc_id"], *zip(*rows)], schema=_SKETCHES)
 
     return texts.mapInArrow(sketch, from_arrow_schema(_SKETCHES))
@@ -82,4 +81,4 @@ def _members(neighborhoods: DataFrame, sketches: DataFrame, texts: DataFrame) ->
     lowest = neighborhoods.select("component", "component").toDF("node", "component").distinct()
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     members = neighborhoods.union(lowest).toDF("doc_id", "neighborhood").join(sizes, "doc_id")
-    return materialize(members.join(texts, "doc_id"))
+    return materialize(members.join(texts.where(F.col("text").rlike(WORD)), "doc_id"))

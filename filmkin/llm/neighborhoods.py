@@ -1,134 +1,130 @@
 """Exact links within neighbourhoods of any size, without listing their pairs.
 
-A task gets two blocks of documents at most and returns one link per document. Most neighbourhoods
-are a single block. A crowd of several blocks is settled in three steps, the first two linear:
+A tile holds two blocks of documents at most, and its task returns one link per document. Most
+neighbourhoods are a single block. A crowd of several is settled through its `shared_prefixes`:
 
-1. Each block meets the crowd's most typical documents, which joins up near copies of one text.
-2. A document with too many shingles of its own, as when texts merely share a template, can reach
-   the threshold with no other and retires.
-3. Whatever is still outside the crowd's largest group meets all remaining blocks.
+1. Each document meets the most typical holder of its prefix, which joins up near copies of a text.
+2. The holders of a shingle that are outside its largest group meet the holders within their reach.
+
+So near copies, texts that share a template, and chains all cost linear work, however many of them
+the forest has put into one neighbourhood.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.llm.components import LINKS, components, with_component
-from filmkin.llm.shingles import Similarity, lowest_similar, shingle_set
-from filmkin.llm.texts import small_batches
+from filmkin.llm.prefixes import shared_prefixes
+from filmkin.llm.shingles import Similarity, lowest_similar, shingle_sets
 from filmkin.operators.joins import lookup_side, spread
 from filmkin.operators.ranking import top_per_group
 from filmkin.sources.scratch import materialize
 
-_HUBS = 4
+_DEPUTIES = 2
 
 
 def confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that span the groups among stored rows (doc_id, neighborhood, n_shingles, text)."""
-    sizes = materialize(members.groupBy("neighborhood").agg(_n_blocks(similarity)))
-    blocked = members.join(sizes, "neighborhood").withColumn(
-        "block", F.expr("pmod(xxhash64(doc_id), n_blocks)")
-    )
-    links = _compare(blocked.where("n_blocks = 1"), "array(block)", similarity)
-    if sizes.where("n_blocks > 1").isEmpty():
+    blocked = _in_blocks(members, "neighborhood", "doc_id", similarity)
+    whole = blocked.where("n_blocks = 1").withColumnRenamed("neighborhood", "tile")
+    links, crowds = _compare(whole, similarity), blocked.where("n_blocks > 1")
+    if crowds.isEmpty():
         return links
 
-    crowds = materialize(_with_own_shingles(blocked.where("n_blocks > 1"), similarity))
-    most_typical = [F.expr("n_own / n_shingles"), F.desc("n_shingles"), "doc_id"]
-    hubs = top_per_group(crowds, ["neighborhood"], most_typical, _HUBS).drop("rank")
-    visits = hubs.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
-    found = components(_compare(crowds.unionByName(visits), "array(block)", similarity))
-    open_rows = with_component(_able_to_link(crowds, similarity), "doc_id", found, "component")
-    return links.union(found).union(_link_outsiders(materialize(open_rows), similarity))
+    def compare(seats: DataFrame) -> DataFrame:
+        texts = crowds.select("doc_id", "text")
+        return _compare(materialize(seats.distinct()).join(texts, "doc_id"), similarity)
 
+    prefixes = materialize(shared_prefixes(crowds, similarity))
+    teams = _in_blocks(_followers(prefixes), "leader", "doc_id", similarity)
+    found = components(compare(_seats_with_leaders(teams)))
 
-def _n_blocks(similarity: Similarity) -> Column:
-    by_documents = F.count("*") / similarity.block_documents
-    by_shingles = F.sum("n_shingles") / similarity.block_shingles
-    return F.ceil(F.greatest(by_documents, by_shingles)).alias("n_blocks")
+    homes = teams.selectExpr("doc_id", "xxhash64(leader, block) AS home")
+    grouped = prefixes.join(with_component(homes, "doc_id", found, "component"), "doc_id")
+    return links.union(found).union(compare(_seats_across_groups(grouped, similarity)))
 
 
-def _with_own_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `n_own`, the number of a row's shingles that no other row has."""
+def _in_blocks(rows: DataFrame, group: str, unit: str, similarity: Similarity) -> DataFrame:
+    """Add a `block` out of the `n_blocks` of the row's `group`; a `unit` stays together."""
+    by_documents = F.count("*") / similarity.block_documents
+    by_shingles = F.sum("n_shingles") / similarity.block_shingles
+    sizes = (
+        rows.select(group, "doc_id", "n_shingles")
+        .distinct()
+        .groupBy(group)
+        .agg(F.ceil(F.greatest(by_documents, by_shingles)).alias("n_blocks"))
+    )
+    block = F.pmod(F.xxhash64(unit), "n_blocks")
+    return rows.join(materialize(sizes), group).withColumn("block", block)
 
-    def owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 << 20):
-            sets = _sets(batch["text"], similarity)
-            shingles, firsts, holders = np.unique(
-                np.concatenate(sets), return_index=True, return_counts=True
-            )
-            keys = np.repeat(batch["key"].to_numpy(), list(map(len, sets)))
-            yield pa.record_batch({"shingle": shingles, "key": keys[firsts], "holders": holders})
 
-    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    own = (
-        keyed.select("key", "text")
-        .mapInArrow(owners, "shingle long, key long, holders long")
-        .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.min("key").alias("key"))
-        .where("holders = 1")
-        .groupBy("key")
-        .agg(F.count("*").alias("n_own"))
+def _followers(prefixes: DataFrame) -> DataFrame:
+    """A shingle is led by its holder of greatest reach; a document follows its commonest leader."""
+    leader = F.expr("max_by(doc_id, struct(reach, doc_id)) AS leader")
+    return materialize(
+        prefixes.join(lookup_side(prefixes.groupBy("shingle").agg(leader)), "shingle")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.mode("leader", deterministic=True).alias("leader"))
     )
-    return keyed.join(own, "key", "left").fillna({"n_own": 0}).drop("key")
 
 
-def _able_to_link(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Own shingles add to every union and to no intersection, and a partner brings its own."""
-    least = crowds.groupBy("neighborhood").agg(F.min("n_own").alias("least_own"))
-    best_case = F.expr("(n_shingles - n_own) / (n_shingles + least_own)")
-    joined = crowds.join(lookup_side(least), "neighborhood")
-    return joined.where(best_case >= similarity.threshold - 1e-6)
+def _seats_with_leaders(teams: DataFrame) -> DataFrame:
+    """(doc_id, tile). A few followers visit each block too, in case the leader is unlike them."""
+    visits = (
+        top_per_group(teams, ["leader"], [F.xxhash64("doc_id")], _DEPUTIES)
+        .withColumn("doc_id", F.expr("explode(array(doc_id, leader))"))
+        .withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+        .drop("rank")
+    )
+    return teams.unionByName(visits).selectExpr("doc_id", "xxhash64(leader, block) AS tile")
 
 
-def _link_outsiders(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _seats_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """(doc_id, tile), such that any two similar documents of different groups share a tile."""
     largest = (
-        rows.groupBy("neighborhood", "component")
+        prefixes.groupBy("shingle", "component")
         .count()
-        .groupBy("neighborhood")
-        .agg(F.expr("max_by(component, struct(count, component)) AS largest"))
+        .groupBy("shingle")
+        .agg(F.expr("max_by(component, struct(count, component))"), F.count("*"))
+        .toDF("shingle", "largest", "n_groups")
+        .where("n_groups > 1")
     )
-    sided = rows.join(materialize(largest), "neighborhood").withColumn(
-        "is_outside", F.expr("component != largest")
+    contested = materialize(prefixes.join(lookup_side(largest), "shingle"))
+    outsiders = materialize(_within_reach(contested.where("component != largest"), contested))
+    partners = materialize(_within_reach(contested, outsiders))
+    left, right = (
+        _in_blocks(side, "neighborhood", "home", similarity).withColumnRenamed("block", name)
+        for side, name in ((outsiders, "left_block"), (partners, "right_block"))
     )
-    sides = (
-        sided.groupBy("neighborhood", "is_outside")
-        .agg(_n_blocks(similarity))
-        .groupBy("neighborhood")
-        .agg(F.expr("sum(if(is_outside, n_blocks, 0))"), F.sum("n_blocks"))
-        .toDF("neighborhood", "n_outer", "n_all")
-        .where("n_outer > 0")
+    return (
+        _within_reach(left, right, "right_block")
+        .unionByName(_within_reach(right, left, "left_block"))
+        .selectExpr("doc_id", "xxhash64(neighborhood, left_block, right_block) AS tile")
     )
-    block = F.expr("""CASE WHEN is_outside THEN pmod(xxhash64(doc_id), n_outer)
-        ELSE n_outer + pmod(xxhash64(doc_id), n_all - n_outer) END""")
-    reblocked = sided.join(materialize(sides), "neighborhood").withColumn("block", block)
-    return _compare(reblocked, "sequence(0L, if(is_outside, n_all, n_outer) - 1)", similarity)
 
 
-def _compare(blocked: DataFrame, partners: str, similarity: Similarity) -> DataFrame:
-    """Links that span the groups within each pair of a `block` and one of its `partners`."""
+def _within_reach(prefixes: DataFrame, others: DataFrame, *by: str) -> DataFrame:
+    """The `prefixes` that may have a partner in `others`, once for each value there of `by`."""
+    limits = others.groupBy("shingle", *by).agg(
+        F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest")
+    )
+    return (
+        prefixes.join(lookup_side(limits), "shingle")
+        .where("reach >= smallest AND n_shingles <= farthest")
+        .drop("smallest", "farthest")
+    )
+
+
+def _compare(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that span the groups within each tile of rows (tile, doc_id, text)."""
 
     def link(tile: pa.Table) -> pa.Table:
         ids = tile["doc_id"].to_numpy()
-        roots = lowest_similar(_sets(tile["text"], similarity), similarity.threshold)
+        roots = lowest_similar(shingle_sets(tile["text"], similarity.shingle_words), similarity)
         return pa.table({"source": ids, "target": ids[roots]}).filter(ids != ids[roots])
 
-    tile = ["neighborhood", "low", "high"]
-    tiles = blocked.withColumn("other", F.explode(F.expr(partners))).selectExpr(
-        "neighborhood",
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        "doc_id",
-        "text",
-    )
-    return spread(tiles, *tile).groupBy(*tile).applyInArrow(link, LINKS)
-
-
-def _sets(texts: pa.Array | pa.ChunkedArray, similarity: Similarity) -> list[np.ndarray]:
-    contents = texts.cast(pa.large_binary()).to_pylist()
-    return [shingle_set(text, similarity.shingle_words).view(np.int64) for text in contents]
+    tiles = spread(seated.select("tile", "doc_id", "text"), "tile")
+    return tiles.groupBy("tile").applyInArrow(link, LINKS)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from filmkin.llm.components import merge
 from filmkin.llm.texts import run_starts, window_hashes, word_hashes
@@ -30,6 +31,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
             raise ValueError(f"out of range: {self}")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold in whole numbers, so that a pair exactly at it is linked."""
+        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The distinct 64-bit hashes of `width` consecutive words; fewer words make one shingle."""
@@ -38,9 +44,14 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return hashes[run_starts(hashes)]
 
 
-def lowest_similar(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
-    """For each set, the first that a chain of similarities of `threshold` or more reaches."""
-    least = Fraction(threshold).limit_denominator(1_000_000)
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    """The `shingle_set` of each text."""
+    return [shingle_set(text, width) for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
+def lowest_similar(sets: Sequence[np.ndarray], similarity: Similarity) -> np.ndarray:
+    """For each set, the first that a chain of similar sets reaches."""
+    numerator, denominator = similarity.ratio
     sizes = np.array([len(members) for members in sets])
     overlaps = _overlaps(sets, sizes)
     roots = np.arange(len(sets))
@@ -48,7 +59,7 @@ def lowest_similar(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     for top in range(0, len(sets), step):
         shared = overlaps[top : top + step].astype(np.int64)
         union = sizes[top : top + step, None] + sizes - shared
-        rows, columns = np.nonzero(shared * least.denominator >= union * least.numerator)
+        rows, columns = np.nonzero(shared * denominator >= union * numerator)
         merge(roots, rows + top, columns)
     return roots
 

@@ -12,6 +12,7 @@ from filmkin.llm.components import components
 from filmkin.llm.duckdb_sql import NEAR_DUPLICATE_DOCUMENTS
 from filmkin.llm.lsh_forest import Forest, neighbor_links
 from filmkin.llm.near_duplicates import near_duplicate_groups
+from filmkin.llm.prefixes import shared_prefixes
 from filmkin.llm.queries import near_duplicate_documents
 from filmkin.llm.shingles import Similarity, shingle_set
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, words_of
@@ -38,6 +39,16 @@ def labelled(spark, texts):
     return table(spark, rows, "doc_id long, roots array<long>, branches array<int>"), forest.trees
 
 
+def seats_per_text(spark, texts) -> float:
+    """How often a text is sent to a tile on the way to the right groups."""
+    with patch.object(neighborhoods, "spread", wraps=neighborhoods.spread) as to_tiles:
+        found = near_duplicate_groups(
+            documents(spark, enumerate(texts)), Similarity(3, 0.85, block_documents=40)
+        )
+    assert rows_of(found) == brute_force(texts, 3, 85)
+    return sum(call.args[0].count() for call in to_tiles.call_args_list) / len(texts)
+
+
 @pytest.mark.parametrize("width, percent, block", [(3, 85, 25), (5, 80, 1024)])
 def test_groups_equal_brute_force(spark, width, percent, block):
     line = [f"w{n}" for n in range(400)]
@@ -63,12 +74,29 @@ def test_a_crowd_around_one_template_is_read_once_and_never_paired(spark):
     template = prose(0, 100)
     texts = [f"{template} {prose(seed, 12 + 12 * (seed % 2))}" for seed in range(1, 600)]
     texts.insert(300, template)
-    with patch.object(neighborhoods, "spread", wraps=neighborhoods.spread) as to_tiles:
-        found = near_duplicate_groups(
-            documents(spark, enumerate(texts)), Similarity(3, 0.85, block_documents=40)
-        )
-    assert rows_of(found) == brute_force(texts, 3, 85)
-    assert sum(call.args[0].count() for call in to_tiles.call_args_list) < 1.2 * len(texts)
+    assert seats_per_text(spark, texts) < 1.2
+
+
+def test_many_groups_in_one_crowd_are_not_paired_with_each_other(spark):
+    template = prose(0, 200)
+    pairs = [edited(f"{template} {prose(1 + seed // 2, 60)}", seed, 1) for seed in range(400)]
+    families = [edited(f"{template} {prose(999 + seed % 2, 25)}", seed, 1) for seed in range(400)]
+    assert seats_per_text(spark, pairs + families) < 1.5
+
+
+def test_similar_texts_share_a_prefix_shingle_within_reach(spark):
+    draw, words = random.Random(0), words_of(prose(0, 24))
+    texts = [" ".join(draw.sample(words, draw.randint(12, 24))) for _ in range(150)]
+    rows = table(spark, enumerate(texts), "doc_id long, text string").selectExpr(
+        "*", "7L AS neighborhood"
+    )
+    reaches = [{} for _ in texts]
+    for row in shared_prefixes(rows, Similarity(1, 0.8)).collect():
+        reaches[row.doc_id][row.shingle] = row.reach
+    assert max(map(len, reaches)) == 5
+    for (a, own), (b, other) in combinations(zip(map(set, map(words_of, texts)), reaches), 2):
+        if 5 * len(a & b) >= 4 * len(a | b):
+            assert any(own[s] >= len(b) and other[s] >= len(a) for s in own.keys() & other.keys())
 
 
 def test_pairs_just_at_the_threshold_share_a_whole_label():
