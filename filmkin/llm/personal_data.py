@@ -1,7 +1,7 @@
 """Finding and masking e-mail and IP addresses, card and phone numbers, plain or in disguise.
 
 The detectors run on the text as written and again on its `Undisguised` form, whose finds are
-mapped back to the characters as written.
+mapped back to the characters as written. Further digits next to a number count as a disguise too.
 
 A null text counts as empty. Texts of any length are read whole, in linear time. Each row is
 handled alone, so repeated rows give repeated results and no other column matters.
@@ -22,6 +22,8 @@ from filmkin.llm.disguises import Undisguised
 
 KINDS = ("email", "ip", "card", "phone")
 
+_Find = tuple[str, int, int]
+
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
 )
@@ -30,6 +32,14 @@ _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NUMERIC_RUN = re.compile(r"[+0-9][ ().0-9-]{15,}")
+# Cards in groups must start as those of the large issuers do, which rules out lists of years.
+_USUAL_LAYOUT = re.compile(
+    r"""(?P<phone>\+[0-9](?:[ ().-]{0,3}[0-9]){9}(?:[.-]?[0-9])*+)
+    | (?<![0-9.])(?P<card>[0-9]{14,19}
+        | [3-6][0-9]{3}(?:(?:[ -][0-9]{4}){3} | [ -][0-9]{6}[ -][0-9]{4,5}))(?![0-9])""",
+    re.VERBOSE,
+)
 
 
 class Span(NamedTuple):
@@ -66,10 +76,10 @@ def find_spans(text: str) -> list[Span]:
     """`personal_spans` of one text. Undoing disguises only ever adds spans."""
     spans = {found: Span(*found, False) for found in _detect(text)}
     plain = Undisguised(text)
-    if plain.text != text:
-        for kind, start, end in _detect(plain.text):
-            found = (kind, *plain.source_span(start, end))
-            spans.setdefault(found, Span(*found, True))
+    undisguised = list(spans if plain.text == text else _detect(plain.text))
+    for kind, start, end in [*undisguised, *_among_digits(plain.text, undisguised)]:
+        found = (kind, *plain.source_span(start, end))
+        spans.setdefault(found, Span(*found, True))
     return sorted(spans.values(), key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
@@ -83,20 +93,27 @@ def mask(text: str) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _detect(text: str) -> Iterator[tuple[str, int, int]]:
+def _detect(text: str) -> Iterator[_Find]:
     """Leftmost matches that don't overlap within a kind; one that fails its check is dropped."""
     yield from _emails(text)
     if any(digit in text for digit in string.digits):
-        for kind, pattern, is_valid in (
-            ("ip", _IP, _is_ip),
-            ("card", _CARD, _is_card),
-            ("phone", _PHONE, _is_phone),
-        ):
+        for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)):
             matches = pattern.finditer(text)
-            yield from ((kind, *match.span()) for match in matches if is_valid(match[0]))
+            yield from ((kind, *match.span()) for match in matches if _CHECKS[kind](match[0]))
+
 
+def _among_digits(text: str, known: list[_Find]) -> Iterator[_Find]:
+    """Numbers in a usual layout that `_detect` misses, as it does a card ahead of its expiry."""
+    edges = {(kind, edge) for kind, *span in known for edge in span}
+    for run in _NUMERIC_RUN.finditer(text):
+        for match in _USUAL_LAYOUT.finditer(text, *run.span()):
+            kind = match.lastgroup
+            is_new = edges.isdisjoint((kind, edge) for edge in match.span())
+            if is_new and _CHECKS[kind](match[0]):
+                yield kind, *match.span()
 
-def _emails(text: str) -> Iterator[tuple[str, int, int]]:
+
+def _emails(text: str) -> Iterator[_Find]:
     """Searching from the @ outwards avoids rescanning a long word from each of its letters."""
     floor = 0
     for domain in _MAIL_DOMAIN.finditer(text):
@@ -124,3 +141,6 @@ def _is_card(number: str) -> bool:
 
 def _is_phone(number: str) -> bool:
     return 10 <= sum(map(str.isdigit, number)) <= 15
+
+
+_CHECKS = {"ip": _is_ip, "card": _is_card, "phone": _is_phone}

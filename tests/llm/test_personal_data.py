@@ -90,12 +90,28 @@ def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguised):
         "One, two, three: someone plus nine others met at noon. Net gain 1.2.3 at last",
         "Привет, это обычный русский текст про версию 3.14",
         "999.1.1.1 and 4111 1111 1111 1112 and +1 555 and surplus 12025550143",
+        " ".join(map(str, range(1900, 2100))),
+        "Order 99994111111111111111 of 4111 1111 1111 1112 0000",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
     assert find_spans(text) == [] and mask(text) == text
 
 
+@pytest.mark.parametrize(
+    "text, wanted",
+    [
+        ("+1 (202) 555-0143 192.0.2.17", "[PHONE] [IP]"),
+        ("+1 202 555 0143 4111 1111 1111 1111", "[PHONE] [CARD]"),
+        ("192.0.2.17 4111111111111111 4012888888881881", "[IP] [CARD] [CARD]"),
+        ("4111-1111-1111-1111 12/30", "[CARD] 12/30"),
+        ("+49 30 1234 567 890", "[PHONE]"),
+    ],
+)
+def test_numbers_that_run_together_are_each_found_once(text, wanted):
+    assert mask(text) == wanted and len(find_spans(text)) == wanted.count("[")
+
+
 def test_a_lone_article_does_not_extend_a_number():
     assert mask("+1 (202) 555-0143 un ami") == "[PHONE] un ami"
 
@@ -120,10 +136,18 @@ def test_odd_rows_and_empty_tables(spark):
 
 
 def test_the_report_on_the_sample(spark, sample_dir):
+    def listed(spans) -> str:
+        return ",".join("%s:%d:%d" % span for span in sorted(spans, key=lambda span: span[1]))
+
     wanted = []
     for row in stored_rows(sample_dir, "documents"):
         spans = plain_spans(row["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        taken_alone = [
+            (kind, *number.span())
+            for number in re.finditer(r"\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b", row["text"])
+            for kind, _, _ in plain_spans(number[0])
+        ]
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
-        wanted.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        wanted.append((row["doc_id"], *counts, digest, listed(dict.fromkeys(spans + taken_alone))))
     assert rows_of(personal_data_report(spark, sample_dir)) == sorted(wanted)
