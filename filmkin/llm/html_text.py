@@ -7,11 +7,9 @@ stretch from where that sum surges to where it dives back to nothing.
 
 from __future__ import annotations
 
-import html
-import re
 from collections import Counter
-from collections.abc import Iterator
 from itertools import pairwise
+from math import sqrt
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -20,68 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HTML elements by the part that they play here.
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_CONTAINERS = set("article aside body center div footer form header main nav section td".split())
-_BLOCKS = _CONTAINERS | set(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure "
-    "h1 h2 h3 h4 h5 h6 hr li ol p pre summary table th tr ul".split()
-)
-_ENDED_BY_THEIR_LIKE = set("a dd dt li option td th tr".split())
-_FURNITURE = set(
-    "aside audio button canvas dialog footer form label menu nav object select svg template "
-    "video".split()
-)
-# Words by which a class, id or role announces something other than the article.
-_FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disqus foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Names that start like this describe what an element is about or lies beside, not what it is.
-_QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+from filmkin.llm.markup import ARTICLE, MAIN, PAGE, Line, Scope, has_headline, strip_markup
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)
-      (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>?
-    | <[!?][^>]*>?
-    | (?P<text>.[^<]*)""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
-_PAGE, _MAIN, _ARTICLE = range(3)
 _BLANK_LINES_PER_STEP = 2
-_MAX_PATH = 64
-_HEADLINE_BONUS = 8
-
-
-class _Scope(NamedTuple):
-    """An open element, and what holds for the text inside it.
+# Where several stretches surge, these factors favour the likelier place of an article.
+_ZONE_BONUS = {PAGE: 1, MAIN: 4, ARTICLE: 8}
+_HEADLINE_BONUS, _AFTER_HEADLINE_BONUS = 8, 3
 
-    Elements are known by their position. `containers` are the open ones and `path` their labels;
-    `marks` are the two outermost open elements that seem to be no part of the article.
-    """
-
-    name: str = ""
-    containers: tuple[int, ...] = ()
-    path: tuple[str, ...] = ()
-    zone: int = _PAGE
-    marks: tuple[int, ...] = ()
-    is_link: bool = False
-    block: str = ""
 
+class _Stretch(NamedTuple):
+    """The lines between a rise of the window sum and its dive."""
 
-class _Line(NamedTuple):
-    text: str
-    length: int
-    scope: _Scope
+    lines: list[Line]
+    surges: bool
 
 
 def main_text(page: Column | str, window: int = 3, surge: int = 80) -> Column:
@@ -106,151 +55,75 @@ def main_text(page: Column | str, window: int = 3, surge: int = 80) -> Column:
 
 def extract_article(page: str, window: int = 3, surge: int = 80) -> str:
     """`main_text` of one page."""
-    lines = _eligible(list(_strip_markup(page)))
-    if not lines:
+    stretches = _stretches(strip_markup(page), window, surge)
+    if not stretches:
         return ""
-    stretches = _stretches(lines, window, surge)
-    main = max((stretch for stretch, surges in stretches if surges), key=_weight)
-    home = max(main, key=lambda line: line.length).scope
+    before, main = max(pairwise([_Stretch([], False), *stretches]), key=lambda two: _weight(*two))
+    amounts = _text_by_container(main.lines)
+    home = max(main.lines, key=lambda line: amounts[line.scope.containers]).scope
+    heading = before if has_headline(before.lines) and not has_headline(main.lines) else main
+    headed = {line.scope.containers for line in heading.lines if has_headline([line])}
+
+    def is_home(scope: Scope) -> bool:
+        """In the article's container, or in a like one under the same headline."""
+        is_sibling = scope.path == home.path and scope.containers[:-1] in headed
+        return is_sibling or not _steps(home, scope)
+
     kept = []
-    for (stretch, surges), (following, _) in pairwise([*stretches, (None, False)]):
+    for lines, surges in stretches:
         # Something foreign may interrupt the article, which then goes on in the same container.
-        is_home = not all(_steps(home, line.scope) for line in stretch)
-        is_title = following is main and _has_headline(stretch) and not _has_headline(main)
-        if is_home and (surges or len(home.path) > 1) or is_title:
-            kept += stretch
+        at_home = [place for place, line in enumerate(lines) if is_home(line.scope)]
+        if at_home and (surges or len(home.path) > 1):
+            # After more than a lead, a tail in nested containers is a thread of comments.
+            end = at_home[-1] + 1
+            is_nested = any(len(line.scope.path) > len(home.path) + 1 for line in lines[end:])
+            kept += lines[:end] if is_nested and len(at_home) > 2 else lines
+        elif lines is heading.lines:
+            kept += lines
     return "\n".join(line.text for line in kept)
 
 
-def _eligible(lines: list[_Line]) -> list[_Line]:
-    """The lines of the innermost zone with text: the article, the main part or the whole page.
-
-    An element that holds a headline and every line of the page is no sidebar, whatever its name.
-    """
-    marks = {line.scope.marks[:1] for line in lines if line.length}
-    allowed = len(*marks) if len(marks) == 1 and _has_headline(lines) else 0
-    lines = [line for line in lines if len(line.scope.marks) <= allowed]
-    zone = max((line.scope.zone for line in lines if line.length), default=None)
-    return [line for line in lines if line.scope.zone == zone]
-
-
-def _stretches(lines: list[_Line], window: int, surge: int) -> list[tuple[list[_Line], bool]]:
-    """The lines between each rise of the window sum and its dive, and whether it surges there."""
+def _stretches(lines: list[Line], window: int, surge: int) -> list[_Stretch]:
+    """Sum the line lengths over the window, and cut the page wherever that sum is nothing."""
+    if not lines:
+        return []
     n_lines = Counter(line.scope.containers for line in lines)
 
-    def steps(a: _Scope, b: _Scope) -> int:
+    def steps(a: Scope, b: Scope) -> int:
         are_paragraphs = all(one.block == "div" and n_lines[one.containers] == 1 for one in (a, b))
         return 0 if are_paragraphs and a.containers[:-1] == b.containers[:-1] else _steps(a, b)
 
     gaps = [0, *(steps(last.scope, line.scope) for last, line in pairwise(lines))]
     rows = np.cumsum(1 + _BLANK_LINES_PER_STEP * np.array(gaps))
     lengths = np.zeros(rows[-1] + 2, np.int64)
-    lengths[rows] = [line.length for line in lines]
+    lengths[rows] = [line.length * _ZONE_BONUS[line.scope.zone] for line in lines]
     sums = np.convolve(lengths, np.ones(window, np.int64))
     bar = min(surge, sums.max())
     found = []
     for rise, dive in np.flatnonzero(np.diff(sums > 0)).reshape(-1, 2) + 1:
         first, stop = np.searchsorted(rows, [rise, dive - window + 1])
-        found.append((lines[first:stop], sums[rise:dive].max() >= bar))
+        found.append(_Stretch(lines[first:stop], sums[rise:dive].max() >= bar))
     return found
 
 
-def _steps(a: _Scope, b: _Scope) -> int:
-    """The containers left and entered between two places; a series of like ones counts as one."""
-    if a.path == b.path and a.path[-1:] != ("div",):
+def _steps(a: Scope, b: Scope) -> int:
+    """The containers and zones left and entered between two places; like ones count as one."""
+    if a.path == b.path and a.path[-1:] not in [("div",), ("td",)] and a.zone != ARTICLE:
         return 0
-    return len(a.path) + len(b.path) - 2 * len(commonprefix([a.containers, b.containers]))
-
-
-def _has_headline(lines: list[_Line]) -> bool:
-    return any(line.scope.block == "h1" for line in lines)
-
-
-def _weight(stretch: list[_Line]) -> int:
-    return sum(line.length for line in stretch) * (_HEADLINE_BONUS if _has_headline(stretch) else 1)
-
-
-def _strip_markup(page: str) -> Iterator[_Line]:
-    """A line for each block with text. Links add no length, and a listed link is a menu entry."""
-    for parts in _blocks(page):
-        scopes = [scope for part, scope in parts if part.strip()]
-        if not scopes:
-            continue
-        scope = min(scopes, key=lambda each: len(each.marks))
-        parts = [(part, each) for part, each in parts if len(each.marks) <= len(scope.marks)]
-        text = " ".join("".join(part for part, _ in parts).split())
-        unlinked = "".join(part for part, each in parts if not each.is_link)
-        is_prose = any(map(str.isalnum, unlinked)) or not any(each.is_link for _, each in parts)
-        if is_prose or scope.block == "h1" and scope.zone == _ARTICLE:
-            yield _Line(text, min(len(text), len(unlinked)) or len(text), scope)
-        elif scope.block != "li":
-            yield _Line(text, 0, scope)
-
-
-def _blocks(page: str) -> Iterator[list[tuple[str, _Scope]]]:
-    """The decoded parts of each block. Open elements end with their parent."""
-    stack, n_open, parts = [_Scope()], Counter(), []
-
-    def close(name: str) -> None:
-        while n_open[name]:
-            closed = stack.pop().name
-            n_open[closed] -= 1
-            if closed == name:
-                return
-
-    for token in _MARKUP.finditer(_OVERLONG_REFERENCE.sub("\ufffd", page)):
-        _, is_end, name, attributes, text = token.groups()
-        if text:
-            parts.append((html.unescape(text), stack[-1]))
-        if not name:
-            continue
-        name = name.lower()
-        if name in _BLOCKS and parts:
-            yield parts
-            parts = []
-        if name in _BLOCKS and name != "br":
-            close("p")
-        if is_end or name in _ENDED_BY_THEIR_LIKE and name in (stack[-1].name, stack[-1].block):
-            close(name)
-        if not (is_end or name in _VOID or attributes.endswith(('"/', "'/", " /"))):
-            stack.append(_enter(stack[-1], name, attributes, token.start()))
-            n_open[name] += 1
-    yield parts
+    shared = len(commonprefix([a.containers, b.containers]))
+    return len(a.path) + len(b.path) - 2 * shared + (a.zone != b.zone)
 
 
-def _enter(outer: _Scope, name: str, attribute_text: str, position: int) -> _Scope:
-    attributes = {
-        key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text.lower())
-    }
-    zones = {"main": _MAIN, "article": _ARTICLE}
-    zone = zones.get(name) or zones.get(attributes.get("role"), _PAGE)
-    marks = () if zone == _MAIN else outer.marks
-    if len(marks) < 2 and _is_furniture(outer, name, attributes):
-        marks = (*marks, position)
-    containers, path = outer.containers, outer.path
-    if name in _CONTAINERS and outer.zone != _ARTICLE and len(path) < _MAX_PATH:
-        label = attributes.get("class") or attributes.get("id", "")
-        containers, path = (*containers, position), (*path, f"{name} {label}".strip())
-    is_link = outer.is_link or name == "a" and "href" in attributes
-    block = name if name in _BLOCKS else outer.block
-    return _Scope(name, containers, path, max(zone, outer.zone), marks, is_link, block)
+def _weight(before: _Stretch, stretch: _Stretch) -> float:
+    """Text counts for less if it is scattered over containers, as teasers and comments are."""
+    amounts = _text_by_container(stretch.lines)
+    bonus = _AFTER_HEADLINE_BONUS if has_headline(before.lines) and not before.surges else 1
+    bonus = _HEADLINE_BONUS if has_headline(stretch.lines) else bonus
+    return stretch.surges * bonus * amounts.total() / sqrt(len(amounts))
 
 
-def _is_furniture(outer: _Scope, name: str, attributes: dict[str, str]) -> bool:
-    if name in ("html", "body", "main"):
-        return False
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    words = {
-        word
-        for label in labels
-        if not label.startswith(_QUALIFIERS)
-        for word in re.split("[-_]", label.rstrip("0123456789"))
-    }
-    return bool(
-        name in _FURNITURE
-        or words & _FURNITURE_NAMES
-        or outer.zone == _PAGE and "header" in (name, *words)
-        or outer.zone == _ARTICLE and name == "article"
-        or "hidden" in attributes
-        or _HIDING_STYLE.search(attributes.get("style", ""))
-    )
+def _text_by_container(lines: list[Line]) -> Counter:
+    amounts = Counter()
+    for line in lines:
+        amounts[line.scope.containers] += line.length * _ZONE_BONUS[line.scope.zone]
+    return amounts

@@ -39,6 +39,15 @@ LAYOUTS = {
     "unclosed": f"<ARTICLE><H1>Title</H1><P><B>{A}<BR><P>Short.<P>{B}<FOOTER>{OTHER}",
     "scripted": f'<script>let a = "<p>{OTHER}</p>"</script><!-- <p>{OTHER}</p> -->{STORY}'
     f'<p hidden>{OTHER}<p style="display: none">{OTHER}</p><style>p > a {{}}</style>',
+    "bare cells": f"<table><tr><td>{OTHER}<td>{STORY}<td>{C}<tr><td>Imprint</table>",
+    "teasers": f"<div class=c>{STORY}</div><div>{f'<article><p>{OTHER}</article>' * 4}</div>",
+    "two articles": f"<article>{STORY}</article><article><h3>reader</h3><p>{OTHER}</article>",
+    "loose footer": f"<article>{STORY}</article><p>{OTHER}</p>",
+    "nested replies": f"<div class=c>{STORY}<div class=d><h3>5 readers</h3>{REPLIES}</div></div>",
+    "long thread": f"<div class=c>{STORY}</div><div class=d>{REPLIES * 20}</div>",
+    "wrapped paragraphs": f"<div><h1>Title</h1><div><p>{A}</div><div><p>Short.</div>"
+    f"<div><p>{B}</div></div><div><div><p>{OTHER}</div></div>",
+    "nested body": f"<div><h1>Title</h1><p>{A}<div class=b><h2>Short.</h2><div class=p>{B}</div>",
     "listed links": f'<article>{STORY}<ul><li><a href="/1">{C}</a><li><a href="/2">b</a></ul>',
 }
 
