@@ -33,7 +33,8 @@ _BLOCKS = (
 # Sums of this many products of int8 codes are below 2^24, and so exact in 32-bit floats.
 _EXACT_DIMENSIONS = 1024
 _CELLS_AT_ONCE = 1 << 20
-_ROUNDING_SLACK = 1e-9
+# Far more than scaling and adding those sums in 32-bit floats can lose.
+_ROUNDING_SLACK = 1e-5
 
 
 class Quantized(NamedTuple):
@@ -106,19 +107,29 @@ def possible_pairs(
     left: Quantized, right: Quantized, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of each side whose cosine may reach `threshold`; of one block, each pair once."""
-    right_codes = right.codes.T.astype(np.float32)
+    right_codes, right_scales = right.codes.T.astype(np.float32), right.scales.astype(np.float32)
+    threshold -= _ROUNDING_SLACK
     step = max(1, _CELLS_AT_ONCE // len(right.codes))
     for top in range(0, len(left.codes), step):
         codes, scales, errors = (part[top : top + step] for part in left)
-        bounds = np.zeros((len(codes), len(right.codes)))
-        for first in range(0, len(right_codes), _EXACT_DIMENSIONS):
-            some = slice(first, first + _EXACT_DIMENSIONS)
-            bounds += codes[:, some].astype(np.float32) @ right_codes[some]
-        bounds *= np.outer(scales, right.scales)
-        bounds += errors[:, None] + np.outer(1 + errors, right.errors)
-        rows, columns = np.nonzero(bounds >= threshold - _ROUNDING_SLACK)
-        is_new = rows + top < columns if left is right else slice(None)
-        yield rows[is_new] + top, columns[is_new]
+        products = _code_products(codes.astype(np.float32), right_codes)
+        products *= right_scales
+        # The largest error of the other side settles nearly all pairs in one comparison.
+        bars = (threshold - errors - (1 + errors) * right.errors.max()) / scales
+        cells = np.flatnonzero(products >= bars.astype(np.float32)[:, None])
+        rows, columns = np.divmod(cells, len(right.codes))
+        margins = errors[rows] + (1 + errors[rows]) * right.errors[columns]
+        is_open = products.ravel()[cells] * scales[rows] + margins >= threshold
+        if left is right:
+            is_open &= rows + top < columns
+        yield rows[is_open] + top, columns[is_open]
+
+
+def _code_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    products = left[:, :_EXACT_DIMENSIONS] @ right[:_EXACT_DIMENSIONS]
+    if len(right) > _EXACT_DIMENSIONS:
+        products += _code_products(left[:, _EXACT_DIMENSIONS:], right[_EXACT_DIMENSIONS:])
+    return products
 
 
 def _in_blocks(originals: DataFrame, block_rows: int, block_values: int) -> DataFrame:
