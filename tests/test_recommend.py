@@ -175,10 +175,12 @@ def test_ties_at_the_vocabulary_cap_go_by_code_points(spark, partitions):
     assert held == {0: ["a"], 1: ["a", "b"], 2: ["a", "c"], 3: []}
 
 
-def test_without_a_stop_word_table_sparks_english_list_applies(spark, tmp_path):
+def test_a_missing_stop_word_table_is_reported_unless_sparks_list_is_chosen(spark, tmp_path):
     add_file(tmp_path, "movies", MOVIES[:1])
     add_file(tmp_path, "credits", CREDITS[:1])
-    tokens = Workspace(spark, tmp_path).tokens(PLOT_HASHED).first().tokens
+    with pytest.raises(FileNotFoundError, match="no stop words"):
+        Workspace(spark, tmp_path).tokens(PLOT_HASHED)
+    tokens = Workspace(spark, tmp_path, stop_words="english").tokens(PLOT_HASHED).first().tokens
     assert tokens == ["detective", "hunts", "smuggler", "harbor."]
 
 
