@@ -140,6 +140,22 @@ class Table:
         base, later = self._live()
         return (base + later)[-1].label
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders of all but the last `keep` versions, which their owner may delete.
+
+        A version stays for as long as a later one counts as a change to it.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        writes, starts, label = self._writes(), [], None
+        for count, write in enumerate(writes, start=1):
+            is_whole = write.kind == _BASE and write.part == write.parts
+            if is_whole and not (label and write.label.startswith(f"{label}-")):
+                starts.append(count - int(write.parts))
+                label = write.label
+        first_kept = starts[-keep] if len(starts) >= keep else 0
+        return [self._folder(write) for write in writes[:first_kept]]
+
     def _writes(self) -> list[_Write]:
         names = filesystem.folders_holding(self.spark, self.path, _MARKER)
         return [_Write(*name.split(".")) for name in names]
