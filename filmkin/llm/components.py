@@ -28,12 +28,15 @@ def merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(node, component) for the linked nodes that aren't the lowest of their component.
 
-    Bounded shares of the links are first reduced to stars, which leaves the joins little to do.
+    Bounded shares of the links are first reduced to stars. Those of one share never touch, so
+    joins are needed only to unite the stars of different shares.
     """
     stored = materialize(links.select("source", "target"))
     shares = max(1, ceil(stored.count() / links_per_task))
     share = F.pmod(F.xxhash64("source", "target"), F.lit(shares))
-    return connected_components(stored.groupBy(share).applyInArrow(_stars, LINKS))
+    stars = stored.groupBy(share).applyInArrow(_stars, LINKS).where("source != target")
+    united = connected_components(stars) if shares > 1 else materialize(stars)
+    return united.toDF("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, found: DataFrame, name: str) -> DataFrame:

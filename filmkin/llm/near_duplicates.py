@@ -20,6 +20,7 @@ from filmkin.llm.lsh_forest import Forest, neighbor_links
 from filmkin.llm.neighborhoods import confirmed_links
 from filmkin.llm.shingles import Similarity, shingle_sets
 from filmkin.llm.texts import WORD, small_batches, texts_of
+from filmkin.operators.ranking import top_per_group
 from filmkin.sources.scratch import materialize
 
 _SKETCHES = pa.schema(
@@ -46,15 +47,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = texts_of(docs).dropna()
     sketches = materialize(_sketch(texts, similarity))
-    originals = materialize(
-        sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    )
-    labelled = sketches.join(originals, ["doc_id", "digest"], "left_semi")
+    worded = sketches.where("n_shingles > 0")
+    labelled = materialize(top_per_group(worded, ["digest"], ["doc_id"], 1))
     neighborhoods = components(neighbor_links(labelled))
-    found = components(confirmed_links(_members(neighborhoods, sketches, texts), similarity))
+    found = components(confirmed_links(_members(neighborhoods, texts), similarity))
 
     # Documents without shingles have no original, so each stands for itself.
-    copies = sketches.join(originals.toDF("digest", "original"), "digest", "left").selectExpr(
+    originals = labelled.selectExpr("digest", "doc_id AS original")
+    copies = sketches.join(originals, "digest", "left").selectExpr(
         "doc_id", "n_shingles", "ifnull(original, doc_id) AS original"
     )
     return with_component(copies, "original", found, "component_id").selectExpr(
@@ -76,9 +76,12 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, from_arrow_schema(_SKETCHES))
 
 
-def _members(neighborhoods: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Stored rows (doc_id, neighborhood, n_shingles, text) of all documents with a neighbour."""
+def _members(neighborhoods: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stored rows (doc_id, neighborhood, text, n_shingles) of all documents with a neighbour.
+
+    Here `n_shingles` only sizes blocks of work, so its upper bound, the number of words, will do.
+    """
     lowest = neighborhoods.select("component", "component").toDF("node", "component").distinct()
-    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    members = neighborhoods.union(lowest).toDF("doc_id", "neighborhood").join(sizes, "doc_id")
-    return materialize(members.join(texts.where(F.col("text").rlike(WORD)), "doc_id"))
+    members = neighborhoods.union(lowest).toDF("doc_id", "neighborhood")
+    worded = members.join(texts.where(F.col("text").rlike(WORD)), "doc_id")
+    return materialize(worded.withColumn("n_shingles", F.regexp_count("text", F.lit(WORD))))

@@ -28,37 +28,44 @@ _DEPUTIES = 2
 
 def confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that span the groups among stored rows (doc_id, neighborhood, n_shingles, text)."""
-    blocked = _in_blocks(members, "neighborhood", "doc_id", similarity)
-    whole = blocked.where("n_blocks = 1").withColumnRenamed("neighborhood", "tile")
-    links, crowds = _compare(whole, similarity), blocked.where("n_blocks > 1")
-    if crowds.isEmpty():
+    crowded = _count_blocks(members, "neighborhood", similarity).where("n_blocks > 1")
+    crowded = materialize(crowded)
+    whole = members.join(crowded, "neighborhood", "left_anti")
+    links = _compare(whole.withColumnRenamed("neighborhood", "tile"), similarity)
+    if crowded.isEmpty():
         return links
+    crowds = materialize(members.join(crowded, "neighborhood", "left_semi"))
 
     def compare(seats: DataFrame) -> DataFrame:
         texts = crowds.select("doc_id", "text")
         return _compare(materialize(seats.distinct()).join(texts, "doc_id"), similarity)
 
     prefixes = materialize(shared_prefixes(crowds, similarity))
-    teams = _in_blocks(_followers(prefixes), "leader", "doc_id", similarity)
+    followers = _followers(prefixes)
+    teams = _in_blocks(followers, _count_blocks(followers, "leader", similarity), "doc_id")
     found = components(compare(_seats_with_leaders(teams)))
 
     homes = teams.selectExpr("doc_id", "xxhash64(leader, block) AS home")
     grouped = prefixes.join(with_component(homes, "doc_id", found, "component"), "doc_id")
-    return links.union(found).union(compare(_seats_across_groups(grouped, similarity)))
+    contested = _contested(materialize(grouped))
+    outsiders = materialize(_within_reach(contested.where("component != largest"), contested))
+    if not outsiders.isEmpty():
+        links = links.union(compare(_seats_across_groups(outsiders, contested, similarity)))
+    return links.union(found)
 
 
-def _in_blocks(rows: DataFrame, group: str, unit: str, similarity: Similarity) -> DataFrame:
-    """Add a `block` out of the `n_blocks` of the row's `group`; a `unit` stays together."""
+def _count_blocks(documents: DataFrame, group: str, similarity: Similarity) -> DataFrame:
+    """(`group`, n_blocks) for rows that are one document each."""
     by_documents = F.count("*") / similarity.block_documents
     by_shingles = F.sum("n_shingles") / similarity.block_shingles
-    sizes = (
-        rows.select(group, "doc_id", "n_shingles")
-        .distinct()
-        .groupBy(group)
-        .agg(F.ceil(F.greatest(by_documents, by_shingles)).alias("n_blocks"))
-    )
-    block = F.pmod(F.xxhash64(unit), "n_blocks")
-    return rows.join(materialize(sizes), group).withColumn("block", block)
+    n_blocks = F.ceil(F.greatest(by_documents, by_shingles))
+    return documents.groupBy(group).agg(n_blocks.alias("n_blocks"))
+
+
+def _in_blocks(rows: DataFrame, counts: DataFrame, unit: str) -> DataFrame:
+    """Store the rows with a `block` out of their group's `n_blocks`; a `unit` stays together."""
+    counted = rows.join(lookup_side(counts), counts.columns[0])
+    return materialize(counted.withColumn("block", F.pmod(F.xxhash64(unit), "n_blocks")))
 
 
 def _followers(prefixes: DataFrame) -> DataFrame:
@@ -82,8 +89,8 @@ def _seats_with_leaders(teams: DataFrame) -> DataFrame:
     return teams.unionByName(visits).selectExpr("doc_id", "xxhash64(leader, block) AS tile")
 
 
-def _seats_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, tile), such that any two similar documents of different groups share a tile."""
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The `prefixes` whose shingle is held in several groups, with the `largest` of those."""
     largest = (
         prefixes.groupBy("shingle", "component")
         .count()
@@ -92,13 +99,21 @@ def _seats_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFra
         .toDF("shingle", "largest", "n_groups")
         .where("n_groups > 1")
     )
-    contested = materialize(prefixes.join(lookup_side(largest), "shingle"))
-    outsiders = materialize(_within_reach(contested.where("component != largest"), contested))
-    partners = materialize(_within_reach(contested, outsiders))
-    left, right = (
-        _in_blocks(side, "neighborhood", "home", similarity).withColumnRenamed("block", name)
-        for side, name in ((outsiders, "left_block"), (partners, "right_block"))
-    )
+    return materialize(prefixes.join(lookup_side(largest), "shingle"))
+
+
+def _seats_across_groups(
+    outsiders: DataFrame, contested: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """(doc_id, tile), such that any two similar documents of different groups share a tile."""
+
+    def blocked(side: DataFrame, name: str) -> DataFrame:
+        documents = side.select("neighborhood", "doc_id", "n_shingles").distinct()
+        counts = _count_blocks(documents, "neighborhood", similarity)
+        return _in_blocks(side, counts, "home").withColumnRenamed("block", name)
+
+    left = blocked(outsiders, "left_block")
+    right = blocked(materialize(_within_reach(contested, outsiders)), "right_block")
     return (
         _within_reach(left, right, "right_block")
         .unionByName(_within_reach(right, left, "left_block"))

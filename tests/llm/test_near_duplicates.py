@@ -123,10 +123,11 @@ def test_a_shared_passage_does_not_make_one_neighborhood(spark):
     assert len(lowest_connected(links)) < 75
 
 
-def test_components_span_shares_of_the_links(spark):
+@pytest.mark.parametrize("links_per_task", [40, 300])
+def test_components_are_the_same_for_any_number_of_shares(spark, links_per_task):
     draw = random.Random(0)
     links = [(draw.randrange(400), draw.randrange(400)) for _ in range(300)]
-    found = components(table(spark, links, "source long, target long"), links_per_task=40)
+    found = components(table(spark, links, "source long, target long"), links_per_task)
     assert rows_of(found) == sorted((a, b) for a, b in lowest_connected(links).items() if a != b)
 
 
