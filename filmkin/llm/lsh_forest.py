@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.llm.texts import run_starts, scramble
-from filmkin.operators.joins import lookup_side
 from filmkin.sources.scratch import materialize
 
 DEPTH, ROOT_DEPTH = 8, 4
@@ -71,8 +70,12 @@ def neighbor_links(labelled: DataFrame) -> DataFrame:
     )
     # The sort cuts a crowded label into many batches, whose ends are tied together again.
     ends = sightings.where("target IS NULL").select("root", "branch", "source")
-    firsts = ends.groupBy("root", "branch").agg(F.min("source").alias("target"))
-    ties = ends.join(lookup_side(firsts), ["root", "branch"])
+    cut_labels = materialize(
+        ends.groupBy("root", "branch")
+        .agg(F.min("source").alias("target"), F.max("source").alias("last"))
+        .where("target < last")
+    )
+    ties = ends.join(cut_labels, ["root", "branch"])
     return agreed.select("source", "target").union(ties.select("source", "target"))
 
 

@@ -7,7 +7,8 @@ neighbourhoods are a single block. A crowd of several is settled through its `sh
 2. The holders of a shingle that are outside its largest group meet the holders within their reach.
 
 So near copies, texts that share a template, and chains all cost linear work, however many of them
-the forest has put into one neighbourhood.
+the forest has put into one neighbourhood. Aggregates are stored before they are joined back, so
+that a small one is broadcast by its true size and a hot key of a large one can be split.
 """
 
 from __future__ import annotations
@@ -19,52 +20,50 @@ from pyspark.sql import functions as F
 from filmkin.llm.components import LINKS, components, with_component
 from filmkin.llm.prefixes import shared_prefixes
 from filmkin.llm.shingles import Similarity, lowest_similar, shingle_sets
-from filmkin.operators.joins import lookup_side, spread
+from filmkin.operators.joins import spread
 from filmkin.operators.ranking import top_per_group
 from filmkin.sources.scratch import materialize
 
 _DEPUTIES = 2
+_WITHIN_REACH = "reach >= smallest AND n_shingles <= farthest"
 
 
 def confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that span the groups among stored rows (doc_id, neighborhood, n_shingles, text)."""
-    crowded = _count_blocks(members, "neighborhood", similarity).where("n_blocks > 1")
-    crowded = materialize(crowded)
+    crowded = _count_blocks(members, ["neighborhood"], similarity)
     whole = members.join(crowded, "neighborhood", "left_anti")
-    links = _compare(whole.withColumnRenamed("neighborhood", "tile"), similarity)
+    seated = whole.selectExpr("doc_id", "neighborhood AS tile", "text")
     if crowded.isEmpty():
-        return links
+        return _compare(seated, similarity)
     crowds = materialize(members.join(crowded, "neighborhood", "left_semi"))
 
-    def compare(seats: DataFrame) -> DataFrame:
-        texts = crowds.select("doc_id", "text")
-        return _compare(materialize(seats.distinct()).join(texts, "doc_id"), similarity)
+    def with_texts(seats: DataFrame) -> DataFrame:
+        return materialize(seats.distinct()).join(crowds.select("doc_id", "text"), "doc_id")
 
     prefixes = materialize(shared_prefixes(crowds, similarity))
     followers = _followers(prefixes)
-    teams = _in_blocks(followers, _count_blocks(followers, "leader", similarity), "doc_id")
-    found = components(compare(_seats_with_leaders(teams)))
+    teams = _in_blocks(followers, _count_blocks(followers, ["leader"], similarity), "doc_id")
+    found = components(_compare(with_texts(_seats_with_leaders(teams)), similarity))
 
     homes = teams.selectExpr("doc_id", "xxhash64(leader, block) AS home")
     grouped = prefixes.join(with_component(homes, "doc_id", found, "component"), "doc_id")
     contested = _contested(materialize(grouped))
-    outsiders = materialize(_within_reach(contested.where("component != largest"), contested))
-    if not outsiders.isEmpty():
-        links = links.union(compare(_seats_across_groups(outsiders, contested, similarity)))
-    return links.union(found)
+    if not contested.where("is_outsider").isEmpty():
+        seated = seated.unionByName(with_texts(_seats_across_groups(contested, similarity)))
+    return _compare(seated, similarity).union(found)
 
 
-def _count_blocks(documents: DataFrame, group: str, similarity: Similarity) -> DataFrame:
-    """(`group`, n_blocks) for rows that are one document each."""
+def _count_blocks(documents: DataFrame, group: list[str], similarity: Similarity) -> DataFrame:
+    """(*group, n_blocks) for the groups that need several blocks; each row is one document."""
     by_documents = F.count("*") / similarity.block_documents
     by_shingles = F.sum("n_shingles") / similarity.block_shingles
-    n_blocks = F.ceil(F.greatest(by_documents, by_shingles))
-    return documents.groupBy(group).agg(n_blocks.alias("n_blocks"))
+    n_blocks = F.ceil(F.greatest(by_documents, by_shingles)).alias("n_blocks")
+    return materialize(documents.groupBy(*group).agg(n_blocks).where("n_blocks > 1"))
 
 
 def _in_blocks(rows: DataFrame, counts: DataFrame, unit: str) -> DataFrame:
     """Store the rows with a `block` out of their group's `n_blocks`; a `unit` stays together."""
-    counted = rows.join(lookup_side(counts), counts.columns[0])
+    counted = rows.join(counts, counts.columns[:-1], "left").fillna({"n_blocks": 1})
     return materialize(counted.withColumn("block", F.pmod(F.xxhash64(unit), "n_blocks")))
 
 
@@ -72,7 +71,7 @@ def _followers(prefixes: DataFrame) -> DataFrame:
     """A shingle is led by its holder of greatest reach; a document follows its commonest leader."""
     leader = F.expr("max_by(doc_id, struct(reach, doc_id)) AS leader")
     return materialize(
-        prefixes.join(lookup_side(prefixes.groupBy("shingle").agg(leader)), "shingle")
+        prefixes.join(materialize(prefixes.groupBy("shingle").agg(leader)), "shingle")
         .groupBy("doc_id", "n_shingles")
         .agg(F.mode("leader", deterministic=True).alias("leader"))
     )
@@ -90,46 +89,52 @@ def _seats_with_leaders(teams: DataFrame) -> DataFrame:
 
 
 def _contested(prefixes: DataFrame) -> DataFrame:
-    """The `prefixes` whose shingle is held in several groups, with the `largest` of those."""
-    largest = (
-        prefixes.groupBy("shingle", "component")
-        .count()
+    """The `prefixes` that may link two groups. Outside a shingle's largest, one `is_outsider`."""
+    shingles = materialize(
+        _limits(prefixes, "shingle", "component")
         .groupBy("shingle")
-        .agg(F.expr("max_by(component, struct(count, component))"), F.count("*"))
-        .toDF("shingle", "largest", "n_groups")
+        .agg(
+            F.expr("max_by(component, struct(n_holders, component)) AS largest"),
+            F.min("smallest").alias("smallest"),
+            F.max("farthest").alias("farthest"),
+            F.count("*").alias("n_groups"),
+        )
         .where("n_groups > 1")
     )
-    return materialize(prefixes.join(lookup_side(largest), "shingle"))
-
-
-def _seats_across_groups(
-    outsiders: DataFrame, contested: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """(doc_id, tile), such that any two similar documents of different groups share a tile."""
-
-    def blocked(side: DataFrame, name: str) -> DataFrame:
-        documents = side.select("neighborhood", "doc_id", "n_shingles").distinct()
-        counts = _count_blocks(documents, "neighborhood", similarity)
-        return _in_blocks(side, counts, "home").withColumnRenamed("block", name)
-
-    left = blocked(outsiders, "left_block")
-    right = blocked(materialize(_within_reach(contested, outsiders)), "right_block")
-    return (
-        _within_reach(left, right, "right_block")
-        .unionByName(_within_reach(right, left, "left_block"))
-        .selectExpr("doc_id", "xxhash64(neighborhood, left_block, right_block) AS tile")
+    reachable = prefixes.join(shingles, "shingle").where(_WITHIN_REACH)
+    is_outsider = "component != largest AS is_outsider"
+    return materialize(reachable.selectExpr(*prefixes.columns, is_outsider))
+
+
+def _seats_across_groups(contested: DataFrame, similarity: Similarity) -> DataFrame:
+    """(doc_id, tile), such that any two similar documents of different groups share a tile.
+
+    A tile has a block of outsiders on its left and a block of their partners on its right.
+    """
+    outsiders = contested.where("is_outsider")
+    partners = contested.join(materialize(_limits(outsiders, "shingle")), "shingle")
+    sides = materialize(
+        outsiders.selectExpr(*contested.columns, "true AS is_left").union(
+            partners.where(_WITHIN_REACH).selectExpr(*contested.columns, "false")
+        )
+    )
+    side = ["neighborhood", "is_left"]
+    documents = sides.select(*side, "doc_id", "n_shingles").distinct()
+    blocked = _in_blocks(sides, _count_blocks(documents, side, similarity), "home")
+    opposite = _limits(blocked, "shingle", "is_left", "block").selectExpr(
+        "shingle", "NOT is_left AS is_left", "block AS other", "smallest", "farthest"
     )
+    tile = "xxhash64(neighborhood, if(is_left, block, other), if(is_left, other, block)) AS tile"
+    meetings = blocked.join(materialize(opposite), ["shingle", "is_left"])
+    return meetings.where(_WITHIN_REACH).selectExpr("doc_id", tile)
 
 
-def _within_reach(prefixes: DataFrame, others: DataFrame, *by: str) -> DataFrame:
-    """The `prefixes` that may have a partner in `others`, once for each value there of `by`."""
-    limits = others.groupBy("shingle", *by).agg(
-        F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest")
-    )
-    return (
-        prefixes.join(lookup_side(limits), "shingle")
-        .where("reach >= smallest AND n_shingles <= farthest")
-        .drop("smallest", "farthest")
+def _limits(prefixes: DataFrame, *group: str) -> DataFrame:
+    """For each group of holders, the bounds that a partner must be `_WITHIN_REACH` of."""
+    return prefixes.groupBy(*group).agg(
+        F.min("n_shingles").alias("smallest"),
+        F.max("reach").alias("farthest"),
+        F.count("*").alias("n_holders"),
     )
 
 
