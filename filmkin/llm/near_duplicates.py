@@ -83,5 +83,6 @@ def _members(neighborhoods: DataFrame, texts: DataFrame) -> DataFrame:
     """
     lowest = neighborhoods.select("component", "component").toDF("node", "component").distinct()
     members = neighborhoods.union(lowest).toDF("doc_id", "neighborhood")
-    worded = members.join(texts.where(F.col("text").rlike(WORD)), "doc_id")
+    # Members are a share of the corpus, so they are never broadcast: one plan serves every size.
+    worded = members.hint("merge").join(texts.where(F.col("text").rlike(WORD)), "doc_id")
     return materialize(worded.withColumn("n_shingles", F.regexp_count("text", F.lit(WORD))))
