@@ -16,7 +16,6 @@ from filmkin.functions.text import token_counts
 from filmkin.functions.vectors import collect_vector, unit_length
 from filmkin.operators.joins import lookup_side
 from filmkin.operators.ranking import top_rows
-from filmkin.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -156,13 +155,5 @@ def term_totals(counted: DataFrame) -> DataFrame:
     )
 
 
-def unit_postings(postings: DataFrame) -> DataFrame:
-    """Scale postings (row_id, term, weight) to unit length, for vectors too long for one row."""
-    norms = postings.groupBy("row_id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    return postings.join(materialize(norms), "row_id").selectExpr(
-        "row_id", "term", "weight / norm AS weight"
-    )
-
-
 def _with_row_count(frequencies: DataFrame, counted: DataFrame) -> DataFrame:
     return frequencies.withColumn("n_rows", counted.agg(F.count("*")).scalar())

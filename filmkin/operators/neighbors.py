@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from filmkin.operators.catalog import KEY
 from filmkin.operators.joins import attach
 from filmkin.operators.ranking import best_first, top_per_group
+from filmkin.operators.search.blocks import BlockLimits
 from filmkin.operators.search.dense import search_dense
 from filmkin.operators.search.exact import ExactSearch
 
@@ -51,14 +52,14 @@ def nearest_among(
     exclude: Exclude,
     fill: bool = False,
     floor: float = 0.0,
-    reused: bool = False,
+    limits: BlockLimits = BlockLimits(),
 ) -> Callable[[DataFrame], DataFrame]:
-    """`nearest` as a function of the queries. If it is `reused`, items are packed only once."""
+    """`nearest` as a function of the queries, for which the items are prepared only once."""
     if count < 1:
         raise ValueError("a list must have room for at least one item")
     depth = count + (exclude in (Exclude.ITSELF, Exclude.FIRST_RANK))
     other_titles = exclude == Exclude.TITLE
-    search = ExactSearch(items, depth, other_titles, max(0.0, floor - _ROUNDING_ERROR), reused)
+    search = ExactSearch(items, depth, other_titles, max(0.0, floor - _ROUNDING_ERROR), limits)
 
     def lists(queries: DataFrame) -> DataFrame:
         matches = search.matches(queries)

@@ -1,129 +1,160 @@
-"""Exact top-k search as a join of inverted indexes whose posting lists are cut into blocks.
-
-Joining postings on their term yields a row for every pair and shared term: a term that a third
-of N rows hold alone yields N²/9. Here rows are hashed into blocks and the postings of one term
-and block are packed into one row, so the join pairs lists and not rows. Lists of the same two
-blocks form a tile, whose task sums their products and lets only k items per query out. A common
-term or a crowd of copies is spread evenly over all tiles, and a rare term travels only to the
-tiles in which both sides hold it.
+"""Exact top-k search in which each query visits only the blocks of items that can beat its bar.
+
+A query's bar is the score of the last place in its list so far, over all blocks. It visits its most
+promising block first, then the next three, the next twelve and so on. Ahead of each of these waves,
+and so before any vector is shuffled, the blocks whose bound doesn't exceed the bar are struck from
+its route. The bar goes along to the others, where it spares the `Tile` most of the postings.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil, sqrt
-from typing import NamedTuple
+from itertools import accumulate
+from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from filmkin.operators.joins import MAX_TASKS
+from filmkin.operators.ranking import best_first, top_per_group
+from filmkin.operators.search import MATCHES, routing
+from filmkin.operators.search.pieces import count_postings
+from filmkin.operators.search.routing import hosted, hosts_and_guests
+from filmkin.operators.search.sparse_rows import TIE_MARGIN
 from filmkin.operators.search.tile import Tile
 from filmkin.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-MATCHES = "query bigint, item bigint, similarity double"
-_VETO_WEIGHT = -1000.0
+_WAVE_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class BlockLimits:
-    """Sizes that bound the work and memory of one task."""
-
-    rows: int = 20_000
-    postings: int = 2_000_000
-    blocks_per_lane: int = 32
-
+    """The postings of items and of queries that one task takes, which bound its work and memory.
 
-class Extent(NamedTuple):
-    """The size of one side of a search."""
+    To occupy idle cores, queries are dealt out in smaller shares, down to `least_query_postings`.
+    With fewer than `least_bounded_blocks`, working out bounds costs more than the visits it saves.
+    """
 
-    rows: int
-    postings: int
+    postings: int = 5_000_000
+    query_postings: int = 2_500_000
+    least_query_postings: int = 8_000
+    least_bounded_blocks: int = 4
 
 
 class BlockIndex:
-    """Postings (row_id, term, weight) of items, packed by term and block; weights are positive.
+    """Items with positive weights, given as `pieces` that are cheap to read again, cut into blocks.
 
-    A side whose extent isn't given is read twice. If `stored`, packing is done once for all.
+    `size` is the number of their postings, if it is known. Over all searches that have run,
+    `cells_scored` adds up the pairs that tasks looked at, and `visits` the queries sent to them.
     """
 
     def __init__(
-        self,
-        postings: DataFrame,
-        limits: BlockLimits = BlockLimits(),
-        extent: Extent | None = None,
-        stored: bool = False,
+        self, pieces: DataFrame, limits: BlockLimits = BlockLimits(), size: int | None = None
     ):
-        self._postings, self._limits = postings, limits
-        self._blocks, lists = _pack(postings, limits, extent)
-        self._lists = materialize(lists) if stored else lists
+        context = pieces.sparkSession.sparkContext
+        self.cells_scored, self.visits = context.accumulator(0), context.accumulator(0)
+        self._limits, self._cores = limits, context.defaultParallelism
+        size = count_postings(pieces) if size is None else size
+        self.blocks = max(1, ceil(size / limits.postings))
+        self._items = pieces.withColumn("block", F.expr(f"pmod(xxhash64(row_id), {self.blocks})"))
+        self._maxima = None
+        if self.blocks >= limits.least_bounded_blocks:
+            self._items = materialize(routing.into_blocks(pieces, self.blocks))
+            self._maxima = materialize(routing.block_maxima(self._items))
 
     def search(
-        self, queries: DataFrame, count: int, above: float = 0.0, extent: Extent | None = None
+        self, queries: DataFrame, count: int, above: float = 0.0, size: int | None = None
     ) -> DataFrame:
-        """Matches that include each query's `count` greatest dot products over `above`.
+        """The matches with each query's `count` greatest dot products over `above`.
 
-        The queries are postings too. Ties in the rounded score go to the lower `row_id`.
+        The queries are pieces too, with `size` postings. Ties in the rounded score go to the lower
+        `row_id`. A single block needs no routes and gives the same rows.
         """
-        query_blocks, query_lists = self._blocks, self._lists
-        if queries is not self._postings:
-            query_blocks, query_lists = _pack(queries, self._limits, extent)
-        logger.info("searching %d x %d tiles", query_blocks, self._blocks)
-        lanes = ceil(query_blocks / self._limits.blocks_per_lane)
-        tasks = min(query_blocks * self._blocks, MAX_TASKS)
-        tiles = _pair_lists(query_lists, self._lists, lanes).selectExpr(
-            f"query_block * {self._blocks} + item_block AS tile",
-            f"int(tile % {tasks}) AS task",
-            "xxhash64(term) AS term_hash",
-            "queries",
-            "query_weights",
-            "items",
-            "item_weights",
-        )
-
-        def score(terms: pa.Table) -> pa.Table:
-            return Tile(terms, above).best(count)
-
-        by_tile = tiles.repartitionById(tasks, "task").groupBy("task", "tile")
-        return by_tile.applyInArrow(score, MATCHES)
-
-
-def with_vetoes(postings: DataFrame, titles: DataFrame, is_query: bool) -> DataFrame:
-    """Extend one side's postings, so that no query matches an item whose title it bars.
-
-    `titles` holds (row_id, title): any number for a query, its own for an item. A title becomes
-    one more term, weighted to sink the pair below any cosine. Its text starts with a space, which
-    no token does.
+        size = count_postings(queries) if size is None else size
+        if self.blocks == 1:
+            visitors = queries.selectExpr("*", "0 AS block", f"{above}D AS bar")
+            return self._visit(visitors, {0: size}, count)
+        if self._maxima is None:
+            routes = routing.round_trips(queries, self.blocks)
+        else:
+            lanes = max(1, ceil(size / self._task_load(size)))
+            routes = routing.routes(queries, self._maxima, lanes, above)
+        return in_waves(queries, routes, lambda *wave: self._visit(*wave, count), count, above)
+
+    def _task_load(self, total: int) -> float:
+        share = max(total / self._cores, self._limits.least_query_postings)
+        return min(ceil(share), self._limits.query_postings)
+
+    def _visit(self, visitors: DataFrame, loads: dict[int, int], count: int) -> DataFrame:
+        cells_scored, visits = self.cells_scored, self.visits
+
+        def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items, queries = hosts_and_guests(batches)
+            if queries:
+                tile = Tile(items)
+                yield from tile.best(queries, count).to_batches()
+                cells_scored.add(tile.cells_scored)
+                visits.add(tile.visits)
+
+        tiles = in_tiles(self._items, visitors, loads, self._task_load(sum(loads.values())))
+        return tiles.applyInArrow(search_tile, MATCHES)
+
+
+def in_waves(
+    queries: DataFrame,
+    routes: DataFrame,
+    visit: Callable[[DataFrame, dict[int, int]], DataFrame],
+    count: int,
+    above: float,
+) -> DataFrame:
+    """Each query's `count` best matches along its `routes`.
+
+    `visit` gets a wave's queries, once for each `block` and with their `bar`, and the load of each
+    block. It returns the best matches over the bar in each of those blocks.
     """
-    weight = _VETO_WEIGHT if is_query else 1.0
-    vetoes = titles.selectExpr("row_id", "concat(' ', title)", f"{weight}D")
-    return postings.selectExpr("row_id", "string(term) AS term", "weight").union(vetoes)
-
-
-def _pair_lists(queries: DataFrame, items: DataFrame, lanes: int) -> DataFrame:
-    """One row per term, block of queries that holds it and block of items that holds it."""
-    left = queries.toDF("term", "query_block", "queries", "query_weights")
-    right = items.toDF("term", "item_block", "items", "item_weights")
-    if lanes == 1:
-        return left.join(right.hint("merge"), "term")
-    left = left.withColumn("lane", F.expr(f"int(query_block % {lanes})"))
-    right = right.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-    return left.join(right.hint("merge"), ["term", "lane"])
-
-
-def _pack(postings: DataFrame, limits: BlockLimits, extent: Extent | None) -> tuple[int, DataFrame]:
-    """The number of blocks, enough for the limits and to occupy the cores, and their lists."""
-    placed = postings.select("row_id", "term", "weight")
-    n_rows, size = extent or placed.selectExpr("approx_count_distinct(row_id)", "count(*)").first()
-    cores = postings.sparkSession.sparkContext.defaultParallelism
-    blocks = ceil(max(sqrt(2 * cores), n_rows / limits.rows, size / limits.postings))
-    if blocks <= limits.blocks_per_lane:
-        # With few blocks a whole term fits in one task, and packing and joining share a shuffle.
-        placed = placed.repartition("term")
-    return blocks, placed.groupBy("term", F.expr(f"pmod(xxhash64(row_id), {blocks}) AS block")).agg(
-        F.collect_list("row_id").alias("row_ids"), F.collect_list("weight").alias("weights")
+    routes = materialize(routes)
+    found = routes.selectExpr("row_id AS query", "row_id AS item", "bound AS similarity").limit(0)
+    first, stop = 0, 1
+    while True:
+        bars = (
+            found.groupBy(F.col("query").alias("row_id"))
+            .agg(F.count("*").alias("places"), (F.min("similarity") - TIE_MARGIN).alias("bar"))
+            .where(f"places = {count}")
+        )
+        wave = (
+            routes.where(f"turn >= {first} AND turn < {stop}")
+            .join(bars, "row_id", "left")
+            .withColumn("bar", F.greatest("bar", F.lit(above)))
+            .where("bound > bar")
+        )
+        loads = dict(wave.groupBy("block").sum("load").collect())
+        if not loads:
+            return found
+        logger.info("turns %d to %d: visiting %d blocks", first, stop - 1, len(loads))
+        stops = wave.groupBy("row_id").agg(F.expr("collect_list(struct(block, bar)) AS stops"))
+        visitors = queries.join(stops, "row_id").selectExpr(*queries.columns, "inline(stops)")
+        matches = found.union(visit(visitors, loads))
+        best = top_per_group(matches, ["query"], best_first("similarity", "item"), count)
+        found, first, stop = materialize(best.drop("rank")), stop, stop * _WAVE_GROWTH
+
+
+def in_tiles(
+    items: DataFrame, visitors: DataFrame, loads: dict[int, int], task_load: float
+) -> GroupedData:
+    """Let each `block` of items host its visitors, in as many tiles as its load calls for."""
+    counts = [0] * (max(loads) + 1)
+    for block, load in loads.items():
+        counts[block] = max(1, round(load / task_load))
+    *firsts, tiles = accumulate(counts, initial=0)
+    count, first = (f"get(array({str(each)[1:-1]}), int(block))" for each in (counts, firsts))
+    every_tile = f"explode(sequence(bigint({first}), {first} + {count} - 1)) AS tile"
+    one_tile = f"{first} + pmod(xxhash64(block, row_id), {count}) AS tile"
+    return hosted(
+        items.where(f"{count} > 0").selectExpr("* EXCEPT (block)", every_tile),
+        visitors.selectExpr("* EXCEPT (block)", one_tile),
+        tiles,
     )

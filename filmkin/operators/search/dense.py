@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.joins import spread
-from filmkin.operators.search.tile import CELLS_PER_STRIPE, best_of_rows, promising_cells
-
-# Executors receive this module with the task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from filmkin.operators.search.sparse_rows import CELLS_PER_STRIPE, best_of_rows, promising_cells
 
 VALUES_PER_BLOCK = 1 << 21
 

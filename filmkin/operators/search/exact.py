@@ -1,26 +1,38 @@
 """Exact top-k search over rows (row_id, title, vector) whose weights are positive.
 
-Each different vector is searched once, so copies add no pairs however many they are: equal queries
-get the list of the first of them, and equal items tie, so only the first few can be listed.
+Where a vector has many copies, each different vector is searched once, so copies add no pairs:
+equal queries get the list of the first of them, and equal items tie, so only the first few can be
+listed. Without such a crowd these steps are left out, which gives the same rows.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.functions.vectors import signature
-from filmkin.operators.features import postings_of
 from filmkin.operators.joins import lookup_side
-from filmkin.operators.ranking import best_first, top_per_group
-from filmkin.operators.search.blocks import BlockIndex, Extent, with_vetoes
+from filmkin.operators.ranking import top_per_group
+from filmkin.operators.search.blocks import BlockIndex, BlockLimits
+from filmkin.operators.search.pieces import BARRED_TITLE, OWN_TITLE, pieces_of_vectors
 from filmkin.sources.scratch import materialize
 
+_HARMLESS_COPIES = 256
+
+
+class _Side(NamedTuple):
+    """The rows to search, and the number of their postings unless copies were left out."""
+
+    rows: DataFrame
+    size: int | None
+
 
 class ExactSearch:
     """Items made ready for finding any query's `count` best that score over `above`.
 
-    With `other_titles`, no query matches its own title. Set `reused` ahead of several searches.
+    With `other_titles`, no query matches its own title. Items and queries should be stored.
     """
 
     def __init__(
@@ -29,32 +41,27 @@ class ExactSearch:
         count: int,
         other_titles: bool = False,
         above: float = 0.0,
-        reused: bool = False,
+        limits: BlockLimits = BlockLimits(),
     ):
         self._items, self._count, self._above = items, count, above
         self._other_titles = other_titles
         self._alike = ["signature", "title"] if other_titles else ["signature"]
-        self._firsts, self._extent = self._first_of_each(items, count)
-        self._postings = postings_of(self._firsts)
-        if other_titles:
+        self._side = listable, size = self._without_crowds(items, count)
+        if other_titles and size is None:
             # A query bars one title, which holds at most `count` of these places.
-            listable = top_per_group(self._firsts, ["signature"], ["row_id"], 2 * count)
-            self._postings = with_vetoes(postings_of(listable), listable, is_query=False)
-        self._index = BlockIndex(self._postings, extent=self._extent, stored=reused)
+            listable = materialize(top_per_group(listable, ["signature"], ["row_id"], 2 * count))
+        pieces = pieces_of_vectors(listable, OWN_TITLE if other_titles else None)
+        self.index = BlockIndex(pieces, limits, size)
 
     def matches(self, queries: DataFrame) -> DataFrame:
         """(query, item, similarity) for the best items of each of `queries`."""
-        searched, extent, postings = self._firsts, self._extent, self._postings
-        if queries is not self._items:
-            searched, extent = self._first_of_each(queries, 1)
-            postings = postings_of(searched)
-        if self._other_titles:
-            postings = with_vetoes(postings_of(searched), searched, is_query=True)
-
-        found = self._index.search(postings, self._count, self._above, extent)
+        searched, size = self._side if queries is self._items else self._without_crowds(queries, 1)
+        pieces = pieces_of_vectors(searched, BARRED_TITLE if self._other_titles else None)
+        found = self.index.search(pieces, self._count, self._above, size)
+        if searched is queries:
+            return found
         lists = (
-            top_per_group(found, ["query"], best_first("similarity", "item"), self._count)
-            .groupBy(F.col("query").alias("row_id"))
+            found.groupBy(F.col("query").alias("row_id"))
             .agg(F.expr("collect_list(struct(item, similarity)) AS matches"))
             .join(searched.where("rank = 1"), "row_id")
             .select(*self._alike, "matches")
@@ -62,11 +69,17 @@ class ExactSearch:
         answered = _signed(queries).join(lookup_side(lists), self._alike)
         return answered.selectExpr("row_id AS query", "inline(matches)")
 
-    def _first_of_each(self, rows: DataFrame, count: int) -> tuple[DataFrame, Extent]:
-        signed = _signed(rows).select("row_id", *self._alike, "vector")
-        firsts = materialize(top_per_group(signed, self._alike, ["row_id"], count))
-        sizes = firsts.selectExpr("count(*)", "ifnull(sum(size(vector)), 0)").first()
-        return firsts, Extent(*sizes)
+    def _without_crowds(self, rows: DataFrame, count: int) -> _Side:
+        signed = _signed(rows.where("size(vector) > 0")).select("row_id", *self._alike, "vector")
+        size, copies = (
+            signed.groupBy("signature")
+            .agg(F.sum(F.size("vector")).alias("size"), F.count("*").alias("copies"))
+            .selectExpr("ifnull(sum(size), 0)", "ifnull(max(copies), 0)")
+            .first()
+        )
+        if copies <= _HARMLESS_COPIES:
+            return _Side(rows, size)
+        return _Side(materialize(top_per_group(signed, self._alike, ["row_id"], count)), None)
 
 
 def _signed(rows: DataFrame) -> DataFrame:

@@ -1,207 +1,238 @@
-"""The step of block search that runs inside a task: find the best items for one tile's queries.
-
-The work follows the terms that rows share. A query first scores the items with which it shares a
-rare term, and the last place of that list sets a bar. Any other item can gain from common terms
-alone, at most the product of the two common parts' lengths. Items are ordered by that length, so
-the query goes on through just those whose bound reaches its bar.
+"""The step of block search that runs inside a task: the best items of one block for its queries.
+
+A query first meets the items with which it shares a rare term, and the last place of that list
+raises its bar. Any other item can gain from common terms alone. These are ordered from the
+commonest, and a row's reach at a term is its length up to there, so a pair scores at most the
+product of its reaches at the last term that it shares (Anastasiu and Karypis, CIKM 2015). Posting
+lists are sorted by reach, and a query reads down all of them in step until that bound meets its
+rising bar. Of the pairs that meet, only those that their `Sketches` leave a chance are scored.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-from filmkin.functions.vectors import HALF_UP, SCORE_DECIMALS
-
-# Executors receive this module with the task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-CELLS_PER_STRIPE = 1 << 20
-# A term that touches this share of a tile's cells is cheaper as a column of a matrix product.
-_COMMON_SHARE = 1 / 400
-_MAX_COMMON_TERMS = 1024
-# A cell that is scored on its own costs about as much as this many in a full row.
-_SINGLE_CELL_COST = 16
-_SCALE = 10.0**SCORE_DECIMALS
-_TIE_MARGIN = 2 / _SCALE
-
-
-class _Lists:
-    """One side of a tile: its posting lists laid end to end, with row ids numbered as slots."""
-
-    def __init__(self, row_ids: pa.ChunkedArray, weights: pa.ChunkedArray):
-        encoded = pc.list_flatten(row_ids).dictionary_encode().combine_chunks()
-        self.row_ids, slot_of_code = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        self.slots = slot_of_code.astype(np.int32)[encoded.indices.to_numpy()]
-        self.weights = pc.list_flatten(weights).to_numpy()
-        self.lengths = pc.list_value_length(row_ids).to_numpy().astype(np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-
-    def postings_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the postings of `terms`, term by term, and how many each term has."""
-        return _ranges(self.starts[terms], self.lengths[terms]), self.lengths[terms]
-
-    def matrix(self, terms: np.ndarray) -> np.ndarray:
-        """The weights of `terms`, with one line per slot and one column per term."""
-        positions, lengths = self.postings_of(terms)
-        matrix = np.zeros((len(self.row_ids), len(terms)))
-        columns = np.repeat(np.arange(len(terms)), lengths)
-        matrix[self.slots[positions], columns] = self.weights[positions]
-        return matrix
-
-    def norms(self, terms: np.ndarray) -> np.ndarray:
-        """For each slot, the length of its positive weights of `terms`."""
-        positions, _ = self.postings_of(terms)
-        squares = np.maximum(self.weights[positions], 0) ** 2
-        return np.sqrt(np.bincount(self.slots[positions], squares, len(self.row_ids)))
 
-    def renumber(self, order: np.ndarray) -> None:
-        """Let the slots follow `order`."""
-        self.row_ids = self.row_ids[order]
-        self.slots = np.argsort(order).astype(np.int32)[self.slots]
+from filmkin.operators.search.sparse_rows import (
+    CELLS_PER_STRIPE,
+    TIE_MARGIN,
+    Sketches,
+    SparseRows,
+    best_of_rows,
+    flatten,
+    places_in_rows,
+    promising_cells,
+    ranges,
+    stripes,
+    sums_by_key,
+)
+
+# A term is rare if at most this many items of the block hold it.
+_RARE_HOLDERS = 64
+# The bounds down to which the lists of common terms are read, step by step.
+_LEVELS = [*0.85 ** np.arange(1, 25), 0.0]
+_REACH_STEPS = 1 << 12
+# Following a posting costs about as much as this many cells of a matrix product.
+_POSTING_COST = 4
+# A term that touches this share of a matrix's cells is cheaper as a column of the product.
+_BUSY_SHARE = 1 / 400
+_MAX_MATRIX_CELLS = 1 << 24
+_POSTINGS_PER_STRIPE = 1 << 17
+_QUERIES_PER_STRIPE, _QUERY_TERMS_PER_STRIPE = 64, 4096
+
+
+class _Queries:
+    """Queries in a block's own terms, with the best items found so far and the bar to join them."""
+
+    def __init__(self, vectors: SparseRows, bars: np.ndarray, count: int, n_common: int):
+        self.vectors, self.bars, self.count = vectors, bars, count
+        self.rare = vectors.where(vectors.terms >= n_common)
+        self.common = vectors.where((vectors.terms < n_common) & (vectors.weights > 0))
+        self.sketches = Sketches(self.common)
+        self.items, self.scores = np.full((len(bars), count), -1), np.zeros((len(bars), count))
+
+    def offer(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> None:
+        """Let different cells, which aren't listed yet, into the lists that they belong in."""
+        entering = scores > self.bars[rows]
+        rows, columns, scores = rows[entering], columns[entering], scores[entering]
+        changed = np.unique(rows)
+        lines, places = np.nonzero(self.items[changed] >= 0)
+        listed = changed[lines], places
+        rows = np.append(rows, listed[0])
+        columns = np.append(columns, self.items[listed])
+        scores = np.append(scores, self.scores[listed])
+        kept = best_of_rows(rows, columns, scores, self.count)
+        listed = rows[kept], places_in_rows(rows[kept])
+        self.items[listed], self.scores[listed] = columns[kept], scores[kept]
+        self.bars[changed] = np.maximum(self.bars[changed], self.scores[changed, -1] - TIE_MARGIN)
 
 
 class Tile:
-    """Rows of terms, each with the queries and the items that hold it. Item weights are positive.
+    """An inverted index of items (row_id, terms, weights) with integer terms and positive weights.
 
-    Only scores over `above` are wanted. `cells_scored` counts the pairs that were looked at.
+    `visits` counts the queries, and `cells_scored` a pair with an item each time it is looked at.
     """
 
-    def __init__(self, terms: pa.Table, above: float):
-        self.cells_scored = 0
-        self._above = above
-        self._queries = queries = _Lists(terms["queries"], terms["query_weights"])
-        self._items = items = _Lists(terms["items"], terms["item_weights"])
-        self._height, self._width = len(queries.row_ids), len(items.row_ids)
-        common, rare = self._split_terms(terms["term_hash"].to_numpy())
-
-        items.renumber(np.argsort(-items.norms(common), kind="stable"))
-        self._query_norms, self._item_norms = queries.norms(common), items.norms(common)
-        self._query_matrix, self._item_matrix = queries.matrix(common), items.matrix(common)
-
-        positions, lengths = queries.postings_of(rare)
-        slots, rare_terms = queries.slots[positions], np.repeat(rare, lengths)
-        by_query = np.argsort(slots, kind="stable")
-        self._rare_terms = rare_terms[by_query]
-        self._rare_weights = queries.weights[positions[by_query]]
-        self._n_rare = np.bincount(slots, minlength=self._height)
-        self._first_rare = np.cumsum(self._n_rare) - self._n_rare
-        self._n_products = np.bincount(slots, items.lengths[rare_terms], self._height)
-
-    def best(self, count: int) -> pa.Table:
-        """(query, item, similarity) for each query's `count` best items."""
-        # Where rare terms already touch much of a row, scoring all of it is cheaper.
-        is_sparse = self._n_products * _SINGLE_CELL_COST < self._width
-        touched = self._leading(self._through_rare_terms(np.flatnonzero(is_sparse), count), count)
-
-        bars = np.full(self._height, self._above)
-        rows, _, scores = touched
-        is_last = _places(rows) == count - 1
-        bars[rows[is_last]] = np.maximum(self._above, scores[is_last] - _TIE_MARGIN)
-        least_norms = bars / np.maximum(self._query_norms * (1 + 1e-9), 1e-100)
-        reaches = np.searchsorted(-self._item_norms, -least_norms) * (self._query_norms > 0)
-
-        scanned = self._through_all_terms(np.where(is_sparse, reaches, self._width), bars, count)
-        rows, columns, scores = self._leading([touched, *scanned], count)
-        found = [self._queries.row_ids[rows], self._items.row_ids[columns], scores]
-        return pa.table(found, ["query", "item", "similarity"])
-
-    def _split_terms(self, hashes: np.ndarray) -> list[np.ndarray]:
-        """Common and rare terms. Busy terms too light to reach `above` by themselves are common."""
-        products = self._queries.lengths * self._items.lengths
+    def __init__(self, items: pa.Table):
+        self.cells_scored = self.visits = 0
+        owners, hashes, weights = flatten(items)
+        self._row_ids, slots = np.unique(items["row_id"].to_numpy(), return_inverse=True)
+        self._width = len(self._row_ids)
+        coded = pa.array(hashes).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        sizes = np.bincount(codes, minlength=len(coded.dictionary))
         # An order of terms that doesn't depend on the shuffle makes sums repeatable.
-        busiest_first = np.lexsort((hashes, -products)).astype(np.int32)
-        masses = np.add.reduceat(self._items.weights**2, self._items.starts)[busiest_first]
-        n_common = max(
-            np.count_nonzero(products > _COMMON_SHARE * self._height * self._width),
-            np.searchsorted(np.cumsum(masses), self._above / 2 * self._width),
-        )
-        return np.split(busiest_first, [min(n_common, _MAX_COMMON_TERMS)])
-
-    def _rare_products(self, queries: np.ndarray) -> Cells:
-        """Place in `queries`, item and product, for every rare term that the two share."""
-        own = _ranges(self._first_rare[queries], self._n_rare[queries])
-        partners, lengths = self._items.postings_of(self._rare_terms[own])
-        places = np.repeat(np.repeat(np.arange(len(queries)), self._n_rare[queries]), lengths)
-        products = np.repeat(self._rare_weights[own], lengths)
-        products *= self._items.weights[partners]
-        return places, self._items.slots[partners], products
-
-    def _through_rare_terms(self, queries: np.ndarray, count: int) -> Iterator[Cells]:
-        cost = _SINGLE_CELL_COST + self._item_matrix.shape[1]
-        stripes = np.cumsum(self._n_products[queries]) * cost // CELLS_PER_STRIPE
-        for some in np.split(queries, np.flatnonzero(np.diff(stripes)) + 1):
-            places, columns, products = self._rare_products(some)
-            cells, numbers = np.unique(some[places] * self._width + columns, return_inverse=True)
-            self.cells_scored += len(cells)
-            rows, columns = np.divmod(cells, self._width)
-            scores = np.bincount(numbers, products, len(cells))
-            bounds = scores + self._query_norms[rows] * self._item_norms[columns]
-            is_open = bounds + _TIE_MARGIN > self._above
-            rows, columns = rows[is_open], columns[is_open]
-            common = np.einsum("ij,ij->i", self._query_matrix[rows], self._item_matrix[columns])
-            yield self._leading([(rows, columns, scores[is_open] + common)], count)
-
-    def _through_all_terms(
-        self, reaches: np.ndarray, bars: np.ndarray, count: int
-    ) -> Iterator[Cells]:
-        """Score each query against as many leading items as its reach says, a stripe at a time."""
-        waiting = np.argsort(-reaches, kind="stable")[: np.count_nonzero(reaches)]
-        buffer = np.empty(max(CELLS_PER_STRIPE, self._width))
-        while len(waiting):
-            width = reaches[waiting[0]]
-            n_alike = np.count_nonzero(2 * reaches[waiting] > width)
-            some, waiting = np.split(waiting, [min(n_alike, len(buffer) // width)])
-            scores = buffer[: len(some) * width].reshape(len(some), width)
-            np.matmul(self._query_matrix[some], self._item_matrix[:width].T, out=scores)
-            places, columns, products = self._rare_products(some)
-            inside = columns < width if width < self._width else slice(None)
-            np.add.at(buffer, (places * width + columns)[inside], products[inside])
+        commonest_first = np.lexsort((coded.dictionary.to_numpy(), -sizes))
+        self._vocabulary = coded.dictionary.take(commonest_first)
+        self._sizes = sizes[commonest_first]
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._n_common = np.count_nonzero(sizes > _RARE_HOLDERS)
+        terms = np.argsort(commonest_first)[codes]
+        self._items = rows = SparseRows(self._width, slots[owners], terms, weights)
+        self._sketches = Sketches(rows.where(rows.terms < self._n_common))
+
+        reaches = rows.reaches()
+        self._longest_reach = reaches.max(initial=1e-9)
+        keys = self._list_keys(rows.terms, reaches * (rows.terms < self._n_common))
+        order = np.argsort(keys, kind="stable")
+        self._keys = keys[order]
+        self._holders, self._weights = rows.slots[order], rows.weights[order]
+        self._term_places = np.zeros(len(sizes), np.int64)
+        self._query_weights = np.zeros(max(CELLS_PER_STRIPE, len(sizes) + 1))
+
+    def best(self, batches: Iterable[pa.RecordBatch], count: int) -> pa.Table:
+        """(query, item, similarity) for each query's `count` best items that exceed its bar.
+
+        Queries are rows (row_id, terms, weights, bar), and a long one may come in several rows.
+        """
+        row_ids, queries = self._receive(batches, count)
+        self.visits += len(row_ids)
+        self._meet_on_rare_terms(queries)
+        self._score_whole_rows(queries, self._meet_on_common_terms(queries))
+        listed = np.nonzero(queries.items >= 0)
+        matches = [row_ids[listed[0]], self._row_ids[queries.items[listed]], queries.scores[listed]]
+        return pa.table(matches, ["query", "item", "similarity"])
+
+    def _receive(
+        self, batches: Iterable[pa.RecordBatch], count: int
+    ) -> tuple[np.ndarray, _Queries]:
+        """Terms that no item holds are dropped on arrival, which bounds the longest query."""
+        parts, n_pieces = [], 0
+        for batch in batches:
+            owners, hashes, weights = flatten(batch)
+            terms = pc.index_in(hashes, value_set=self._vocabulary).fill_null(-1).to_numpy()
+            held = terms >= 0
+            labels = batch["row_id"].to_numpy().copy(), batch["bar"].to_numpy().copy()
+            parts.append((*labels, n_pieces + owners[held], terms[held], weights[held]))
+            n_pieces += len(batch)
+        piece_ids, bars, owners, terms, weights = map(np.concatenate, zip(*parts))
+        row_ids, firsts, slots = np.unique(piece_ids, return_index=True, return_inverse=True)
+        vectors = SparseRows(len(row_ids), slots[owners], terms.astype(np.int64), weights)
+        return row_ids, _Queries(vectors, bars[firsts], count, self._n_common)
+
+    def _list_keys(self, terms: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """Integers that order postings by term, then by falling reach."""
+        shortfalls = np.clip(1 - reaches / self._longest_reach, 0, 1)
+        return terms * _REACH_STEPS + (shortfalls * (_REACH_STEPS - 1)).astype(np.int64)
+
+    def _meet_on_rare_terms(self, queries: _Queries) -> None:
+        rare = queries.rare
+        for some in stripes(rare.totals(self._sizes[rare.terms]) / _POSTINGS_PER_STRIPE):
+            cells, gains = sums_by_key(*self._products(rare, *rare.postings_of(some)))
+            self._judge(queries, some[cells // self._width], cells % self._width, gains)
+
+    def _meet_on_common_terms(self, queries: _Queries) -> np.ndarray:
+        """Returns the queries that were left off, since scoring their whole row is cheaper."""
+        common = queries.common
+        reaches, starts = common.reaches(), self._starts[common.terms]
+        read_to, left_off = starts, np.zeros(len(queries.bars), bool)
+        is_reading = ~left_off
+        for level in _LEVELS:
+            own = np.flatnonzero(is_reading[common.slots])
+            least = np.maximum(queries.bars, level)[common.slots[own]] / reaches[own]
+            ends = np.searchsorted(self._keys, self._list_keys(common.terms[own], least), "right")
+            depths = np.zeros_like(read_to)
+            depths[own] = np.maximum(ends - read_to[own], 0)
+            left_off |= common.totals(read_to + depths - starts) * _POSTING_COST > self._width
+            for some in stripes(common.totals(depths) * ~left_off / _POSTINGS_PER_STRIPE):
+                _, own = common.postings_of(some)
+                rows = np.repeat(common.slots[own], depths[own])
+                self._judge(queries, rows, self._holders[ranges(read_to[own], depths[own])], 0.0)
+            read_to, is_reading = read_to + depths, ~left_off & (queries.bars < level)
+        return np.flatnonzero(left_off)
+
+    def _products(
+        self, rows: SparseRows, places: np.ndarray, own: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Cell of the stripe and product, for the postings `own` and all holders of their terms."""
+        sizes = self._sizes[rows.terms[own]]
+        listed = ranges(self._starts[rows.terms[own]], sizes)
+        cells = np.repeat(places * self._width, sizes) + self._holders[listed]
+        return cells, np.repeat(rows.weights[own], sizes) * self._weights[listed]
+
+    def _judge(
+        self, queries: _Queries, rows: np.ndarray, columns: np.ndarray, gains: np.ndarray | float
+    ) -> None:
+        """Score the cells that may pass their bar, given their `gains` from rare terms.
+
+        The most promising go first, and so raise the bar for the others.
+        """
+        self.cells_scored += len(rows)
+        bounds = gains + queries.sketches.bounds(rows, self._sketches, columns)
+        waiting = np.flatnonzero(bounds > queries.bars[rows])
+        waiting = waiting[np.argsort(rows[waiting] + 1 / (2 + bounds[waiting]))]
+        is_early = places_in_rows(rows[waiting]) < 2 * queries.count
+        for some in (waiting[is_early], waiting[~is_early]):
+            some = some[bounds[some] > queries.bars[rows[some]]]
+            some = some[(queries.items[rows[some]] != columns[some, None]).all(axis=1)]
+            if len(some):
+                cells = np.divmod(np.unique(rows[some] * self._width + columns[some]), self._width)
+                queries.offer(*cells, self._scores(queries.vectors, *cells))
+
+    def _scores(self, vectors: SparseRows, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Dot products: a stripe of queries is spread over a table in which item terms look."""
+        items, scores = self._items, np.zeros(len(rows))
+        query_shares = 1 / _QUERIES_PER_STRIPE + vectors.lengths[rows] / _QUERY_TERMS_PER_STRIPE
+        is_edge = (np.diff(rows, prepend=-1) != 0) | (np.diff(rows, append=-1) != 0)
+        for cells in stripes(is_edge * query_shares + items.lengths[columns] / _POSTINGS_PER_STRIPE):
+            some, lines = np.unique(rows[cells], return_inverse=True)
+            places, own = vectors.postings_of(some)
+            self._term_places[vectors.terms[own]] = len(some) * np.arange(1, len(own) + 1)
+            filled = self._term_places[vectors.terms[own]] + places
+            self._query_weights[filled] = vectors.weights[own]
+            lengths = items.lengths[columns[cells]]
+            theirs = ranges(items.starts[columns[cells]], lengths)
+            looked_up = self._term_places[items.terms[theirs]] + np.repeat(lines, lengths)
+            products = self._query_weights[looked_up] * items.weights[theirs]
+            scores[cells] = np.add.reduceat(products, np.cumsum(lengths) - lengths)
+            self._query_weights[filled] = self._term_places[vectors.terms[own]] = 0
+        return scores
+
+    def _score_whole_rows(self, queries: _Queries, rows: np.ndarray) -> None:
+        """Make the lists of `rows` anew, by a matrix product of the busiest terms plus the rest."""
+        if not len(rows):
+            return
+        vectors, items = queries.vectors, self._items
+        asked = np.bincount(vectors.terms[vectors.postings_of(rows)[1]], minlength=len(self._sizes))
+        shares = asked * self._sizes / (len(rows) * self._width)
+        n_busy = min(np.count_nonzero(shares > _BUSY_SHARE), _MAX_MATRIX_CELLS // self._width)
+        lines = np.full(len(shares), n_busy)
+        lines[np.argsort(-shares, kind="stable")[:n_busy]] = np.arange(n_busy)
+        matrix = np.zeros((n_busy + 1, self._width))
+        matrix[lines[items.terms], items.slots] = items.weights
+
+        queries.items[rows], queries.scores[rows] = -1, 0
+        height = max(1, CELLS_PER_STRIPE // max(self._width, n_busy))
+        for some in np.split(rows, range(height, len(rows), height)):
+            places, own = vectors.postings_of(some)
+            factors = np.zeros((len(some), n_busy + 1))
+            factors[places, lines[vectors.terms[own]]] = vectors.weights[own]
+            scores = factors[:, :-1] @ matrix[:-1]
+            others = lines[vectors.terms[own]] == n_busy
+            np.add.at(scores.ravel(), *self._products(vectors, places[others], own[others]))
             self.cells_scored += scores.size
-            places, columns = promising_cells(scores, count, bars[some])
-            yield self._leading([(some[places], columns, scores[places, columns])], count)
-
-    def _leading(self, parts: Iterable[Cells], count: int) -> Cells:
-        rows, columns, scores = map(np.concatenate, zip(*parts))
-        _, distinct = np.unique(rows * self._width + columns, return_index=True)
-        kept = distinct[scores[distinct] > self._above]
-        items = self._items.row_ids[columns[kept]]
-        kept = kept[best_of_rows(rows[kept], items, scores[kept], count)]
-        return rows[kept], columns[kept], scores[kept]
-
-
-def promising_cells(
-    scores: np.ndarray, count: int, bars: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns that include each row's `count` best cells over its bar, and their ties."""
-    height, width = scores.shape
-    groups = max(256, 4 * count)
-    if width >= groups:
-        # `count` groups of columns each hold a score this high, so lower ones need no sorting.
-        maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
-        bars = np.maximum(bars, np.partition(maxima, -count, axis=1)[:, -count] - _TIE_MARGIN)
-    return np.divmod(np.flatnonzero(scores > bars[:, None]), width)
-
-
-def best_of_rows(rows: np.ndarray, items: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    """The positions of each row's `count` best entries, by rounded score and then by item."""
-    order = np.lexsort((items, -np.floor(scores * _SCALE + HALF_UP), rows))
-    return order[_places(rows[order]) < count]
-
-
-def _places(rows: np.ndarray) -> np.ndarray:
-    """Each entry's place within its row; the rows are sorted."""
-    return np.arange(len(rows)) - np.searchsorted(rows, rows)
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    positions = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    positions += np.arange(len(positions))
-    return positions
+            places, columns = promising_cells(scores, queries.count, queries.bars[some])
+            queries.offer(some[places], columns, scores[places, columns])

@@ -42,7 +42,7 @@ def stored_lists(
         return finished
     films, size = workspace.index(recipe)
     parts = max(1, ceil(size / lists_per_part))
-    lists_of = nearest_among(films, count, recipe.exclude, fill=True, reused=parts > 1)
+    lists_of = nearest_among(films, count, recipe.exclude, fill=True)
 
     def part(number: int) -> DataFrame:
         queries = films if parts == 1 else films.where(f"row_id * {parts} div {size} = {number}")

@@ -12,9 +12,14 @@ from hypothesis import strategies as st
 
 from filmkin.operators.features import postings_of
 from filmkin.operators.neighbors import Exclude, nearest, nearest_among, nearest_dense, rank_matches
-from filmkin.operators.search import blocks
+from filmkin.operators.search import exact, routing
 from filmkin.operators.search.blocks import BlockIndex, BlockLimits
 from filmkin.operators.search.dense import search_dense
+from filmkin.operators.search.pieces import (
+    OWN_TITLE,
+    pieces_of_postings,
+    pieces_of_vectors,
+)
 from filmkin.operators.search.threshold import (
     collapse_copies,
     connecting_pairs,
@@ -25,6 +30,7 @@ from filmkin.operators.search.tile import Tile
 from filmkin.sources.scratch import materialize
 from tests.support import assert_same_rows, lowest_connected, rows_of
 
+PIECE_COLUMNS = ["row_id", "terms", "weights", "bar"]
 SIZE = 150
 TITLES = np.array(["hot" if row % 5 < 2 else f"film {row // 2}" for row in range(SIZE)])
 
@@ -43,6 +49,13 @@ def as_vectors(spark, matrix):
     return materialize(spark.createDataFrame(rows, schema))
 
 
+def as_table(matrix, bar=0.0):
+    terms = [np.flatnonzero(row)[::-1] for row in matrix]
+    weights = [row[held] for row, held in zip(matrix, terms)]
+    bars = np.broadcast_to(bar, len(matrix)).copy()
+    return pa.table([np.arange(len(matrix)), terms, weights, bars], PIECE_COLUMNS)
+
+
 def brute_force_lists(matrix, count, exclude, fill, queries=None):
     cosines = matrix @ matrix.T
     skip = int(exclude == Exclude.FIRST_RANK)
@@ -77,30 +90,61 @@ def vectors(spark, matrix):
     ("exclude", "fill"),
     [(Exclude.FIRST_RANK, True), (Exclude.TITLE, True), (Exclude.ITSELF, False)],
 )
-def test_nearest_is_exact(vectors, matrix, exclude, fill):
-    lists = nearest(vectors, vectors, 4, exclude, fill)
+@pytest.mark.parametrize("harmless_copies", [10, SIZE])
+def test_nearest_is_exact(vectors, matrix, exclude, fill, harmless_copies):
+    with patch.object(exact, "_HARMLESS_COPIES", harmless_copies):
+        lists = nearest(vectors, vectors, 4, exclude, fill)
     assert_same_rows(lists, brute_force_lists(matrix, 4, exclude, fill))
 
 
 @pytest.mark.parametrize("exclude", [Exclude.NOTHING, Exclude.TITLE])
-def test_items_packed_once_serve_several_sets_of_queries(vectors, matrix, exclude):
-    with patch.object(blocks, "_pack", wraps=blocks._pack) as pack:
-        lists_of = nearest_among(vectors, 3, exclude, fill=True, reused=True)
+def test_items_prepared_once_serve_several_sets_of_queries(vectors, matrix, exclude):
+    limits = BlockLimits(postings=200, least_bounded_blocks=2)
+    with patch.object(routing, "into_blocks", wraps=routing.into_blocks) as prepare:
+        lists_of = nearest_among(vectors, 3, exclude, fill=True, limits=limits)
         for some in (range(40), range(100, SIZE)):
             lists = lists_of(vectors.where(f"row_id BETWEEN {some[0]} AND {some[-1]}"))
             assert_same_rows(lists, brute_force_lists(matrix, 3, exclude, True, some))
-    assert pack.call_count == 3
+        assert lists_of(vectors.where("false")).isEmpty()
+    assert prepare.call_count == 1
 
 
-@pytest.mark.parametrize(
-    "limits", [BlockLimits(rows=25, blocks_per_lane=2), BlockLimits(postings=90)]
-)
+@pytest.mark.parametrize("limits", [BlockLimits(25), BlockLimits(200, query_postings=90)])
 def test_block_sizes_do_not_change_the_lists(vectors, matrix, limits):
-    postings = postings_of(vectors)
-    lists = rank_matches(BlockIndex(postings, limits).search(postings, 5), 5, Exclude.NOTHING)
+    pieces = pieces_of_vectors(vectors)
+    lists = rank_matches(BlockIndex(pieces, limits).search(pieces, 5), 5, Exclude.NOTHING)
     assert_same_rows(lists, brute_force_lists(matrix, 5, Exclude.NOTHING, False))
 
 
+def test_vectors_in_several_pieces_match_like_whole_ones(vectors, matrix):
+    postings = postings_of(vectors).selectExpr("row_id", "term", "weight * 7 AS weight")
+    barring = pieces_of_postings(postings, barred=vectors, terms_per_piece=2)
+    assert not barring.where("NOT is_whole").isEmpty()
+    cases = {
+        Exclude.TITLE: pieces_of_vectors(vectors, OWN_TITLE),
+        Exclude.NOTHING: pieces_of_postings(postings, terms_per_piece=2),
+    }
+    for exclude, items in cases.items():
+        lists = rank_matches(BlockIndex(items, BlockLimits(120)).search(barring, 5), 5, exclude)
+        assert_same_rows(lists, brute_force_lists(matrix, 5, exclude, False))
+
+
+def test_a_bar_from_one_block_spares_a_query_the_others(spark):
+    """Series of 20 films share rare terms, and all films share a genre with a third of the rest."""
+
+    def work_per_row(n_rows):
+        terms = "concat('genre', id div 20 % 3), 0.4D, 'any', 0.1D, concat('a', id div 20), 0.6D"
+        vector = f"map({terms}, concat('b', id div 20), 0.5D + id % 20 / 100) AS vector"
+        pieces = pieces_of_vectors(spark.range(n_rows).selectExpr("id AS row_id", vector))
+        index = BlockIndex(pieces, BlockLimits(postings=4000))
+        found = index.search(pieces, 1).toArrow()
+        assert sorted(found["item"].to_pylist()) == [row // 20 * 20 + 19 for row in range(n_rows)]
+        return index.blocks, index.visits.value / n_rows, index.cells_scored.value / n_rows
+
+    (_, _, few_cells), (blocks, visits, cells) = work_per_row(3000), work_per_row(30_000)
+    assert blocks == 30 and visits == 1 and cells <= few_cells <= 20
+
+
 def test_dense_lists_hold_negative_and_zero_cosines(spark):
     values = np.array([[1, 0], [-2, 0], [0, 0], [0, 3], [2, 0], [-1, -1]], float)
     rows = spark.createDataFrame(enumerate(values.tolist()), "row_id long, values array<double>")
@@ -122,7 +166,7 @@ def test_dense_blocks_of_any_size_give_the_same_lists(spark):
     st.integers(1, 1500),
     st.sampled_from([1, 3, 11, 80]),
     st.sampled_from([1, 1.6]),
-    st.sampled_from([0.0, 0.0, 0.21]),
+    st.sampled_from([0.0, 0.0, 0.2101]),
 )
 def test_a_tile_yields_the_best_cells_of_its_matrix(seed, height, width, count, skew, above):
     chance = np.random.default_rng(seed)
@@ -130,33 +174,47 @@ def test_a_tile_yields_the_best_cells_of_its_matrix(seed, height, width, count,
     queries, items = (unit_rows(chance.binomial(2, shares, (n, 200))) for n in (height, width))
     queries[0, 0] = items[0, 0] = 0.5
     queries[::7, [1, 150]] = -1000
-    terms = np.flatnonzero(queries.any(axis=0) & items.any(axis=0))
-    columns = {"term_hash": chance.permutation(len(terms))}
-    sides = [("queries", "query_weights", queries), ("items", "item_weights", items)]
-    for ids, weights, side in sides:
-        columns[ids] = [chance.permutation(np.flatnonzero(side[:, term])) for term in terms]
-        columns[weights] = [side[rows, term] for rows, term in zip(columns[ids], terms)]
+    bars = above * chance.integers(0, 3, height)
 
     scores = queries @ items.T
     best = np.argsort(-scores.round(6), axis=1, kind="stable")[:, :count]
-    wanted = [(q, i, scores[q, i]) for q in range(height) for i in best[q] if scores[q, i] > above]
-    assert_same_rows(Tile(pa.table(columns), above).best(count), wanted)
+    cells = [(query, item) for query in range(height) for item in best[query]]
+    wanted = [(*cell, scores[cell]) for cell in cells if scores[cell] > bars[cell[0]]]
+    batches = as_table(queries, bars).take(chance.permutation(height)).to_batches(400)
+    tile = Tile(as_table(items).take(chance.permutation(width)))
+    assert_same_rows(tile.best(batches, count), wanted)
 
 
 @pytest.mark.parametrize("common_weight", [0, 0.3])
 @pytest.mark.parametrize("n_rows", [2000, 40_000])
 def test_work_per_row_stays_the_same_if_close_rows_share_rare_terms(n_rows, common_weight):
-    holders = np.arange(n_rows).reshape(-1, 20).tolist()
-    weights = [[0.9] * 20] * len(holders)
-    if common_weight:
-        holders, weights = [*holders, range(n_rows)], [*weights, [common_weight] * n_rows]
-    columns = ["term_hash", "queries", "query_weights", "items", "item_weights"]
-    sides = [list(map(list, holders)), weights] * 2
-    tile = Tile(pa.table([np.arange(len(holders)), *sides], columns), above=0.0)
-    assert tile.best(10).num_rows == 10 * n_rows
+    held = 2 if common_weight else 1
+    terms = [[row // 20, -1][:held] for row in range(n_rows)]
+    weights = [[0.9, common_weight][:held]] * n_rows
+    rows = pa.table([np.arange(n_rows), terms, weights, np.zeros(n_rows)], PIECE_COLUMNS)
+    tile = Tile(rows)
+    assert tile.best(rows.to_batches(), 10).num_rows == 10 * n_rows
     assert tile.cells_scored == 20 * n_rows
 
 
+def test_ten_times_the_rows_with_skewed_terms_cost_far_less_than_a_hundred_times_the_cells():
+    """No row has planted neighbours. Two of its terms are genres and six are drawn like names."""
+
+    def cells(n_rows):
+        chance = np.random.default_rng(0)
+        genres = chance.geometric(0.2, (n_rows, 2)) % 18
+        names = 18 + (3 * n_rows * chance.random((n_rows, 6)) ** 2).astype(int)
+        terms = [np.unique(row[: chance.integers(4, 9)]) for row in np.hstack([genres, names])]
+        weights = [unit_rows(1 + chance.random((1, len(held))))[0] for held in terms]
+        rows = pa.table([np.arange(n_rows), terms, weights, np.zeros(n_rows)], PIECE_COLUMNS)
+        tile = Tile(rows)
+        tile.best(rows.to_batches(), 11)
+        return tile.cells_scored
+
+    few, many = cells(2000), cells(20_000)
+    assert many < 40 * few and many < 0.03 * 20_000**2
+
+
 @pytest.mark.parametrize("threshold", [0, 0.3, 0.5, 1])
 def test_no_pair_that_reaches_the_threshold_is_missed(vectors, matrix, threshold):
     originals = collapse_copies(vectors)
