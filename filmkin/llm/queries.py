@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmkin.llm.alignment import align_tokens, groups_text
+from filmkin.llm.byte_tokenizers import ByteTokenizer
+from filmkin.llm.character_models import train
 from filmkin.llm.embedding_duplicates import embedding_groups
 from filmkin.llm.html_text import main_text
+from filmkin.llm.importance import Draw, resample
 from filmkin.llm.language_model import cross_entropy_difference
 from filmkin.llm.mixing import cyclic_weights, mix_sources
 from filmkin.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -14,12 +20,16 @@ from filmkin.llm.packing import pack
 from filmkin.llm.personal_data import KINDS, personal_spans
 from filmkin.llm.quality_classifier import classify_quality
 from filmkin.llm.quality_rules import judge_quality
+from filmkin.llm.secret_samples import labelled_samples
+from filmkin.llm.secret_scan import PATTERN_KINDS, secret_spans
 from filmkin.llm.token_ids import SharedTokenizer
+from filmkin.llm.token_links import count_links
 from filmkin.llm.token_store import write_token_store
 from filmkin.sources.scratch import new_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 QUALITY_STRATUM = "lang"
 SOURCE_WEIGHTS = cyclic_weights([1, 2, 3])
 
@@ -68,22 +78,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the plainly written identifiers, and all spans."""
-
-    def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(entries, ",")
-
-    def count_of(kind: str) -> Column:
-        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long")
-
     docs = read_table(spark, data_dir, "documents")
-    plain = F.filter("found", lambda span: ~span["disguised"])
-    return docs.select("doc_id", personal_spans("text").alias("found")).select(
-        "doc_id",
-        *(count_of(kind).alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(plain), 256).alias("base_sha256"),
-        listed(F.col("found")).alias("spans"),
-    )
+    found = docs.select("doc_id", personal_spans("text").alias("found"))
+    return _span_report(found, F.filter("found", lambda span: ~span["disguised"]), KINDS)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
@@ -116,3 +113,55 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document in a mix as large as the corpus, by `SOURCE_WEIGHTS`."""
     mix = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the secrets that patterns find, and all spans.
+
+    The character models learn from samples that are made from the documents' own words.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = train(labelled_samples(docs))
+    found = docs.select("doc_id", secret_spans("text", model).alias("found"))
+    announced = F.filter("found", lambda span: span["kind"].isin(*PATTERN_KINDS))
+    return _span_report(found, announced, PATTERN_KINDS)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its tokens, groups and links under two tokenizers, with a digest of groups."""
+    tokenizers = (ByteTokenizer(spark, path) for path in ALIGNED_TOKENIZERS)
+    linked = count_links(align_tokens(read_table(spark, data_dir, "documents"), *tokenizers))
+    return linked.documents.withColumn("groups", groups_text()).selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "bigint(size(a_sizes)) AS n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "if(size(a_ids) = 0, '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight towards the `benchmark` texts, and its rank in a draw of a quarter."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, Draw(percent=25, min_words=20, seed=7)).drop("n_words")
+
+
+def _span_report(rows: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
+    """For rows (doc_id, found): counts and a digest of the `base` spans, and all spans as text."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return rows.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
