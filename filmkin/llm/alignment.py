@@ -12,55 +12,47 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from filmkin.llm.byte_tokenizers import ByteTokenizer, Encoder, bytes_and_bounds, cut_bytes, spaced
 from filmkin.llm.texts import runs, small_batches, texts_of
+from filmkin.llm.token_ids import ID_TYPE
 
 ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 _BATCH_BYTES = 4 << 20
 _TOKENS_PER_SLICE = 1 << 17
 
 
-def align_tokens(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> DataFrame:
+def align_tokens(
+    docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer, written: bool = False
+) -> DataFrame:
     """(doc_id, a_ids, b_ids, a_sizes, b_sizes): both sides' ids, and how many each group holds.
 
-    All four arrays are empty for a null or empty text, and for one that either side's tokens don't
-    spell out byte for byte. Texts of any length are aligned whole. Each row is handled alone, also
-    with a null or repeated doc_id. Other columns are ignored; an empty table gives no rows.
+    The four are binary, of little-endian unsigned 32-bit integers. If `written`, the column
+    `groups` shows them as text, as in `a1,a2|b1;a3|b2,b3`.
+
+    All are empty for a null or empty text, and for one that either side's tokens don't spell out
+    byte for byte. Texts of any length are aligned whole. Each row is handled alone, also with a
+    null or repeated doc_id. Other columns are ignored, and an empty table gives no rows.
     """
 
     def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = a.load(), b.load()
         for batch in small_batches(batches, _BATCH_BYTES):
-            columns = [batch["doc_id"], *align(batch["text"], *encoders)]
-            yield pa.record_batch(columns, ["doc_id", *ALIGNMENT])
-
-    arrays = ", ".join(f"{name} array<int>" for name in ALIGNMENT)
-    return texts_of(docs).mapInArrow(align_all, f"doc_id long, {arrays}")
+            for rows in align(batch, *encoders):
+                yield rows.append_column("groups", _written(rows)) if written else rows
+            pa.default_memory_pool().release_unused()
 
+    schema = ", ".join(["doc_id long", *(f"{name} binary" for name in ALIGNMENT)])
+    return texts_of(docs).mapInArrow(align_all, f"{schema}, groups string" if written else schema)
 
-def align(texts: pa.Array, a: Encoder, b: Encoder) -> list[pa.Array]:
-    """The `ALIGNMENT` of some texts. They are aligned as one, since each ends on a shared cut."""
-    sides = [(encoder, encoder.encode(texts)) for encoder in (a, b)]
-    wanted = spaced(texts).cast(pa.large_binary())
-    is_aligned = pc.binary_length(texts).to_numpy() > 0
-    for encoder, ids in sides:
-        content, bounds = bytes_and_bounds(encoder.spellings.take(ids.values))
-        is_aligned &= np.array(pc.equal(cut_bytes(content, bounds[ids.offsets]), wanted))
-
-    tokens, ends = [], []
-    for encoder, ids in sides:
-        lengths = ids.value_lengths().to_numpy()
-        kept = ids.values.to_numpy()[np.repeat(is_aligned, lengths)]
-        tokens.append(_lists(kept, np.cumsum(lengths * is_aligned)))
-        ends.append(np.cumsum(pc.binary_length(encoder.spellings).to_numpy()[kept]))
 
-    labels = group_labels(*ends)
-    closers = np.flatnonzero(labels[0] == np.arange(len(labels[0])))
-    group_ends = np.searchsorted(closers, tokens[0].offsets.to_numpy()[1:])
-    return [*tokens, *(_lists(np.bincount(side)[closers], group_ends) for side in labels)]
+def align(batch: pa.RecordBatch, a: Encoder, b: Encoder) -> Iterator[pa.RecordBatch]:
+    """Inside a task: `align_tokens` for rows (doc_id, text), which come back in short slices."""
+    a_ids, b_ids = a.encode(batch["text"]), b.encode(batch["text"])
+    for some in _slices(a_ids.value_lengths().to_numpy()):
+        columns = _aligned(batch["text"][some], [(a, a_ids[some]), (b, b_ids[some])])
+        yield pa.record_batch([batch["doc_id"][some], *columns], ["doc_id", *ALIGNMENT])
 
 
 def group_labels(a_ends: np.ndarray, b_ends: np.ndarray) -> list[np.ndarray]:
@@ -76,27 +68,49 @@ def group_labels(a_ends: np.ndarray, b_ends: np.ndarray) -> list[np.ndarray]:
     return np.split(pointers, [len(a_ends)])
 
 
-def groups_text() -> Column:
-    """The groups of a row with the `ALIGNMENT` columns, written as in `a1,a2|b1;a3|b2,b3`."""
+def short_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Aligned rows again, in batches that exceed a fixed number of tokens by one row at most."""
+    for batch in batches:
+        yield from (batch[some] for some in _slices(lengths_of(batch["a_ids"])))
 
-    @F.arrow_udf("string")
-    def written(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        rows = pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], ALIGNMENT)
-        return pa.concat_arrays([_written(some) for some in short_slices([rows])]).cast(pa.string())
 
-    return written(*ALIGNMENT)
+def unpacked(column: pa.Array) -> np.ndarray:
+    """The integers of all rows of an `ALIGNMENT` column, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), ID_TYPE).astype(np.int64)
 
 
-def short_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Aligned rows again, in batches that exceed a fixed number of tokens by one row at most."""
-    for batch in batches:
-        ends = np.cumsum(batch["a_ids"].value_lengths().to_numpy())
-        for first, stop in runs(ends // _TOKENS_PER_SLICE):
-            yield batch.slice(first, stop - first)
+def lengths_of(column: pa.Array) -> np.ndarray:
+    """The number of integers in each row of an `ALIGNMENT` column."""
+    return pc.binary_length(column).to_numpy() // ID_TYPE.itemsize
+
+
+def _slices(n_tokens: np.ndarray) -> Iterator[slice]:
+    return (slice(*run) for run in runs(np.cumsum(n_tokens) // _TOKENS_PER_SLICE))
+
+
+def _aligned(texts: pa.Array, sides: list[tuple[Encoder, pa.Array]]) -> list[pa.Array]:
+    """Texts are aligned as one, since each ends where a token of both sides does."""
+    wanted = spaced(texts).cast(pa.large_binary())
+    is_aligned = pc.binary_length(texts).to_numpy() > 0
+    for encoder, ids in sides:
+        content, bounds = bytes_and_bounds(encoder.spellings.take(ids.flatten()))
+        spelled = cut_bytes(content, bounds[np.append(0, np.cumsum(ids.value_lengths()))])
+        is_aligned &= np.array(pc.equal(spelled, wanted))
+
+    tokens, ends = [], []
+    for encoder, ids in sides:
+        kept = ids.filter(is_aligned).flatten().to_numpy()
+        tokens.append(_packed(kept, np.cumsum(ids.value_lengths().to_numpy() * is_aligned)))
+        ends.append(np.cumsum(pc.binary_length(encoder.spellings).to_numpy()[kept]))
+
+    labels = group_labels(*ends)
+    closers = np.flatnonzero(labels[0] == np.arange(len(labels[0])))
+    group_ends = np.searchsorted(closers, np.cumsum(lengths_of(tokens[0])))
+    return [*tokens, *(_packed(np.bincount(side)[closers], group_ends) for side in labels)]
 
 
 def _written(rows: pa.RecordBatch) -> pa.Array:
-    a_ids, b_ids, a_sizes, b_sizes = (rows[name].flatten().to_numpy() for name in ALIGNMENT)
+    a_ids, b_ids, a_sizes, b_sizes = (unpacked(rows[name]) for name in ALIGNMENT)
     sizes = np.column_stack([a_sizes, b_sizes]).ravel()
     is_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
     ids = np.empty(len(is_b), np.int64)
@@ -107,10 +121,11 @@ def _written(rows: pa.RecordBatch) -> pa.Array:
     text = np.frombuffer(content, np.uint8).copy()
     side_starts = bounds[np.append(0, np.cumsum(sizes))]
     text[side_starts[:-1:2]], text[side_starts[1::2]] = b";|"
-    first_groups = np.append(0, np.cumsum(rows["a_sizes"].value_lengths().to_numpy()))
+    first_groups = np.append(0, np.cumsum(lengths_of(rows["a_sizes"])))
     marked = cut_bytes(pa.py_buffer(text), side_starts[2 * first_groups])
-    return pc.binary_replace_slice(marked, 0, 1, b"")
+    return pc.binary_replace_slice(marked, 0, 1, b"").cast(pa.string())
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values.astype(np.int32))
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    content = pa.py_buffer(values.astype(ID_TYPE).tobytes())
+    return cut_bytes(content, np.append(0, ends) * ID_TYPE.itemsize).cast(pa.binary())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmkin.llm.alignment import align_tokens, groups_text
+from filmkin.llm.alignment import align_tokens
 from filmkin.llm.byte_tokenizers import ByteTokenizer
 from filmkin.llm.character_models import train
 from filmkin.llm.embedding_duplicates import embedding_groups
@@ -130,16 +130,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its tokens, groups and links under two tokenizers, with a digest of groups."""
     tokenizers = (ByteTokenizer(spark, path) for path in ALIGNED_TOKENIZERS)
-    linked = count_links(align_tokens(read_table(spark, data_dir, "documents"), *tokenizers))
-    return linked.documents.withColumn("groups", groups_text()).selectExpr(
-        "doc_id",
-        "bigint(size(a_ids)) AS n_a",
-        "bigint(size(b_ids)) AS n_b",
-        "bigint(size(a_sizes)) AS n_groups",
-        "n_links",
-        "n_best",
-        "count_sum",
-        "if(size(a_ids) = 0, '', sha2(groups, 256)) AS groups_sha256",
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *tokenizers, written=True)
+    described = aligned.selectExpr(
+        "* EXCEPT (groups)",
+        "length(a_ids) div 4 AS n_a",
+        "length(b_ids) div 4 AS n_b",
+        "length(a_sizes) div 4 AS n_groups",
+        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+    )
+    return count_links(described).documents.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmkin.llm.alignment import ALIGNMENT, short_slices
+from filmkin.llm.alignment import ALIGNMENT, lengths_of, short_slices, unpacked
 from filmkin.llm.texts import run_starts
 from filmkin.sources.scratch import materialize
 
@@ -30,8 +30,8 @@ class LinkReport(NamedTuple):
 
     pairs       (a_id, b_id, n_documents, is_best): how many documents link the two ids, and whether
                 no other B id beats that for this A id; ties are all best
-    documents   the aligned rows with `n_links`, `n_best` for the links of best pairs, and
-                `count_sum`, the sum of `n_documents` over all links
+    documents   each row with three counts in the place of its `ALIGNMENT`: `n_links`, `n_best` for
+                the links of best pairs, and `count_sum`, the sum of `n_documents` over all links
     """
 
     pairs: DataFrame
@@ -43,10 +43,12 @@ def count_links(aligned: DataFrame, max_shared_pairs: int = MAX_SHARED_PAIRS) ->
 
     Up to `max_shared_pairs`, the counts are broadcast and no document is shuffled. Beyond that they
     are joined, with the same result. Every row is a document, also a repeated one. A row without
-    tokens gets zeros, and an empty table gives empty results.
+    tokens gets zeros, and an empty table gives empty results. Other columns come along, unless they
+    are named like one of the three counts.
     """
-    rows = aligned.select("doc_id", *ALIGNMENT, F.monotonically_increasing_id().alias("row"))
-    stored = materialize(rows)
+    others = F.struct(*aligned.drop(*ALIGNMENT, *_SUPPORT)).alias("others")
+    number = F.monotonically_increasing_id().alias("row")
+    stored = materialize(aligned.select(others, number, *ALIGNMENT))
     # An A id has at most as many partners as B has ids, so no window is large.
     highest = F.max("n_documents").over(Window.partitionBy(F.shiftright("pair", 32)))
     counts = materialize(
@@ -58,9 +60,8 @@ def count_links(aligned: DataFrame, max_shared_pairs: int = MAX_SHARED_PAIRS) ->
     )
     with_support = _by_broadcast if counts.count() <= max_shared_pairs else _by_join
     ids = ["int(shiftright(pair, 32)) AS a_id", f"int(pair % {1 << 32}) AS b_id"]
-    return LinkReport(
-        counts.selectExpr(*ids, "n_documents", "is_best"), with_support(stored, counts).drop("row")
-    )
+    documents = with_support(stored, counts).select("others.*", *_SUPPORT)
+    return LinkReport(counts.selectExpr(*ids, "n_documents", "is_best"), documents)
 
 
 def _by_broadcast(stored: DataFrame, counts: DataFrame) -> DataFrame:
@@ -76,10 +77,10 @@ def _by_broadcast(stored: DataFrame, counts: DataFrame) -> DataFrame:
                 totals = np.zeros(len(batch), np.int64)
                 np.add.at(totals, owners, n_links * each)
                 batch = batch.append_column(name, pa.array(totals))
-            yield batch
+            yield batch.select(["others", *_SUPPORT])
 
     added = StructType.fromDDL(", ".join(f"{name} long" for name in _SUPPORT))
-    return stored.mapInArrow(add_support, StructType([*stored.schema, *added]))
+    return stored.mapInArrow(add_support, StructType([stored.schema["others"], *added]))
 
 
 def _by_join(stored: DataFrame, counts: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def _by_join(stored: DataFrame, counts: DataFrame) -> DataFrame:
 
     amounts = ("n_sum", "if(is_best, n_sum, 0)", "n_sum * n_documents")
     support = (
-        stored.mapInArrow(list_pairs, "row long, pair long, n_sum long")
+        stored.drop("others")
+        .mapInArrow(list_pairs, "row long, pair long, n_sum long")
         .join(counts, "pair")
         .groupBy("row")
         .agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in zip(_SUPPORT, amounts)))
@@ -122,14 +124,14 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _links(rows: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
     """For each group and pair of ids in it: the place of its row, the pair, and its links."""
-    a_ids, b_ids, a_sizes, b_sizes = (rows[name].flatten().to_numpy() for name in ALIGNMENT)
+    a_ids, b_ids, a_sizes, b_sizes = (unpacked(rows[name]) for name in ALIGNMENT)
     a_groups, a_ids, a_uses = _distinct_ids(a_ids, a_sizes)
     b_groups, b_ids, b_uses = _distinct_ids(b_ids, b_sizes)
     b_counts = np.bincount(b_groups)
     partners = b_counts[a_groups]
     a = np.repeat(np.arange(len(a_ids)), partners)
     b = np.arange(len(a)) + (np.cumsum(b_counts)[a_groups] - np.cumsum(partners))[a]
-    owners = np.repeat(np.arange(len(rows)), rows["a_sizes"].value_lengths())
+    owners = np.repeat(np.arange(len(rows)), lengths_of(rows["a_sizes"]))
     pairs = pa.array((a_ids[a] << 32) + b_ids[b]).dictionary_encode()
     return owners[a_groups[a]], pairs, a_uses[a] * b_uses[b]
 

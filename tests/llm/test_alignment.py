@@ -15,14 +15,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from filmkin.llm.alignment import align, align_tokens, group_labels, groups_text
+from filmkin.llm.alignment import ALIGNMENT, align, align_tokens, group_labels
 from filmkin.llm.byte_tokenizers import ByteLevelEncoder, ByteTokenizer, PieceEncoder
 from filmkin.llm.queries import ALIGNED_TOKENIZERS, tokenizer_alignment
 from filmkin.llm.token_links import count_links
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, table, with_clashes
 from tests.support import plan_of, rows_of
 
-ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNED = "doc_id long, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 
 
 def files() -> list[Path]:
@@ -106,8 +106,10 @@ PARTS = [*" \n\r\t\x00.'é😀語▁ �1", "  ", "the", "ing", "<s>", "<|endof
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), min_size=1))
 def test_a_batch_is_aligned_like_each_text_alone(encoders, texts):
-    columns = align(pa.array(["before", *texts])[1:], *encoders)
-    for text, (a_ids, b_ids, *sizes) in zip(texts, zip(*(c.to_pylist() for c in columns))):
+    batch = pa.record_batch({"doc_id": range(len(texts) + 1), "text": ["before", *texts]})
+    (aligned,) = align(batch[1:], *encoders)
+    for text, row in zip(texts, aligned.to_pylist(), strict=True):
+        a_ids, b_ids, *sizes = (np.frombuffer(row[name], "<u4").tolist() for name in ALIGNMENT)
         sides = [
             [ids[end - size : end] for size, end in zip(own, accumulate(own))]
             for ids, own in zip((a_ids, b_ids), sizes)
@@ -120,11 +122,12 @@ def test_a_batch_is_aligned_like_each_text_alone(encoders, texts):
 def test_odd_rows_equal_brute_force_by_join_and_by_broadcast(spark, tokenizers, max_shared_pairs):
     texts = [*ODD_TEXTS, " ", "a▁b", "=" * 3000, *(prose(seed, 30) for seed in range(20))]
     rows = [*enumerate(texts), *[(90, "said twice ")] * 2, (None, "no id")]
-    linked = count_links(align_tokens(documents(spark, rows), *tokenizers), max_shared_pairs)
-    sizes = ["size(a_ids)", "size(b_ids)", "size(b_sizes)"]
-    report = linked.documents.withColumn("groups", groups_text()).selectExpr(
-        "doc_id", *sizes, "n_links", "n_best", "count_sum", "groups"
+    aligned = align_tokens(documents(spark, rows), *tokenizers, written=True).selectExpr(
+        "*", "(length(a_ids) div 4, length(b_ids) div 4, length(b_sizes) div 4) AS sizes"
     )
+    linked = count_links(with_clashes(aligned), max_shared_pairs)
+    counts = ["sizes.*", "n_links", "n_best", "count_sum"]
+    report = linked.documents.where("row = 'other'").select("doc_id", *counts, "groups")
     assert [rows_of(report), rows_of(linked.pairs)] == list(map(rows_of, brute_force(rows)))
     assert ("Exchange" in plan_of(report)) == (max_shared_pairs == 0)
 
@@ -132,7 +135,8 @@ def test_odd_rows_equal_brute_force_by_join_and_by_broadcast(spark, tokenizers,
 def test_tied_pairs_are_all_best_and_a_huge_group_is_not_expanded(spark):
     size = 300_000
     rows = [(1, [5] * size, [7, 8] * size, [size], [2 * size]), (2, [5], [7, 8, 9], [1], [3])]
-    linked = count_links(table(spark, rows, ALIGNED))
+    packed = [(doc_id, *(np.array(ids, "<u4").tobytes() for ids in own)) for doc_id, *own in rows]
+    linked = count_links(table(spark, packed, ALIGNED))
     assert rows_of(linked.pairs) == [(5, 7, 2, True), (5, 8, 2, True), (5, 9, 1, False)]
     support = linked.documents.select("doc_id", "n_links", "n_best", "count_sum")
     assert rows_of(support) == [(1, 2 * size**2, 2 * size**2, 4 * size**2), (2, 3, 2, 5)]
