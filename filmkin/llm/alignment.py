@@ -8,6 +8,7 @@ replaced by those of their targets until each rests on the token that closes its
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,22 @@ from pyspark.sql import DataFrame
 
 from filmkin.llm.byte_tokenizers import ByteTokenizer, Encoder, bytes_and_bounds, cut_bytes, spaced
 from filmkin.llm.texts import runs, small_batches, texts_of
-from filmkin.llm.token_ids import ID_TYPE
 
 ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-_BATCH_BYTES = 4 << 20
+COUNTS = ("n_a", "n_b", "n_groups")
+_BATCH_BYTES = 2 << 20
 _TOKENS_PER_SLICE = 1 << 17
 
 
 def align_tokens(
     docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer, written: bool = False
 ) -> DataFrame:
-    """(doc_id, a_ids, b_ids, a_sizes, b_sizes): both sides' ids, and how many each group holds.
+    """(doc_id, n_a, n_b, n_groups, a_ids, b_ids, a_sizes, b_sizes) for rows (doc_id, text).
 
-    The four are binary, of little-endian unsigned 32-bit integers. If `written`, the column
-    `groups` shows them as text, as in `a1,a2|b1;a3|b2,b3`.
+    The last four hold both sides' ids and how many of them each group has; `unpack` reads them. If
+    `written`, the column `groups` shows them as text, as in `a1,a2|b1;a3|b2,b3`.
 
-    All are empty for a null or empty text, and for one that either side's tokens don't spell out
+    A null or empty text has no tokens, and neither has one that a side's tokens don't spell out
     byte for byte. Texts of any length are aligned whole. Each row is handled alone, also with a
     null or repeated doc_id. Other columns are ignored, and an empty table gives no rows.
     """
@@ -41,9 +42,10 @@ def align_tokens(
         for batch in small_batches(batches, _BATCH_BYTES):
             for rows in align(batch, *encoders):
                 yield rows.append_column("groups", _written(rows)) if written else rows
-            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
 
-    schema = ", ".join(["doc_id long", *(f"{name} binary" for name in ALIGNMENT)])
+    numbers = [f"{name} long" for name in ("doc_id", *COUNTS)]
+    schema = ", ".join([*numbers, *(f"{name} binary" for name in ALIGNMENT)])
     return texts_of(docs).mapInArrow(align_all, f"{schema}, groups string" if written else schema)
 
 
@@ -52,7 +54,7 @@ def align(batch: pa.RecordBatch, a: Encoder, b: Encoder) -> Iterator[pa.RecordBa
     a_ids, b_ids = a.encode(batch["text"]), b.encode(batch["text"])
     for some in _slices(a_ids.value_lengths().to_numpy()):
         columns = _aligned(batch["text"][some], [(a, a_ids[some]), (b, b_ids[some])])
-        yield pa.record_batch([batch["doc_id"][some], *columns], ["doc_id", *ALIGNMENT])
+        yield pa.record_batch([batch["doc_id"][some], *columns], ["doc_id", *COUNTS, *ALIGNMENT])
 
 
 def group_labels(a_ends: np.ndarray, b_ends: np.ndarray) -> list[np.ndarray]:
@@ -71,24 +73,30 @@ def group_labels(a_ends: np.ndarray, b_ends: np.ndarray) -> list[np.ndarray]:
 def short_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Aligned rows again, in batches that exceed a fixed number of tokens by one row at most."""
     for batch in batches:
-        yield from (batch[some] for some in _slices(lengths_of(batch["a_ids"])))
+        yield from (batch[some] for some in _slices(batch["n_a"].to_numpy()))
 
 
-def unpacked(column: pa.Array) -> np.ndarray:
-    """The integers of all rows of an `ALIGNMENT` column, end to end."""
-    return np.frombuffer(b"".join(column.to_pylist()), ID_TYPE).astype(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """Unsigned little-endian integers, as narrow as they can be, after a byte with their width."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+
 
+def unpack(cell: bytes) -> np.ndarray:
+    """The integers that `pack` was given."""
+    return np.frombuffer(cell[1:], f"<u{cell[0]}")
 
-def lengths_of(column: pa.Array) -> np.ndarray:
-    """The number of integers in each row of an `ALIGNMENT` column."""
-    return pc.binary_length(column).to_numpy() // ID_TYPE.itemsize
+
+def unpacked(column: pa.Array) -> np.ndarray:
+    """The integers of all rows of an `ALIGNMENT` column, end to end."""
+    return np.concatenate(list(map(unpack, column.to_pylist())), dtype=np.int64)
 
 
 def _slices(n_tokens: np.ndarray) -> Iterator[slice]:
     return (slice(*run) for run in runs(np.cumsum(n_tokens) // _TOKENS_PER_SLICE))
 
 
-def _aligned(texts: pa.Array, sides: list[tuple[Encoder, pa.Array]]) -> list[pa.Array]:
+def _aligned(texts: pa.Array, sides: list[tuple[Encoder, pa.Array]]) -> list:
     """Texts are aligned as one, since each ends where a token of both sides does."""
     wanted = spaced(texts).cast(pa.large_binary())
     is_aligned = pc.binary_length(texts).to_numpy() > 0
@@ -97,16 +105,17 @@ def _aligned(texts: pa.Array, sides: list[tuple[Encoder, pa.Array]]) -> list[pa.
         spelled = cut_bytes(content, bounds[np.append(0, np.cumsum(ids.value_lengths()))])
         is_aligned &= np.array(pc.equal(spelled, wanted))
 
-    tokens, ends = [], []
+    counts, tokens, ends = [], [], []
     for encoder, ids in sides:
-        kept = ids.filter(is_aligned).flatten().to_numpy()
-        tokens.append(_packed(kept, np.cumsum(ids.value_lengths().to_numpy() * is_aligned)))
-        ends.append(np.cumsum(pc.binary_length(encoder.spellings).to_numpy()[kept]))
+        counts.append(ids.value_lengths().to_numpy() * is_aligned)
+        tokens.append(ids.filter(is_aligned).flatten().to_numpy())
+        ends.append(np.cumsum(pc.binary_length(encoder.spellings).to_numpy()[tokens[-1]]))
 
     labels = group_labels(*ends)
     closers = np.flatnonzero(labels[0] == np.arange(len(labels[0])))
-    group_ends = np.searchsorted(closers, np.cumsum(lengths_of(tokens[0])))
-    return [*tokens, *(_packed(np.bincount(side)[closers], group_ends) for side in labels)]
+    n_groups = np.diff(np.searchsorted(closers, np.cumsum(counts[0])), prepend=0)
+    sizes = (_cells(np.bincount(side)[closers], n_groups) for side in labels)
+    return [*counts, n_groups, *map(_cells, tokens, counts), *sizes]
 
 
 def _written(rows: pa.RecordBatch) -> pa.Array:
@@ -121,11 +130,10 @@ def _written(rows: pa.RecordBatch) -> pa.Array:
     text = np.frombuffer(content, np.uint8).copy()
     side_starts = bounds[np.append(0, np.cumsum(sizes))]
     text[side_starts[:-1:2]], text[side_starts[1::2]] = b";|"
-    first_groups = np.append(0, np.cumsum(lengths_of(rows["a_sizes"])))
+    first_groups = np.append(0, np.cumsum(rows["n_groups"]))
     marked = cut_bytes(pa.py_buffer(text), side_starts[2 * first_groups])
     return pc.binary_replace_slice(marked, 0, 1, b"").cast(pa.string())
 
 
-def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    content = pa.py_buffer(values.astype(ID_TYPE).tobytes())
-    return cut_bytes(content, np.append(0, ends) * ID_TYPE.itemsize).cast(pa.binary())
+def _cells(values: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    return [pack(values[first:stop]) for first, stop in pairwise([0, *np.cumsum(counts)])]

@@ -19,7 +19,8 @@ from filmkin.llm.token_ids import WordEncoder
 _SPACE_MARK = "▁"
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_WORDS_PER_CALL = 20_000
+_MAX_KNOWN_WORDS = 400_000
+_WORDS_PER_CALL = 5_000
 _PROBE = " It's one,  of the\n\n two   tests... 12 3 cafés. "
 
 
@@ -57,7 +58,7 @@ class ByteLevelEncoder:
 
     def __init__(self, definition: bytes):
         settings = json.loads(definition) | {"added_tokens": []}
-        self._encoder = WordEncoder(json.dumps(settings))
+        self._encoder = WordEncoder(json.dumps(settings), _MAX_KNOWN_WORDS)
         stand_ins = count(0x100)
         bytes_of = {n if n in _VISIBLE_BYTES else next(stand_ins): n for n in range(256)}
         entries = {number: entry for entry, number in settings["model"]["vocab"].items()}

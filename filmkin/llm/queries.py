@@ -131,14 +131,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its tokens, groups and links under two tokenizers, with a digest of groups."""
     tokenizers = (ByteTokenizer(spark, path) for path in ALIGNED_TOKENIZERS)
     aligned = align_tokens(read_table(spark, data_dir, "documents"), *tokenizers, written=True)
-    described = aligned.selectExpr(
-        "* EXCEPT (groups)",
-        "length(a_ids) div 4 AS n_a",
-        "length(b_ids) div 4 AS n_b",
-        "length(a_sizes) div 4 AS n_groups",
-        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
-    )
-    return count_links(described).documents.select(
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    return count_links(aligned.selectExpr("* EXCEPT (groups)", digest)).documents.select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
 

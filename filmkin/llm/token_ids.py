@@ -60,7 +60,8 @@ class WordEncoder:
     probe text change under such cuts is given whole texts instead.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, max_known_words: int = _MAX_KNOWN_WORDS):
+        self._max_known_words = max_known_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -95,7 +96,7 @@ class WordEncoder:
 
     def _learn(self, distinct: pa.Array) -> np.ndarray:
         """The place of each word in the table, to which the new ones are added."""
-        if len(self._words) > _MAX_KNOWN_WORDS:
+        if len(self._words) > self._max_known_words:
             self._forget()
         wanted_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmkin.llm.alignment import ALIGNMENT, lengths_of, short_slices, unpacked
+from filmkin.llm.alignment import ALIGNMENT, COUNTS, short_slices, unpacked
 from filmkin.llm.texts import run_starts
 from filmkin.sources.scratch import materialize
 
 MAX_SHARED_PAIRS = 2_000_000
 _SUPPORT = ("n_links", "n_best", "count_sum")
-_PAIRS_PER_FLUSH = 1 << 20
+_PAIRS_PER_FLUSH = 1 << 19
 
 
 class LinkReport(NamedTuple):
@@ -48,11 +48,11 @@ def count_links(aligned: DataFrame, max_shared_pairs: int = MAX_SHARED_PAIRS) ->
     """
     others = F.struct(*aligned.drop(*ALIGNMENT, *_SUPPORT)).alias("others")
     number = F.monotonically_increasing_id().alias("row")
-    stored = materialize(aligned.select(others, number, *ALIGNMENT))
+    stored = materialize(aligned.select(others, number, *COUNTS, *ALIGNMENT))
     # An A id has at most as many partners as B has ids, so no window is large.
     highest = F.max("n_documents").over(Window.partitionBy(F.shiftright("pair", 32)))
     counts = materialize(
-        stored.select(*ALIGNMENT)
+        stored.select(*COUNTS, *ALIGNMENT)
         .mapInArrow(_count_holders, "pair long, n_documents long")
         .groupBy("pair")
         .agg(F.sum("n_documents").alias("n_documents"))
@@ -131,7 +131,7 @@ def _links(rows: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray, np.nda
     partners = b_counts[a_groups]
     a = np.repeat(np.arange(len(a_ids)), partners)
     b = np.arange(len(a)) + (np.cumsum(b_counts)[a_groups] - np.cumsum(partners))[a]
-    owners = np.repeat(np.arange(len(rows)), lengths_of(rows["a_sizes"]))
+    owners = np.repeat(np.arange(len(rows)), rows["n_groups"])
     pairs = pa.array((a_ids[a] << 32) + b_ids[b]).dictionary_encode()
     return owners[a_groups[a]], pairs, a_uses[a] * b_uses[b]
 

@@ -15,14 +15,15 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from filmkin.llm.alignment import ALIGNMENT, align, align_tokens, group_labels
+from filmkin.llm.alignment import ALIGNMENT, align, align_tokens, group_labels, pack, unpack
 from filmkin.llm.byte_tokenizers import ByteLevelEncoder, ByteTokenizer, PieceEncoder
 from filmkin.llm.queries import ALIGNED_TOKENIZERS, tokenizer_alignment
 from filmkin.llm.token_links import count_links
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, table, with_clashes
 from tests.support import plan_of, rows_of
 
-ALIGNED = "doc_id long, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
+ALIGNED = """doc_id long, n_a long, n_b long, n_groups long,
+    a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"""
 
 
 def files() -> list[Path]:
@@ -109,7 +110,7 @@ def test_a_batch_is_aligned_like_each_text_alone(encoders, texts):
     batch = pa.record_batch({"doc_id": range(len(texts) + 1), "text": ["before", *texts]})
     (aligned,) = align(batch[1:], *encoders)
     for text, row in zip(texts, aligned.to_pylist(), strict=True):
-        a_ids, b_ids, *sizes = (np.frombuffer(row[name], "<u4").tolist() for name in ALIGNMENT)
+        a_ids, b_ids, *sizes = (unpack(row[name]).tolist() for name in ALIGNMENT)
         sides = [
             [ids[end - size : end] for size, end in zip(own, accumulate(own))]
             for ids, own in zip((a_ids, b_ids), sizes)
@@ -122,11 +123,9 @@ def test_a_batch_is_aligned_like_each_text_alone(encoders, texts):
 def test_odd_rows_equal_brute_force_by_join_and_by_broadcast(spark, tokenizers, max_shared_pairs):
     texts = [*ODD_TEXTS, " ", "a▁b", "=" * 3000, *(prose(seed, 30) for seed in range(20))]
     rows = [*enumerate(texts), *[(90, "said twice ")] * 2, (None, "no id")]
-    aligned = align_tokens(documents(spark, rows), *tokenizers, written=True).selectExpr(
-        "*", "(length(a_ids) div 4, length(b_ids) div 4, length(b_sizes) div 4) AS sizes"
-    )
+    aligned = align_tokens(documents(spark, rows), *tokenizers, written=True)
     linked = count_links(with_clashes(aligned), max_shared_pairs)
-    counts = ["sizes.*", "n_links", "n_best", "count_sum"]
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     report = linked.documents.where("row = 'other'").select("doc_id", *counts, "groups")
     assert [rows_of(report), rows_of(linked.pairs)] == list(map(rows_of, brute_force(rows)))
     assert ("Exchange" in plan_of(report)) == (max_shared_pairs == 0)
@@ -135,7 +134,7 @@ def test_odd_rows_equal_brute_force_by_join_and_by_broadcast(spark, tokenizers,
 def test_tied_pairs_are_all_best_and_a_huge_group_is_not_expanded(spark):
     size = 300_000
     rows = [(1, [5] * size, [7, 8] * size, [size], [2 * size]), (2, [5], [7, 8, 9], [1], [3])]
-    packed = [(doc_id, *(np.array(ids, "<u4").tobytes() for ids in own)) for doc_id, *own in rows]
+    packed = [(n, *own[2], *own[3], 1, *(pack(np.array(ids)) for ids in own)) for n, *own in rows]
     linked = count_links(table(spark, packed, ALIGNED))
     assert rows_of(linked.pairs) == [(5, 7, 2, True), (5, 8, 2, True), (5, 9, 1, False)]
     support = linked.documents.select("doc_id", "n_links", "n_best", "count_sum")
