@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from filmkin.functions.sql_text import identifier, string_list, string_literal
 from filmkin.operators.joins import lookup_side
+from filmkin.sources.csv_records import read_records
 from filmkin.sources.schemas import SchemaError
 from filmkin.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ _CELL_PATTERNS = {
 _QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
 _CELL = rf'(?:{_QUOTED_CELL}|(?!")[^,\n]*+)'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_DIALECT = {"multiLine": True, "escape": '"', "maxColumns": MAX_FIELDS}
+_ANY_CELL = rf"(?:{_QUOTED_CELL})?+[^,]*+"
 
 
 class Delivery(NamedTuple):
@@ -47,10 +48,9 @@ class Delivery(NamedTuple):
 def land_records(records: DataFrame, folder: str, records_per_file: int = 100_000) -> DataFrame:
     """Write the `csv_text` of `records` as CSV files and return those that cannot be written.
 
-    A file with multi-line cells is read by one task, so files are cut by size, whatever file a
-    record was delivered in. A record with broken quoting would swallow its successors, an empty
-    one would vanish and one of over `MAX_FIELDS` fields would stop the reader; they are returned
-    as (raw_text, reason) instead.
+    Files are cut by size, whatever file a record was delivered in. A record with broken quoting
+    would swallow its successors and an empty one would vanish. Like those of `MAX_FIELDS` fields or
+    more, they are returned as (raw_text, reason) instead.
     """
     checked = _with_landing_faults(records).select("raw_text", "reason")
     sound = checked.where("reason IS NULL").select("raw_text")
@@ -103,19 +103,21 @@ def read_delivery(
     Each file is read by its own first record, unless one `header` is given for all. Other fields
     are ignored, and a record that repeats the header is skipped. A header that doesn't name each
     column once is an error if `strict`, and else sets its file's records aside. `line_end` is
-    detected unless given.
+    detected unless given. A large file is read by many tasks.
     """
+    records, firsts = read_records(spark, path, line_end)
     if header:
-        records = _read_records(spark, path, len(header), line_end)
         records = records.withColumn("_header", F.lit(list(header)))
     else:
-        records = _with_own_headers(spark, path, schema, line_end, strict)
+        headers = _headers(firsts).withColumn("_header", F.expr(_aliased("_header")))
+        if strict:
+            _require_columns(headers, schema.names)
+        records = records.join(headers, "_file")
 
-    cells = {name: F.expr(f"get(_cells, int({_position(name)}) - 1)") for name in schema.names}
-    fits_header = f"{_is_sound('_raw')} AND {_field_count('_raw')} = size(_header)"
+    fits_header = rf"_raw RLIKE r'\A{_RECORD}\z' AND size(_cells) = size(_header)"
     needed = _aliased(f"array({', '.join(map(identifier, schema.names))})")
     faults = [
-        f"if(size({_unnamed(schema)}) > 0, 'bad_header', NULL)",
+        f"if(size({_unnamed(schema.names)}) > 0, 'bad_header', NULL)",
         f"if({fits_header}, NULL, 'field_count')",
         f"if({needed} <=> array({string_list(schema.names)}), 'header', NULL)",
         *(
@@ -124,7 +126,8 @@ def read_delivery(
             if f.dataType != StringType()
         ),
     ]
-    checked = records.withColumns(cells).withColumn("_fault", F.coalesce(*map(F.expr, faults)))
+    cells = _with_cells(records, schema.names)
+    checked = cells.withColumn("_fault", F.coalesce(*map(F.expr, faults)))
     malformed = checked.where("_fault != 'header'").selectExpr("_raw", "_fault")
     return Delivery(
         _cast(checked.where("_fault IS NULL"), schema), malformed.toDF("raw_text", "reason")
@@ -135,9 +138,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read CSV files by the names in their header; a cell that doesn't fit its type is null.
 
     With `schema`, its columns are picked from the file in any order. Without, every column gets
-    the narrowest of bigint, double and string that holds all its cells.
+    the narrowest of bigint, double and string that holds all its cells. A large file is read by
+    many tasks.
     """
-    cells = spark.read.csv(path, header=True, enforceSchema=False, **_DIALECT)
+    records, firsts = read_records(spark, path)
+    distinct = """transform(_header, (name, place) -> CASE
+        WHEN name = '' THEN concat('_c', place)
+        WHEN size(filter(_header, other -> other = name)) > 1 THEN concat(name, place)
+        ELSE name END)"""
+    headers = _headers(firsts).withColumn("_header", F.expr(distinct))
+    first = [] if schema else headers.orderBy("_file").take(1)
+    if not (schema or first):
+        raise SchemaError(f"{path}: there is no header")
+    names = schema.names if schema else first[0]._header
+    _require_columns(headers, names)
+    body = records.join(headers, "_file").where("_place != _header_place")
+    cells = _with_cells(body, names).select(*map(identifier, names))
     return _cast(cells, schema or _infer_schema(cells))
 
 
@@ -150,50 +166,33 @@ def _with_landing_faults(records: DataFrame) -> DataFrame:
     return records.withColumnRenamed("csv_text", "raw_text").withColumn("reason", F.expr(reason))
 
 
-def _with_own_headers(
-    spark: SparkSession, path: str, schema: StructType, line_end: str | None, strict: bool
-) -> DataFrame:
-    """The records, with the names in the first record of their file as `_header`."""
-    line = r"concat(',', regexp_replace(min_by(_raw, _place), r'\A\uFEFF|\r?\n?\z', ''))"
-    unquoted = """if(c LIKE '"%', replace(substr(c, 2, length(c) - 2), '""', '"'), c)"""
-    names = f"transform(regexp_extract_all({line}, r',({_CELL})'), c -> {unquoted})"
-    headers = materialize(
-        _read_records(spark, path, 0, line_end)
-        .withColumn("_place", F.monotonically_increasing_id())
-        .groupBy("_file")
-        .agg(F.expr(f"{names} AS _header"))
-        .withColumn("_header", F.expr(_aliased("_header")))
-    )
-    lacking = headers.selectExpr("_file", f"{_unnamed(schema)} AS names").where("size(names) > 0")
-    if strict and (found := lacking.first()):
+def _headers(firsts: DataFrame) -> DataFrame:
+    """(_file, _header_place, _header) from each file's first record."""
+    names = f"transform({_split('_raw')}, cell -> {_unquoted('cell')})"
+    return firsts.selectExpr("_file", "_place AS _header_place", f"{names} AS _header")
+
+
+def _require_columns(headers: DataFrame, columns: Sequence[str]) -> None:
+    lacking = headers.selectExpr("_file", f"{_unnamed(columns)} AS names").where("size(names) > 0")
+    if found := lacking.first():
         raise SchemaError(f"{found._file}: the header must name {', '.join(found.names)} once")
-    last_needed = f"max(array_max(array({', '.join(map(_position, schema.names))})))"
-    width = headers.selectExpr(last_needed).first()[0] or 0
-    return _read_records(spark, path, width, line_end).join(headers, "_file")
 
 
-def _read_records(spark: SparkSession, path: str, width: int, line_end: str | None) -> DataFrame:
-    """Each record's `_file`, its first `width` fields or more as `_cells`, and its text as `_raw`.
+def _with_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the text of the cells that `_header` names as `columns`, and all `_cells` as written."""
+    # As the output of a generator the split is done once, and not again by every filter on a cell.
+    split = records.withColumn("_cells", F.expr(f"explode(array({_split('_raw')}))"))
+    cells = (_unquoted(f"get(_cells, int({_position(name)}) - 1)") for name in columns)
+    return split.withColumns(dict(zip(columns, map(F.expr, cells))))
 
-    Spark hands out a record's text only if it misses the schema, so one column too many is
-    declared. The text of the records that then fit is written anew.
-    """
-    cells = [f"_cell_{place}" for place in range(width + 1)]
-    as_text = StructType([StructField(name, StringType()) for name in [*cells, "_raw"]])
-    reader = spark.read.options(columnNameOfCorruptRecord="_raw", columnPruning=False, **_DIALECT)
-    rewritten = F.to_csv(
-        F.struct(*cells),
-        {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    )
-    return reader.csv(path, as_text, lineSep=line_end, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.array(*cells).alias("_cells"),
-        F.coalesce("_raw", rewritten).alias("_raw"),
-    )
+
+def _split(record: str) -> str:
+    return f"regexp_extract_all(concat(',', {record}), r',({_ANY_CELL})')"
 
 
-def _is_sound(record: str) -> str:
-    return rf"{record} RLIKE r'\A{_RECORD}\r?\n?\z'"
+def _unquoted(cell: str) -> str:
+    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""if({cell} LIKE '"%"', {inner}, {cell})"""
 
 
 def _field_count(record: str) -> str:
@@ -212,9 +211,9 @@ def _position(name: str) -> str:
     return f"array_position(_header, {string_literal(name)})"
 
 
-def _unnamed(schema: StructType) -> str:
+def _unnamed(columns: Sequence[str]) -> str:
     """The columns that `_header` doesn't name exactly once."""
-    names = f"array({string_list(schema.names)})"
+    names = f"array({string_list(columns)})"
     return f"filter({names}, n -> size(filter(_header, h -> h = n)) != 1)"
 
 
