@@ -59,11 +59,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match `pattern`."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
 def folders_holding(spark: SparkSession, path: str, file_name: str) -> list[str]:
     """Sorted names of the folders directly under `path` that hold a file called `file_name`."""
-    system, pattern = _locate(spark, f"{path}/*/{file_name}")
-    found = system.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    return [file.split("/")[-2] for file in glob(spark, f"{path}/*/{file_name}")]
 
 
 def stamp(spark: SparkSession, paths: Sequence[str]) -> int:

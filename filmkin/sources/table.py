@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,11 +22,16 @@ from filmkin.sources import filesystem
 logger = logging.getLogger(__name__)
 
 _MARKER = "_COMPLETE"
-_BASE, _APPEND, _UPSERT = "base", "append", "upsert"
+BASE, APPEND, MERGE, UPSERT = "base", "append", "merge", "upsert"
+# Small pages and row groups let a filter on the key of a sorted table skip nearly all of it.
+_LAYOUT = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 2_000}
 
 
-class _Write(NamedTuple):
-    """One finished write. The fields, joined by dots, are its folder's name."""
+class Write(NamedTuple):
+    """One finished write. The fields, joined by dots, are its folder's name.
+
+    A merge takes the place of the last `part` writes, which hold `parts` appends between them.
+    """
 
     sequence: str
     kind: str
@@ -35,46 +41,106 @@ class _Write(NamedTuple):
     attempt: str
 
 
-class Table:
-    """A base version followed either by appends or by upserts.
-
-    A `label` (letters, digits and hyphens) names the content of a write. Repeating the last append
-    or upsert under the same label does nothing, so retries and replayed batches are harmless.
-    """
+class WriteLog:
+    """The finished writes in a folder."""
 
-    def __init__(self, spark: SparkSession, path: str, max_upserts: int = 16):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.max_upserts = max_upserts
-        self._schemas: dict[_Write, StructType] = {}
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
         return any(self._live())
 
+    def ends_with(self, label: str) -> bool:
+        """Whether the last finished write carries `label`."""
+        return any(last.label == label for last in self._writes()[-1:])
+
+    def current_label(self) -> str:
+        """The label of the last write that `read` reflects."""
+        base, later = self._live()
+        return (base + later)[-1].label
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders of all but the last `keep` versions, which their owner may delete.
+
+        A version stays for as long as a later one counts as a change to it. Appends that have been
+        merged are named too.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        writes, starts, label = self._writes(), [], None
+        for count, write in enumerate(writes, start=1):
+            is_whole = write.kind == BASE and write.part == write.parts
+            if is_whole and not (label and write.label.startswith(f"{label}-")):
+                starts.append(count - int(write.parts))
+                label = write.label
+        first_kept = starts[-keep] if len(starts) >= keep else 0
+        base, later = self._live()
+        since_base = writes[writes.index(base[-1]) if base else 0 :]
+        merged = [w for w in since_base if w.kind in (APPEND, MERGE) and w not in later]
+        return [self._folder(write) for write in writes[:first_kept] + merged]
+
+    def _writes(self) -> list[Write]:
+        names = filesystem.folders_holding(self.spark, self.path, _MARKER)
+        return [Write(*name.split(".")) for name in names]
+
+    def _live(self, *ignored_prefixes: str) -> tuple[list[Write], list[Write]]:
+        """The parts of the newest whole base version, and the changes made since."""
+        writes = [write for write in self._writes() if not write.label.startswith(ignored_prefixes)]
+        base, later = [], []
+        for count, write in enumerate(writes, start=1):
+            if write.kind == MERGE:
+                later[-int(write.part) :] = [write]
+            elif write.kind != BASE:
+                later.append(write)
+            elif write.part == write.parts:
+                base, later = writes[count - int(write.parts) : count], []
+        return base, later
+
+    @contextmanager
+    def _writing(self, kind: str, label: str, part: int = 1, parts: int = 1) -> Iterator[Write]:
+        """A new write, which counts as finished if the block ends without an error."""
+        if not label.replace("-", "").isalnum():
+            raise ValueError(f"a label holds letters, digits and hyphens only, not {label!r}")
+        sequence = max((int(write.sequence) for write in self._writes()), default=0) + 1
+        write = Write(f"{sequence:010d}", kind, str(part), str(parts), label, uuid.uuid4().hex)
+        yield write
+        filesystem.touch(self.spark, f"{self._folder(write)}/{_MARKER}")
+        logger.info("%s: wrote %s %s, part %d of %d", self.path, kind, label, part, parts)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        rows.write.options(**_LAYOUT).parquet(folder)
+
+    def _folder(self, write: Write) -> str:
+        return f"{self.path}/{'.'.join(write)}"
+
+
+class Table(WriteLog):
+    """A base version followed either by appends or by upserts.
+
+    A `label` (letters, digits and hyphens) names the content of a write. Repeating the last append
+    or upsert under the same label does nothing, so retries and replayed batches are harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_upserts: int = 16, max_appends: int = 8):
+        super().__init__(spark, path)
+        if max_appends < 2:
+            raise ValueError("a merge needs two appends or more")
+        self.max_upserts, self.max_appends = max_upserts, max_appends
+        self._schemas: dict[Write, StructType] = {}
+
     def read(self) -> DataFrame:
         """The current rows."""
         base, later = self._live()
-        if not later or later[0].kind == _APPEND:
+        if not later or later[0].kind != UPSERT:
             return self._scan(base + later)
-        upserts = reduce(
-            DataFrame.unionByName,
-            (self._scan([w]).withColumn("_order", F.lit(i)) for i, w in enumerate(later)),
-        )
-        key = upserts.schema["_removed"].metadata["key"]
-        newest = upserts
-        if len(later) > 1:
-            last_order = upserts.groupBy(key).agg(F.max("_order").alias("_order"))
-            newest = upserts.join(last_order, [*key, "_order"], "left_semi")
-        columns = [name for name in upserts.columns if name not in ("_order", "_removed")]
-        rows = newest.where("NOT _removed").select(columns)
-        if base:
-            rows = rows.unionByName(self._scan(base).join(upserts, key, "left_anti"))
-        return rows
+        differences = [self._scan([write]) for write in later]
+        return with_differences(self._scan(base) if base else None, differences)
 
     def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
         """Make `rows` the whole table and return them as read back."""
-        return self._scan([self._write(rows, _BASE, label)])
+        return self._scan([self._write(rows, BASE, label)])
 
     def base(self, label: str) -> DataFrame | None:
         """The base version called `label` without later changes, unless another has replaced it.
@@ -102,16 +168,25 @@ class Table:
         """
         done = 0
         for last in self._writes()[-1:]:
-            if (last.kind, last.label, last.parts) == (_BASE, label, str(parts)):
+            if (last.kind, last.label, last.parts) == (BASE, label, str(parts)):
                 done = int(last.part)
         for index in range(done, parts):
-            self._write(part(index), _BASE, label, index + 1, parts)
+            self._write(part(index), BASE, label, index + 1, parts)
         return self._scan(self._live()[0])
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows."""
+        """Add rows.
+
+        Every `max_appends` appends are merged into one write, as many of those into the next, and
+        so on. The writes to read, and the times a row is rewritten, grow only with the logarithm.
+        """
         if not self.ends_with(label):
-            self._write(rows, _APPEND, label)
+            self._write(rows, APPEND, label)
+        while True:
+            last = self._live()[1][-self.max_appends :]
+            if len(last) < self.max_appends or last[0].parts != last[-1].parts:
+                return
+            self._write(self._scan(last), MERGE, label, len(last), len(last) * int(last[0].parts))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], label: str, removed: DataFrame | None = None
@@ -123,68 +198,17 @@ class Table:
         """
         if self.ends_with(label):
             return
-        difference = rows.select("*", F.lit(False).alias("_removed", metadata={"key": list(key)}))
-        if removed is not None:
-            tombstones = removed.select(*key, F.lit(True).alias("_removed"))
-            difference = difference.unionByName(tombstones, allowMissingColumns=True)
-        self._write(difference, _UPSERT, label)
+        self._write(difference(rows, key, removed), UPSERT, label)
         if len(self._live()[1]) >= self.max_upserts:
             self.replace(self.read(), label)
 
-    def ends_with(self, label: str) -> bool:
-        """Whether the last finished write carries `label`."""
-        return any(last.label == label for last in self._writes()[-1:])
-
-    def current_label(self) -> str:
-        """The label of the last write that `read` reflects."""
-        base, later = self._live()
-        return (base + later)[-1].label
-
-    def superseded(self, keep: int = 1) -> list[str]:
-        """The folders of all but the last `keep` versions, which their owner may delete.
-
-        A version stays for as long as a later one counts as a change to it.
-        """
-        if keep < 1:
-            raise ValueError("the current version must be kept")
-        writes, starts, label = self._writes(), [], None
-        for count, write in enumerate(writes, start=1):
-            is_whole = write.kind == _BASE and write.part == write.parts
-            if is_whole and not (label and write.label.startswith(f"{label}-")):
-                starts.append(count - int(write.parts))
-                label = write.label
-        first_kept = starts[-keep] if len(starts) >= keep else 0
-        return [self._folder(write) for write in writes[:first_kept]]
-
-    def _writes(self) -> list[_Write]:
-        names = filesystem.folders_holding(self.spark, self.path, _MARKER)
-        return [_Write(*name.split(".")) for name in names]
-
-    def _live(self, *ignored_prefixes: str) -> tuple[list[_Write], list[_Write]]:
-        """The parts of the newest whole base version, and the changes made since."""
-        writes = [write for write in self._writes() if not write.label.startswith(ignored_prefixes)]
-        base, later = [], []
-        for count, write in enumerate(writes, start=1):
-            if write.kind != _BASE:
-                later.append(write)
-            elif write.part == write.parts:
-                base, later = writes[count - int(write.parts) : count], []
-        return base, later
-
-    def _write(
-        self, rows: DataFrame, kind: str, label: str, part: int = 1, parts: int = 1
-    ) -> _Write:
-        if not label.replace("-", "").isalnum():
-            raise ValueError(f"a label holds letters, digits and hyphens only, not {label!r}")
-        sequence = max((int(write.sequence) for write in self._writes()), default=0) + 1
-        write = _Write(f"{sequence:010d}", kind, str(part), str(parts), label, uuid.uuid4().hex)
-        rows.write.parquet(self._folder(write))
-        filesystem.touch(self.spark, f"{self._folder(write)}/{_MARKER}")
-        logger.info("%s: wrote %s %s, part %d of %d", self.path, kind, label, part, parts)
+    def _write(self, rows: DataFrame, kind: str, label: str, *part_of: int) -> Write:
+        with self._writing(kind, label, *part_of) as write:
+            self._store(rows, self._folder(write))
         self._schemas[write] = rows.schema
         return write
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, writes: list[Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"no complete table at {self.path}")
         reader = self.spark.read
@@ -192,5 +216,24 @@ class Table:
             reader = reader.schema(self._schemas[writes[-1]])
         return reader.parquet(*map(self._folder, writes))
 
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{'.'.join(write)}"
+
+def difference(rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
+    """What an upsert stores: `rows`, and the keys of `removed` marked as such."""
+    marked = rows.select("*", F.lit(False).alias("_removed", metadata={"key": list(key)}))
+    if removed is None:
+        return marked
+    tombstones = removed.select(*key, F.lit(True).alias("_removed"))
+    return marked.unionByName(tombstones, allowMissingColumns=True)
+
+
+def with_differences(base: DataFrame | None, differences: Sequence[DataFrame]) -> DataFrame:
+    """The rows of `base` after each stored `difference` in turn."""
+    numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(differences))
+    newest = upserts = reduce(DataFrame.unionByName, numbered)
+    key = upserts.schema["_removed"].metadata["key"]
+    if len(differences) > 1:
+        last_order = upserts.groupBy(key).agg(F.max("_order").alias("_order"))
+        newest = upserts.join(last_order, [*key, "_order"], "left_semi")
+    columns = [name for name in upserts.columns if name not in ("_order", "_removed")]
+    rows = newest.where("NOT _removed").select(columns)
+    return rows if base is None else rows.unionByName(base.join(upserts, key, "left_anti"))

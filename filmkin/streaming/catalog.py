@@ -15,6 +15,7 @@ from filmkin.operators.changes import latest_versions, living
 from filmkin.operators.features import postings_of
 from filmkin.operators.posters import IMAGE_BASE, current_posters
 from filmkin.recipes import PLOT_HASHED
+from filmkin.sources.buckets import BucketedTable
 from filmkin.sources.scratch import materialize
 from filmkin.streaming.runner import BYTES_PER_BATCH, append_to_files, for_each_batch, read_stream
 from filmkin.workspace import Workspace
@@ -30,13 +31,16 @@ def stream_join_credits(
 ) -> DataFrame:
     """Build the catalog from streams of movies and credits, whichever side comes first.
 
-    A partner may come at any time, so every row is kept once, parsed, in `streamed_arrivals`. Each
-    batch is joined to them with salts of its own, so a title is spread whenever it turns hot.
+    A partner may come at any time, so every row is kept once, parsed, in `streamed_arrivals`. A
+    batch reads only the buckets of its own titles there. It is joined to those rows with salts of
+    its own, so a title is spread whenever it turns hot.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    arrivals, catalog = workspace.table("streamed_arrivals"), workspace.table("streamed_catalog")
     movies = parse_movies(read_stream(workspace, "movies", batch_bytes))
     credits = parse_credits(read_stream(workspace, "credits", batch_bytes))
+    both = movies.unionByName(credits, allowMissingColumns=True)
+    arrivals = BucketedTable(spark, f"{workspace.out_dir}/streamed_arrivals", both.schema, "title")
+    catalog = workspace.table("streamed_catalog")
 
     def pairs(films: DataFrame, people: DataFrame) -> DataFrame:
         return pair_by_title(
@@ -46,12 +50,11 @@ def stream_join_credits(
         )
 
     def join_batch(new: DataFrame, label: str) -> None:
-        old = arrivals.read() if arrivals.exists() else new.limit(0)
+        old = arrivals.matching(new) if arrivals.exists() else new.limit(0)
         # The pairs go first: a replay that finds the batch among the old rows must add none.
         catalog.append(pairs(new, old.union(new)).union(pairs(old, new)), label)
         arrivals.append(new, label)
 
-    both = movies.unionByName(credits, allowMissingColumns=True)
     for_each_batch(workspace, "streamed_arrivals", both, join_batch)
     return flatten_lists(catalog.read())
 

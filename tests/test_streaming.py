@@ -13,7 +13,14 @@ from filmkin.sources import filesystem
 from filmkin.sources.table import Table
 from filmkin.streaming import catalog, requests
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, expected, run_sql, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    expected,
+    films_with_plots,
+    run_sql,
+    write_tables,
+)
 
 STREAMED_INPUTS = {
     catalog.stream_join_credits: ["movies", "credits"],
@@ -79,6 +86,19 @@ def test_a_title_that_turns_hot_after_a_restart_is_spread(spark, tmp_path):
     assert sum(by_task) == joined.distinct().count() == 300**2 and max(by_task) < 300**2 / 3
 
 
+def test_a_small_batch_reads_only_the_buckets_of_its_titles(spark, tmp_path):
+    folder = films_with_plots(tmp_path, ["plot"] * 400)
+    catalog.stream_join_credits(spark, folder, out_dir=tmp_path)
+    stored = set(tmp_path.glob("streamed_arrivals/*/_bucket=*"))
+    add_file(folder, "credits", [(999, "Film 7", "[]", "[]")])
+    with patch.object(catalog, "pair_by_title", wraps=catalog.pair_by_title) as pair:
+        joined = catalog.stream_join_credits(spark, folder, out_dir=tmp_path)
+    sides = [side for call in pair.call_args_list for side in call.args[:2]]
+    read = {file for side in sides for file in side.inputFiles() if "streamed_arrivals" in file}
+    assert len(stored) == 16 and len(read) == 1
+    assert joined.count() == 401 and joined.where("movie_id = 999").first().id == 7
+
+
 def test_the_copy_of_a_batch_is_gone_once_it_is_written(spark, awkward_dir):
     assert catalog.stream_poster_cache(spark, awkward_dir).count() > 0
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("filmkin-batch-*"))
