@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from typing import Any, get_args, get_origin, get_type_hints
 
 from filmkin.jobs import all_jobs
+from filmkin.plans.live import current_list, refresh_store
 from filmkin.plans.serving import look_up
 from filmkin.session import build_session
 
@@ -17,11 +18,13 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the job as `run`, its arguments, `show` and `save`."""
     parser = argparse.ArgumentParser(prog="filmkin", description="Run a job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted({**all_jobs(), "look_up": look_up}.items()):
+    on_stores = {job.__name__: job for job in (current_list, look_up, refresh_store)}
+    for name, job in sorted((all_jobs() | on_stores).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(run=job)
-        command.add_argument("data_dir", help="folder of the input tables")
+        kind = "stored" if name in on_stores else "input"
+        command.add_argument("data_dir", help=f"folder of the {kind} tables")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--save", help="new Parquet folder for the whole result")
         hints = get_type_hints(job)

@@ -12,7 +12,7 @@ from filmkin.operators.neighbors import describe
 from filmkin.operators.ranking import best_first, top_rows
 from filmkin.operators.search.threshold import collapse_copies, connecting_pairs
 from filmkin.plans.examples import EXAMPLE_TITLE
-from filmkin.plans.neighbors import stored_lists
+from filmkin.plans.neighbors import current_lists
 from filmkin.recipes import COMBINED, PLOT_SMOOTH
 from filmkin.workspace import Workspace
 
@@ -42,12 +42,12 @@ def neighbor_communities(
 
     A community is named after its first row. A film without links is a community of one.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    found = graph.communities(_links(workspace), tolerance).toDF("row_id", "community")
-    grouped = workspace.films.join(found, "row_id", "left").withColumn(
+    links, films = _graph(Workspace(spark, data_dir, out_dir))
+    found = graph.communities(links, tolerance).toDF("row_id", "community")
+    grouped = films.join(found, "row_id", "left").withColumn(
         "label", F.coalesce("community", "row_id")
     )
-    return _name_groups(grouped, workspace.films, "community")
+    return _name_groups(grouped, films, "community")
 
 
 def recommend_random_walk(
@@ -61,8 +61,7 @@ def recommend_random_walk(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Recommend beyond direct neighbours, by a walk over the lists that returns to one title."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    links, films = _links(workspace), workspace.films
+    links, films = _graph(Workspace(spark, data_dir, out_dir))
     start = _first_row(films, title)
     scores = graph.walk_with_restart(films.select("row_id"), links, start, steps, restart)
     visited = describe(scores.where("score > 0"), "node", films, LABELS)
@@ -75,8 +74,7 @@ def recommendation_reach(
     spark: SparkSession, data_dir: str, *, title: str = EXAMPLE_TITLE, out_dir: str | None = None
 ) -> DataFrame:
     """Show how many lists hold each film, and how many clicks lead to it from one title."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    links, films = _links(workspace), workspace.films
+    links, films = _graph(Workspace(spark, data_dir, out_dir))
     hops = graph.hop_counts(links, _first_row(films, title))
     return (
         films.join(links.groupBy(F.col("target").alias("row_id")).count(), "row_id", "left")
@@ -85,16 +83,17 @@ def recommendation_reach(
     )
 
 
-def _links(workspace: Workspace) -> DataFrame:
-    """A link from each row to the other rows of its stored list that score above 0."""
-    lists = stored_lists(workspace, COMBINED).where("similarity > 0")
-    row_ids = workspace.films.select("row_id", *KEY)
-    return (
+def _graph(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """A link from each row to the others of its current list that score above 0, and the rows."""
+    lists, source = current_lists(workspace, COMBINED)
+    row_ids = source.films.select("row_id", *KEY)
+    links = (
         lists.join(row_ids.toDF("source", *QUERY_KEY), list(QUERY_KEY))
         .join(row_ids.toDF("target", *KEY), list(KEY))
-        .where("source != target")
+        .where("similarity > 0 AND source != target")
         .selectExpr("source", "target", "similarity AS weight")
     )
+    return links, source.films
 
 
 def _first_row(films: DataFrame, title: str) -> int:

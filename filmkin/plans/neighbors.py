@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmkin.operators.catalog import KEY, LABELS, QUERY_KEY, first_per_title, with_titles
+from filmkin.operators.catalog import KEY, LABELS, QUERY_KEY, first_per_title
+from filmkin.operators.lookup import list_of, with_details
 from filmkin.operators.neighbors import LIST_LENGTH, nearest_among, with_keys
 from filmkin.operators.posters import IMAGE_BASE, current_posters
 from filmkin.operators.ranking import sorted_by
@@ -51,21 +53,35 @@ def stored_lists(
     return table.replace_in_parts(part, parts, label)
 
 
-def listed_films(workspace: Workspace, label: str, source: Workspace) -> DataFrame:
-    """(id, movie_id, title), sorted by title, as they were when the lists called `label` were made.
+def refreshed_catalog(workspace: Workspace, label: str) -> Table:
+    """The table of the catalog from which a refresh made the lists called `label`."""
+    return workspace.table(f"refreshed_catalogs/{label}")
 
-    If they aren't stored yet, they are taken from the catalog of `source`.
-    """
-    return workspace.table(f"listed_films/{label}").ensure(
-        label, lambda: sorted_by(source.films.select(*LABELS), ["title", *KEY])
+
+def source_of(workspace: Workspace, label: str) -> Workspace:
+    """The workspace over the catalog that the lists called `label` describe."""
+    table = refreshed_catalog(workspace, label)
+    return workspace.with_catalog(table.read()) if table.exists() else workspace
+
+
+def current_lists(workspace: Workspace, recipe: Recipe) -> tuple[DataFrame, Workspace]:
+    """The `stored_lists` as the latest refresh has left them, and their `source_of`."""
+    lists, table = stored_lists(workspace, recipe), neighbor_table(workspace, recipe)
+    source = source_of(workspace, table.current_label())
+    return (lists if source is workspace else table.read()), source
+
+
+def listed_films(workspace: Workspace, recipe: Recipe, order: Sequence[str]) -> DataFrame:
+    """(id, movie_id, title) for the `current_lists`, from a table that is sorted in `order`."""
+    label = neighbor_table(workspace, recipe).current_label()
+    return workspace.table(f"listed_films/{label}/by_{order[0]}").ensure(
+        label, lambda: sorted_by(source_of(workspace, label).films.select(*LABELS), order)
     )
 
 
 def served_lists(workspace: Workspace, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
-    """The `stored_lists` as the latest refresh has left them, and their `listed_films`."""
-    stored_lists(workspace, recipe)
-    table = neighbor_table(workspace, recipe)
-    return table.read(), listed_films(workspace, table.current_label(), workspace)
+    """The `current_lists`, and their `listed_films` by title."""
+    return current_lists(workspace, recipe)[0], listed_films(workspace, recipe, ["title", *KEY])
 
 
 def materialize_neighbors(
@@ -98,12 +114,11 @@ def stored_recommendations(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Look one title up in a recipe's current lists, which are built only if they are missing."""
-    lists, films = served_lists(Workspace(spark, data_dir, out_dir), RECIPES[recipe])
-    query = with_titles(films, [title]).orderBy(*KEY).first()
-    # As constants, the key reaches the scan and skips all other row groups.
-    is_wanted = f"query_id = {query.id} AND query_movie_id = {query.movie_id}" if query else "false"
-    entries = lists.where(is_wanted).join(films, list(KEY))
-    return entries.select("rank", *LABELS, "similarity").orderBy("rank")
+    workspace = Workspace(spark, data_dir, out_dir)
+    lists, films = served_lists(workspace, RECIPES[recipe])
+    by_key = listed_films(workspace, RECIPES[recipe], KEY)
+    entries = with_details(list_of(title, films, lists).orderBy("rank"), (by_key, KEY))
+    return entries.select("rank", *LABELS, "similarity")
 
 
 def recommendation_pages(
@@ -134,6 +149,5 @@ def explain_recommendations(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Explain every stored recommendation by the shared term that adds most to its score."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    entries = stored_lists(workspace, COMBINED).drop("similarity")
-    return explain_lists(entries, workspace.stored_counts(COMBINED))
+    lists, source = current_lists(Workspace(spark, data_dir, out_dir), COMBINED)
+    return explain_lists(lists.drop("similarity"), source.stored_counts(COMBINED))

@@ -175,7 +175,7 @@ def test_a_lookup_reads_the_stored_tables_alone_and_writes_nothing(spark, tmp_pa
             again = job(spark, folder, title="Film 0", out_dir=store)
             assert rows_of(again.select("rank", "id")) == [(1, 1), (2, 2)]
             assert folder not in plan_of(again)
-        assert folder not in plan_of(look_up()) and "EqualTo(title," in plan_of(look_up())
+        assert folder not in plan_of(look_up()) and "In(movie_id," in plan_of(look_up())
     assert files() == before
 
     add_file(folder, "movies", [(9, "Film 2", "red sky sky", "[]", "[]")])
