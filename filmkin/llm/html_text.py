@@ -1,8 +1,8 @@
 """The main text of web pages, found from the distribution of text over blocks of lines.
 
-Stripping the markup leaves one line for each block of text, and blank lines where the page passes
-from one container to another. Line lengths are summed over a sliding window. The article is the
-stretch from where that sum surges to where it dives back to nothing.
+Stripping the markup leaves one line for each block of text, menus and footers included, and blank
+lines between containers. Line lengths are summed over a sliding window. The article is the text
+from where that sum surges to where it dives back to nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import Counter
 from itertools import pairwise
 from math import sqrt
-from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -18,31 +17,29 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmkin.llm.markup import ARTICLE, MAIN, PAGE, Line, Scope, has_headline, strip_markup
+from filmkin.llm.markup import Container, Line, strip_markup
+from filmkin.llm.page_layout import Layout
 
-_BLANK_LINES_PER_STEP = 2
 # Where several stretches surge, these factors favour the likelier place of an article.
-_ZONE_BONUS = {PAGE: 1, MAIN: 4, ARTICLE: 8}
 _HEADLINE_BONUS, _AFTER_HEADLINE_BONUS = 8, 3
 
 
-class _Stretch(NamedTuple):
-    """The lines between a rise of the window sum and its dive."""
+class Stretch(NamedTuple):
+    """The places of the lines between a rise of the window sum and its dive."""
 
-    lines: list[Line]
+    places: range
     surges: bool
 
 
 def main_text(page: Column | str, window: int = 3, surge: int = 80) -> Column:
     """The article in a column of HTML: its blocks in page order, joined by line feeds.
 
-    References are decoded and the white space in a block becomes one space. Scripts, styles,
-    forms, hidden elements and those that call themselves menus, adverts, comments and the like go
-    with the markup. A surge is `surge` characters within `window` lines, or the page's peak.
+    References are decoded and the white space in a block becomes one space. A surge is `surge`
+    characters within `window` lines, or the page's peak. Of stretches that tie, the first wins.
 
-    A null or empty page, or one without an article, gives the empty string. Pages of any length
-    are read whole, broken markup included. Each row is handled alone, so repeated rows give
-    repeated results and no other column matters.
+    A null or empty page, or one without an article, gives the empty string. Pages of any length and
+    depth are read whole, broken markup included. Each row is handled alone, so repeated rows give
+    repeated results, an empty table gives none, and no other column matters.
     """
 
     @F.arrow_udf("string")
@@ -55,75 +52,68 @@ def main_text(page: Column | str, window: int = 3, surge: int = 80) -> Column:
 
 def extract_article(page: str, window: int = 3, surge: int = 80) -> str:
     """`main_text` of one page."""
-    stretches = _stretches(strip_markup(page), window, surge)
-    if not stretches:
+    lines = strip_markup(page)
+    if not lines:
         return ""
-    before, main = max(pairwise([_Stretch([], False), *stretches]), key=lambda two: _weight(*two))
-    amounts = _text_by_container(main.lines)
-    home = max(main.lines, key=lambda line: amounts[line.scope.containers]).scope
-    heading = before if has_headline(before.lines) and not has_headline(main.lines) else main
-    headed = {line.scope.containers for line in heading.lines if has_headline([line])}
+    layout = Layout(lines)
+    stretches = find_stretches(layout, window, surge)
+    return "\n".join(lines[place].text for place in _article(lines, layout, stretches))
 
-    def is_home(scope: Scope) -> bool:
-        """In the article's container, or in a like one under the same headline."""
-        is_sibling = scope.path == home.path and scope.containers[:-1] in headed
-        return is_sibling or not _steps(home, scope)
 
-    kept = []
-    for lines, surges in stretches:
-        # Something foreign may interrupt the article, which then goes on in the same container.
-        at_home = [place for place, line in enumerate(lines) if is_home(line.scope)]
-        if at_home and (surges or len(home.path) > 1):
-            # After more than a lead, a tail in nested containers is a thread of comments.
-            end = at_home[-1] + 1
-            is_nested = any(len(line.scope.path) > len(home.path) + 1 for line in lines[end:])
-            kept += lines[:end] if is_nested and len(at_home) > 2 else lines
-        elif lines is heading.lines:
-            kept += lines
-    return "\n".join(line.text for line in kept)
-
-
-def _stretches(lines: list[Line], window: int, surge: int) -> list[_Stretch]:
-    """Sum the line lengths over the window, and cut the page wherever that sum is nothing."""
-    if not lines:
-        return []
-    n_lines = Counter(line.scope.containers for line in lines)
-
-    def steps(a: Scope, b: Scope) -> int:
-        are_paragraphs = all(one.block == "div" and n_lines[one.containers] == 1 for one in (a, b))
-        return 0 if are_paragraphs and a.containers[:-1] == b.containers[:-1] else _steps(a, b)
-
-    gaps = [0, *(steps(last.scope, line.scope) for last, line in pairwise(lines))]
-    rows = np.cumsum(1 + _BLANK_LINES_PER_STEP * np.array(gaps))
-    lengths = np.zeros(rows[-1] + 2, np.int64)
-    lengths[rows] = [line.length * _ZONE_BONUS[line.scope.zone] for line in lines]
-    sums = np.convolve(lengths, np.ones(window, np.int64))
-    bar = min(surge, sums.max())
-    found = []
+def find_stretches(layout: Layout, window: int, surge: int) -> list[Stretch]:
+    """Sum the lines' weights over the window, and cut the page wherever that sum is nothing."""
+    profile = np.zeros(layout.rows[-1] + 2)
+    profile[layout.rows] = layout.weights
+    sums = np.convolve(profile, np.ones(window))
+    bar, found = min(surge, sums.max()), []
     for rise, dive in np.flatnonzero(np.diff(sums > 0)).reshape(-1, 2) + 1:
-        first, stop = np.searchsorted(rows, [rise, dive - window + 1])
-        found.append(_Stretch(lines[first:stop], sums[rise:dive].max() >= bar))
+        first, stop = np.searchsorted(layout.rows, [rise, dive - window + 1])
+        found.append(Stretch(range(first, stop), sums[rise:dive].max() >= bar))
     return found
 
 
-def _steps(a: Scope, b: Scope) -> int:
-    """The containers and zones left and entered between two places; like ones count as one."""
-    if a.path == b.path and a.path[-1:] not in [("div",), ("td",)] and a.zone != ARTICLE:
-        return 0
-    shared = len(commonprefix([a.containers, b.containers]))
-    return len(a.path) + len(b.path) - 2 * shared + (a.zone != b.zone)
+def _article(lines: list[Line], layout: Layout, stretches: list[Stretch]) -> list[int]:
+    """The heaviest surge, with the stretches in which its container goes on after a dive."""
+
+    def amounts(stretch: Stretch) -> Counter:
+        by_container = Counter()
+        for place in stretch.places:
+            by_container[lines[place].container] += layout.weights[place]
+        return by_container
 
+    def headed(stretch: Stretch) -> set[Container]:
+        return {lines[place].container for place in stretch.places if lines[place].block == "h1"}
 
-def _weight(before: _Stretch, stretch: _Stretch) -> float:
-    """Text counts for less if it is scattered over containers, as teasers and comments are."""
-    amounts = _text_by_container(stretch.lines)
-    bonus = _AFTER_HEADLINE_BONUS if has_headline(before.lines) and not before.surges else 1
-    bonus = _HEADLINE_BONUS if has_headline(stretch.lines) else bonus
-    return stretch.surges * bonus * amounts.total() / sqrt(len(amounts))
+    def weight(before: Stretch, stretch: Stretch) -> float:
+        """Text counts for less if it is scattered over containers, as teasers and comments are."""
+        bonus = _AFTER_HEADLINE_BONUS if headed(before) and not before.surges else 1
+        bonus, own = _HEADLINE_BONUS if headed(stretch) else bonus, amounts(stretch)
+        return stretch.surges * bonus * own.total() / sqrt(len(own))
 
+    if not stretches:
+        return []
+    neighbors = pairwise([Stretch(range(0), False), *stretches])
+    before, main = max(neighbors, key=lambda two: weight(*two))
+    ((home, _),) = amounts(main).most_common(1)
+    heading = before if headed(before) and not headed(main) and not home.article else main
+    under_headline = headed(heading)
 
-def _text_by_container(lines: list[Line]) -> Counter:
-    amounts = Counter()
-    for line in lines:
-        amounts[line.scope.containers] += line.length * _ZONE_BONUS[line.scope.zone]
-    return amounts
+    def is_home(place: int) -> bool:
+        container = lines[place].container
+        is_sibling = container.kind is home.kind and container.parent in under_headline
+        return is_sibling or layout.are_one(home, container)
+
+    kept = []
+    for stretch in stretches:
+        places, at_home = stretch.places, list(filter(is_home, stretch.places))
+        if at_home and (stretch.surges or home.parent):
+            # After more than a lead, a tail in nested containers is a thread of comments.
+            tail = lines[at_home[-1] + 1 : places.stop]
+            is_nested = any(line.container.depth > home.depth + 1 for line in tail)
+            has_thread = is_nested and len(at_home) > 2
+            kept += range(places.start, at_home[-1] + 1) if has_thread else places
+        elif stretch is heading:
+            kept += places
+    # Links weigh nothing, so a list of them amid the article's own container is part of a dive.
+    between = filter(is_home, range(kept[0], kept[-1])) if home.parent else ()
+    return sorted({*kept, *between})

@@ -1,4 +1,7 @@
-"""A page without its markup: one line for each block of text, with its place in the page."""
+"""A page without its markup: one line for each block of visible text, with its place in the page.
+
+No visible text is removed here. What an element's tag or name suggests is only noted.
+"""
 
 from __future__ import annotations
 
@@ -10,23 +13,29 @@ from typing import NamedTuple
 
 # HTML elements by the part that they play here.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_CONTAINERS = set("article aside body center div footer form header main nav section td".split())
+_SURROUNDINGS = set("aside dialog footer menu nav".split())
+_CONTAINERS = _SURROUNDINGS | set("article center div form header main section td".split())
 _BLOCKS = _CONTAINERS | set(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure "
+    "address blockquote body br caption dd details dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hr li ol p pre summary table th tr ul".split()
 )
 _ENDED_BY_THEIR_LIKE = set("a dd dt li option td th tr".split())
-_FURNITURE = set(
-    "aside audio button canvas dialog footer form label menu nav object select svg template "
-    "video".split()
+_CONTROLS_AND_MEDIA = set("audio button canvas label object select svg template video".split())
+# Words by which a class, id or role hints at something other than the article.
+_TELLING_WORDS = set(
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments contentinfo cookie disqus footer gdpr masthead nav navbar newsletter "
+    "pagination popup promo replies sidebar signup sponsor sponsored subscribe topbar "
+    "widget".split()
+)
+# These also occur in topics, as in "side-effects", so they count only alone or with layout words.
+_VAGUE_WORDS = set(
+    "advertising alert complementary consent cookies copyright dialog foot menu modal navigation "
+    "notice related reply share sharing side social toolbar".split()
 )
-# Words by which a class, id or role announces something other than the article.
-_FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disqus foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_LAYOUT_WORDS = set(
+    "area articles bar block bottom box buttons col container content icons left links list main "
+    "media page panel post posts right section site stories this top wrap wrapper".split()
 )
 # Names that start like this describe what an element is about or lies beside, not what it is.
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
@@ -46,69 +55,68 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # The zones that a page may declare, from the outside in.
 PAGE, MAIN, ARTICLE = range(3)
-_MAX_PATH = 64
-
+_ZONES = {"main": MAIN, "article": ARTICLE}
+# How a container shows that it may be no part of the article.
+UNMARKED, HINTED, DECLARED = range(3)
 
-class Scope(NamedTuple):
-    """An open element, and what holds for the text inside it.
 
-    Elements are known by their position. `containers` are the open ones and `path` their labels;
-    `marks` are the two outermost open elements that seem to be no part of the article.
-    """
+class Container:
+    """An element that groups blocks. Its `kind` is shared by all with like tags and ancestors."""
 
-    name: str = ""
-    containers: tuple[int, ...] = ()
-    path: tuple[str, ...] = ()
-    zone: int = PAGE
-    marks: tuple[int, ...] = ()
-    is_link: bool = False
-    block: str = ""
+    def __init__(
+        self,
+        parent: Container | None = None,
+        tag: str = "",
+        label: str = "",
+        zone: int = PAGE,
+        mark: int = UNMARKED,
+    ):
+        self.parent, self.tag, self.label, self.mark = parent, tag, label, mark
+        self.depth = parent.depth + 1 if parent else 0
+        self.zone = max(zone, parent.zone) if parent else zone
+        self.kind = parent.kind.setdefault((tag, label), {}) if parent else {}
+        self.article = parent and parent.article or (self if zone == ARTICLE else None)
 
 
 class Line(NamedTuple):
-    """A block's text, and the `length` of its part outside links."""
+    """A block. Its `length` leaves links out, but is 1 at least within a declared article."""
 
     text: str
     length: int
-    scope: Scope
+    block: str
+    container: Container
 
 
-def strip_markup(page: str) -> list[Line]:
-    """The lines outside scripts, forms, menus and whatever else says that it isn't the article.
-
-    An element that holds a headline and every line of the page is no sidebar, whatever its name.
-    """
-    lines = list(_lines(page))
-    marks = {line.scope.marks[:1] for line in lines if line.length}
-    allowed = len(*marks) if len(marks) == 1 and has_headline(lines) else 0
-    return [line for line in lines if len(line.scope.marks) <= allowed]
-
+class _Scope(NamedTuple):
+    """An open element, and what holds for the text inside it."""
 
-def has_headline(lines: list[Line]) -> bool:
-    """Whether one of the lines is a heading of the first rank."""
-    return any(line.scope.block == "h1" for line in lines)
+    container: Container
+    name: str = ""
+    block: str = ""
+    is_link: bool = False
+    is_hidden: bool = False
 
 
-def _lines(page: str) -> Iterator[Line]:
-    """A line for each block with text. Links add no length, and a listed link is a menu entry."""
+def strip_markup(page: str) -> list[Line]:
+    """The lines that a reader sees: no scripts, styles, hidden elements, controls or media."""
+    lines = []
     for parts in _blocks(page):
-        scopes = [scope for part, scope in parts if part.strip()]
-        if not scopes:
-            continue
-        scope = min(scopes, key=lambda each: len(each.marks))
-        parts = [(part, each) for part, each in parts if len(each.marks) <= len(scope.marks)]
         text = " ".join("".join(part for part, _ in parts).split())
-        unlinked = "".join(part for part, each in parts if not each.is_link)
-        is_prose = any(map(str.isalnum, unlinked)) or not any(each.is_link for _, each in parts)
-        if is_prose or scope.block == "h1" and scope.zone == ARTICLE:
-            yield Line(text, min(len(text), len(unlinked)) or len(text), scope)
-        elif scope.block != "li":
-            yield Line(text, 0, scope)
+        if not text:
+            continue
+        scope, length = parts[0][1], len(text)
+        is_own_headline = scope.block == "h1" and scope.container.article
+        if any(each.is_link for _, each in parts) and not is_own_headline:
+            unlinked = "".join(part for part, each in parts if not each.is_link)
+            length = min(length, len(unlinked)) * any(map(str.isalnum, unlinked))
+            length = max(length, bool(scope.container.article))
+        lines.append(Line(text, length, scope.block, scope.container))
+    return lines
 
 
-def _blocks(page: str) -> Iterator[list[tuple[str, Scope]]]:
+def _blocks(page: str) -> Iterator[list[tuple[str, _Scope]]]:
     """The decoded parts of each block. Open elements end with their parent."""
-    stack, n_open, parts = [Scope()], Counter(), []
+    stack, n_open, parts = [_Scope(Container())], Counter(), []
 
     def close(name: str) -> None:
         while n_open[name]:
@@ -117,9 +125,9 @@ def _blocks(page: str) -> Iterator[list[tuple[str, Scope]]]:
             if closed == name:
                 return
 
-    for token in _MARKUP.finditer(_OVERLONG_REFERENCE.sub("\ufffd", page)):
+    for token in _MARKUP.finditer(_OVERLONG_REFERENCE.sub("�", page)):
         _, is_end, name, attributes, text = token.groups()
-        if text:
+        if text and not stack[-1].is_hidden:
             parts.append((html.unescape(text), stack[-1]))
         if not name:
             continue
@@ -132,44 +140,39 @@ def _blocks(page: str) -> Iterator[list[tuple[str, Scope]]]:
         if is_end or name in _ENDED_BY_THEIR_LIKE and name in (stack[-1].name, stack[-1].block):
             close(name)
         if not (is_end or name in _VOID or attributes.endswith(('"/', "'/", " /"))):
-            stack.append(_enter(stack[-1], name, attributes, token.start()))
+            stack.append(_enter(stack[-1], name, attributes))
             n_open[name] += 1
     yield parts
 
 
-def _enter(outer: Scope, name: str, attribute_text: str, position: int) -> Scope:
+def _enter(outer: _Scope, name: str, attribute_text: str) -> _Scope:
     attributes = {
         key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text.lower())
     }
-    zones = {"main": MAIN, "article": ARTICLE}
-    zone = zones.get(name) or zones.get(attributes.get("role"), PAGE)
-    marks = () if zone == MAIN else outer.marks
-    if len(marks) < 2 and _is_furniture(outer, name, attributes):
-        marks = (*marks, position)
-    containers, path = outer.containers, outer.path
-    if name in _CONTAINERS and outer.zone != ARTICLE and len(path) < _MAX_PATH:
-        label = attributes.get("class") or attributes.get("id", "")
-        containers, path = (*containers, position), (*path, f"{name} {label}".strip())
+    container, block = outer.container, outer.block
+    if name in _BLOCKS and name != "body":
+        block, mark = name, _mark(name, attributes, container.zone)
+        if mark or name in _CONTAINERS:
+            zone = _ZONES.get(name) or _ZONES.get(attributes.get("role"), PAGE)
+            label = attributes.get("class") or attributes.get("id", "")
+            container = Container(container, name, label, zone, mark)
+    is_hidden = name not in ("html", "body") and bool(
+        outer.is_hidden
+        or name in _CONTROLS_AND_MEDIA
+        or "hidden" in attributes
+        or _HIDING_STYLE.search(attributes.get("style", ""))
+    )
     is_link = outer.is_link or name == "a" and "href" in attributes
-    block = name if name in _BLOCKS else outer.block
-    return Scope(name, containers, path, max(zone, outer.zone), marks, is_link, block)
+    return _Scope(container, name, block, is_link, is_hidden)
 
 
-def _is_furniture(outer: Scope, name: str, attributes: dict[str, str]) -> bool:
-    if name in ("html", "body", "main"):
-        return False
+def _mark(name: str, attributes: dict[str, str], zone: int) -> int:
+    if name in _SURROUNDINGS or name == "header" and zone == PAGE:
+        return DECLARED
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    words = {
-        word
-        for label in labels
-        if not label.startswith(_QUALIFIERS)
-        for word in re.split("[-_]", label.rstrip("0123456789"))
-    }
-    return bool(
-        name in _FURNITURE
-        or words & _FURNITURE_NAMES
-        or outer.zone == PAGE and "header" in (name, *words)
-        or outer.zone == ARTICLE and name == "article"
-        or "hidden" in attributes
-        or _HIDING_STYLE.search(attributes.get("style", ""))
-    )
+    for label in labels if name != "main" else ():
+        words = set() if label.startswith(_QUALIFIERS) else set(re.findall("[a-z]+", label))
+        is_vague = words & _VAGUE_WORDS and not words - _VAGUE_WORDS - _LAYOUT_WORDS
+        if is_vague or words & _TELLING_WORDS or zone == PAGE and "header" in words:
+            return HINTED
+    return HINTED if name == "form" else UNMARKED

@@ -5,7 +5,7 @@ import re
 import time
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmkin.llm.html_text import extract_article, main_text
@@ -19,6 +19,11 @@ STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p>"
 STORY_TEXT = f"Title\n{A}\nShort.\n{B}"
 REPLIES = f"<div class=q><b>reader</b><p>{OTHER}</p></div>" * 5
 
+
+def framed(content: str) -> str:
+    return f"<nav>{MENU}</nav>{content}<footer>{OTHER}</footer>"
+
+
 LAYOUTS = {
     "semantic": f"<header>{OTHER}</header><nav>{MENU}</nav><main><article>{STORY}</article>"
     f"<section><article>{OTHER}</article></section></main><aside>{OTHER}</aside><footer>x</footer>",
@@ -48,7 +53,19 @@ LAYOUTS = {
     "wrapped paragraphs": f"<div><h1>Title</h1><div><p>{A}</div><div><p>Short.</div>"
     f"<div><p>{B}</div></div><div><div><p>{OTHER}</div></div>",
     "nested body": f"<div><h1>Title</h1><p>{A}<div class=b><h2>Short.</h2><div class=p>{B}</div>",
-    "listed links": f'<article>{STORY}<ul><li><a href="/1">{C}</a><li><a href="/2">b</a></ul>',
+    "listed links": f'<div>{STORY}<ul><li><a href="/1">{C}</a><li><a href="/2">b</a></ul>',
+    "related links": f'<article>{STORY}<ul class=related-posts><li><a href="/1">{C}</a></ul>',
+    "open to comments": framed(f'<article class="post comments-open">{STORY}</article>'),
+    "beside a sidebar": framed(f"<div class=content-sidebar-wrap><article>{STORY}</article></div>"),
+    "nested articles": framed(f"<article><article>{STORY}</article></article>"),
+    "page-wide form": f"<form>{MENU}<div>{STORY}</div></form><footer>{OTHER * 9}</footer>",
+    "unnamed thread": framed(f"<article>{STORY}<div><h3>5 readers</h3>{REPLIES}</div></article>"),
+    "unwrapped thread": framed(f"<article>{STORY}{REPLIES}</article>"),
+    "unsigned thread": f"<article>{STORY}<section>{f'<div><p>{OTHER}</div>' * 3}</section>",
+    "articles as replies": f"<article>{STORY}<article><h3>reader</h3>{OTHER}</article></article>",
+    "advert as a lead": f"<article><h1>Title</h1><div class=ad-slot>{OTHER}</div><p>{A}"
+    f"<aside>{OTHER}</aside><p>Short.<form>Sign up <input></form><p>{B}</article>",
+    "deep": "<div>" * 300 + f"<div class=c>{STORY}</div><div class=d>{OTHER}</div>",
 }
 
 
@@ -58,6 +75,54 @@ def test_only_the_article_remains(layout):
     assert extract_article(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        (f'<section id="side-effects"><h2>Effects</h2><p>{C}</section>', f"Effects\n{C}"),
+        (f'<section id="related-work"><p>{C}</section>', C),
+        ('<pre>x = 1 <span class="hljs-comment"># one</span></pre>', "x = 1 # one"),
+        ("<ul><li>one<li><a href=x>two</a></ul>", "one\ntwo"),
+        ("<ul>" + "<li><a href=x>source</a>" * 6 + "</ul>", "\n".join(["source"] * 6)),
+    ],
+)
+def test_no_part_of_the_article_is_lost(wrapper, part, text):
+    page = framed(f"<{wrapper}>{STORY}{part}<p>{A}</p></{wrapper}>")
+    assert extract_article(page) == f"{STORY_TEXT}\n{text}\n{A}"
+    assert extract_article(framed(f"<article>{STORY}{part}</article>")) == f"{STORY_TEXT}\n{text}"
+
+
+@pytest.mark.parametrize("wrapper", ["article class=comments-open", "div class=sidebar", "form"])
+def test_a_name_alone_deletes_no_article(wrapper):
+    page = f"<footer>{OTHER}</footer><{wrapper}><h2>Title</h2><p>Short.</p>"
+    assert extract_article(page) == "Title\nShort."
+
+
+def test_of_two_equal_stretches_the_first_wins():
+    assert extract_article(f"<div class=a><p>{A}</div><div class=b><p>{A[::-1]}</div>") == A
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 5, 30, 90]), min_size=1), st.integers(1, 4))
+def test_a_flat_page_gives_what_a_plain_sliding_window_keeps(lengths, window):
+    """A length of 0 stands for a line that is one link."""
+    texts = [chr(0x4E00 + place) * max(length, 1) for place, length in enumerate(lengths)]
+    sums = [sum(lengths[max(0, end - window) : end]) for end in range(1, len(lengths) + window + 1)]
+    wanted, rise = [], 0
+    for place, total in enumerate(sums):
+        if total == 0:
+            if place > rise and max(sums[rise:place]) >= min(80, max(sums)):
+                wanted += texts[rise : place - window + 1]
+            rise = place + 1
+    page = "".join(f"<p>{t}" if n else f"<p><a href=x>{t}</a>" for t, n in zip(texts, lengths))
+    assert extract_article(page, window) == "\n".join(wanted)
+
+
+def test_without_the_windows_no_sample_page_comes_out_right(sample_dir):
+    for page in (row["html"] for row in stored_rows(sample_dir, "pages")):
+        assert len(extract_article(page, window=1000)) > len(extract_article(page))
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -87,7 +152,7 @@ def test_any_markup_gives_trimmed_lines(parts):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<a ", '<a b="', "<!--", "<script>", "<b>", "</p>", "1"]
+    "unit", ["<div>x", "<article><div>x", "<a ", '<a b="', "<!--", "<script>", "<b>", "</p>", "1"]
 )
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
