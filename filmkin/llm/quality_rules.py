@@ -51,7 +51,8 @@ def judge_quality(
     A null or empty text has no words and fails; texts of any length are counted whole. A null
     stratum is a stratum. Null labels are ignored, and of two labels for one text the better one
     counts. Every row gives a verdict, also with a null or repeated doc_id, and other columns are
-    ignored. With too few labels only `BASE_RULE` applies; an empty table gives no verdicts.
+    ignored. Of rules that tie, the first is used. A stratum with too few labels of its own, or
+    none, gets only `BASE_RULE`. An empty table gives no verdicts.
     """
     measured = materialize(
         docs.select(
@@ -78,9 +79,8 @@ def judge_quality(
     cutoffs = propose_cutoffs(examples)
     certificates = certify(examples, cutoffs, guarantee)
 
-    pooled = certificates.where("is_pooled").first()
-    steps = certificates.where("NOT is_pooled").selectExpr("stratum AS tested", "step")
-    step = F.coalesce("step", F.lit(pooled.step if pooled else STEPS))
+    steps = certificates.selectExpr("stratum AS tested", "step")
+    step = F.coalesce("step", F.lit(STEPS))
     verdicts = rated.join(steps, F.expr("stratum <=> tested"), "left").select(
         "doc_id",
         "counts.*",

@@ -7,13 +7,14 @@ and the stratum gets the strictest step whose exact binomial test shows a low en
 
 Errors only fall along the ladder, so its tests form a fixed sequence and share one error budget.
 The budgets of the strata add up, by Bonferroni's correction, to the one that the caller allows.
+Strata that are too small to pass even without an error take no share of it (Tarone, 1990).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import log, log1p
+from math import floor, log, log1p
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,15 +29,10 @@ _MIN_GAIN = 3
 
 @dataclass(frozen=True)
 class Guarantee:
-    """With chance `confidence`, no stratum loses more than `risk` of its good documents.
-
-    Strata with fewer than `min_holdouts` good holdouts can prove little alone. They and the strata
-    without labels count as one pooled stratum.
-    """
+    """With chance `confidence`, no stratum loses more than `risk` of its good documents."""
 
     risk: float = 0.05
     confidence: float = 0.9
-    min_holdouts: int = 200
 
     def __post_init__(self):
         if not (0 < self.risk < 1 and 0.5 <= self.confidence < 1):
@@ -48,7 +44,8 @@ def propose_cutoffs(examples: DataFrame) -> dict[int, int]:
 
     Rules are added greedily while one catches enough further bad examples for the good ones that
     it costs. A cutoff lies midway between the levels that it separates, and a wide gap there
-    counts for it, since it will hold on new documents.
+    counts for it, since it will hold on new documents. Ties go to the earlier rule, and then to the
+    milder cutoff.
     """
     cutoffs: dict[int, int] = {}
     worst_first = Window.partitionBy("rule").orderBy(F.desc("level"))
@@ -80,38 +77,43 @@ def severity(cutoffs: Mapping[int, int]) -> Column:
 
 
 def certify(examples: DataFrame, cutoffs: Mapping[int, int], guarantee: Guarantee) -> DataFrame:
-    """(is_pooled, stratum, n_holdouts, step, n_rejected, p_value), one row per tested stratum.
+    """(stratum, n_holdouts, step, n_rejected, p_value), one row per stratum that has holdouts.
 
-    A stratum that can prove no step gets the last one, which rejects nothing.
+    Each is tested on its own holdouts. One that can prove no step gets the last, which rejects
+    nothing.
     """
     rejected = [f"count_if(severity > {step})" for step in range(STEPS + 1)]
-    strata = (
+    strata = materialize(
         examples.where("is_holdout")
         .withColumn("severity", severity(cutoffs))
         .groupBy("stratum")
-        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(rejected)}) AS rejected"))
-    )
-    ladders = materialize(
-        strata.selectExpr(
-            f"n < {guarantee.min_holdouts} AS is_pooled",
-            f"if(n < {guarantee.min_holdouts}, NULL, stratum) AS stratum",
-            "n",
-            "posexplode(rejected) AS (step, n_rejected)",
-        )
-        .groupBy("is_pooled", "stratum", "step")
-        .agg(F.sum("n").alias("n_holdouts"), F.sum("n_rejected").alias("n_rejected"))
+        .agg(F.count("*").alias("n_holdouts"), F.expr(f"array({', '.join(rejected)}) AS rejected"))
     )
-    budget = (1 - guarantee.confidence) / max(1, ladders.where("step = 0").count())
+    ladders = strata.selectExpr("stratum", "n_holdouts", "posexplode(rejected) (step, n_rejected)")
     p_value = binomial_tail(F.col("n_rejected"), F.col("n_holdouts"), guarantee.risk)
     return materialize(
         ladders.withColumn("p_value", p_value)
-        .where((F.col("p_value") <= budget) | (F.col("step") == STEPS))
-        .groupBy("is_pooled", "stratum", "n_holdouts")
+        .where((F.col("p_value") <= _budget(strata, guarantee)) | (F.col("step") == STEPS))
+        .groupBy("stratum", "n_holdouts")
         .agg(F.min(F.struct("step", "n_rejected", "p_value")).alias("strictest"))
-        .select("is_pooled", "stratum", "n_holdouts", "strictest.*")
+        .select("stratum", "n_holdouts", "strictest.*")
     )
 
 
+def _budget(strata: DataFrame, guarantee: Guarantee) -> float:
+    """The error allowed to one stratum: a k-th of all, where at most k strata could get below it.
+
+    Only the different numbers of holdouts are collected. They are few, as they add up to the total.
+    """
+    allowed, k = 1 - guarantee.confidence, 0
+    for n_holdouts, count in sorted(strata.groupBy("n_holdouts").count().collect(), reverse=True):
+        least = (1 - guarantee.risk) ** n_holdouts
+        if least * (k + count) > allowed:
+            return allowed / max(k, floor(allowed / least) + 1)
+        k += count
+    return allowed / max(k, 1)
+
+
 def binomial_tail(errors: Column, trials: Column, chance: float) -> Column:
     """The exact chance of `errors` or fewer in `trials`, summed term by term in logarithms."""
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import count, pairwise
 from math import comb
 
 import pytest
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 
 from filmkin.llm.quality_rules import judge_quality
 from filmkin.llm.queries import quality_verdicts
-from filmkin.llm.risk_control import STEPS, Guarantee, binomial_tail, certify
+from filmkin.llm.risk_control import (
+    LEVELS,
+    STEPS,
+    Guarantee,
+    binomial_tail,
+    certify,
+    propose_cutoffs,
+)
 from filmkin.llm.text_counts import text_counts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, table, words_of
 from tests.support import plan_of, rows_of
@@ -74,10 +82,62 @@ def test_more_strata_need_more_evidence(spark):
     assert steps("a") == [0] and steps("ab") == [STEPS] * 2
 
 
-def test_a_stratum_whose_good_texts_look_bad_gets_milder_cutoffs(spark):
-    def marked(seed, symbols):
-        return " ".join(word + "#" * symbols for word in words_of(prose(seed, 30)))
+def test_cutoffs_and_steps_equal_a_plain_search(spark):
+    """The last rule repeats the first, so the two tie."""
+    draw, rows = random.Random(1), []
+    for stratum, size, spread in [("a", 900, 8), ("b", 300, 30), ("c", 110, 5), ("d", 20, 5)]:
+        for _ in range(size):
+            is_good = draw.random() < 0.75
+            levels = [min(LEVELS, 1 + int(draw.expovariate(1 / spread))) for _ in range(3)]
+            if not is_good:
+                levels[draw.randrange(2)] = draw.randint(40, 120)
+            rows.append((stratum, is_good, is_good and draw.random() < 0.75, [*levels, levels[0]]))
+
+    def passes(levels, cutoffs, step=0):
+        return all(STEPS * (levels[r] - c) <= step * (LEVELS - c) for r, c in cutoffs.items())
+
+    cutoffs = {}
+    while True:
+        left = [(good, own) for _, good, held, own in rows if not held and passes(own, cutoffs)]
+        options = []
+        for rule in set(range(4)) - set(cutoffs):
+            for below, level in pairwise(sorted({own[rule] for _, own in left})):
+                gain = sum(-3 if good else 1 for good, own in left if own[rule] >= level)
+                options += [(-gain * (2 - below / level), rule, -level, below)] * (gain >= 3)
+        if not options:
+            break
+        _, rule, negated, below = min(options)
+        cutoffs[rule] = (below - negated) // 2
+
+    holdouts = {name: [row[3] for row in rows if row[0] == name and row[2]] for name in "abcd"}
+    k = next(k for k in count(1) if sum(0.95 ** len(h) <= 0.1 / k for h in holdouts.values()) <= k)
+    steps = {}
+    for name, own in holdouts.items():
+        errors = [sum(not passes(levels, cutoffs, step) for levels in own) for step in range(STEPS)]
+        steps[name] = sum(exact_tail(n, len(own)) > 0.1 / k for n in errors)
+
+    schema = "stratum string, is_good boolean, is_holdout boolean, levels array<long>"
+    examples = table(spark, rows, schema)
+    assert propose_cutoffs(examples) == cutoffs and {0, 1} <= set(cutoffs)
+    certificates = certify(examples, cutoffs, Guarantee())
+    assert dict(certificates.select("stratum", "step").collect()) == steps
+    assert steps["a"] < steps["b"] < steps["d"] == STEPS
+
+
+def marked(seed, symbols):
+    return " ".join(word + "#" * symbols for word in words_of(prose(seed, 30)))
+
+
+def test_small_and_unlabelled_strata_are_not_judged_by_the_others(spark):
+    kinds = [("en", 0, 1)] * 600 + [("en", 2, 0)] * 500 + [("small", 2, 1)] * 150
+    kinds += [(f"plain {n}", 0, 1) for n in range(25)] * 200 + [("unlabelled", 2, None)] * 10
+    docs = documents(spark, ((i, marked(i, n), lang) for i, (lang, n, _) in enumerate(kinds)))
+    labels = table(spark, ((i, quality) for i, (*_, quality) in enumerate(kinds)), LABELS)
+    kept = dict(judge_quality(docs, labels, "lang").verdicts.select("doc_id", "kept").collect())
+    assert kept == {i: quality != 0 for i, (*_, quality) in enumerate(kinds)}
 
+
+def test_a_stratum_whose_good_texts_look_bad_gets_milder_cutoffs(spark):
     kinds = [
         *[("prose", 0, 1)] * 400,
         *[("prose", 2, 0)] * 500,
@@ -93,9 +153,10 @@ def test_a_stratum_whose_good_texts_look_bad_gets_milder_cutoffs(spark):
     kept = dict(judged.verdicts.select("doc_id", "kept").collect())
     assert kept == {i: bool(quality) for i, (*_, quality) in enumerate(kinds)}
 
-    tested = {row.stratum: row for row in judged.certificates.where("NOT is_pooled").collect()}
+    tested = {row.stratum: row for row in judged.certificates.collect()}
+    assert tested.pop("rare").step == STEPS
     assert 0 == tested["prose"].step == tested[None].step < tested["code"].step < STEPS
-    assert all(exact_tail(row.n_rejected, row.n_holdouts) <= 0.1 / 4 for row in tested.values())
+    assert all(exact_tail(row.n_rejected, row.n_holdouts) <= 0.1 / 3 for row in tested.values())
 
 
 def test_an_empty_table(spark):
@@ -104,12 +165,16 @@ def test_an_empty_table(spark):
 
 def test_the_sample_loses_its_junk_and_keeps_its_prose(spark, sample_dir):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, sample_dir).collect()}
-    for row in stored_rows(sample_dir, "documents"):
+    docs = stored_rows(sample_dir, "documents")
+    for row in docs:
         assert verdicts[row["doc_id"]][1:-1] == brute_force(row["text"])
+    # Only English has enough labels to prove a cutoff, so the others keep all that passes the base.
+    unproven = [verdicts.pop(row["doc_id"]) for row in docs if row["lang"] != "en"]
+    assert all(row.kept != row.base_failed for row in unproven)
     outcomes = Counter(
         (row["quality"], verdicts[row["doc_id"]].kept)
         for row in stored_rows(sample_dir, "labels")
-        if not verdicts[row["doc_id"]].base_failed
+        if row["doc_id"] in verdicts and not verdicts[row["doc_id"]].base_failed
     )
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
