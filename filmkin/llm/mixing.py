@@ -24,7 +24,6 @@ from filmkin.sources.scratch import materialize
 Weights = Callable[[Column, Column], Column]
 
 _RANGE_BITS = 12
-_MIN_BLOCKS_PER_SOURCE = 1024
 _BIDS_PER_ROW = 65_536
 
 
@@ -32,7 +31,7 @@ _BIDS_PER_ROW = 65_536
 class MixSize:
     """The mix holds `share` of all words, and no source more than `max_epochs` times its own.
 
-    Blocks are smaller than `block_words` where the average source would get too few of them.
+    A source comes within half of `block_words` of its target, at the cost of one row per block.
     """
 
     share: float = 1.0
@@ -56,7 +55,6 @@ class Mix(NamedTuple):
     documents: DataFrame
     quotas: DataFrame
     pieces: DataFrame
-    block_words: int
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weights:
@@ -71,7 +69,8 @@ def mix_sources(
 
     `weights` maps a source and its place, from 0 in code point order, to its weight; a null weight
     counts as 0. What a source can't supply is shared among the others by weight. Each source's
-    words in the mix are within half a block of its target, and one document at most is cut.
+    words in the mix are within half a block of its target, and one document at most is cut. Of
+    equal quotients, that of the earlier source is served first.
 
     A null or empty text has size 0 and is never taken; texts of any length are counted whole. Null
     is a source of its own and comes last. Every row is a document, also with a null or repeated
@@ -99,8 +98,7 @@ def mix_sources(
     budget = mix_size.share * (weighed.agg(F.sum("source_size")).first()[0] or 0)
     sources = weighed.withColumn("target", _targets(weighed, budget))
 
-    per_block = budget / max(1, numbered.size * _MIN_BLOCKS_PER_SOURCE)
-    block_words = max(1, min(mix_size.block_words, int(per_block)))
+    block_words = mix_size.block_words
     blocks = _apportion(sources, block_words, mix_size.blocks_per_shard)
     quotas = blocks.groupBy("shard", "place", "source").agg(F.count("*").alias("n_blocks"))
     won = quotas.groupBy("place").agg(F.sum("n_blocks").alias("n_blocks"))
@@ -114,7 +112,7 @@ def mix_sources(
         " + greatest(0, least(size, granted % source_size - position))) AS taken"
     )
     documents = laid_out.selectExpr("doc_id", "source", "size", "source_size", "target", taken)
-    return Mix(documents, quotas.drop("place"), _pieces(laid_out, blocks, block_words), block_words)
+    return Mix(documents, quotas.drop("place"), _pieces(laid_out, blocks, block_words))
 
 
 def _targets(sources: DataFrame, budget: float) -> Column:

@@ -14,7 +14,7 @@ from filmkin.llm.embedding_duplicates import embedding_groups
 from filmkin.llm.html_text import main_text
 from filmkin.llm.importance import Draw, resample
 from filmkin.llm.language_model import cross_entropy_difference
-from filmkin.llm.mixing import cyclic_weights, mix_sources
+from filmkin.llm.mixing import MixSize, cyclic_weights, mix_sources
 from filmkin.llm.near_duplicates import Similarity, near_duplicate_groups
 from filmkin.llm.packing import pack
 from filmkin.llm.personal_data import KINDS, personal_spans
@@ -32,6 +32,7 @@ STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
 ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 QUALITY_STRATUM = "lang"
 SOURCE_WEIGHTS = cyclic_weights([1, 2, 3])
+MIX_SIZE = MixSize(block_words=64, blocks_per_shard=1 << 18)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,7 +112,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document in a mix as large as the corpus, by `SOURCE_WEIGHTS`."""
-    mix = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    mix = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_SIZE)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmkin.llm.mixing import MixSize, cyclic_weights, mix_sources
-from filmkin.llm.queries import source_mix
+from filmkin.llm.queries import MIX_SIZE, source_mix
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, words_of
 from tests.support import rows_of
 
+SIZE = MixSize(block_words=12, blocks_per_shard=500)
 WEIGHTS = cyclic_weights([1, 2, 3])
 
 
@@ -58,7 +59,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    return mix_sources(documents(spark, rows), WEIGHTS, MixSize(blocks_per_shard=500))
+    return mix_sources(documents(spark, rows), WEIGHTS, SIZE)
 
 
 @pytest.fixture(scope="module")
@@ -68,8 +69,8 @@ def sizes(rows):
 
 def test_sources_come_near_their_targets(mix, rows, sizes):
     mixed = mix.documents.collect()
-    assert len(mixed) == len(rows) and mix.block_words > 1
-    assert_near_targets(mixed, sizes, mix.block_words)
+    assert len(mixed) == len(rows)
+    assert_near_targets(mixed, sizes, SIZE.block_words)
 
 
 def test_quotas_are_those_of_awarding_one_block_at_a_time(mix, sizes):
@@ -91,18 +92,24 @@ def test_pieces_fill_the_blocks_with_the_words_taken(mix):
     blocks = totals(((piece.shard, piece.source, piece.block), piece.n_words) for piece in pieces)
     quotas = {(shard, source): count for shard, source, count in mix.quotas.collect()}
     assert Counter(key[:2] for key in blocks) == quotas
-    short = Counter(source for (_, source, _), words in blocks.items() if words != mix.block_words)
-    assert max(blocks.values()) == mix.block_words and max(short.values()) == 1
+    short = Counter(source for (_, source, _), words in blocks.items() if words != SIZE.block_words)
+    assert max(blocks.values()) == SIZE.block_words and max(short.values()) == 1
 
 
 def test_only_the_seed_changes_the_selection(spark, rows, mix):
     def again(seed):
         docs = documents(spark, rows[::-1]).repartition(7)
-        return rows_of(mix_sources(docs, WEIGHTS, MixSize(blocks_per_shard=500), seed).documents)
+        return rows_of(mix_sources(docs, WEIGHTS, SIZE, seed).documents)
 
     assert again(0) == rows_of(mix.documents) != again(1)
 
 
+def test_blocks_have_the_size_asked_for_and_ties_go_to_the_earlier_source(spark):
+    docs = documents(spark, [(n, "word " * 10, None, source) for n, source in enumerate("ba")])
+    mixed = mix_sources(docs, cyclic_weights([1]), MixSize(block_words=5, blocks_per_shard=1))
+    assert rows_of(mixed.quotas) == [(0, "a", 1), (1, "b", 1), (2, "a", 1), (3, "b", 1)]
+
+
 def test_weights_by_name_leave_other_sources_out(spark):
     docs = documents(spark, [(1, "a b c d", None, "books"), (2, "e f g h", None, "spam")])
     mixed = mix_sources(docs, lambda source, _: F.when(source == "books", 1)).documents
@@ -118,4 +125,4 @@ def test_tables_without_words(spark, given, wanted):
 def test_the_sample_comes_near_its_targets(spark, sample_dir):
     docs = stored_rows(sample_dir, "documents")
     sample_sizes = totals((row["source"], len(words_of(row["text"]))) for row in docs)
-    assert_near_targets(source_mix(spark, sample_dir).collect(), sample_sizes, block_words=32)
+    assert_near_targets(source_mix(spark, sample_dir).collect(), sample_sizes, MIX_SIZE.block_words)
