@@ -22,14 +22,20 @@ _DIGIT_NAMES = [
     "null eins zwei drei vier fünf sechs sieben acht neun".split(),
     "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
 ]
-# Common top-level domains; a plain "at" stands for @ only ahead of one of them.
+# Common top-level domains; ahead of plain dots, a plain "at" stands for @ only with one of them.
 _DOMAIN_ENDS = "biz ca ch co com de edu es eu example fr gov info io it net nl org ru uk us".split()
 
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names)}
 _DIGIT = rf"(?:{'|'.join(_DIGITS)}|[0-9](?<!\S.))\b"
-_DOT = r"(?: {0,2}[\[({<] ?(?:dot|point|punkt|punto|\.) ?[\])}>] {0,2}| dot |_dot_|-dot-)"
-_AT = r" {0,2}[\[({<] ?(?:at|arobase|arroba|@) ?[\])}>] {0,2}| @ |_at_"
-_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}(?:{_DOT}|\.)){{1,8}}(?:{'|'.join(_DOMAIN_ENDS)})\b"
+# A run of spaces is entered only at its start, which keeps long ones from being scanned many times.
+_GAP = r"(?<! ) ++"
+_OPEN, _CLOSE = rf"(?:{_GAP})?[\[({{<] *+", r" *+[\])}>] *+"
+_DOT = rf"(?:{_OPEN}(?:dot|point|punkt|punto|\.){_CLOSE}|{_GAP}dot ++|_dot_|-dot-)"
+_AT = rf"{_OPEN}(?:at|arobase|arroba|@){_CLOSE}|{_GAP}@ ++|_at_"
+# As in "at the dot product".
+_PHRASE = rf"(?:a|each|every|that|the|this) ++dot ++[a-z]++(?!{_DOT}|\.[a-z])"
+_DISGUISED_DOMAIN = rf"(?!{_PHRASE})(?P<disguised>[a-z0-9][a-z0-9.-]*?{_DOT}[0-9-]*+[a-z])"
+_COMMON_DOMAIN = rf"(?:[a-z0-9-]++\.)+(?:{'|'.join(_DOMAIN_ENDS)})\b"
 
 
 class Transducer(NamedTuple):
@@ -109,7 +115,7 @@ def _plain_at(match: re.Match) -> str:
     before = match.string[max(0, match.start() - 64) : match.start()]
     is_address = (
         match[0].isupper()
-        or re.search(_DOT, match["domain"], re.IGNORECASE)
+        or match["disguised"]
         or re.search(r"[A-Za-z](?:[._][A-Za-z0-9]+|[0-9]+)\Z", before)
     )
     return "@" if is_address else match[0]
@@ -129,6 +135,6 @@ TRANSDUCERS = (
     _rule(rf"(?i)\b(?P<names>{_DIGIT}(?:(?:, |[ -]){_DIGIT})*+)", _spelled_digits),
     _rule(r"(?:plus|Plus|PLUS|\+)(?<!\w....) ?(?=[0-9])|\+ (?=[0-9])", "+"),
     _rule(rf"(?i)(?=[ \[({{<_])(?:{_AT})", "@"),
-    _rule(rf" (?i:at (?=(?P<domain>{_DOMAIN})))", _plain_at),
+    _rule(rf" (?<!  ) *+(?i:at ++(?={_DISGUISED_DOMAIN}|{_COMMON_DOMAIN}))", _plain_at),
     _rule(rf"(?i)(?=[ \[({{<_-]){_DOT}", "."),
 )

@@ -58,6 +58,10 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jo dot doe at example dot com"),
         ("email", "jo AT example DOT com"),
         ("email", "jo.doe at example.com"),
+        ("email", "john at example dot se"),
+        ("email", "john  at  example  dot  com"),
+        ("email", "john   [ at ]   example   (dot)   museum"),
+        ("email", "john at " + "a dot " * 12 + "example"),
         ("email", "jo@example[.]com"),
         ("email", "jо.doe@exаmple.cοm"),
         ("email", "jo＠example．com"),
@@ -87,6 +91,7 @@ def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguised):
     "text",
     [
         "Look at the dot product, sold at example.com at two dot five.",
+        "She stared at a dot matrix.",
         "One, two, three: someone plus nine others met at noon. Net gain 1.2.3 at last",
         "Привет, это обычный русский текст про версию 3.14",
         "999.1.1.1 and 4111 1111 1111 1112 and +1 555 and surplus 12025550143",
@@ -116,7 +121,9 @@ def test_a_lone_article_does_not_extend_a_number():
     assert mask("+1 (202) 555-0143 un ami") == "[PHONE] un ami"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", " ", "one ", " at a", "@a.b é", "0"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "a@", "+1 ", " ", "one ", " at a", "@a.b é", "0", " at dot", "(  "]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     find_spans(unit * 100_000 + ".1.1.1")
