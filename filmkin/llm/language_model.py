@@ -52,11 +52,10 @@ def cross_entropy_difference(
 
     The background model counts all documents, and the target model those whose doc_id is in
     `target_ids`. `score` is the mean of target loss minus background loss over the document's
-    tokens, so lower is more like the target. The scored document is left out of the target, so
-    merely being in it earns nothing. The background leaves out just the scored token, so a text
-    that repeats itself is pulled towards it. Copies pull towards the model that holds them; remove
-    duplicates first where that matters. Tokens are words, with A to Z lower-cased, and a boundary
-    that follows the last and precedes the first.
+    tokens, so lower is more like the target. Both models leave the scored document out, so merely
+    being in one earns nothing, and a target that is the whole corpus gives 0. Copies pull towards
+    the model that holds them; remove duplicates first where that matters. Tokens are words as
+    written, and a boundary that follows the last and precedes the first.
 
     A null or empty text is the boundary alone, and texts of any length are scored whole. Rows with
     one doc_id count once, by their greatest text, and rows without one are left out. Other columns
@@ -94,7 +93,8 @@ class _Grams:
 
     def __init__(self, batch: pa.Table, order: int):
         texts = batch["text"].cast(pa.large_binary())
-        documents = [np.append(word_hashes(text.as_py()), _BOUNDARY) for text in texts]
+        words = (word_hashes(text.as_py(), keep_case=True) for text in texts)
+        documents = [np.append(own, _BOUNDARY) for own in words]
         self.lengths = np.array([len(tokens) for tokens in documents])
         self._is_target = batch["is_target"].to_numpy()
         self._starts = np.cumsum(self.lengths) - self.lengths
@@ -131,7 +131,7 @@ class _Grams:
         corpus_size, corpus_words, *_ = self._by_order(background[key_numbers])
         shared = corpus_words / corpus_size[0]
         target = self._by_order(target[key_numbers] - own * self._is_target[self._owners])
-        background = self._by_order(background[key_numbers] - 1)
+        background = self._by_order(background[key_numbers] - own)
         scale = target[0] / np.maximum(background[0], 1)
         return [
             self._mean_loss(target, np.ones(len(scale)), shared, smoothing),

@@ -55,9 +55,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each `WORD` of a UTF-8 text, with A to Z lower-cased."""
-    words = text.lower().split()
+def word_hashes(text: bytes, keep_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of each `WORD` of a UTF-8 text, with A to Z lower-cased unless `keep_case`."""
+    words = (text if keep_case else text.lower()).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
