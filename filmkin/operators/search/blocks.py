@@ -94,7 +94,7 @@ class BlockIndex:
 
         def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items, queries = hosts_and_guests(batches)
-            if queries:
+            if len(items) and queries:
                 tile = Tile(items)
                 yield from tile.best(queries, count).to_batches()
                 cells_scored.add(tile.cells_scored)

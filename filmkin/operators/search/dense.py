@@ -1,62 +1,97 @@
-"""Exact top-k search over dense vectors, as matrix products of hashed blocks."""
+"""Exact top-k search over dense vectors, as matrix products with the blocks that are in reach.
+
+Blocks are made of `cells`, whose pivots and radii bound what a query can score in each. Queries
+visit them in waves and skip those that can't beat their bar. Where vectors form clusters, the
+visits per query stay about level as the table grows; evenly spread vectors visit every block.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, isqrt
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from filmkin.operators.joins import spread
-from filmkin.operators.search.sparse_rows import CELLS_PER_STRIPE, best_of_rows, promising_cells
+from filmkin.operators.search import MATCHES
+from filmkin.operators.search.blocks import in_tiles, in_waves
+from filmkin.operators.search.cells import Cover, into_cells, unit_rows
+from filmkin.operators.search.routing import hosts_and_guests
+from filmkin.operators.search.sparse_rows import (
+    CELLS_PER_STRIPE,
+    TIE_MARGIN,
+    best_of_rows,
+    promising_cells,
+)
+from filmkin.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 1 << 21
+_LEAST_QUERIES_PER_TASK = 256
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def search_dense(rows: DataFrame, count: int, block_values: int = VALUES_PER_BLOCK) -> DataFrame:
-    """Matches that include the `count` greatest cosines of each row (row_id, values).
+    """The matches with the `count` greatest cosines of each row (row_id, values).
 
-    A block is one row of arrays, and each pair of blocks meets once and serves both directions.
-    A vector of zeros has the cosine 0 with everything.
+    A vector of zeros has the cosine 0 with everything. A single block needs no routes.
     """
-    n_values = rows.selectExpr("ifnull(sum(size(values)), 0)").first()[0]
+    n_rows, n_values, first_id = rows.selectExpr(
+        "count(*)", "ifnull(sum(size(values)), 0)", "min(row_id)"
+    ).first()
+    blocks = max(1, ceil(n_values / block_values))
+    block_rows = max(1, ceil(n_rows / blocks))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(ceil(n_values / block_values), isqrt(2 * cores))
-    tiles = (
-        rows.groupBy(F.expr(f"pmod(xxhash64(row_id), {blocks}) AS block"))
-        .agg(F.expr("collect_list(struct(row_id, values)) AS members"))
-        .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "members")
-    )
 
-    def score(tile: pa.Table) -> pa.Table:
-        sides = [_unit_rows(members.values) for members in tile["members"]]
-        found = zip(*(part for pair in zip(sides, sides[::-1]) for part in _best(*pair, count)))
-        return pa.table(list(map(np.concatenate, found)), ["query", "item", "similarity"])
+    def visit(visitors: DataFrame, loads: dict[int, int]) -> DataFrame:
+        task_load = max(min(sum(loads.values()) / cores, block_rows), _LEAST_QUERIES_PER_TASK)
+        return in_tiles(items, visitors, loads, task_load).applyInArrow(score, MATCHES)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hosts, queries = hosts_and_guests(batches)
+        if len(hosts) and queries:
+            yield from _best(queries, hosts, count)
 
-    return (
-        spread(tiles, "low", "high", min_tasks=blocks**2 // 2)
-        .groupBy("low", "high")
-        .applyInArrow(score, "query bigint, item bigint, similarity double")
+    if blocks == 1:
+        items = rows.selectExpr("*", "0 AS block")
+        return visit(items.selectExpr("*", "double('-inf') AS bar"), {0: n_rows})
+
+    sizes = f"{first_id}L AS family", f"{n_rows}L AS n_rows", f"{block_rows}L AS block_rows"
+    members, covers = into_cells(rows.selectExpr("*", *sizes))
+    items = materialize(rows.join(members, "row_id"))
+    cover = Cover.of(covers.first().asDict(recursive=True))
+    routes = items.mapInArrow(
+        lambda batches: _routes(batches, cover, count),
+        "row_id long, block long, bound double, turn long",
     )
+    return in_waves(items.drop("block"), routes.selectExpr("*", "1 AS load"), visit, count, -inf)
 
 
-def _unit_rows(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    ids, values = members.flatten()
-    matrix = values.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return ids.to_numpy(), matrix / np.where(norms > 0, norms, 1)
+def _routes(batches: _Batches, cover: Cover, count: int) -> _Batches:
+    """A cell that could fill a list sets a first bar, by its far side, before any visit."""
+    for some in _in_stripes(batches, len(cover.pivots) + cover.lasts[-1]):
+        angles = cover.angles(unit_rows(some["values"]))
+        far_sides = (angles + cover.radii)[:, cover.sizes >= count].min(axis=1, initial=np.pi)
+        bounds = np.cos(cover.gaps(angles))
+        order = np.argsort(-bounds, axis=1, kind="stable")
+        bounds = np.take_along_axis(bounds, order, axis=1)
+        rows, turns = np.nonzero(bounds + TIE_MARGIN > np.cos(far_sides)[:, None])
+        columns = [some["row_id"].take(rows), order[rows, turns], bounds[rows, turns], turns]
+        yield pa.record_batch(columns, ["row_id", "block", "bound", "turn"])
 
 
-def _best(queries: tuple, items: tuple, count: int) -> Iterator[tuple[np.ndarray, ...]]:
-    (query_ids, query_matrix), (item_ids, item_matrix) = queries, items
-    height = max(1, CELLS_PER_STRIPE // len(item_ids))
-    for top in range(0, len(query_ids), height):
-        scores = query_matrix[top : top + height] @ item_matrix.T
-        rows, columns = promising_cells(scores, count, np.full(len(scores), -np.inf))
+def _best(queries: _Batches, items: pa.Table, count: int) -> _Batches:
+    item_ids, matrix = items["row_id"].to_numpy(), unit_rows(items["values"])
+    for some in _in_stripes(queries, len(items)):
+        scores = unit_rows(some["values"]) @ matrix.T
+        rows, columns = promising_cells(scores, count, some["bar"].to_numpy())
         kept = best_of_rows(rows, item_ids[columns], scores[rows, columns], count)
         rows, columns = rows[kept], columns[kept]
-        yield query_ids[top + rows], item_ids[columns], scores[rows, columns]
+        matches = [some["row_id"].take(rows), item_ids[columns], scores[rows, columns]]
+        yield pa.record_batch(matches, ["query", "item", "similarity"])
+
+
+def _in_stripes(batches: _Batches, width: int) -> _Batches:
+    height = max(1, CELLS_PER_STRIPE // width)
+    return (batch[top : top + height] for batch in batches for top in range(0, len(batch), height))

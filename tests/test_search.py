@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from filmkin.operators.features import postings_of
 from filmkin.operators.neighbors import Exclude, nearest, nearest_among, nearest_dense, rank_matches
-from filmkin.operators.search import exact, routing
+from filmkin.operators.search import dense, exact, routing
 from filmkin.operators.search.blocks import BlockIndex, BlockLimits
 from filmkin.operators.search.dense import search_dense
 from filmkin.operators.search.pieces import (
@@ -159,6 +159,21 @@ def test_dense_blocks_of_any_size_give_the_same_lists(spark):
     assert_same_rows(lists, brute_force_lists(unit_rows(values), 5, Exclude.ITSELF, True))
 
 
+@pytest.mark.parametrize("n_clusters", [4, 32])
+def test_clustered_vectors_visit_a_few_blocks_however_many_there_are(spark, n_clusters):
+    chance = np.random.default_rng(0)
+    values = np.repeat(chance.standard_normal((n_clusters, 32)), 100, axis=0)
+    values = chance.permutation(values + 0.25 * chance.standard_normal(values.shape))
+    values[:8] = chance.standard_normal((8, 32))
+    rows = spark.createDataFrame(pa.table({"row_id": range(len(values)), "values": list(values)}))
+    with patch.object(dense, "in_tiles", wraps=dense.in_tiles) as waves:
+        lists = rank_matches(search_dense(rows, 3, block_values=32 * 100), 3, Exclude.NOTHING)
+    cosines = unit_rows(values) @ unit_rows(values).T
+    best = np.argsort(-cosines.round(6), axis=1, kind="stable")[:, :3]
+    assert_same_rows(lists, [(q, r + 1, i, cosines[q, i]) for (q, r), i in np.ndenumerate(best)])
+    assert sum(sum(call.args[2].values()) for call in waves.call_args_list) < 3.5 * len(values)
+
+
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(
     st.integers(0, 1000),
