@@ -10,17 +10,20 @@ No machine holds a model. A batch of documents counts its own n-grams, learns th
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.llm.counting_tree import MAX_FAN_OUT, CountingTree
-from filmkin.llm.texts import count_parts, run_starts, scramble, texts_of, word_hashes
+from filmkin.llm.texts import count_parts, run_starts, scramble, texts_of
 
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
+_TOKEN = re.compile(rb"[^\s!-/:-@\[-`{-~]+|\S")
 _BOUNDARY = np.array([1], np.uint64)
 
 
@@ -54,8 +57,8 @@ def cross_entropy_difference(
     `target_ids`. `score` is the mean of target loss minus background loss over the document's
     tokens, so lower is more like the target. Both models leave the scored document out, so merely
     being in one earns nothing, and a target that is the whole corpus gives 0. Copies pull towards
-    the model that holds them; remove duplicates first where that matters. Tokens are words as
-    written, and a boundary that follows the last and precedes the first.
+    the model that holds them; remove duplicates first where that matters. Tokens are words with A to
+    Z lower-cased, ASCII punctuation marks, and a boundary between the last and the first.
 
     A null or empty text is the boundary alone, and texts of any length are scored whole. Rows with
     one doc_id count once, by their greatest text, and rows without one are left out. Other columns
@@ -88,13 +91,18 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _token_hashes(text: bytes) -> np.ndarray:
+    tokens = _TOKEN.findall(text.lower())
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+    return np.append(hashes, _BOUNDARY)
+
+
 class _Grams:
     """A batch's n-grams: the empty one for each document, then one per token for each order."""
 
     def __init__(self, batch: pa.Table, order: int):
         texts = batch["text"].cast(pa.large_binary())
-        words = (word_hashes(text.as_py(), keep_case=True) for text in texts)
-        documents = [np.append(own, _BOUNDARY) for own in words]
+        documents = [_token_hashes(text.as_py()) for text in texts]
         self.lengths = np.array([len(tokens) for tokens in documents])
         self._is_target = batch["is_target"].to_numpy()
         self._starts = np.cumsum(self.lengths) - self.lengths
