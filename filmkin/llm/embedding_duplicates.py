@@ -8,6 +8,9 @@ lost, |u - s q|. By Cauchy and Schwarz, the cosine of two vectors is at most
 so a pair whose bound is under the threshold is no link. Only codes travel to the tiles. A vector
 follows in full precision to just those tiles where it may have a link, and only the pairs that
 the bound leaves open are computed in doubles. No link is lost and none is invented.
+
+A large family is cut into blocks of vectors that lie close together, and two blocks form a tile
+only if the centres and radii of their cells allow a link.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.llm.components import components, merge, with_component
 from filmkin.operators.joins import spread
+from filmkin.operators.search.cells import Cover, into_cells
 from filmkin.sources.scratch import materialize
 
 _TILE = ["family", "low", "high"]
@@ -30,6 +34,8 @@ _BLOCKS = (
     "family long, block long, n_blocks long,"
     " ids array<long>, codes binary, scales array<double>, errors array<double>"
 )
+# Families of fewer blocks are hashed into them, as skipping tiles would not repay the layout.
+_LEAST_BLOCKS_TO_LAY_OUT = 6
 # Sums of this many products of int8 codes are below 2^24, and so exact in 32-bit floats.
 _EXACT_DIMENSIONS = 1024
 _CELLS_AT_ONCE = 1 << 20
@@ -56,8 +62,10 @@ def embedding_groups(
 
     Vectors of one length, and with one value of the column `within`, are linked if their cosine is
     `threshold` or more. `component_id` is the lowest vec_id that links reach, and that vector is
-    kept. Equal vectors are searched once. The others are hashed into blocks, so a task's size
-    doesn't depend on that of a group, but the number of tasks grows with its square.
+    kept. Equal vectors are searched once. The others are cut into blocks, so a task's size doesn't
+    depend on that of a group. The number of tasks grows linearly where vectors form clusters, and
+    with the square of a group where they are spread evenly. A pair that ties with the threshold is
+    linked.
 
     A vector that is null, zero or holds a null or non-finite number is linked with nothing, and so
     is one whose `within` is null. Rows with one vec_id count once, by their greatest values, and
@@ -81,7 +89,7 @@ def embedding_groups(
         .groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
     )
-    searched = _in_blocks(originals, block_rows, block_values)
+    searched = _in_blocks(originals, threshold, block_rows, block_values)
     findings = materialize(_confirm(_screen(searched, threshold), originals, threshold))
 
     found = components(findings.selectExpr("original AS source", "root AS target"))
@@ -132,8 +140,13 @@ def _code_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return products
 
 
-def _in_blocks(originals: DataFrame, block_rows: int, block_values: int) -> DataFrame:
-    """One row of codes per block. Vectors that may be compared make up a family."""
+def _in_blocks(
+    originals: DataFrame, threshold: float, block_rows: int, block_values: int
+) -> DataFrame:
+    """One row of codes per block, with the `others` that it must meet, itself included.
+
+    Vectors that may be compared make up a family.
+    """
 
     def pack(block: pa.Table) -> pa.Table:
         codes, scales, errors = quantize(_matrix(block["embedding"]))
@@ -142,20 +155,47 @@ def _in_blocks(originals: DataFrame, block_rows: int, block_values: int) -> Data
         place = {name: block[name][:1] for name in ("family", "block", "n_blocks")}
         return pa.table(place | packed)
 
+    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (row,) in (batch.slice(place, 1).to_pylist() for place in range(len(batch))):
+                for block, others in enumerate(_blocks_in_reach(Cover.of(row), threshold)):
+                    meeting = {"family": [row["family"]], "block": [block], "others": [others]}
+                    yield pa.record_batch(meeting)
+
+    def packed(rows: DataFrame, block: Column) -> DataFrame:
+        placed = rows.withColumn("block", block)
+        return placed.groupBy("family", "block").applyInArrow(pack, _BLOCKS)
+
     sized = originals.withColumn("dimensions", F.size("embedding"))
-    families = sized.groupBy("label", "dimensions").agg(
-        F.min("original").alias("family"),
-        F.expr(
-            f"ceil(count(*) * greatest(1 / {block_rows}, dimensions / {block_values})) AS n_blocks"
-        ),
-    )
-    return (
-        sized.join(materialize(families), ["label", "dimensions"])
-        .withColumn("block", F.expr("pmod(xxhash64(original), n_blocks)"))
-        .drop("label")
-        .groupBy("family", "block")
-        .applyInArrow(pack, _BLOCKS)
+    families = materialize(
+        sized.groupBy("label", "dimensions")
+        .agg(F.min("original").alias("family"), F.count("*").alias("n_rows"))
+        .withColumn("block_rows", F.expr(f"least({block_rows}, ceil({block_values} / dimensions))"))
+        .withColumn("n_blocks", F.expr("ceil(n_rows / block_rows)"))
     )
+    vectors = sized.join(families, ["label", "dimensions"]).drop("label")
+    hashed = F.expr("pmod(xxhash64(original), n_blocks)")
+    everyone = F.expr("sequence(0L, n_blocks - 1)")
+    is_large = F.col("n_blocks") >= _LEAST_BLOCKS_TO_LAY_OUT
+    if families.where(is_large).isEmpty():
+        return packed(vectors, hashed).withColumn("others", everyone)
+
+    renamed = vectors.withColumnsRenamed({"original": "row_id", "embedding": "values"})
+    members, covers = into_cells(renamed.where(is_large))
+    placed = vectors.join(members.toDF("original", "block"), "original", "left")
+    in_reach = covers.mapInArrow(meetings, "family long, block long, others array<long>")
+    blocks = packed(placed, F.coalesce("block", hashed)).join(in_reach, ["family", "block"], "left")
+    return blocks.withColumn("others", F.coalesce("others", everyone))
+
+
+def _blocks_in_reach(cover: Cover, threshold: float) -> Iterator[np.ndarray]:
+    """For each block in turn, those with a cell that comes close enough to one of its own."""
+    gaps = cover.angles(cover.pivots) - cover.radii - cover.radii[:, None]
+    are_close = np.minimum(gaps, gaps.T) <= np.arccos(threshold)
+    for block in range(cover.lasts[-1] + 1):
+        close = are_close[(cover.firsts <= block) & (block <= cover.lasts)].any(axis=0)
+        spans = map(np.arange, cover.firsts[close], cover.lasts[close] + 1)
+        yield np.unique(np.concatenate(list(spans)))
 
 
 def _screen(blocks: DataFrame, threshold: float) -> DataFrame:
@@ -165,17 +205,19 @@ def _screen(blocks: DataFrame, threshold: float) -> DataFrame:
         sides = tile.to_pylist()
         coded = [_unpack(side) for side in sides]
         is_open = [np.zeros(len(side["ids"]), bool) for side in sides]
-        for rows, columns in possible_pairs(coded[0], coded[-1], threshold):
+        # A block whose partner came out empty must not meet itself a second time.
+        is_complete = len(sides) == len({sides[0]["low"], sides[0]["high"]})
+        for rows, columns in possible_pairs(coded[0], coded[-1], threshold) if is_complete else ():
             is_open[0][rows] = is_open[-1][columns] = True
         vectors = tile.select([*_TILE, "block"]).take(pc.list_parent_indices(tile["ids"]))
         vectors = vectors.append_column("original", pc.list_flatten(tile["ids"]))
         return vectors.filter(np.concatenate(is_open))
 
-    tiles = blocks.withColumn("other", F.expr("explode(sequence(0L, n_blocks - 1))")).withColumns(
+    tiles = blocks.withColumn("other", F.explode("others")).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
     columns = "family long, low long, high long, block long, original long"
-    return spread(tiles, *_TILE).groupBy(*_TILE).applyInArrow(screen, columns)
+    return spread(tiles.drop("others"), *_TILE).groupBy(*_TILE).applyInArrow(screen, columns)
 
 
 def _confirm(open_vectors: DataFrame, originals: DataFrame, threshold: float) -> DataFrame:
