@@ -57,7 +57,8 @@ def pack(
     A document is the ids of its text and `end_id`; each id lies in exactly one piece, as a
     little-endian 32-bit integer in `ids`. Documents are hashed to tasks of about `task_bytes`,
     and every sequence but a task's last is at most `max_slack` short of `window`. Sequence ids
-    are unique but not consecutive. The result doesn't depend on how the input is partitioned.
+    are unique but not consecutive. The result doesn't depend on how the input is partitioned: of
+    waiting pieces of equal length, that of the later doc_id is placed first.
 
     A null or empty text is `end_id` alone, and a text of any length is packed whole. Every row is
     packed, also one with a null or repeated doc_id; `copy` numbers the rows of one doc_id from 0.

@@ -31,7 +31,8 @@ def classify_quality(
     """Each document's chance of quality 1, learnt from `labels` (doc_id, quality).
 
     The trees are fitted on a seeded sample of `max_examples` labelled documents at most, and score
-    all documents from their text alone.
+    all documents from their text alone. Of splits that tie, the lowest threshold of the feature
+    that the seed offers first wins.
 
     A null text is scored like an empty one, and texts of any length are measured whole. Every row
     gets a score, also with a null or repeated doc_id. Null labels are ignored, and of two for one

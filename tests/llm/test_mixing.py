@@ -112,7 +112,8 @@ def test_blocks_have_the_size_asked_for_and_ties_go_to_the_earlier_source(spark)
 
 def test_weights_by_name_leave_other_sources_out(spark):
     docs = documents(spark, [(1, "a b c d", None, "books"), (2, "e f g h", None, "spam")])
-    mixed = mix_sources(docs, lambda source, _: F.when(source == "books", 1)).documents
+    size = MixSize(block_words=4)
+    mixed = mix_sources(docs, lambda source, _: F.when(source == "books", 1), size).documents
     assert rows_of(mixed.select("doc_id", "target", "taken")) == [(1, 8.0, 8), (2, 0.0, 0)]
 
 

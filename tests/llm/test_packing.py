@@ -83,3 +83,9 @@ def test_the_sample_packs_with_little_padding(spark, sample_dir):
     lengths = sequence_lengths(pieces)
     assert sum(lengths) == sum(len(ids) + 1 for ids in encoded.values())
     assert max(lengths) == 1024 and sum(lengths) > 0.995 * 1024 * len(lengths)
+
+
+def test_of_two_pieces_of_equal_length_the_later_is_placed_first(spark):
+    docs = documents(spark, [(1, "one two"), (2, "two one")])
+    pieces = pack(docs, SharedTokenizer(spark, PACKING_TOKENIZER), 0, window=6, max_slack=0)
+    assert sorted(map(tuple, pieces.select("offset", "doc_id").collect())) == [(0, 2), (3, 1)]

@@ -10,10 +10,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from filmkin.llm.queries import PACKING_TOKENIZER
 from filmkin.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_ids, prose, table, words_of
 
 CLEAN = {100 + i: prose(100 + i, 120) for i in range(150)}
-LONG = len(ODD_TEXTS) - 1
+MIXED, LONG = 9, len(ODD_TEXTS) - 1
 
 
 def write_inputs(spark, folder, rows, labels):
@@ -47,12 +47,12 @@ def results(spark, folder):
 
 
 def ids(rows):
-    return sorted(row.doc_id for row in rows if row.doc_id >= LONG)
+    return sorted(row.doc_id for row in rows)
 
 
 def test_junk_and_then_duplicates_go(results):
-    assert ids(results["quality_rules"]) == sorted([LONG, *CLEAN, 102, 400, 401, 402])
-    assert ids(results["near_duplicates"]) == [LONG, *CLEAN, 402]
+    assert ids(results["quality_rules"]) == sorted([MIXED, LONG, *CLEAN, 102, 400, 401, 402])
+    assert ids(results["near_duplicates"]) == [MIXED, LONG, *CLEAN, 402]
 
 
 def test_only_personal_data_is_masked(results):
@@ -83,7 +83,21 @@ def test_a_stage_takes_raw_odd_rows_and_keeps_their_columns(spark, folder, name,
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = stage(spark, docs, folder)
     assert kept.dtypes == docs.dtypes
-    assert {(row.kept, row.copies, row.place) for row in kept.collect()} == {("other",) * 3}
+    rows = kept.collect()
+    assert {(row.kept, row.copies, row.place) for row in rows} == {("other",) * 3}
+    wordless = {row.doc_id: row.text for row in rows if not words_of(row.text)}
+    keeps_them = name in ("near_duplicates", "personal_data")
+    assert wordless == (dict(enumerate(ODD_TEXTS[:3])) if keeps_them else {})
+    assert ODD_TEXTS[LONG] in {row.text for row in rows}
+    assert (None in {row.doc_id for row in rows}) == (name == "personal_data")
+
+
+def test_packing_takes_raw_odd_rows(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
+    lengths = dict(pieces.groupBy("doc_id").sum("length").collect())
+    wanted = [len(own) + 1 for own in plain_ids(PACKING_TOKENIZER, ODD_TEXTS)]
+    assert [lengths[doc_id] for doc_id in range(len(ODD_TEXTS))] == wanted and wanted[:2] == [1, 1]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmkin.llm.boosted_trees import fit_trees
+from filmkin.llm.boosted_trees import Boosting, fit_trees
 from filmkin.llm.quality_classifier import classify_quality
 from filmkin.llm.queries import quality_scores
 from filmkin.llm.text_statistics import STATISTICS, describe
@@ -40,6 +40,36 @@ def test_the_flat_arrays_predict_as_a_walk_down_each_tree_does(ring):
         assert chance == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_every_split_is_the_best_of_an_exhaustive_search(seed):
+    draw = np.random.default_rng(seed)
+    matrix = draw.integers(0, 12, (600, 4)).astype(float)
+    labels = (draw.random(600) < matrix[:, 0] * matrix[:, 1] / 130).astype(float)
+    boosting = Boosting(trees=1, depth=3, feature_share=1)
+    model = fit_trees(matrix, labels, boosting)
+    chance = 1 / (1 + np.exp(-model.bias))
+
+    def fit(rows):
+        return (chance - labels[rows]).sum() ** 2 / (rows.sum() * chance * (1 - chance) + 1)
+
+    def gain(rows, right):
+        sides = [rows & ~right, rows & right]
+        return (sum(map(fit, sides)) - fit(rows)) * (min(map(sum, sides)) >= boosting.min_leaf_rows)
+
+    nodes = [np.ones(600, bool)]
+    for rows, feature, threshold in zip(nodes, model.features[0], model.thresholds[0]):
+        best = max(gain(rows, column > value) for column in matrix.T for value in range(12))
+        right = matrix[:, feature] > threshold
+        assert gain(rows, right) == pytest.approx(best * (best > boosting.min_gain))
+        nodes += [rows & ~right, rows & right]
+
+
+def test_of_equal_splits_the_lower_threshold_wins():
+    matrix = np.repeat([[0.0], [1], [2], [3]], 10, axis=0)
+    model = fit_trees(matrix, np.repeat([0.0, 1, 1, 0], 10), Boosting(trees=1, depth=1))
+    assert model.thresholds[0, 0] == 0.5
+
+
 def test_statistics_of_a_small_text():
     found = dict(zip(STATISTICS, describe(b"Go go now.\n\nGo go now.\nstop"), strict=True))
     wanted = {
