@@ -2,7 +2,7 @@
 
 Documents with equal sets count as one. The forest's links connect the others into neighbourhoods,
 and every similar pair within a neighbourhood ends up in one group, whether or not the two were
-ever adjacent in a tree. Only documents that have a neighbour are shingled a second time.
+ever adjacent in a tree. Only documents that have a neighbour are shuffled and shingled again.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filmkin.llm.components import components, with_component
+from filmkin.llm.id_filter import split_by_ids
 from filmkin.llm.lsh_forest import Forest, neighbor_links
 from filmkin.llm.neighborhoods import confirmed_links
 from filmkin.llm.shingles import Similarity, shingle_sets
@@ -42,8 +43,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     lowest doc_id that links reach, and that document is kept.
 
     A null text, or one without words, has no shingles and is linked with nothing. Texts of any
-    length are used whole. Rows that repeat a doc_id each give a row, and rows without one are left
-    out. Other columns are ignored, and an empty table gives an empty result.
+    length are used whole. Rows that repeat a doc_id each give a row; where their texts differ, near
+    copies of either are linked with that doc_id. Rows without one are left out. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     texts = texts_of(docs).dropna()
     sketches = materialize(_sketch(texts, similarity))
@@ -83,6 +85,8 @@ def _members(neighborhoods: DataFrame, texts: DataFrame) -> DataFrame:
     """
     lowest = neighborhoods.select("component", "component").toDF("node", "component").distinct()
     members = neighborhoods.union(lowest).toDF("doc_id", "neighborhood")
+    listed = neighborhoods.selectExpr("explode(array(node, component)) AS doc_id")
+    likely, _ = split_by_ids(texts, listed)
     # Members are a share of the corpus, so they are never broadcast: one plan serves every size.
-    worded = members.hint("merge").join(texts.where(F.col("text").rlike(WORD)), "doc_id")
+    worded = members.hint("merge").join(likely.where(F.col("text").rlike(WORD)), "doc_id")
     return materialize(worded.withColumn("n_shingles", F.regexp_count("text", F.lit(WORD))))

@@ -10,6 +10,7 @@ import pytest
 from filmkin.llm import neighborhoods
 from filmkin.llm.components import components
 from filmkin.llm.duckdb_sql import NEAR_DUPLICATE_DOCUMENTS
+from filmkin.llm.id_filter import split_by_ids
 from filmkin.llm.lsh_forest import Forest, neighbor_links
 from filmkin.llm.near_duplicates import near_duplicate_groups
 from filmkin.llm.prefixes import shared_prefixes
@@ -137,6 +138,20 @@ def test_repeated_and_missing_ids(spark):
     assert rows_of(found) == [*[(1, 1, 1, True)] * 2, (2, 1, 1, False), *[(3, 0, 3, True)] * 2]
 
 
+def test_two_texts_under_one_id_join_their_near_copies(spark):
+    first, second = prose(1, 200), prose(2, 200)
+    rows = [(1, edited(first, 0, 1)), (2, first), (2, second), (3, edited(second, 0, 1)), (4, "x")]
+    found = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert rows_of(found) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+
+
+def test_the_filter_passes_every_listed_id_and_few_others(spark):
+    rows = spark.range(-50_000, 50_000).toDF("doc_id")
+    likely, others = split_by_ids(rows, rows.where("doc_id % 10 = 0"))
+    assert others.where("doc_id % 10 = 0").isEmpty()
+    assert 10_000 <= likely.count() == 100_000 - others.count() < 14_000
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
