@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmkin.llm.id_filter import split_by_ids
 from filmkin.llm.mixing import mix_sources
 from filmkin.llm.near_duplicates import near_duplicate_groups
 from filmkin.llm.packing import pack
 from filmkin.llm.personal_data import masked
 from filmkin.llm.quality_rules import judge_quality
 from filmkin.llm.queries import (
+    MIX_SIZE,
     PACKING_END_ID,
     PACKING_TOKENIZER,
     QUALITY_STRATUM,
@@ -28,8 +30,8 @@ from filmkin.sources.scratch import materialize
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, calibrated on the `labels` table.
 
-    Null and empty texts go, as do rows without a doc_id. Rows with one doc_id stay only if all of
-    them pass.
+    Null, empty and blank texts go, as do rows without a doc_id. Rows with one doc_id stay only if
+    all of them pass. Texts of any length are judged whole, and other columns of any name stay.
     """
     verdicts = judge_quality(docs, read_table(spark, sf_dir, "labels"), QUALITY_STRATUM).verdicts
     passed = verdicts.groupBy("doc_id").agg(F.every("kept").alias("kept")).where("kept")
@@ -39,17 +41,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest doc_id of each group of texts whose five-word shingles are 80% alike.
 
-    Texts without words are like no other and stay. Rows without a doc_id go, and of rows with one
-    doc_id that with the greatest text stays.
+    Null, empty and blank texts are like no other and stay. Rows without a doc_id go, and of rows
+    with one doc_id that with the greatest text stays. Texts of any length are compared whole, and
+    other columns of any name stay. Nearly all rows that stay pass without a shuffle.
     """
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    rows = _wrapped(docs).join(kept, "doc_id", "left_semi")
+    doubted = materialize(
+        near_duplicate_groups(docs)
+        .groupBy("doc_id")
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+        .where("NOT kept OR n_rows > 1")
+    )
+    suspects, others = split_by_ids(docs.where("doc_id IS NOT NULL"), doubted)
+    rows = _wrapped(suspects).join(doubted.where("NOT kept").hint("merge"), "doc_id", "left_anti")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    return others.union(rows.withColumn("place", place).where("place = 1").select("row.*"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by marks and recount `n_chars`. Every row stays, and so does a null."""
+    """Replace identifiers by marks and recount `n_chars`.
+
+    Every row stays, also a repeated one, and null, empty and blank texts are unchanged. Texts of
+    any length are read whole, and other columns of any name stay.
+    """
     n_chars = F.length("text").cast("long")
     return docs.withColumn("text", masked("text")).withColumn("n_chars", n_chars)
 
@@ -58,11 +71,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Give each document as often as the mix takes it, under its own doc_id.
 
     Texts stay whole, so the one document in which a source's last block ends is rounded to the
-    nearest number of copies. Texts without words and rows without a doc_id go. Rows with one doc_id
-    each get their average number of copies.
+    nearest number of copies. Null, empty and blank texts and rows without a doc_id go. Rows with
+    one doc_id each get their average number of copies. Texts of any length are counted whole, and
+    other columns of any name stay.
     """
     copies = (
-        mix_sources(docs, SOURCE_WEIGHTS)
+        mix_sources(docs, SOURCE_WEIGHTS, MIX_SIZE)
         .documents.groupBy("doc_id")
         .agg(F.expr("int(round(try_divide(sum(taken), sum(size)))) AS copies"))
         .where("copies > 0")
@@ -72,7 +86,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows, repeats included, with their ids and their place in a sequence."""
+    """The pieces of all rows, repeats included, with their ids and their place in a sequence.
+
+    A null or empty text is the end id alone, a blank one keeps its white space, and a long one is
+    cut into pieces. Other columns are ignored, whatever their names.
+    """
     pieces = pack(docs, SharedTokenizer(spark, PACKING_TOKENIZER), PACKING_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
