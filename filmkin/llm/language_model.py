@@ -57,8 +57,8 @@ def cross_entropy_difference(
     `target_ids`. `score` is the mean of target loss minus background loss over the document's
     tokens, so lower is more like the target. Both models leave the scored document out, so merely
     being in one earns nothing, and a target that is the whole corpus gives 0. Copies pull towards
-    the model that holds them; remove duplicates first where that matters. Tokens are words with A to
-    Z lower-cased, ASCII punctuation marks, and a boundary between the last and the first.
+    the model that holds them; remove duplicates first where that matters. Tokens are words with A
+    to Z lower-cased, ASCII punctuation marks, and a boundary between the last and the first.
 
     A null or empty text is the boundary alone, and texts of any length are scored whole. Rows with
     one doc_id count once, by their greatest text, and rows without one are left out. Other columns
