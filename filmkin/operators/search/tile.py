@@ -197,7 +197,8 @@ class Tile:
         items, scores = self._items, np.zeros(len(rows))
         query_shares = 1 / _QUERIES_PER_STRIPE + vectors.lengths[rows] / _QUERY_TERMS_PER_STRIPE
         is_edge = (np.diff(rows, prepend=-1) != 0) | (np.diff(rows, append=-1) != 0)
-        for cells in stripes(is_edge * query_shares + items.lengths[columns] / _POSTINGS_PER_STRIPE):
+        item_shares = items.lengths[columns] / _POSTINGS_PER_STRIPE
+        for cells in stripes(is_edge * query_shares + item_shares):
             some, lines = np.unique(rows[cells], return_inverse=True)
             places, own = vectors.postings_of(some)
             self._term_places[vectors.terms[own]] = len(some) * np.arange(1, len(own) + 1)
