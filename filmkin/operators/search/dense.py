@@ -51,7 +51,7 @@ def search_dense(rows: DataFrame, count: int, block_values: int = VALUES_PER_BLO
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts, queries = hosts_and_guests(batches)
         if len(hosts) and queries:
-            yield from _best(queries, hosts, count)
+            yield from _best(queries, hosts.sort_by("row_id"), count)
 
     if blocks == 1:
         items = rows.selectExpr("*", "0 AS block")

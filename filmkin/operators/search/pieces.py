@@ -33,15 +33,15 @@ def pieces_of_postings(
 ) -> DataFrame:
     """Stored pieces of postings (row_id, term, weight), with each vector scaled to length 1.
 
-    `barred` holds any number of rows (row_id, title) for a query. `postings` is read twice.
+    `barred` holds any number of rows (row_id, title) for a query. Both are read twice.
     """
-    sizes = postings.groupBy("row_id").agg(
-        F.expr("sqrt(sum(weight * weight)) AS norm"),
-        F.expr(f"ceil(count(*) / {terms_per_piece}) AS n_pieces"),
-    )
     hashed = postings.selectExpr("row_id", "xxhash64(term) AS term", "weight")
     if barred is not None:
         hashed = hashed.union(barred.selectExpr("row_id", _TITLE_TERM, f"{BARRED_TITLE}D"))
+    sizes = hashed.groupBy("row_id").agg(
+        F.expr("sqrt(sum(weight * weight) FILTER (WHERE weight > 0)) AS norm"),
+        F.expr(f"ceil(count(*) / {terms_per_piece}) AS n_pieces"),
+    )
     return materialize(
         hashed.join(materialize(sizes), "row_id")
         .groupBy("row_id", "n_pieces", F.expr("pmod(term, n_pieces)"))

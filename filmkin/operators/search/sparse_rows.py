@@ -91,14 +91,22 @@ def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
 def promising_cells(
     scores: np.ndarray, count: int, bars: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns that include each row's `count` best cells over its bar, and their ties."""
+    """Rows and columns that include each row's `count` best cells over its bar.
+
+    Of cells that tie, those in the first columns are the best.
+    """
     height, width = scores.shape
     groups = max(256, 4 * count)
     if width >= groups:
         # `count` groups of columns each hold a score this high, so lower ones need no sorting.
         maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
         bars = np.maximum(bars, np.partition(maxima, -count, axis=1)[:, -count] - TIE_MARGIN)
-    return np.divmod(np.flatnonzero(scores > bars[:, None]), width)
+    is_open = scores > bars[:, None]
+    if np.count_nonzero(is_open) > height * max(count, width // 16):
+        # A crowd of ties would be dear to sort, so each row's last place is found exactly.
+        keys = np.floor(scores * _SCALE + HALF_UP) * width - np.arange(width)
+        is_open &= keys >= np.partition(keys, -count, axis=1)[:, [-count]]
+    return np.divmod(np.flatnonzero(is_open), width)
 
 
 def best_of_rows(rows: np.ndarray, items: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from filmkin.operators.profiling import profile
 from filmkin.operators.recommend import recommend
 from filmkin.operators.reshaping import one_row_each, stack
 from filmkin.plans.examples import EXAMPLE_TITLE
-from filmkin.plans.neighbors import current_lists
+from filmkin.plans.neighbors import current_lists, neighbor_table
 from filmkin.recipes import COMBINED, PLOT_HASHED, PLOT_SMOOTH, RECIPES
 from filmkin.sources.csv_files import read_csv
 from filmkin.sources.schemas import CREDITS
@@ -169,6 +169,8 @@ def hydrate_neighbors(
 ) -> DataFrame:
     """Turn all stored lists of a recipe into titles, genres and directors, ready for display."""
     workspace = Workspace(spark, data_dir, out_dir)
+    if not neighbor_table(workspace, RECIPES[recipe]).exists():
+        workspace.store_catalog()
     lists, source = current_lists(workspace, RECIPES[recipe])
     entries = lists.join(catalog.flatten_lists(source.catalog), list(KEY))
     return entries.select(*QUERY_KEY, "rank", *LABELS, "genres", "directors", "similarity")

@@ -212,6 +212,15 @@ def test_work_per_row_stays_the_same_if_close_rows_share_rare_terms(n_rows, comm
     assert tile.cells_scored == 20 * n_rows
 
 
+@pytest.mark.parametrize("crowd", [150, 2000])
+def test_near_copies_that_all_tie_list_themselves_and_the_first_of_them(crowd):
+    terms = [[-1 - row, *range(30 * (row < crowd))] for row in range(6000)]
+    weights = [[len(held) ** -0.5] * len(held) for held in terms]
+    rows = pa.table([np.arange(6000), terms, weights, np.full(6000, 0.2)], PIECE_COLUMNS)
+    found = Tile(rows).best(rows[:crowd].to_batches(), 3).select(["query", "item"])
+    assert_same_rows(found, [(row, item) for row in range(crowd) for item in (0, 1, max(2, row))])
+
+
 def test_ten_times_the_rows_with_skewed_terms_cost_far_less_than_a_hundred_times_the_cells():
     """No row has planted neighbours. Two of its terms are genres and six are drawn like names."""
 
