@@ -19,8 +19,8 @@ from filmkin.llm.token_ids import WordEncoder
 _SPACE_MARK = "▁"
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_MAX_KNOWN_WORDS = 400_000
-_WORDS_PER_CALL = 5_000
+_MAX_KNOWN_WORDS = 800_000
+_WORDS_PER_LINE, _TEXTS_PER_CALL = 16, 1_000
 _PROBE = " It's one,  of the\n\n two   tests... 12 3 cafés. "
 
 
@@ -92,7 +92,7 @@ class PieceEncoder:
         return self._by_words(texts) if self._cuts_are_safe else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> pa.LargeListArray:
-        calls = (texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL))
+        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
         ids = (self._model.encode(some.to_pylist(), num_threads=1) for some in calls)
         return pa.concat_arrays([pa.array(some, pa.large_list(pa.uint32())) for some in ids])
 
@@ -106,10 +106,26 @@ class PieceEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(content, cuts).dictionary_encode()
-        ids = self._whole(pc.binary_replace_slice(words.dictionary, 0, 1, b"")).take(words.indices)
+        ids = self._in_lines(words.dictionary).take(words.indices)
         first_words = np.searchsorted(cuts, bounds)
         return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def _in_lines(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of words with their leading space.
+
+        Each text has a cost, so several words share one unless its tokens fail to spell them out.
+        """
+        content, bounds = bytes_and_bounds(words)
+        follows_space = np.frombuffer(content, np.uint8)[bounds - 1] == ord(" ")
+        is_cut = follows_space | (np.arange(len(bounds)) % _WORDS_PER_LINE == 0)
+        is_cut[-1] = True
+        ids = self._whole(_unspaced(cut_bytes(content, bounds[is_cut]))).values
+        spelled, token_bounds = bytes_and_bounds(self.spellings.take(ids))
+        offsets = np.searchsorted(token_bounds, bounds)
+        if spelled.equals(content) and np.array_equal(token_bounds[offsets], bounds):
+            return pa.LargeListArray.from_arrays(offsets, ids)
+        return self._whole(_unspaced(words))
+
 
 def spaced(texts: pa.Array) -> pa.Array:
     """Each text after one space."""
@@ -127,3 +143,7 @@ def cut_bytes(content: pa.Buffer, cuts: np.ndarray) -> pa.Array:
     """The bytes between each cut and the next, without a copy."""
     buffers = [None, pa.py_buffer(cuts), content]
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
+def _unspaced(words: pa.Array) -> pa.Array:
+    return pc.binary_replace_slice(words, 0, 1, b"")
