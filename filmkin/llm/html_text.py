@@ -85,17 +85,27 @@ def _article(lines: list[Line], layout: Layout, stretches: list[Stretch]) -> lis
         return {lines[place].container for place in stretch.places if lines[place].block == "h1"}
 
     def weight(before: Stretch, stretch: Stretch) -> float:
-        """Text counts for less if it is scattered over containers, as teasers and comments are."""
+        """Text counts for less if it is scattered over containers, as teasers and comments are.
+
+        A declared article may be too short to surge, and a lone line in doubt is never one.
+        """
+        start = lines[stretch.places[0]].container
+        is_notice = layout.doubt[start] and len(stretch.places) == 1
+        if not start.article and (is_notice or not stretch.surges):
+            return 0
         bonus = _AFTER_HEADLINE_BONUS if headed(before) and not before.surges else 1
         bonus, own = _HEADLINE_BONUS if headed(stretch) else bonus, amounts(stretch)
-        return stretch.surges * bonus * own.total() / sqrt(len(own))
+        return bonus * own.total() / sqrt(len(own))
 
     if not stretches:
         return []
     neighbors = pairwise([Stretch(range(0), False), *stretches])
     before, main = max(neighbors, key=lambda two: weight(*two))
+    if not weight(before, main):
+        return []
     ((home, _),) = amounts(main).most_common(1)
-    heading = before if headed(before) and not headed(main) and not home.article else main
+    is_titled = any(layout.doubt[container] is layout.doubt[home] for container in headed(before))
+    heading = before if is_titled and not headed(main) else main
     under_headline = headed(heading)
 
     def is_home(place: int) -> bool:

@@ -22,19 +22,22 @@ _HEADINGS = ("h1", "h2", "h3")
 
 
 class Layout:
-    """The `rows` and `weights` of a page's lines."""
+    """The `rows` and `weights` of a page's lines.
+
+    `doubt` gives for each container the innermost one around it, or itself, that is in doubt.
+    """
 
     def __init__(self, lines: list[Line]):
         self._lines = lines
         self._n_own_lines = Counter(line.container for line in lines)
         self._spans = _spans(lines)
         self._text_before = np.cumsum([0, *(line.length for line in lines)]).tolist()
-        self._doubt: dict[Container | None, Container | None] = {None: None}
+        self.doubt: dict[Container | None, Container | None] = {None: None}
         trust = {None: 1.0}
         marks = self._marks()
         for container in self._spans:
             outer = None if container.tag == "main" else container.parent
-            self._doubt[container] = container if container in marks else self._doubt[outer]
+            self.doubt[container] = container if container in marks else self.doubt[outer]
             trust[container] = trust[outer] * _TRUST.get(marks.get(container), 1)
 
         gaps = [0, *(self._gap(*neighbors) for neighbors in pairwise(lines))]
@@ -45,7 +48,7 @@ class Layout:
 
     def are_one(self, a: Container, b: Container) -> bool:
         """Whether text runs on between two containers: like ones, or parts of one article."""
-        if self._doubt[a] is not self._doubt[b]:
+        if self.doubt[a] is not self.doubt[b]:
             return False
         if a.article or b.article:
             return a.article is b.article
@@ -54,7 +57,7 @@ class Layout:
     def _gap(self, last: Line, line: Line) -> int:
         """The containers and zones left and entered between two lines; 2 or more at a doubt."""
         a, b = last.container, line.container
-        is_doubted = self._doubt[a] is not self._doubt[b]
+        is_doubted = self.doubt[a] is not self.doubt[b]
         are_paragraphs = last.block == line.block == "div" and a.parent is b.parent
         if self.are_one(a, b) or (
             are_paragraphs and not is_doubted and self._n_own_lines[a] == self._n_own_lines[b] == 1

@@ -101,7 +101,7 @@ def test_pointers_come_to_rest_on_the_token_that_closes_the_group(cuts):
         assert list(a_ends[labels]) == [min(cut for cut in shared if cut >= end) for end in ends]
 
 
-PARTS = [*" \n\r\t\x00.'é😀語▁ �1", "  ", "the", "ing", "<s>", "<|endoftext|>", "<0x41>"]
+PARTS = [*" \n\r\t\x00.'é😀語▁ \ufffd1", "  ", "the", "ing", "<s>", "<|endoftext|>", "<0x41>"]
 
 
 @settings(max_examples=300, deadline=None)

@@ -134,6 +134,10 @@ def test_without_the_windows_no_sample_page_comes_out_right(sample_dir):
         (f"<p>{A}</p><p><a href=x>A link</a></p><p>{B}</p>", f"{A}\nA link\n{B}"),
         (f"<article>{'<p>Hi.' * 9}<p>{A}</article>", "Hi.\n" * 9 + A),
         (f"<nav>{MENU}</nav><div>{MENU}</div><footer>{OTHER}</footer>", ""),
+        (framed(f"<div class=ad>{OTHER}</div><article></article>"), ""),
+        (framed(f"<div class=ad>{OTHER}<br>{C}</div><article><h1>A</h1><p>A</article>"), "A\nA"),
+        (f"<div class=header><h1>Site</h1></div><div><h2>Title</h2><p>{A}</div>", f"Title\n{A}"),
+        (f"<main><h1>Title</h1><article><p>{A}</article></main>", f"Title\n{A}"),
         ("no markup", "no markup"),
         ("<p>cut <a hre", "cut"),
     ],

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
