@@ -116,10 +116,13 @@ def read_delivery(
 
     fits_header = rf"_raw RLIKE r'\A{_RECORD}\z' AND size(_cells) = size(_header)"
     needed = _aliased(f"array({', '.join(map(identifier, schema.names))})")
+    # Looking at one cell first spares nearly every record the unquoting of all the others.
+    first = schema.names[0]
+    may_be_header = f"{identifier(first)} IN ({string_list([first, *FIELD_ALIASES])})"
     faults = [
         f"if(size({_unnamed(schema.names)}) > 0, 'bad_header', NULL)",
         f"if({fits_header}, NULL, 'field_count')",
-        f"if({needed} <=> array({string_list(schema.names)}), 'header', NULL)",
+        f"if({may_be_header} AND {needed} <=> array({string_list(schema.names)}), 'header', NULL)",
         *(
             f"if({_text(f.name)} IS NOT NULL AND {_typed(f)} IS NULL, 'bad_{f.name}', NULL)"
             for f in schema

@@ -96,8 +96,12 @@ def _assemble(spark: SparkSession, path: str, line_end: str, max_bytes: int) ->
         "binary(value) AS text",
     )
     schema = ", ".join(map(" ".join, _RUNS.items()))
-    runs = materialize(lines.mapInArrow(lambda batches: _runs(batches, line_end.encode()), schema))
-    last_runs = runs.where("trails").drop("text").groupBy("_file")
+    runs = materialize(
+        lines.mapInArrow(lambda batches: _runs(batches, line_end.encode()), schema).selectExpr(
+            "* EXCEPT (text)", "make_valid_utf8(string(text)) AS _raw"
+        )
+    )
+    last_runs = runs.where("trails").drop("_raw").groupBy("_file")
     open_records = materialize(last_runs.applyInArrow(_open_records, _OPEN_RECORDS))
 
     placed = runs.join(open_records, ["_file", "split"], "left").selectExpr(
@@ -105,7 +109,6 @@ def _assemble(spark: SparkSession, path: str, line_end: str, max_bytes: int) ->
         "if(open_split IS NULL, start_0, start_1) AS start",
         "start = line AND if(open_split IS NULL, closes_0, closes_1) AS is_whole",
         "if(start < 0, array(open_split, open_line), array(split, start)) AS _place",
-        "make_valid_utf8(string(text)) AS _raw",
     )
     size = F.sum(F.octet_length("_raw")).over(Window.partitionBy("_file", "_place"))
     complaint = F.concat("_file", F.lit(f": a quote stays open for over {max_bytes} bytes"))

@@ -76,7 +76,7 @@ def test_compressed_empty_and_badly_encoded_files(spark, tmp_path):
     (tmp_path / "c.csv").write_bytes(b"")
     rows = read_csv(spark, str(tmp_path))
     assert rows.columns == ["n", "_c1", "text2", "text3"]
-    assert rows_of(rows) == [(1, "a", "b\nc", "d"), (2, "caf�", None, None)]
+    assert rows_of(rows) == [(1, "a", "b\nc", "d"), (2, "caf\ufffd", None, None)]
     with pytest.raises(SchemaError, match="no header"):
         read_csv(spark, str(tmp_path / "c.csv"))
 
