@@ -5,19 +5,27 @@ neighbourhoods are a single block. A crowd of several is settled through its `sh
 
 1. Each document meets the most typical holder of its prefix, which joins up near copies of a text.
 2. The holders of a shingle that are outside its largest group meet the holders within their reach.
+   Only their deviations from the crowd's template travel, and groups are merged between rounds.
 
 So near copies, texts that share a template, and chains all cost linear work, however many of them
-the forest has put into one neighbourhood. Aggregates are stored before they are joined back, so
-that a small one is broadcast by its true size and a hot key of a large one can be split.
+the forest has put into one neighbourhood. Only texts that fall just short of very many others meet
+all their blocks. Aggregates are stored before they are joined back, so that a small one is
+broadcast by its true size and a hot key of a large one can be split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from math import inf
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.llm.components import LINKS, components, with_component
+from filmkin.llm.deviations import from_template, lowest_across
 from filmkin.llm.prefixes import shared_prefixes
 from filmkin.llm.shingles import Similarity, lowest_similar, shingle_sets
 from filmkin.operators.joins import spread
@@ -25,6 +33,8 @@ from filmkin.operators.ranking import top_per_group
 from filmkin.sources.scratch import materialize
 
 _DEPUTIES = 2
+# A block of deviations holds no more hashes than one of texts, but this many times the documents.
+_DEVIATIONS_PER_TEXT = 16
 _WITHIN_REACH = "reach >= smallest AND n_shingles <= farthest"
 
 
@@ -34,23 +44,41 @@ def confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     whole = members.join(crowded, "neighborhood", "left_anti")
     seated = whole.selectExpr("doc_id", "neighborhood AS tile", "text")
     if crowded.isEmpty():
-        return _compare(seated, similarity)
+        return _compare_texts(seated, similarity)
     crowds = materialize(members.join(crowded, "neighborhood", "left_semi"))
-
-    def with_texts(seats: DataFrame) -> DataFrame:
-        return materialize(seats.distinct()).join(crowds.select("doc_id", "text"), "doc_id")
-
     prefixes = materialize(shared_prefixes(crowds, similarity))
     followers = _followers(prefixes)
     teams = _in_blocks(followers, _count_blocks(followers, ["leader"], similarity), "doc_id")
-    found = components(_compare(with_texts(_seats_with_leaders(teams)), similarity))
+    seats = materialize(_seats_with_leaders(teams).distinct())
+    found = components(_compare_texts(seats.join(crowds, "doc_id"), similarity))
+
+    housed = prefixes.join(teams.selectExpr("doc_id", "xxhash64(leader, block) AS home"), "doc_id")
+    return _compare_texts(seated, similarity).union(_settle(crowds, housed, found, similarity))
 
-    homes = teams.selectExpr("doc_id", "xxhash64(leader, block) AS home")
-    grouped = prefixes.join(with_component(homes, "doc_id", found, "component"), "doc_id")
-    contested = _contested(materialize(grouped))
-    if not contested.where("is_outsider").isEmpty():
-        seated = seated.unionByName(with_texts(_seats_across_groups(contested, similarity)))
-    return _compare(seated, similarity).union(found)
+
+def _settle(
+    crowds: DataFrame, prefixes: DataFrame, found: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The components `found` so far, and the links that are still missing between them.
+
+    Each block of outsiders first meets two blocks of partners. That is repeated with the merged
+    groups as long as it halves the outsiders. Those that remain then meet all their partners.
+    """
+    roomy = replace(similarity, block_documents=_DEVIATIONS_PER_TEXT * similarity.block_documents)
+    deviations, n_before = None, inf
+    while True:
+        contested = _contested(materialize(with_component(prefixes, "doc_id", found, "component")))
+        n_outside = contested.where("is_outsider").count()
+        if not n_outside:
+            return found
+        if deviations is None:
+            involved = crowds.join(contested.select("doc_id").distinct(), "doc_id", "left_semi")
+            deviations = materialize(from_template(materialize(involved), similarity))
+        seats = _seats_across_groups(contested, deviations, roomy)
+        if 2 * n_outside > n_before or seats.where("NOT is_early").isEmpty():
+            return found.union(_compare_deviations(seats, deviations, similarity))
+        links = _compare_deviations(seats.where("is_early"), deviations, similarity)
+        found, n_before = components(links.union(found)), n_outside
 
 
 def _count_blocks(documents: DataFrame, group: list[str], similarity: Similarity) -> DataFrame:
@@ -106,10 +134,13 @@ def _contested(prefixes: DataFrame) -> DataFrame:
     return materialize(reachable.selectExpr(*prefixes.columns, is_outsider))
 
 
-def _seats_across_groups(contested: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, tile), such that any two similar documents of different groups share a tile.
+def _seats_across_groups(
+    contested: DataFrame, deviations: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Stored rows (doc_id, tile, is_left, is_early). Similar documents of two groups share a tile.
 
-    A tile has a block of outsiders on its left and a block of their partners on its right.
+    A tile has a block of outsiders on its left and a block of their partners on its right. Two
+    tiles of each block at most are early.
     """
     outsiders = contested.where("is_outsider")
     partners = contested.join(materialize(_limits(outsiders, "shingle")), "shingle")
@@ -119,14 +150,17 @@ def _seats_across_groups(contested: DataFrame, similarity: Similarity) -> DataFr
         )
     )
     side = ["neighborhood", "is_left"]
-    documents = sides.select(*side, "doc_id", "n_shingles").distinct()
+    loads = deviations.selectExpr("doc_id", "size(deviations) AS n_shingles")
+    documents = sides.select(*side, "doc_id").distinct().join(loads, "doc_id")
     blocked = _in_blocks(sides, _count_blocks(documents, side, similarity), "home")
     opposite = _limits(blocked, "shingle", "is_left", "block").selectExpr(
         "shingle", "NOT is_left AS is_left", "block AS other", "smallest", "farthest"
     )
-    tile = "xxhash64(neighborhood, if(is_left, block, other), if(is_left, other, block)) AS tile"
-    meetings = blocked.join(materialize(opposite), ["shingle", "is_left"])
-    return meetings.where(_WITHIN_REACH).selectExpr("doc_id", tile)
+    left, right = "if(is_left, block, other)", "if(is_left, other, block)"
+    tile = f"xxhash64(neighborhood, {left}, {right}) AS tile"
+    is_early = f"{right} - {left} IN (0, 1) AS is_early"
+    meetings = blocked.join(materialize(opposite), ["shingle", "is_left"]).where(_WITHIN_REACH)
+    return materialize(meetings.selectExpr("doc_id", tile, "is_left", is_early).distinct())
 
 
 def _limits(prefixes: DataFrame, *group: str) -> DataFrame:
@@ -138,13 +172,31 @@ def _limits(prefixes: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def _compare(seated: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare_texts(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that span the groups within each tile of rows (tile, doc_id, text)."""
 
+    def lowest(tile: pa.Table) -> np.ndarray:
+        return lowest_similar(shingle_sets(tile["text"], similarity.shingle_words), similarity)
+
+    return _link_tiles(seated.select("tile", "doc_id", "text"), lowest)
+
+
+def _compare_deviations(
+    seats: DataFrame, deviations: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Links that span the similar pairs between the two sides of each tile."""
+    sides = seats.groupBy("doc_id", "tile").agg(
+        F.expr("bool_or(is_left) AS is_left"), F.expr("bool_or(NOT is_left) AS is_right")
+    )
+    seated = sides.join(deviations, "doc_id")
+    return _link_tiles(seated, lambda tile: lowest_across(tile, similarity))
+
+
+def _link_tiles(seated: DataFrame, lowest: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Link each row of a `tile` with the row of it that `lowest` names."""
+
     def link(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
-        roots = lowest_similar(shingle_sets(tile["text"], similarity.shingle_words), similarity)
+        ids, roots = tile["doc_id"].to_numpy(), lowest(tile)
         return pa.table({"source": ids, "target": ids[roots]}).filter(ids != ids[roots])
 
-    tiles = spread(seated.select("tile", "doc_id", "text"), "tile")
-    return tiles.groupBy("tile").applyInArrow(link, LINKS)
+    return spread(seated, "tile").groupBy("tile").applyInArrow(link, LINKS)

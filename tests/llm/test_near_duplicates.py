@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from filmkin.llm import neighborhoods
+from filmkin.llm import deviations, neighborhoods
 from filmkin.llm.components import components
 from filmkin.llm.duckdb_sql import NEAR_DUPLICATE_DOCUMENTS
 from filmkin.llm.id_filter import split_by_ids
@@ -85,6 +86,68 @@ def test_many_groups_in_one_crowd_are_not_paired_with_each_other(spark):
     assert seats_per_text(spark, pairs + families) < 1.5
 
 
+def variants(count: int, edits: int) -> list[str]:
+    """One text of 100 words, in which each variant has `edits` words of its own."""
+    draw = random.Random(0)
+    places = (set(draw.sample(range(2, 98, 3), edits)) for _ in range(count))
+    return [
+        " ".join(f"v{number}" if place in own else f"w{place}" for place in range(100))
+        for number, own in enumerate(places)
+    ]
+
+
+def test_variants_that_are_rarely_alike_visit_no_more_tiles_in_a_larger_crowd(spark):
+    # Two variants are similar only if an edit of each falls on the same word.
+    similarity, seats = Similarity(3, 0.82, block_documents=4), {}
+    for count in (400, 1600):
+        texts = variants(count, 2)
+        with patch.object(neighborhoods, "spread", wraps=neighborhoods.spread) as to_tiles:
+            found = near_duplicate_groups(documents(spark, enumerate(texts)), similarity)
+        assert rows_of(found) == brute_force(texts, 3, 82)
+        sent = [call.args[0] for call in to_tiles.call_args_list]
+        assert any("deviations" in rows.columns for rows in sent)
+        assert sum(rows.count() for rows in sent if "text" in rows.columns) < 2 * count
+        seats[count] = sum(rows.count() for rows in sent) / count
+    assert seats[1600] < 1.5 * seats[400]
+
+
+def test_variants_that_stay_apart_meet_every_block_of_partners(spark):
+    texts = variants(300, 4)
+    similarity = Similarity(3, 0.73, block_documents=10, block_shingles=1000)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), similarity)
+    wanted = brute_force(texts, 3, 73)
+    assert 100 < sum(row[-1] for row in wanted) < 250
+    assert rows_of(found) == wanted
+
+
+@pytest.mark.parametrize("matrix_cells", [0, 400, 1 << 23])
+@pytest.mark.parametrize("template", [set(), set(range(20)), set(range(10, 50))])
+def test_every_template_gives_the_links_of_the_whole_sets(monkeypatch, template, matrix_cells):
+    monkeypatch.setattr(deviations, "_MAX_MATRIX_CELLS", matrix_cells)
+    monkeypatch.setattr(deviations, "_CELLS_PER_STRIPE", 2000)
+    draw = random.Random(0)
+    sets = [set(draw.sample(range(24), draw.randint(10, 20))) for _ in range(150)]
+    sets += [set(range(20))] * 2
+    rows = [
+        {
+            "n_shingles": len(own),
+            "deviations": sorted(own ^ template),
+            "is_left": place % 3 != 0,
+            "is_right": place % 3 != 1,
+        }
+        for place, own in enumerate(sets)
+    ]
+    lowest = lowest_connected(
+        (i, j)
+        for (i, a), (j, b) in permutations(enumerate(sets), 2)
+        if rows[i]["is_left"] and rows[j]["is_right"] and 5 * len(a & b) >= 4 * len(a | b)
+    )
+    tile = pa.Table.from_batches(pa.Table.from_pylist(rows).to_batches(40))
+    roots = deviations.lowest_across(tile, Similarity(1, 0.8))
+    assert 10 < len(lowest) < 140
+    assert roots.tolist() == [lowest.get(place, place) for place in range(len(sets))]
+
+
 def test_similar_texts_share_a_prefix_shingle_within_reach(spark):
     draw, words = random.Random(0), words_of(prose(0, 24))
     texts = [" ".join(draw.sample(words, draw.randint(12, 24))) for _ in range(150)]
