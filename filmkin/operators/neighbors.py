@@ -14,6 +14,7 @@ from filmkin.operators.ranking import best_first, top_per_group
 from filmkin.operators.search.blocks import BlockLimits
 from filmkin.operators.search.dense import search_dense
 from filmkin.operators.search.exact import ExactSearch
+from filmkin.operators.search.probing import Probe
 
 LIST_LENGTH = 10
 CLOSE_COSINE = 0.2
@@ -37,13 +38,15 @@ def nearest(
     exclude: Exclude,
     fill: bool = False,
     floor: float = 0.0,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Each query's `count` most similar items, exactly. Both are rows (row_id, title, vector).
 
     Only items that share a term and score `floor` or more are listed, unless `fill` completes
-    short lists with the first items, at a score of 0.
+    short lists with the first items, at a score of 0. A `probe` gives up exactness just above the
+    floor, to send each query to fewer blocks of items.
     """
-    return nearest_among(items, count, exclude, fill, floor)(queries)
+    return nearest_among(items, count, exclude, fill, floor, probe=probe)(queries)
 
 
 def nearest_among(
@@ -53,6 +56,7 @@ def nearest_among(
     fill: bool = False,
     floor: float = 0.0,
     limits: BlockLimits = BlockLimits(),
+    probe: Probe | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """`nearest` as a function of the queries, for which the items are prepared only once."""
     if count < 1:
@@ -62,7 +66,7 @@ def nearest_among(
     search = ExactSearch(items, depth, other_titles, max(0.0, floor - _ROUNDING_ERROR), limits)
 
     def lists(queries: DataFrame) -> DataFrame:
-        matches = search.matches(queries)
+        matches = search.matches(queries, probe)
         if fill:
             matches = matches.unionByName(fillers(queries, items, depth, other_titles))
         return rank_matches(matches, count, exclude)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from filmkin.operators.ranking import best_first, top_per_group
 from filmkin.operators.search import MATCHES, routing
 from filmkin.operators.search.pieces import count_postings
+from filmkin.operators.search.probing import Probe
 from filmkin.operators.search.routing import hosted, hosts_and_guests
 from filmkin.operators.search.sparse_rows import TIE_MARGIN
 from filmkin.operators.search.tile import Tile
@@ -67,12 +68,18 @@ class BlockIndex:
             self._maxima = materialize(routing.block_maxima(self._items))
 
     def search(
-        self, queries: DataFrame, count: int, above: float = 0.0, size: int | None = None
+        self,
+        queries: DataFrame,
+        count: int,
+        above: float = 0.0,
+        size: int | None = None,
+        probe: Probe | None = None,
     ) -> DataFrame:
         """The matches with each query's `count` greatest dot products over `above`.
 
         The queries are pieces too, with `size` postings. Ties in the rounded score go to the lower
-        `row_id`. A single block needs no routes and gives the same rows.
+        `row_id`. A single block needs no routes and gives the same rows. With a `probe`, that
+        chooses among many blocks in place of their bounds, and matches may be missed.
         """
         size = count_postings(queries) if size is None else size
         if self.blocks == 1:
@@ -82,7 +89,8 @@ class BlockIndex:
             routes = routing.round_trips(queries, self.blocks)
         else:
             lanes = max(1, ceil(size / self._task_load(size)))
-            routes = routing.routes(queries, self._maxima, lanes, above)
+            route = probe.routes if probe else routing.routes
+            routes = route(queries, self._maxima, lanes, above)
         return in_waves(queries, routes, lambda *wave: self._visit(*wave, count), count, above)
 
     def _task_load(self, total: int) -> float:

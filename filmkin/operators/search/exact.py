@@ -17,6 +17,7 @@ from filmkin.operators.joins import lookup_side
 from filmkin.operators.ranking import top_per_group
 from filmkin.operators.search.blocks import BlockIndex, BlockLimits
 from filmkin.operators.search.pieces import BARRED_TITLE, OWN_TITLE, pieces_of_vectors
+from filmkin.operators.search.probing import Probe
 from filmkin.sources.scratch import materialize
 
 _HARMLESS_COPIES = 256
@@ -53,11 +54,11 @@ class ExactSearch:
         pieces = pieces_of_vectors(listable, OWN_TITLE if other_titles else None)
         self.index = BlockIndex(pieces, limits, size)
 
-    def matches(self, queries: DataFrame) -> DataFrame:
-        """(query, item, similarity) for the best items of each of `queries`."""
+    def matches(self, queries: DataFrame, probe: Probe | None = None) -> DataFrame:
+        """(query, item, similarity) for each query's best items; a `probe` may miss some."""
         searched, size = self._side if queries is self._items else self._without_crowds(queries, 1)
         pieces = pieces_of_vectors(searched, BARRED_TITLE if self._other_titles else None)
-        found = self.index.search(pieces, self._count, self._above, size)
+        found = self.index.search(pieces, self._count, self._above, size, probe)
         if searched is queries:
             return found
         lists = (
