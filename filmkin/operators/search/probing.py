@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.search import routing
+from filmkin.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Probe:
 
     def routes(self, queries: DataFrame, maxima: DataFrame, lanes: int, floor: float) -> DataFrame:
         """`routing.routes` to the promising blocks. With no bounds, all come in the first turn."""
-        promising = routing.routes(self._heavy_terms(queries), maxima, lanes, floor)
+        promising = routing.routes(materialize(self._heavy_terms(queries)), maxima, lanes, floor)
         loads = queries.groupBy("row_id").agg(F.sum(F.size("weights")).alias("load"))
         stops = promising.selectExpr("row_id", "block", "double('inf') AS bound", "0 AS turn")
         return stops.join(loads, "row_id")
