@@ -22,6 +22,7 @@ from filmkin.sources.scratch import materialize
 
 MAX_SHARED_PAIRS = 2_000_000
 _SUPPORT = ("n_links", "n_best", "count_sum")
+_RARE_LINKS = "rare array<struct<pair: long, n: long>>"
 _PAIRS_PER_FLUSH = 1 << 19
 
 
@@ -41,10 +42,12 @@ class LinkReport(NamedTuple):
 def count_links(aligned: DataFrame, max_shared_pairs: int = MAX_SHARED_PAIRS) -> LinkReport:
     """Count the links of all rows of `align_tokens`, which are computed once and stored.
 
-    Up to `max_shared_pairs`, the counts are broadcast and no document is shuffled. Beyond that they
-    are joined, with the same result. Every row is a document, also a repeated one. A row without
-    tokens gets zeros, and an empty table gives empty results. Other columns come along, unless they
-    are named like one of the three counts.
+    The commonest pairs, `max_shared_pairs` at most, are broadcast. Only the links of rarer ones are
+    shuffled to their counts, so that join has no hot key; the result doesn't depend on the limit.
+
+    Every row is a document, also a repeated one. A row without tokens gets zeros, and an empty
+    table gives empty results. Other columns come along, unless they are named like one of the three
+    counts.
     """
     others = F.struct(*aligned.drop(*ALIGNMENT, *_SUPPORT)).alias("others")
     number = F.monotonically_increasing_id().alias("row")
@@ -58,48 +61,77 @@ def count_links(aligned: DataFrame, max_shared_pairs: int = MAX_SHARED_PAIRS) ->
         .agg(F.sum("n_documents").alias("n_documents"))
         .withColumn("is_best", F.col("n_documents") == highest)
     )
-    with_support = _by_broadcast if counts.count() <= max_shared_pairs else _by_join
+    n_holders = _least_shared_count(counts, max_shared_pairs)
+    support = _with_common_pairs(stored, counts.where(f"n_documents >= {n_holders}"))
+    if n_holders > 1:
+        support = _with_rare_pairs(materialize(support), counts.where(f"n_documents < {n_holders}"))
     ids = ["int(shiftright(pair, 32)) AS a_id", f"int(pair % {1 << 32}) AS b_id"]
-    documents = with_support(stored, counts).select("others.*", *_SUPPORT)
-    return LinkReport(counts.selectExpr(*ids, "n_documents", "is_best"), documents)
+    pairs = counts.selectExpr(*ids, "n_documents", "is_best")
+    return LinkReport(pairs, support.select("others.*", *_SUPPORT))
+
+
+def _least_shared_count(counts: DataFrame, max_pairs: int) -> int:
+    """The lowest power of two that the counts of at most `max_pairs` pairs reach."""
+    by_bits = counts.groupBy(F.length(F.bin("n_documents"))).count().collect()
+    for bits, n_pairs in sorted(by_bits, reverse=True):
+        max_pairs -= n_pairs
+        if max_pairs < 0:
+            return 1 << bits
+    return 1
 
 
-def _by_broadcast(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    columns = counts.toArrow().sort_by("pair").columns
-    shared = stored.sparkSession.sparkContext.broadcast([column.to_numpy() for column in columns])
+def _with_common_pairs(stored: DataFrame, common: DataFrame) -> DataFrame:
+    """Each row's support from the `common` pairs, and in `rare` its links of all other pairs."""
+    columns = common.toArrow().sort_by("pair").columns
+    # A last entry beyond every pair stands for the rare ones, and adds nothing.
+    closed = map(np.append, columns, (np.iinfo(np.int64).max, 0, False))
+    shared = stored.sparkSession.sparkContext.broadcast(list(closed))
 
     def add_support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n_documents, is_best = shared.value
         for batch in short_slices(batches):
             owners, pairs, n_links = _links(batch)
-            places = np.searchsorted(known, pairs.dictionary)[pairs.indices]
+            places = np.searchsorted(known, pairs.dictionary)
+            places = np.where(known[places] == pairs.dictionary, places, -1)[pairs.indices]
+            rows = batch.select(["others", "row"])
             for name, each in zip(_SUPPORT, (1, is_best[places], n_documents[places])):
-                totals = np.zeros(len(batch), np.int64)
+                totals = np.zeros(len(rows), np.int64)
                 np.add.at(totals, owners, n_links * each)
-                batch = batch.append_column(name, pa.array(totals))
-            yield batch.select(["others", *_SUPPORT])
-
-    added = StructType.fromDDL(", ".join(f"{name} long" for name in _SUPPORT))
-    return stored.mapInArrow(add_support, StructType([stored.schema["others"], *added]))
-
-
-def _by_join(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in short_slices(batches):
-            owners, pairs, n_links = _links(batch)
-            links = {"row": batch["row"].take(owners), "pair": pairs.cast(pa.int64()), "n": n_links}
-            summed = pa.table(links).group_by(["row", "pair"], False).aggregate([("n", "sum")])
-            yield from summed.select(["row", "pair", "n_sum"]).to_batches()
-
-    amounts = ("n_sum", "if(is_best, n_sum, 0)", "n_sum * n_documents")
-    support = (
-        stored.drop("others")
-        .mapInArrow(list_pairs, "row long, pair long, n_sum long")
-        .join(counts, "pair")
+                rows = rows.append_column(name, pa.array(totals))
+            rare = np.flatnonzero(places < 0)
+            listed = _links_by_row(owners[rare], pairs.take(rare), n_links[rare], len(rows))
+            yield rows.append_column("rare", listed)
+
+    added = StructType.fromDDL(", ".join([*(f"{name} long" for name in _SUPPORT), _RARE_LINKS]))
+    kept = stored.select("others", "row").schema
+    return stored.mapInArrow(add_support, StructType([*kept, *added]))
+
+
+def _links_by_row(
+    owners: np.ndarray, pairs: pa.DictionaryArray, n_links: np.ndarray, n_rows: int
+) -> pa.ListArray:
+    """For each row, its different pairs and how many links each has."""
+    links = pa.table({"owner": owners, "pair": pairs.cast(pa.int64()), "n": n_links})
+    sums = links.group_by(["owner", "pair"], False).aggregate([("n", "sum")]).sort_by("owner")
+    entries = [sums[name].combine_chunks() for name in ("pair", "n_sum")]
+    offsets = np.searchsorted(sums["owner"], np.arange(n_rows + 1))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(entries, ["pair", "n"]))
+
+
+def _with_rare_pairs(partial: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add what the `rare` pairs give. Rows without one are complete, and aren't shuffled."""
+    rests = (
+        partial.selectExpr("row", "inline(rare)")
+        .join(rare, "pair")
         .groupBy("row")
-        .agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in zip(_SUPPORT, amounts)))
+        .agg(F.expr("sum(if(is_best, n, 0)) AS best"), F.expr("sum(n * n_documents) AS total"))
+    )
+    completed = (
+        partial.where("size(rare) > 0")
+        .join(rests, "row")
+        .selectExpr("others", "n_links", "n_best + best", "count_sum + total")
     )
-    return stored.join(support, "row", "left").fillna(0, list(_SUPPORT))
+    return partial.where("size(rare) = 0").select("others", *_SUPPORT).union(completed)
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

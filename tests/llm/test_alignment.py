@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from filmkin.llm import token_links
 from filmkin.llm.alignment import ALIGNMENT, align, align_tokens, group_labels, pack, unpack
 from filmkin.llm.byte_tokenizers import ByteLevelEncoder, ByteTokenizer, PieceEncoder
 from filmkin.llm.queries import ALIGNED_TOKENIZERS, tokenizer_alignment
@@ -119,7 +120,7 @@ def test_a_batch_is_aligned_like_each_text_alone(encoders, texts):
         assert [len(a_ids), len(b_ids)] == list(map(sum, sizes))
 
 
-@pytest.mark.parametrize("max_shared_pairs", [0, 10**6])
+@pytest.mark.parametrize("max_shared_pairs", [0, 200, 10**6])
 def test_odd_rows_equal_brute_force_by_join_and_by_broadcast(spark, tokenizers, max_shared_pairs):
     texts = [*ODD_TEXTS, " ", "a▁b", "=" * 3000, *(prose(seed, 30) for seed in range(20))]
     rows = [*enumerate(texts), *[(90, "said twice ")] * 2, (None, "no id")]
@@ -128,7 +129,27 @@ def test_odd_rows_equal_brute_force_by_join_and_by_broadcast(spark, tokenizers,
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     report = linked.documents.where("row = 'other'").select("doc_id", *counts, "groups")
     assert [rows_of(report), rows_of(linked.pairs)] == list(map(rows_of, brute_force(rows)))
-    assert ("Exchange" in plan_of(report)) == (max_shared_pairs == 0)
+    assert ("Exchange" in plan_of(report)) == (max_shared_pairs < 10**6)
+
+
+def test_only_the_links_of_rare_pairs_are_joined(spark, monkeypatch):
+    def one_to_one(doc_id, ids):
+        cells = (pack(np.array(cell)) for cell in (ids, ids, [1] * len(ids), [1] * len(ids)))
+        return doc_id, *[len(ids)] * 3, *cells
+
+    # Every document holds ids 1 and 2, and every tenth one an id of its own, three times.
+    rows = [one_to_one(n, [1, 2, *[100 + n] * 3 * (n % 10 == 0)]) for n in range(300)]
+    joined, join = [], token_links._with_rare_pairs
+
+    def watched(partial, rare):
+        joined.extend(rows_of(partial.selectExpr("inline(rare)")))
+        return join(partial, rare)
+
+    monkeypatch.setattr(token_links, "_with_rare_pairs", watched)
+    linked = count_links(table(spark, rows, ALIGNED), max_shared_pairs=5)
+    support = linked.documents.select("doc_id", "n_links", "n_best", "count_sum")
+    assert rows_of(support) == [(n, 2, 2, 600) if n % 10 else (n, 5, 5, 603) for n in range(300)]
+    assert joined == [((n << 32) + n, 3) for n in range(100, 400, 10)]
 
 
 def test_tied_pairs_are_all_best_and_a_huge_group_is_not_expanded(spark):
