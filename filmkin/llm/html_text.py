@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmkin.llm.markup import Container, Line, strip_markup
-from filmkin.llm.page_layout import Layout
+from filmkin.llm.page_layout import Layout, unwrapped
 
 # Where several stretches surge, these factors favour the likelier place of an article.
 _HEADLINE_BONUS, _AFTER_HEADLINE_BONUS = 8, 3
@@ -52,7 +52,7 @@ def main_text(page: Column | str, window: int = 3, surge: int = 80) -> Column:
 
 def extract_article(page: str, window: int = 3, surge: int = 80) -> str:
     """`main_text` of one page."""
-    lines = strip_markup(page)
+    lines = unwrapped(strip_markup(page))
     if not lines:
         return ""
     layout = Layout(lines)

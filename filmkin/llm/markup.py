@@ -151,7 +151,8 @@ def _enter(outer: _Scope, name: str, attribute_text: str) -> _Scope:
     }
     container, block = outer.container, outer.block
     if name in _BLOCKS and name != "body":
-        block, mark = name, _mark(name, attributes, container.zone)
+        block = block if (block, name) == ("blockquote", "p") else name
+        mark = _mark(name, attributes, container.zone)
         if mark or name in _CONTAINERS:
             zone = _ZONES.get(name) or _ZONES.get(attributes.get("role"), PAGE)
             label = attributes.get("class") or attributes.get("id", "")

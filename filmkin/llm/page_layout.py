@@ -8,7 +8,7 @@ to a reader's reply. A container that holds the article's start is cleared, what
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -19,6 +19,7 @@ _ZONE_BONUS = {PAGE: 1, MAIN: 4, ARTICLE: 8}
 _TRUST = {HINTED: 0.1, DECLARED: 0.0}
 _PARAGRAPH_LENGTH, _SIGNATURE_LENGTH = 80, 40
 _HEADINGS = ("h1", "h2", "h3")
+_INSETS = ("blockquote", "caption", "figcaption", "pre", "td", "th")
 
 
 class Layout:
@@ -121,6 +122,47 @@ class Layout:
         return self._text_before[stop] - self._text_before[first]
 
 
+def unwrapped(lines: list[Line]) -> list[Line]:
+    """The lines, moved out of the containers that only subdivide a text which has begun.
+
+    These are sections with paragraphs, tables, the wrappers of code and quotations, and those of
+    single paragraphs under a headline that has no others. None of them should make the sum dive.
+    A declared article is left as it is, since all its parts count as one anyway.
+    """
+    headlines, paragraphs, with_prose, hosts = {}, {}, set(), {}
+    for place, (_, length, block, container) in enumerate(lines):
+        if block == "h1":
+            headlines.setdefault(container, place)
+        elif length >= _PARAGRAPH_LENGTH:
+            paragraphs.setdefault(container, place)
+            while _is_section(container) and container not in with_prose:
+                with_prose.add(container)
+                container = container.parent
+    bare = {container for container in headlines.keys() - paragraphs.keys() if container.parent}
+    are_insets = (line.block in _INSETS or line.container.tag == "td" for line in lines)
+    insets_before = list(accumulate(are_insets, initial=0))
+
+    for container, (first, stop) in _spans(lines).items():
+        host = hosts.get(container.parent, container.parent)
+        if not host or container.mark or container.article or container.zone != host.zone:
+            continue
+        is_headed, follows_prose = (at.get(host, first) < first for at in (headlines, paragraphs))
+        is_section = container in with_prose and (is_headed or follows_prose)
+        is_inset = follows_prose and insets_before[stop] - insets_before[first] == stop - first
+        is_paragraph = stop - first == 1 and lines[first].block == "p"
+        if is_section or is_inset or is_paragraph and is_headed and host in bare:
+            hosts[container] = host
+            if container in paragraphs and not follows_prose:
+                paragraphs[host] = paragraphs[container]
+    return [line._replace(container=hosts.get(line.container, line.container)) for line in lines]
+
+
+def _is_section(container: Container) -> bool:
+    """Whether it is declared as one, or nested in a container of its own name."""
+    parent, label = container.parent, container.label
+    return container.tag == "section" or bool(label and label == parent.label)
+
+
 def _spans(lines: list[Line]) -> dict[Container, list[int]]:
     """The first line of each container with text and the one after its last; parents come first."""
     spans = {}

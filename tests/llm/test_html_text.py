@@ -65,6 +65,11 @@ LAYOUTS = {
     "articles as replies": f"<article>{STORY}<article><h3>reader</h3>{OTHER}</article></article>",
     "advert as a lead": f"<article><h1>Title</h1><div class=ad-slot>{OTHER}</div><p>{A}"
     f"<aside>{OTHER}</aside><p>Short.<form>Sign up <input></form><p>{B}</article>",
+    "code in replies": f"<div class=c>{STORY}<div class=d><h3>5 readers</h3>"
+    + f"<div class=q><b>reader</b><pre>x = 1</pre><p>{OTHER}</p></div>" * 5,
+    "section of replies": f"<main>{STORY}<section id=talk><h2>5 readers</h2>{REPLIES}</section>",
+    "named section": f"<main>{STORY}<section class=newsletter><h2>News</h2><p>{OTHER}</section>",
+    "cells under a site name": f"<h2>Site</h2><div><table><tr><td>{MENU}<td>{STORY}<td>Buy now",
     "deep": "<div>" * 300 + f"<div class=c>{STORY}</div><div class=d>{OTHER}</div>",
 }
 
@@ -92,6 +97,37 @@ def test_no_part_of_the_article_is_lost(wrapper, part, text):
     assert extract_article(framed(f"<article>{STORY}{part}</article>")) == f"{STORY_TEXT}\n{text}"
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div", "body"])
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ("<table><tr><th>a<th>b<tr><td>1<td>2<tr><td>3<td>4</table>", "a\nb\n1\n2\n3\n4"),
+        ("<div class=wide><table><tr><td><p>1</td><td><p>2</td><td>3</table></div>", "1\n2\n3"),
+        ("<div class=python><div class=highlight><pre>x = 1</pre></div></div>", "x = 1"),
+        (f"<div class=embed><div><blockquote><p>{C}</blockquote></div></div>", C),
+        (
+            f"<section id=a><h2>A</h2><section id=b><h3>B</h3><p>{C}<table><td>1<td>2</table>"
+            f"</section></section><section id=c><h2>C</h2><p>{A}</section>",
+            f"A\nB\n{C}\n1\n2\nC\n{A}",
+        ),
+    ],
+    ids=["table", "wrapped table", "code", "quotation", "sections"],
+)
+def test_tables_code_and_sections_make_no_dive(wrapper, part, text):
+    for ending in ("", A):
+        page = framed(f"<{wrapper}>{STORY}{part}<p>{ending}</p></{wrapper}>")
+        assert extract_article(page) == f"{STORY_TEXT}\n{text}\n{ending}".strip()
+
+
+def test_a_headline_gathers_its_wrapped_paragraphs_and_nested_sections():
+    texts = [A, "Short.", B]
+    blocks = "".join(f"<div id=b{n}><div><p>{text}</div></div>" for n, text in enumerate(texts))
+    assert extract_article(framed(f"<div><h1>Title</h1>{blocks}</div>")) == STORY_TEXT
+    part = "<div class=section>"
+    nested = f"{part}<h1>Title</h1>{part * 2}<p>{A}</div></div>{part}<h2>Short.</h2><p>{B}</div>"
+    assert extract_article(framed(f"{nested}</div>")) == STORY_TEXT
+
+
 @pytest.mark.parametrize("wrapper", ["article class=comments-open", "div class=sidebar", "form"])
 def test_a_name_alone_deletes_no_article(wrapper):
     page = f"<footer>{OTHER}</footer><{wrapper}><h2>Title</h2><p>Short.</p>"
@@ -156,7 +192,9 @@ def test_any_markup_gives_trimmed_lines(parts):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<article><div>x", "<a ", '<a b="', "<!--", "<script>", "<b>", "</p>", "1"]
+    "unit",
+    ["<div>x", "<article><div>x", "<a ", '<a b="', "<!--", "<script>", "<b>", "</p>", "1"]
+    + ["<section>" + "x" * 80],
 )
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
