@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from math import ceil
 
@@ -10,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 _ROW_OVERHEAD_BYTES = 32
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -36,6 +38,22 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
             yield batch.slice(first, stop - first)
 
 
+@contextmanager
+def small_transfers(spark: SparkSession, size: int) -> Iterator[None]:
+    """For a while, have rows sent to Python `size` bytes at a time, unless the session sets that.
+
+    A batch on its way is held several times over, outside the heap and in the worker.
+    """
+    is_open = spark.conf.get(_TRANSFER_BYTES, None) is None
+    if is_open:
+        spark.conf.set(_TRANSFER_BYTES, size)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_TRANSFER_BYTES)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """For each row, whether it is the first or differs from the row before it."""
     starts = np.ones(len(columns[0]), bool)

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmkin.llm.alignment import ALIGNMENT, COUNTS, short_slices, unpacked
-from filmkin.llm.texts import run_starts
+from filmkin.llm.texts import run_starts, small_transfers
 from filmkin.sources.scratch import materialize
 
 MAX_SHARED_PAIRS = 2_000_000
 _SUPPORT = ("n_links", "n_best", "count_sum")
 _RARE_LINKS = "rare array<struct<pair: long, n: long>>"
 _PAIRS_PER_FLUSH = 1 << 19
+_BATCH_BYTES = 2 << 20
 
 
 class LinkReport(NamedTuple):
@@ -51,23 +52,29 @@ def count_links(aligned: DataFrame, max_shared_pairs: int = MAX_SHARED_PAIRS) ->
     """
     others = F.struct(*aligned.drop(*ALIGNMENT, *_SUPPORT)).alias("others")
     number = F.monotonically_increasing_id().alias("row")
-    stored = materialize(aligned.select(others, number, *COUNTS, *ALIGNMENT))
+    with small_transfers(aligned.sparkSession, _BATCH_BYTES):
+        stored = materialize(aligned.select(others, number, *COUNTS, *ALIGNMENT))
+        counts = materialize(_pair_counts(stored))
+        least = _least_shared_count(counts, max_shared_pairs)
+        is_common = F.col("n_documents") >= least
+        support = materialize(_with_common_pairs(stored, counts.where(is_common)))
+    if least > 1:
+        support = _with_rare_pairs(support, counts.where(~is_common))
+    ids = ["int(shiftright(pair, 32)) AS a_id", f"int(pair % {1 << 32}) AS b_id"]
+    pairs = counts.selectExpr(*ids, "n_documents", "is_best")
+    return LinkReport(pairs, support.select("others.*", *_SUPPORT))
+
+
+def _pair_counts(stored: DataFrame) -> DataFrame:
     # An A id has at most as many partners as B has ids, so no window is large.
     highest = F.max("n_documents").over(Window.partitionBy(F.shiftright("pair", 32)))
-    counts = materialize(
+    return (
         stored.select(*COUNTS, *ALIGNMENT)
         .mapInArrow(_count_holders, "pair long, n_documents long")
         .groupBy("pair")
         .agg(F.sum("n_documents").alias("n_documents"))
         .withColumn("is_best", F.col("n_documents") == highest)
     )
-    n_holders = _least_shared_count(counts, max_shared_pairs)
-    support = _with_common_pairs(stored, counts.where(f"n_documents >= {n_holders}"))
-    if n_holders > 1:
-        support = _with_rare_pairs(materialize(support), counts.where(f"n_documents < {n_holders}"))
-    ids = ["int(shiftright(pair, 32)) AS a_id", f"int(pair % {1 << 32}) AS b_id"]
-    pairs = counts.selectExpr(*ids, "n_documents", "is_best")
-    return LinkReport(pairs, support.select("others.*", *_SUPPORT))
 
 
 def _least_shared_count(counts: DataFrame, max_pairs: int) -> int:
