@@ -7,13 +7,16 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from filmkin.sources import filesystem
+from filmkin.sources.pages import MAX_LISTED_VALUES, SMALL_PAGES, among
 from filmkin.sources.table import Table, Write
 
 ROWS_PER_BUCKET = 250_000
-_MIN_BUCKETS, _MAX_BUCKETS = 16, 1 << 16
+_MIN_BITS, _MAX_BITS, _HASH_BITS = 4, 16, 64
+# A batch asks for hundreds of keys at once, and each costs a page.
+_PAGES = SMALL_PAGES | {"parquet.page.row.count.limit": 200}
 _BUCKET_FOLDER = re.compile(r"/_bucket=(\d+)of(\d+)$")
 
 
@@ -21,8 +24,9 @@ class BucketedTable(Table):
     """A `Table` whose every write has one folder for each hash bucket of the column `key`.
 
     A write has as many buckets as its size calls for, always a power of two. So a bucket stays
-    small while appends are merged, and one hash finds a key in all writes. Rows are read twice to
-    be written.
+    small while appends are merged, and one hash finds a key in all writes. Its leading bits name
+    the bucket and files are sorted by it, so no other bucket has a page whose range holds it. Rows
+    are read twice to be written.
     """
 
     def __init__(
@@ -35,36 +39,54 @@ class BucketedTable(Table):
         **limits: int,
     ):
         super().__init__(spark, path, **limits)
-        self._schema, self._key, self._rows_per_bucket = schema, key, rows_per_bucket
+        self._columns, self._key, self._rows_per_bucket = schema.names, key, rows_per_bucket
+        self._stored_schema = StructType([*schema, StructField("_hash", LongType())])
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of `rows`, read from those buckets alone."""
-        finest = rows.select(F.pmod(F.xxhash64(self._key), F.lit(_MAX_BUCKETS))).distinct()
-        sizes = [1 << bits for bits in range(_MAX_BUCKETS.bit_length())]
-        wanted = {(number % size, size) for (number,) in finest.collect() for size in sizes}
+    def matching(self, rows: DataFrame, max_pushed: int = MAX_LISTED_VALUES) -> DataFrame:
+        """The stored rows that have the key of one of `rows`, read from those buckets alone.
+
+        A few dozen keys touch most buckets, so up to `max_pushed` also go to the scan as hashes,
+        and only their pages are read. A null key matches nothing.
+        """
+        hashes = rows.select(F.xxhash64(self._key).alias("hash")).distinct()
+        numbers = [number for (number,) in hashes.take(max_pushed + 1)]
+        if len(numbers) <= max_pushed:
+            stored = self._buckets_of(numbers).where(among("_hash", numbers))
+        else:
+            finest = hashes.selectExpr(f"hash & {-1 << _HASH_BITS - _MAX_BITS}L").distinct()
+            stored = self._buckets_of([number for (number,) in finest.collect()])
+        return stored.join(rows, self._key, "left_semi").select(self._columns)
+
+    def _buckets_of(self, hashes: list[int]) -> DataFrame:
+        wanted = {
+            ((number >> _HASH_BITS - bits) % (1 << bits), 1 << bits)
+            for number in hashes
+            for bits in range(_MIN_BITS, _MAX_BITS + 1)
+        }
         base, later = self._live()
         folders = [
             folder
             for folder in self._bucket_folders(base + later)
             if tuple(map(int, _BUCKET_FOLDER.search(folder).groups())) in wanted
         ]
-        return self._read(folders).join(rows, self._key, "left_semi").select(self._schema.names)
+        return self._read(folders)
 
     def _store(self, rows: DataFrame, folder: str) -> None:
-        needed = min(max(ceil(rows.count() / self._rows_per_bucket), _MIN_BUCKETS), _MAX_BUCKETS)
-        size = 1 << (needed - 1).bit_length()
-        bucket = F.concat(F.pmod(F.xxhash64(self._key), F.lit(size)), F.lit(f"of{size}"))
+        needed = ceil(rows.count() / self._rows_per_bucket)
+        bits = min(max((needed - 1).bit_length(), _MIN_BITS), _MAX_BITS)
+        hashed = rows.withColumn("_hash", F.xxhash64(self._key))
+        bucket = F.concat(F.shiftrightunsigned("_hash", _HASH_BITS - bits), F.lit(f"of{1 << bits}"))
         # Rebalancing gives a bucket one task, and several if a hot key makes it large.
-        dealt = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
-        ordered = dealt.sortWithinPartitions("_bucket", self._key)
-        ordered.write.partitionBy("_bucket").parquet(folder)
+        dealt = hashed.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+        ordered = dealt.sortWithinPartitions("_bucket", "_hash")
+        ordered.write.options(**_PAGES).partitionBy("_bucket").parquet(folder)
 
     def _scan(self, writes: list[Write]) -> DataFrame:
-        return self._read(self._bucket_folders(writes))
+        return self._read(self._bucket_folders(writes)).select(self._columns)
 
     def _bucket_folders(self, writes: list[Write]) -> list[str]:
         patterns = (f"{self._folder(write)}/_bucket=*" for write in writes)
         return [folder for pattern in patterns for folder in filesystem.glob(self.spark, pattern)]
 
     def _read(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)

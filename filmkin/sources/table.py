@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmkin.sources import filesystem
+from filmkin.sources.pages import SMALL_PAGES
 
 logger = logging.getLogger(__name__)
 
 _MARKER = "_COMPLETE"
 BASE, APPEND, MERGE, UPSERT = "base", "append", "merge", "upsert"
-# Small pages and row groups let a filter on the key of a sorted table skip nearly all of it.
-_LAYOUT = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 2_000}
 
 
 class Write(NamedTuple):
@@ -110,7 +109,7 @@ class WriteLog:
         logger.info("%s: wrote %s %s, part %d of %d", self.path, kind, label, part, parts)
 
     def _store(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**_LAYOUT).parquet(folder)
+        rows.write.options(**SMALL_PAGES).parquet(folder)
 
     def _folder(self, write: Write) -> str:
         return f"{self.path}/{'.'.join(write)}"

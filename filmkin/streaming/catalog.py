@@ -32,8 +32,8 @@ def stream_join_credits(
     """Build the catalog from streams of movies and credits, whichever side comes first.
 
     A partner may come at any time, so every row is kept once, parsed, in `streamed_arrivals`. A
-    batch reads only the buckets of its own titles there. It is joined to those rows with salts of
-    its own, so a title is spread whenever it turns hot.
+    batch reads only the buckets of its own titles there, and a small one only their pages. It is
+    joined to those rows with salts of its own, so a title is spread whenever it turns hot.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     movies = parse_movies(read_stream(workspace, "movies", batch_bytes))
