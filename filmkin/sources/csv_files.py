@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from filmkin.functions.sql_text import identifier, string_list, string_literal
 from filmkin.operators.joins import lookup_side
-from filmkin.sources.csv_records import read_records
+from filmkin.sources.csv_records import read_records, read_unordered
 from filmkin.sources.schemas import SchemaError
 from filmkin.sources.scratch import materialize
 
@@ -105,7 +105,7 @@ def read_delivery(
     column once is an error if `strict`, and else sets its file's records aside. `line_end` is
     detected unless given. A large file is read by many tasks.
     """
-    records, firsts = read_records(spark, path, line_end)
+    records, firsts = read_unordered(spark, path, line_end)
     if header:
         records = records.withColumn("_header", F.lit(list(header)))
     else:

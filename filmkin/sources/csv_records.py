@@ -4,6 +4,8 @@ The files are scanned as lines, split by split. A line ends a record unless it e
 which a running count of the lines that open or close a quoted cell tells. A task can't know whether
 its split starts within quotes, so it counts for both cases. One row per split then settles which
 case holds, and only the records that were cut are shuffled to be put together.
+
+That takes a stored copy of the records. Files in which no cell holds a line break need none.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ _PLAIN_TEXT = r'(?:[^",][^,]*)?'
 _ENDS_OPEN = rf'(?:(?:"{_QUOTED_TEXT}")?{_PLAIN_TEXT},)*"{_QUOTED_TEXT}'
 # Whether a line ends within quotes, if it starts outside them and if it starts within them.
 _ENDS_WITHIN_QUOTES = f"^{_ENDS_OPEN}$", f'^{_QUOTED_TEXT}(?:"{_PLAIN_TEXT},{_ENDS_OPEN})?$'
+# A line that starts and ends outside quotes, in a form that the JVM matches without recursion.
+_WHOLE_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+'
+_WHOLE_LINE = rf"\A{_WHOLE_CELL}(?:,{_WHOLE_CELL})*+\z"
+_WITHOUT_RETURN = r"if(endswith(_raw, '\r'), left(_raw, length(_raw) - 1), _raw)"
 _BARE_RETURN = r'\A(?:[^"\r]++|"[^"]*+")*+\r'
 
 # For either case: the line at which the run's record starts, or -1 for one of an earlier split,
@@ -70,7 +76,7 @@ def read_records(
     """
     if line_end:
         return _with_firsts(_assemble(spark, path, line_end, max_bytes))
-    without_return = F.expr(r"if(endswith(_raw, '\r'), left(_raw, length(_raw) - 1), _raw)")
+    without_return = F.expr(_WITHOUT_RETURN)
     usual = _with_firsts(_assemble(spark, path, "\n", max_bytes).withColumn("_raw", without_return))
     others = usual.firsts.where(F.col("_raw").rlike(_BARE_RETURN))
     if others.isEmpty():
@@ -81,6 +87,33 @@ def read_records(
     )
 
 
+def read_unordered(spark: SparkSession, path: str, line_end: str | None = None) -> Records:
+    """`read_records` for a reader that needs no `_place` in the rows.
+
+    If every line is a whole record, the rows are a plain scan of the files, without Python or a
+    copy. The search for a line that isn't stops at the first that it finds.
+    """
+    lines = _lines(spark, path, line_end or "\n").selectExpr(
+        "_file", "split", "make_valid_utf8(value) AS _raw"
+    )
+    if not line_end:
+        lines = lines.withColumn("_raw", F.expr(_WITHOUT_RETURN))
+    is_whole = F.col("_raw").rlike(_WHOLE_LINE) & ~F.col("_raw").contains("\r")
+    if lines.where(~is_whole).isEmpty():
+        # The numbers rise within a split, which is all that finding a file's first line takes.
+        place = "array(split, monotonically_increasing_id()) AS _place"
+        found = _with_firsts(lines.selectExpr("_file", place, "_raw", "true AS leads"))
+    else:
+        found = read_records(spark, path, line_end)
+    return found._replace(rows=found.rows.drop("_place"))
+
+
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS _file", "_metadata.file_block_start AS split", "value"
+    )
+
+
 def _with_firsts(records: DataFrame) -> Records:
     filled = records.where("_raw != ''")
     first = F.min(F.struct("_place", "_raw")).alias("first")
@@ -90,11 +123,7 @@ def _with_firsts(records: DataFrame) -> Records:
 
 def _assemble(spark: SparkSession, path: str, line_end: str, max_bytes: int) -> DataFrame:
     """(_file, _place, _raw, leads), where the records that `leads` marks include a file's first."""
-    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS split",
-        "binary(value) AS text",
-    )
+    lines = _lines(spark, path, line_end).selectExpr("_file", "split", "binary(value) AS text")
     schema = ", ".join(map(" ".join, _RUNS.items()))
     runs = materialize(
         lines.mapInArrow(lambda batches: _runs(batches, line_end.encode()), schema).selectExpr(

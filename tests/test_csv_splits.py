@@ -25,13 +25,13 @@ def in_splits(size: int) -> dict[str, str]:
     return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
 
 
-def tangled_records(seed: int, count: int) -> list[str]:
+def tangled_records(seed: int, count: int, parts: list[str] = QUOTED_PARTS) -> list[str]:
     chance = random.Random(seed)
 
     def cell() -> str:
         if chance.random() < 0.4:
             return chance.choice(PLAIN_CELLS)
-        return '"%s"' % "".join(chance.choices(QUOTED_PARTS, k=chance.randint(1, 6)))
+        return '"%s"' % "".join(chance.choices(parts, k=chance.randint(1, 6)))
 
     return [f"{number},{cell()},{cell()},{cell()}" for number in range(count)]
 
@@ -52,6 +52,20 @@ def test_any_cut_gives_the_rows_of_a_sequential_parser(spark, settings, tmp_path
     assert rows_of(delivery.rows) == parsed(text) and delivery.malformed.isEmpty()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("last", ['901,"one line",x,y', '901,5" nail,"two\nlines",y'])
+def test_records_of_one_line_are_read_without_a_copy(spark, settings, tmp_path, line_end, last):
+    one_line = tangled_records(4, 400, [part for part in QUOTED_PARTS if "\n" not in part])
+    long_cell = '900,"%s",x,y' % ('{""name"": ""x""}, ' * 5000)
+    text = line_end.join(["", HEADER, *one_line, "", long_cell, last])
+    (tmp_path / "one.csv").write_text(text, "utf-8-sig", newline="")
+    with settings(in_splits(9000)):
+        delivery = read_delivery(spark, str(tmp_path), CREDITS)
+    assert rows_of(delivery.rows) == parsed(text) and delivery.malformed.isEmpty()
+    is_direct = any(file.endswith("one.csv") for file in delivery.rows.inputFiles())
+    assert is_direct == (line_end != "\r" and "\n" not in last)
+
+
 def test_lines_that_all_open_or_close_a_quote_are_counted_across_splits(spark, settings, tmp_path):
     text = "n,text\n" + "".join(f'{number},"a\n"\n' for number in range(1500))
     (tmp_path / "one.csv").write_text(text)
