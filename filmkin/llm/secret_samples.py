@@ -22,8 +22,10 @@ _PAIRS_PER_DOCUMENT = 10
 _PAIRS_FROM_CODE_WORDS = 5_000
 _PLAIN_WORD = re.compile(r"\b[A-Z]?[a-z]{2,24}\b")
 
-# Hexadecimal, base 32, base 36, base 62 and the two kinds of base 64.
+# Letters of one case, hexadecimal, base 32, base 36, base 62 and the two kinds of base 64.
 _KEY_ALPHABETS = [
+    string.ascii_lowercase,
+    string.ascii_uppercase,
     string.digits + "abcdef",
     string.digits + "ABCDEF",
     string.ascii_uppercase + "234567",
@@ -91,7 +93,7 @@ def _identifier(chance: Random, words: list[str]) -> str:
     parts = [word.lower() for word in chance.choices(words, k=chance.randint(1, 5))]
     if kind < 0.25:
         parts.insert(chance.randint(1, len(parts)), _number(chance))
-    case = chance.choices([str.lower, str.capitalize, str.upper], [3, 3, 1])[0]
+    case = chance.choice([str.lower, str.capitalize, str.upper])
     name = chance.choice(["", "", "_", "-", "/"]).join(map(case, parts))
     return name[0].lower() + name[1:] if case is str.capitalize and chance.random() < 0.5 else name
 

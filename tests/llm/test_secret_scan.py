@@ -91,6 +91,13 @@ def test_held_out_keys_are_found(model, alphabet, length):
     assert found.count([("random", 12, 12 + length)]) >= 0.95 * len(texts)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+def test_long_keys_of_letters_in_one_case_are_found(model, alphabet):
+    """Such a letter is worth under a bit of evidence, so short keys of them pass for words."""
+    found = find_secrets([key(seed, 96, alphabet) for seed in range(500)], model)
+    assert found.count([("random", 0, 96)]) >= 0.9 * len(found)
+
+
 def test_real_identifiers_that_no_sample_holds_are_left_alone(model):
     owners = [DataFrame, SparkSession, functions, types, np, pytest, pyarrow, pyarrow.compute]
     names = sorted({name for owner in owners for name in dir(owner) if len(name) >= 16})
