@@ -1,8 +1,8 @@
 """Truncated singular value decomposition of a sparse matrix (Halko, Martinsson and Tropp, 2011).
 
-The matrix is a table of entries, and both bases are tables with an array per row or per term.
-Multiplying is a join and a sum, so neither the rows nor the vocabulary need to fit on a machine;
-only small square matrices of inner products reach the application.
+The matrix is cut into `RowBlocks`, and both bases are tables with an array per row or per term. A
+task multiplies its block with the basis and back, so neither the rows nor the vocabulary need to
+fit on a machine; only small square matrices of inner products reach the application.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.sources.scratch import materialize
+from filmkin.learning.row_blocks import RowBlocks, Texts, as_lists, as_matrix, sums_and_totals
+from filmkin.sources.scratch import materialize_and_release
 
 # Executors receive this module with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENERGY_TOLERANCE = 0.03
+SUMS_AND_TOTALS = "line bigint, values array<double>"
 _RANK_TOLERANCE = 1e-11
 
 
@@ -44,24 +46,39 @@ def factorize(
     """
     width, energy = 2 * factors, 0.0
     seeded = ", ".join(f"xxhash64(term, {i}) / 9.3e18D" for i in range(width))
-    start = entries.withColumn("values", F.expr(f"array({seeded})"))
-    rows = materialize(start.groupBy(*row_key).agg(weighted_sum(width)))
-    gram = _gram(rows, width)
+    blocks = RowBlocks.of(entries, row_key)
+    terms = blocks.terms().withColumn("values", F.expr(f"array({seeded})"))
+    onward, gram = _there_and_back(blocks, terms, np.eye(width))
     if not gram.any():
-        return Factors(rows.limit(0), start.select("term", "values").limit(0), 0)
+        return Factors(project(blocks, terms, np.eye(width)).limit(0), terms.limit(0), 0)
 
     while True:
-        whitening = _whitening(gram)
-        terms = _multiply(entries, rows, row_key, ["term"], whitening)
-        whitening = _whitening(_gram(terms, whitening.shape[1]))
-        rows = _multiply(entries, terms, ["term"], row_key, whitening)
-        gram = _gram(rows, whitening.shape[1])
+        terms, whitening = onward, _whitening(gram)
+        turn = whitening @ _whitening(_gram(terms, whitening))
+        onward, gram = _there_and_back(blocks, terms, turn)
         energies, axes = np.linalg.eigh(gram)
         before, energy = energy, energies[-factors:].sum()
         if energy <= before * (1 + tolerance):
-            leading = axes[:, ::-1][:, :factors]
-            directions = _rotated(terms, whitening @ leading)
-            return Factors(_rotated(rows, leading), directions, leading.shape[1])
+            turn = turn @ axes[:, ::-1][:, :factors]
+            return Factors(project(blocks, terms, turn), _rotated(terms, turn), turn.shape[1])
+
+
+def project(blocks: RowBlocks, basis: DataFrame, turn: np.ndarray) -> DataFrame:
+    """(*row_key, values): the product of the matrix with `basis` (term, values) times `turn`."""
+
+    def in_block(lines: pa.Table, rows: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+        matrix = _turned(lines["values"], turn)
+        for texts in rows:
+            yield texts.labels.append_column("values", as_lists(texts.times(matrix)))
+
+    return blocks.per_row(basis, in_block, "values array<double>")
+
+
+def add_blocks(parts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+    """From the `sums_and_totals` of all blocks: stored sums (term, values), and the totals."""
+    sums = materialize_and_release(parts.groupBy("term", "line").agg(weighted_sum(width, "1")))
+    totals = sorted(sums.where("line IS NOT NULL").select("line", "values").collect())
+    return sums.where("line IS NULL").drop("line"), np.array([values for _, values in totals])
 
 
 def weighted_sum(width: int, weight: str = "weight") -> Column:
@@ -70,23 +87,30 @@ def weighted_sum(width: int, weight: str = "weight") -> Column:
     return F.expr(f"CAST(array({sums}) AS array<double>) AS values")
 
 
-def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """Arrays of `width` numbers as the lines of a matrix."""
-    return lists.flatten().to_numpy().reshape(-1, width)
+def _there_and_back(
+    blocks: RowBlocks, basis: DataFrame, turn: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    """For Y = matrix × `basis` × `turn`: the stored product matrixᵀ × Y, and Yᵀ × Y."""
+    width = turn.shape[1]
 
+    def in_block(lines: pa.Table, rows: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+        matrix = _turned(lines["values"], turn)
+        sums, gram = np.zeros_like(matrix), np.zeros((width, width))
+        for texts in rows:
+            product = texts.times(matrix)
+            gram += product.T @ product
+            texts.add_to(sums, np.repeat(product, texts.lengths, axis=0) * texts.weights[:, None])
+        yield from sums_and_totals(lines["term"], sums, gram)
 
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """The lines of a matrix as arrays."""
-    height, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
+    return add_blocks(blocks.per_term(basis, in_block, SUMS_AND_TOTALS), width)
 
 
-def _multiply(
-    entries: DataFrame, basis: DataFrame, on: Sequence[str], by: Sequence[str], turn: np.ndarray
-) -> DataFrame:
-    """The stored product of the matrix with `basis` times `turn`, summed over the columns `on`."""
-    products = entries.join(_rotated(basis, turn), list(on))
-    return materialize(products.groupBy(*by).agg(weighted_sum(turn.shape[1])))
+def _turned(values: pa.ChunkedArray, turn: np.ndarray) -> np.ndarray:
+    matrix, top = np.empty((len(values), turn.shape[1])), 0
+    for some in values.chunks:
+        np.matmul(as_matrix(some, len(turn)), turn, out=matrix[top : top + len(some)])
+        top += len(some)
+    return matrix
 
 
 def _rotated(rows: DataFrame, turn: np.ndarray) -> DataFrame:
@@ -97,11 +121,12 @@ def _rotated(rows: DataFrame, turn: np.ndarray) -> DataFrame:
     return rows.withColumn("values", rotate("values"))
 
 
-def _gram(rows: DataFrame, width: int) -> np.ndarray:
-    """The inner products of the columns of `values`, summed per task and then per cell."""
+def _gram(rows: DataFrame, turn: np.ndarray) -> np.ndarray:
+    """The inner products of the columns of `values` times `turn`, summed per task and per cell."""
+    width = turn.shape[1]
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (as_matrix(batch[0], width) for batch in batches)
+        matrices = (as_matrix(batch[0], len(turn)) @ turn for batch in batches)
         total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((width, width)))
         yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 

@@ -1,13 +1,13 @@
 """Topics by probabilistic latent semantic analysis with Dirichlet priors (Hofmann, 1999).
 
 The model is a table with each term's expected count in every topic, so it covers a vocabulary of
-any size. A pass joins it to the texts, fits each text's mixture and sums the new counts per term.
+any size. A pass brings it to the texts, fits each text's mixture and sums the new counts per term.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.learning.latent import as_lists, as_matrix, weighted_sum
+from filmkin.learning.latent import SUMS_AND_TOTALS, add_blocks, weighted_sum
+from filmkin.learning.row_blocks import RowBlocks, Texts, as_lists, as_matrix, sums_and_totals
 from filmkin.operators.ranking import best_first, top_per_group
-from filmkin.sources.scratch import materialize
+from filmkin.sources.scratch import materialize_and_release
 
 # Executors receive this module with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,20 +38,35 @@ def topic_mixtures(
     """
     in_cluster = ", ".join(f"double(cluster_id = {topic})" for topic in range(topics))
     credited = postings.withColumn("values", F.expr(f"array({in_cluster})"))
+    model = materialize_and_release(credited.groupBy("term").agg(weighted_sum(topics, "tf")))
+    blocks = RowBlocks.of(postings.withColumn("weight", F.col("tf")), row_key, on_all_cores=True)
+
+    def recount(lines: pa.Table, rows: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+        chances = as_matrix(lines["chances"], topics)
+        counts, likelihood = np.zeros_like(chances), np.zeros((1, topics))
+        for texts in rows:
+            credit = np.repeat(_likeliest_shares(texts, chances), texts.lengths, axis=0)
+            credit *= chances[texts.lines]
+            explained = credit.sum(axis=1)
+            likelihood[0, 0] += texts.weights @ np.log(explained)
+            texts.add_to(counts, credit * (texts.weights / explained)[:, None])
+        yield from sums_and_totals(lines["term"], counts, likelihood)
+
+    def mix(lines: pa.Table, rows: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+        chances = as_matrix(lines["chances"], topics)
+        for texts in rows:
+            yield texts.labels.append_column("shares", as_lists(_likeliest_shares(texts, chances)))
+
     likelihood = -np.inf
     while True:
-        model = materialize(credited.groupBy("term").agg(weighted_sum(topics, "tf")))
-        mixed = materialize(_with_shares(postings, row_key, model, topics))
-        explained = (
-            mixed.selectExpr("shares", "inline(words)")
-            .withColumn("values", F.expr("zip_with(shares, chances, (s, c) -> s * c)"))
-            .withColumn("chance", F.expr("aggregate(values, 0D, (sum, v) -> sum + v)"))
-        )
-        before, likelihood = likelihood, explained.selectExpr("sum(tf * ln(chance))").first()[0]
+        chances = _chances(model, topics)
+        recounted, totals = add_blocks(blocks.per_term(chances, recount, SUMS_AND_TOTALS), topics)
+        before, likelihood = likelihood, totals.sum()
         if not likelihood or likelihood - before <= tolerance * abs(likelihood):
             break
-        credited = explained.withColumn("tf", F.expr("tf / chance"))
+        model = recounted
 
+    mixed = blocks.per_row(chances, mix, "shares array<double>")
     return mixed.selectExpr(*row_key, "posexplode(shares) AS (topic_id, share)").select(
         *row_key,
         F.col("topic_id").cast("long"),
@@ -59,44 +75,33 @@ def topic_mixtures(
     )
 
 
-def _with_shares(
-    postings: DataFrame, row_key: Sequence[str], model: DataFrame, topics: int
-) -> DataFrame:
-    """Each text's `words` with their chance in every topic, and its most likely `shares`."""
+def _chances(model: DataFrame, topics: int) -> DataFrame:
+    """Each term with its `chances` in every topic."""
     n_terms, sizes = model.agg(F.count("*"), weighted_sum(topics, "1")).first()
     chances = ", ".join(
         f"(values[{topic}] + {_WORD_PRIOR}D) / {(size or 0) + _WORD_PRIOR * n_terms}D"
         for topic, size in enumerate(sizes)
     )
-
-    @F.arrow_udf("array<double>")
-    def fit_shares(words: pa.Array) -> pa.Array:
-        return as_lists(_likeliest_shares(words, topics))
-
-    return (
-        postings.join(model.selectExpr("term", f"array({chances}) AS chances"), "term")
-        .groupBy(*row_key)
-        .agg(F.expr("collect_list(struct(term, tf, chances)) AS words"))
-        .withColumn("shares", fit_shares("words"))
-    )
+    return model.selectExpr("term", f"array({chances}) AS chances")
 
 
-def _likeliest_shares(texts: pa.Array, topics: int) -> np.ndarray:
+def _likeliest_shares(texts: Texts, of_terms: np.ndarray) -> np.ndarray:
     """Each text is refined until its own shares settle, so its batch has no say in them."""
-    _, counts, chances = texts.flatten().flatten()
-    counts, chances = counts.to_numpy(), as_matrix(chances, topics)
-    lengths = texts.value_lengths().to_numpy()
-    shares, moving = np.full((len(texts), topics), 1 / topics), np.arange(len(texts))
+    lengths, counts, chances = texts.lengths, texts.weights, of_terms[texts.lines]
+    topics = of_terms.shape[1]
+    shares, moving = np.full((len(lengths), topics), 1 / topics), np.arange(len(lengths))
     while len(moving):
-        credit = np.repeat(shares[moving], lengths, axis=0) * chances
-        credit *= (counts / credit.sum(axis=1))[:, None]
-        refined = np.add.reduceat(credit, np.cumsum(lengths) - lengths) + _TOPIC_PRIOR
+        explained = np.einsum("ij,ij->i", np.repeat(shares[moving], lengths, axis=0), chances)
+        pulls = chances * (counts / explained)[:, None]
+        refined = shares[moving] * np.add.reduceat(pulls, np.cumsum(lengths) - lengths)
+        refined += _TOPIC_PRIOR
         refined /= refined.sum(axis=1, keepdims=True)
         goes_on = np.abs(refined - shares[moving]).max(axis=1) > _SHARE_TOLERANCE
         shares[moving] = refined
-        kept = np.repeat(goes_on, lengths)
-        moving, lengths = moving[goes_on], lengths[goes_on]
-        counts, chances = counts[kept], chances[kept]
+        if not goes_on.all():
+            kept = np.repeat(goes_on, lengths)
+            moving, lengths = moving[goes_on], lengths[goes_on]
+            counts, chances = counts[kept], chances.compress(kept, axis=0)
     return shares
 
 
