@@ -6,10 +6,12 @@ within texts is never formed: its leading directions are those of the scaled tex
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.learning.latent import factorize, weighted_sum
+from filmkin.learning.latent import factorize, project, weighted_sum
+from filmkin.learning.row_blocks import RowBlocks
 from filmkin.operators.features import postings_of, term_totals
 from filmkin.operators.joins import lookup_side
 from filmkin.sources.scratch import materialize
@@ -17,15 +19,15 @@ from filmkin.sources.scratch import materialize
 # Added to every word's total, so that a few rare words can't claim a direction for themselves.
 _EXTRA_OCCURRENCES = 20
 _ENERGY_TOLERANCE = 0.1
+_N_TOKENS = "aggregate(map_values(counts), 0L, (sum, tf) -> sum + tf) AS n_tokens"
 
 
 def learn_word_vectors(counted: DataFrame, dimensions: int) -> tuple[DataFrame, int]:
     """(term, values) for every term of rows (row_id, counts), and the length of the vectors."""
     scale = f"1 / sqrt(total + {_EXTRA_OCCURRENCES}) AS scale"
     scales = term_totals(counted).selectExpr("term", scale)
-    n_tokens = F.expr("aggregate(map_values(counts), 0L, (sum, tf) -> sum + tf)")
     entries = materialize(
-        postings_of(counted.withColumn("n_tokens", n_tokens), "counts", "tf")
+        postings_of(counted.selectExpr("*", _N_TOKENS), "counts", "tf")
         .join(lookup_side(scales), "term")
         .selectExpr("row_id", "term", "tf * scale / sqrt(n_tokens) AS weight")
     )
@@ -40,13 +42,10 @@ def embed_texts(counted: DataFrame, dimensions: int) -> DataFrame:
     The mean of all texts is subtracted; it would make any two of them look alike.
     """
     words, width = learn_word_vectors(counted, dimensions)
-    averages = materialize(
-        postings_of(counted, "counts", "tf")
-        .join(words, "term")
-        .groupBy("row_id")
-        .agg(weighted_sum(width, "tf"), F.sum("tf").alias("n"))
-        .selectExpr("row_id", "transform(values, x -> x / n) AS values")
-    )
+    texts = counted.where("size(counts) > 0").selectExpr("*", _N_TOKENS)
+    shares = "transform(map_values(counts), tf -> tf / n_tokens) AS weights"
+    blocks = RowBlocks(texts.selectExpr("row_id", "map_keys(counts) AS terms", shares))
+    averages = materialize(project(blocks, words, np.eye(width)))
     n_texts, sums = averages.agg(F.count("*"), weighted_sum(width, "1")).first()
     mean = F.lit([total / n_texts for total in sums]).cast("array<double>")
     return averages.withColumn("values", F.zip_with("values", mean, lambda x, m: x - m))

@@ -28,8 +28,13 @@ from filmkin.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 1 << 21
 _LEAST_QUERIES_PER_TASK = 256
+# Single-precision products are taken in panels that fit the processor's cache. The items of a
+# panel form groups, of which only the maxima are kept.
+_GROUP_SIZE, _GROUPS_PER_PANEL, _QUERIES_PER_PANEL = 16, 64, 128
+_PANEL = _GROUP_SIZE * _GROUPS_PER_PANEL
 
 _Batches = Iterator[pa.RecordBatch]
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def search_dense(rows: DataFrame, count: int, block_values: int = VALUES_PER_BLOCK) -> DataFrame:
@@ -83,15 +88,70 @@ def _routes(batches: _Batches, cover: Cover, count: int) -> _Batches:
 
 def _best(queries: _Batches, items: pa.Table, count: int) -> _Batches:
     item_ids, matrix = items["row_id"].to_numpy(), unit_rows(items["values"])
-    for some in _in_stripes(queries, len(items)):
-        scores = unit_rows(some["values"]) @ matrix.T
-        rows, columns = promising_cells(scores, count, some["bar"].to_numpy())
-        kept = best_of_rows(rows, item_ids[columns], scores[rows, columns], count)
-        rows, columns = rows[kept], columns[kept]
-        matches = [some["row_id"].take(rows), item_ids[columns], scores[rows, columns]]
+    rough = matrix.astype(np.float32)
+    width = max(CELLS_PER_STRIPE // _QUERIES_PER_PANEL, len(items) // _GROUP_SIZE)
+    for some in _in_stripes(queries, width):
+        units, bars = unit_rows(some["values"]), some["bar"].to_numpy()
+        cells = _screened_cells(units, rough, bars, count)
+        parts = _scored(units, matrix, *cells) if cells else _whole_rows(units, matrix, bars, count)
+        rows, columns, scores = map(np.concatenate, zip(*parts))
+        kept = best_of_rows(rows, item_ids[columns], scores, count)
+        matches = [some["row_id"].take(rows[kept]), item_ids[columns[kept]], scores[kept]]
         yield pa.record_batch(matches, ["query", "item", "similarity"])
 
 
+def _screened_cells(
+    units: np.ndarray, rough: np.ndarray, bars: np.ndarray, count: int
+) -> _Cells | None:
+    """Rows and columns that include each row's `count` best cells over its bar, and raised bars.
+
+    None stands for so many, as among ties, that scoring whole rows is cheaper.
+    """
+    if len(rough) < _PANEL:
+        return None
+    error = (rough.shape[1] + 8) * 2.0**-23
+    factors, tops = np.ascontiguousarray(units.T, np.float32), range(0, len(rough), _PANEL)
+    scores = np.empty((_PANEL, len(units)), np.float32)
+    maxima = np.empty((len(tops), scores.size // _GROUP_SIZE), np.float32)
+    for top, of_panel in zip(tops, maxima):
+        np.matmul(rough[top : top + _PANEL], factors, out=scores[: len(rough) - top])
+        scores[len(rough) - top :] = -np.inf
+        scores.reshape(_GROUP_SIZE, -1).max(axis=0, out=of_panel)
+    maxima = maxima.reshape(-1, len(units))
+    if count <= _GROUPS_PER_PANEL:
+        # The groups at one place of all panels hold an item with the greatest of their maxima.
+        by_place = maxima.reshape(len(tops), _GROUPS_PER_PANEL, -1).max(axis=0).astype(float)
+        bars = np.maximum(bars, np.sort(by_place, axis=0)[-count] - error - TIE_MARGIN)
+    is_open = maxima > (bars - error).astype(np.float32)
+    if np.count_nonzero(is_open) * _GROUP_SIZE > is_open.size:
+        return None
+    groups, rows = np.divmod(np.flatnonzero(is_open), len(units))
+    firsts = groups // _GROUPS_PER_PANEL * _PANEL + groups % _GROUPS_PER_PANEL
+    columns = (firsts[:, None] + np.arange(0, _PANEL, _GROUPS_PER_PANEL)).ravel()
+    exists = columns < len(rough)
+    return np.repeat(rows, _GROUP_SIZE)[exists], columns[exists], bars
+
+
+def _scored(
+    units: np.ndarray, matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray, bars: np.ndarray
+) -> Iterator[_Cells]:
+    n_parts = len(rows) // _PANEL + 1
+    for own, theirs in zip(np.array_split(rows, n_parts), np.array_split(columns, n_parts)):
+        scores = np.einsum("ij,ij->i", units.take(own, axis=0), matrix.take(theirs, axis=0))
+        kept = scores > bars[own]
+        yield own[kept], theirs[kept], scores[kept]
+
+
+def _whole_rows(
+    units: np.ndarray, matrix: np.ndarray, bars: np.ndarray, count: int
+) -> Iterator[_Cells]:
+    height = max(1, CELLS_PER_STRIPE // len(matrix))
+    for top in range(0, len(units), height):
+        scores = units[top : top + height] @ matrix.T
+        rows, columns = promising_cells(scores, count, bars[top : top + height])
+        yield top + rows, columns, scores[rows, columns]
+
+
 def _in_stripes(batches: _Batches, width: int) -> _Batches:
     height = max(1, CELLS_PER_STRIPE // width)
     return (batch[top : top + height] for batch in batches for top in range(0, len(batch), height))
