@@ -1,18 +1,31 @@
-"""Naive Bayes over the presence of terms, with a table for a model and joins for prediction."""
+"""Naive Bayes over the presence of terms, with a table for a model of any size."""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmkin.learning.row_blocks import RowBlocks, Texts
 from filmkin.operators.joins import lookup_side
+from filmkin.operators.search.sparse_rows import CELLS_PER_STRIPE, ranges, stripes
 from filmkin.sources.scratch import materialize
 
+# Executors receive this module with the task and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Occurrences that each term is assumed to have beforehand, shared among the labels by their size.
 _PRIOR_OCCURRENCES = 4
 # Every text holds this term, whose evidence is the labels' own frequency.
 _EVERY_TEXT = "''"
-_TERMS = f"explode(array_append(array_distinct(tokens), {_EVERY_TEXT})) AS term"
+_HELD = f"array_append(array_distinct(tokens), {_EVERY_TEXT})"
+_TERMS = f"explode({_HELD}) AS term"
 
 
 def fit_naive_bayes(examples: DataFrame) -> DataFrame:
@@ -38,11 +51,32 @@ def fit_naive_bayes(examples: DataFrame) -> DataFrame:
 def predict_labels(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Replace `tokens` by the likeliest label, `prediction`. The other columns identify a row."""
     identity = [name for name in rows.columns if name != "tokens"]
-    return (
-        rows.selectExpr(*identity, _TERMS)
-        .join(model, "term", "left")
-        .groupBy(*identity, "label")
-        .agg(F.sum("evidence").alias("evidence"))
-        .groupBy(identity)
-        .agg(F.expr("max(struct(evidence, label)).label AS prediction"))
+    texts = (
+        rows.where("tokens IS NOT NULL")
+        .selectExpr(*identity, f"{_HELD} AS terms")
+        .selectExpr("*", "array_repeat(1Y, size(terms)) AS weights")
     )
+    votes = model.groupBy("term").agg(F.expr("collect_list(struct(label, evidence)) AS votes"))
+    label_type = model.schema["label"].dataType.simpleString()
+    return RowBlocks(texts).per_row(votes, _predict, f"prediction {label_type}")
+
+
+def _predict(lines: pa.Table, rows: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+    """Of labels with equal evidence the greatest wins, and a text without any votes gets none."""
+    votes = lines["votes"].combine_chunks()
+    voted_for, evidence = votes.flatten().flatten()
+    labels = voted_for.unique().sort("descending")
+    codes, evidence = pc.index_in(voted_for, value_set=labels).to_numpy(), evidence.to_numpy()
+    sizes = votes.value_lengths().to_numpy().astype(np.int64)
+    starts, width = np.cumsum(sizes) - sizes, max(len(labels), 1)
+    for texts in rows:
+        ends, winners = np.cumsum(texts.lengths), np.zeros(len(texts.lengths), np.int64)
+        for some in stripes((texts.lengths + 1) * width / CELLS_PER_STRIPE):
+            own = texts.lines[ends[some[0]] - texts.lengths[some[0]] : ends[some[-1]]]
+            cast = ranges(starts[own], sizes[own])
+            firsts = np.repeat(np.arange(len(some)) * width, texts.lengths[some])
+            sums = np.zeros(len(some) * width, np.int64)
+            np.add.at(sums, np.repeat(firsts, sizes[own]) + codes[cast], evidence[cast])
+            winners[some] = sums.reshape(-1, width).argmax(axis=1)
+        chosen = labels.take(pa.array(winners, mask=texts.lengths == 0))
+        yield texts.labels.append_column("prediction", chosen)
