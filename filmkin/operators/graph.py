@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.joins import lookup_side
-from filmkin.sources.scratch import materialize
+from filmkin.sources.scratch import materialize, materialize_and_release
 
 _STEPS_PER_WRITE = 5
 
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the linked nodes that aren't the lowest of their component.
 
     Every node points at its lowest neighbour, the resulting trees shrink to their roots, and
-    that repeats on the links between roots. The number of passes is logarithmic in the nodes.
+    that repeats on the links between roots. The number of passes is logarithmic in the nodes,
+    and the disks hold the shuffled links of only one.
     """
     pointers = [links.selectExpr("source AS node", "target AS parent").limit(0)]
     edges = _downward(links)
@@ -134,7 +135,7 @@ def communities(links: DataFrame, tolerance: float) -> DataFrame:
 
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its higher node to its lower one."""
-    return materialize(
+    return materialize_and_release(
         links.where("source != target")
         .selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
         .distinct()
@@ -149,10 +150,10 @@ def _repoint(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
 
 def _follow_to_roots(pointers: DataFrame) -> DataFrame:
     """Point every node of a forest at its root; each pass makes the pointers four times longer."""
-    pointers = materialize(pointers)
+    pointers = materialize_and_release(pointers)
     while not pointers.join(pointers.selectExpr("node AS parent"), "parent", "left_semi").isEmpty():
         longer = pointers
         for _ in range(3):
             longer = _repoint(longer, "parent", pointers)
-        pointers = materialize(longer)
+        pointers = materialize_and_release(longer)
     return pointers

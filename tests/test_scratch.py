@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import time
+from contextlib import suppress
 from pathlib import Path
 
+from filmkin.operators.graph import connected_components
 from filmkin.sources.scratch import materialize_and_release
 
 
@@ -22,3 +24,26 @@ def test_a_released_step_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files() - files and spark.conf.getAll == settings
     assert stored.count() == 1000
+
+
+def test_grouping_linked_rows_leaves_no_shuffled_links(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for at in disks.localDirsString() for file in Path(at).glob("*/shuffle_*")}
+
+    def bytes_left():
+        total = 0
+        for file in shuffle_files() - files:
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    files, n_links = shuffle_files(), 2000
+    star = spark.range(n_links).selectExpr("id + 1 AS source", "0L AS target")
+    components = connected_components(star)
+    deadline = time.monotonic() + 5
+    while bytes_left() >= n_links and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert bytes_left() < n_links
+    assert sorted(components.collect()) == [(node + 1, 0) for node in range(n_links)]
