@@ -15,6 +15,7 @@ from filmkin.operators.joins import lookup_side
 from filmkin.sources.scratch import materialize, materialize_and_release
 
 _STEPS_PER_WRITE = 5
+_TIES_PER_PIECE = 1 << 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -97,6 +98,9 @@ def communities(links: DataFrame, tolerance: float) -> DataFrame:
     would give it by chance, which keeps one label from flooding the graph. Some nodes sit out
     each sweep, so that neighbours don't swap labels for ever. It ends when two sweeps in a row
     have raised the modularity by less than `tolerance`.
+
+    A node's ties meet in one task, which passes on only the best offer. A hub's are dealt over
+    several tasks by community.
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
@@ -105,8 +109,10 @@ def communities(links: DataFrame, tolerance: float) -> DataFrame:
         .groupBy("node", "other")
         .agg(F.expr("sum(bigint(ceil(weight * 1e6))) AS weight"))
     )
-    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-    own_ties = strengths.selectExpr("node", "node AS other", "0L AS weight", "strength")
+    strengths = ties.groupBy("node").agg(
+        F.sum("weight").alias("strength"), F.expr(f"ceil(count(*) / {_TIES_PER_PIECE}) AS n_pieces")
+    )
+    own_ties = strengths.selectExpr("*", "node AS other", "0L AS weight")
     edges = materialize(ties.join(lookup_side(strengths), "node").unionByName(own_ties))
     total = edges.selectExpr("ifnull(sum(double(weight)), 1)").first()[0]
 
@@ -116,9 +122,15 @@ def communities(links: DataFrame, tolerance: float) -> DataFrame:
     while True:
         volumes = labels.groupBy("community").agg(F.expr("sum(double(strength)) AS volume"))
         must_stay = f"is_own AND pmod(xxhash64(node, {len(modularities)}), 4) = 0"
-        labels = materialize(
-            edges.join(labels.selectExpr("node AS other", "community"), "other")
-            .groupBy("node", "strength", "community")
+        # Volumes join the labels, of which there are far fewer than ties.
+        offers = labels.selectExpr("node AS other", "community").join(
+            lookup_side(volumes), "community"
+        )
+        labels = materialize_and_release(
+            edges.join(offers, "other")
+            .withColumn("piece", F.expr("pmod(hash(community), n_pieces)"))
+            .repartition("node", "piece")
+            .groupBy("node", "piece", "strength", "community", "volume")
             .agg(F.sum("weight").alias("pull"), F.expr("any(node = other) AS is_own"))
             .join(lookup_side(volumes), "community")
             .groupBy("node", "strength")
