@@ -41,28 +41,30 @@ def walk_with_restart(
     """(node, score) after a walk that returns to `start` with chance `restart` at each step.
 
     The walk follows links in proportion to their weight and returns at once from a dead end.
+    A node may be the target of any number of links, but the source of only a list's worth.
     """
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    onward = links.join(totals, "source").selectExpr(
-        "source", "target", f"{1 - restart}D * weight / total AS chance"
+    onward = links.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.expr("collect_list(struct(target, weight)) AS links")
     )
-    # With the way back as one more link of every node, a step is one join and one sum.
-    back = (
+    ahead = f"transform(links, l -> struct(l.target, {1 - restart}D * l.weight / total AS chance))"
+    back = f"struct({start}L AS target, if(total IS NULL, 1D, {restart}D) AS chance)"
+    # With all moves of a node in one row, the way back among them, a step joins nodes and no links.
+    moves = materialize(
         nodes.toDF("source")
-        .join(totals, "source", "left")
-        .selectExpr("source", f"{start}L", f"if(total IS NULL, 1D, {restart}D)")
+        .join(onward, "source", "left")
+        .selectExpr("source", f"array_append(ifnull({ahead}, array()), {back}) AS moves")
     )
-    moves = materialize(onward.union(back))
     scores = nodes.sparkSession.sql(f"SELECT {start}L AS source, 1D AS score")
     for step in range(1, steps + 1):
         scores = (
             moves.join(scores, "source")
+            .selectExpr("score", "inline(moves)")
             .groupBy("target")
             .agg(F.expr("sum(score * chance)"))
             .toDF("source", "score")
         )
         if step % _STEPS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = materialize_and_release(scores)
     return scores.toDF("node", "score")
 
 
@@ -132,7 +134,6 @@ def communities(links: DataFrame, tolerance: float) -> DataFrame:
             .repartition("node", "piece")
             .groupBy("node", "piece", "strength", "community", "volume")
             .agg(F.sum("weight").alias("pull"), F.expr("any(node = other) AS is_own"))
-            .join(lookup_side(volumes), "community")
             .groupBy("node", "strength")
             .agg(
                 F.expr(f"max_by(community, struct({must_stay}, {gain}, -community)) AS community"),
