@@ -14,6 +14,7 @@ from filmkin.operators.search.threshold import collapse_copies, connecting_pairs
 from filmkin.plans.examples import EXAMPLE_TITLE
 from filmkin.plans.neighbors import current_lists
 from filmkin.recipes import COMBINED, PLOT_SMOOTH
+from filmkin.sources.scratch import materialize
 from filmkin.workspace import Workspace
 
 _NO_ROW = -1
@@ -75,6 +76,7 @@ def recommendation_reach(
 ) -> DataFrame:
     """Show how many lists hold each film, and how many clicks lead to it from one title."""
     links, films = _graph(Workspace(spark, data_dir, out_dir))
+    links = materialize(links.drop("weight"))
     hops = graph.hop_counts(links, _first_row(films, title))
     return (
         films.join(links.groupBy(F.col("target").alias("row_id")).count(), "row_id", "left")
