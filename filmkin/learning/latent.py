@@ -3,6 +3,9 @@
 The matrix is cut into `RowBlocks`, and both bases are tables with an array per row or per term. A
 task multiplies its block with the basis and back, so neither the rows nor the vocabulary need to
 fit on a machine; only small square matrices of inner products reach the application.
+
+Where several blocks each need a copy of the basis, it travels in single precision. All arithmetic
+is in double precision and starts from the rounded basis, so directions stay orthonormal.
 """
 
 from __future__ import annotations
@@ -47,7 +50,8 @@ def factorize(
     width, energy = 2 * factors, 0.0
     seeded = ", ".join(f"xxhash64(term, {i}) / 9.3e18D" for i in range(width))
     blocks = RowBlocks.of(entries, row_key)
-    terms = blocks.terms().withColumn("values", F.expr(f"array({seeded})"))
+    start = F.expr(f"CAST(array({seeded}) AS array<{_precision(blocks)}>)")
+    terms = blocks.terms().withColumn("values", start)
     onward, gram = _there_and_back(blocks, terms, np.eye(width))
     if not gram.any():
         return Factors(project(blocks, terms, np.eye(width)).limit(0), terms.limit(0), 0)
@@ -74,11 +78,29 @@ def project(blocks: RowBlocks, basis: DataFrame, turn: np.ndarray) -> DataFrame:
     return blocks.per_row(basis, in_block, "values array<double>")
 
 
-def add_blocks(parts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """From the `sums_and_totals` of all blocks: stored sums (term, values), and the totals."""
-    sums = materialize_and_release(parts.groupBy("term", "line").agg(weighted_sum(width, "1")))
-    totals = sorted(sums.where("line IS NOT NULL").select("line", "values").collect())
-    return sums.where("line IS NULL").drop("line"), np.array([values for _, values in totals])
+def add_blocks(
+    parts: DataFrame, width: int, precision: str = "double"
+) -> tuple[DataFrame, np.ndarray]:
+    """From the `sums_and_totals` of all blocks: stored sums (term, values), and the totals.
+
+    The sums travel and are stored as numbers of the type `precision`, the totals always as doubles.
+    """
+    apart = (
+        f"if(line IS NULL, CAST(values AS array<{precision}>), NULL) AS values",
+        "if(line IS NULL, NULL, values) AS totals",
+    )
+    added = ", ".join(f"sum(ifnull(values[{i}], totals[{i}]))" for i in range(width))
+    # A block has each term once, so adding ahead of the shuffle would only fill memory and spill.
+    sums = materialize_and_release(
+        parts.selectExpr("term", "line", *apart)
+        .repartition("term", "line")
+        .groupBy("term", "line")
+        .agg(F.expr(f"array({added}) AS values"))
+        .selectExpr("term", "line", *apart)
+    )
+    totals = sorted(sums.where("line IS NOT NULL").select("line", "totals").collect())
+    by_term = sums.where("line IS NULL").select("term", "values")
+    return by_term, np.array([values for _, values in totals])
 
 
 def weighted_sum(width: int, weight: str = "weight") -> Column:
@@ -102,7 +124,12 @@ def _there_and_back(
             texts.add_to(sums, np.repeat(product, texts.lengths, axis=0) * texts.weights[:, None])
         yield from sums_and_totals(lines["term"], sums, gram)
 
-    return add_blocks(blocks.per_term(basis, in_block, SUMS_AND_TOTALS), width)
+    parts = blocks.per_term(basis, in_block, SUMS_AND_TOTALS)
+    return add_blocks(parts, width, _precision(blocks))
+
+
+def _precision(blocks: RowBlocks) -> str:
+    return "float" if blocks.count > 1 else "double"
 
 
 def _turned(values: pa.ChunkedArray, turn: np.ndarray) -> np.ndarray:

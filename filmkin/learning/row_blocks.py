@@ -69,8 +69,8 @@ class RowBlocks:
         size = rows.selectExpr("ifnull(sum(size(weights)), 0)").first()[0]
         cores = rows.sparkSession.sparkContext.defaultParallelism
         busy = min(cores if on_all_cores else ceil(cores / 2), size // _LEAST_POSTINGS_PER_BLOCK)
-        self._blocks = max(1, busy, ceil(size / POSTINGS_PER_BLOCK))
-        self._rows = rows.withColumn("tile", F.pmod(F.xxhash64(*self.row_key), self._blocks))
+        self.count = max(1, busy, ceil(size / POSTINGS_PER_BLOCK))
+        self._rows = rows.withColumn("tile", F.pmod(F.xxhash64(*self.row_key), self.count))
         held = self._rows.selectExpr("tile", "explode(terms) AS term").distinct()
         self._held = materialize_and_release(held)
 
@@ -104,7 +104,7 @@ class RowBlocks:
             yield from work(lines.select(model_columns), _texts(rows, lines["term"], row_key))
 
         schema = StructType([*keys.schema, *StructType.fromDDL(columns)])
-        blocks = hosted(model.join(self._held, "term"), self._rows, self._blocks)
+        blocks = hosted(model.join(self._held, "term"), self._rows, self.count)
         return blocks.applyInArrow(in_block, schema)
 
 
